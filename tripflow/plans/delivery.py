@@ -114,7 +114,7 @@ def refresh_vehicle_days(table: StoredTable, trips: StoredTable, changes: DataFr
     return months
 
 
-def apply_delivery(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFrame:
+def apply_delivery(spark: SparkSession, warehouse_dir: str, data_dir: str) -> DataFrame:
     """Bring every stored table up to date with ``late_taxi_trips``, and return the trip changes.
 
     The warehouse must hold the bronze and silver trips. Tables that it does not hold are skipped.
@@ -168,7 +168,7 @@ def _after_delivery(
     for name in STORED_TABLES:
         if name in ("raw_taxi_trips", "silver_trips", *names) and not first.is_stored(name):
             first.publish([name], warehouse)
-    changes = apply_delivery(spark, data_dir, warehouse)
+    changes = apply_delivery(spark, warehouse, data_dir)
     return Tables(spark, data_dir, warehouse), changes
 
 
