@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 
 from tripflow.forecast.features import FEATURES, PREDICTION, TARGET
-from tripflow.sources.scratch import shared_folder
+from tripflow.sources.scratch import checkpointed
 
 # Spark's trees take no nulls. A value below all real ones lets a split set missing weather apart.
 MISSING = -9999.0
@@ -30,8 +30,6 @@ class Boosting:
 
 def train(rows: DataFrame, settings: Boosting = Boosting()) -> PipelineModel:
     """Learn total trips from the 17 features. The model handles missing values itself, also once saved."""
-    # Boosting chains each tree to the last, and Spark cuts that lineage with checkpoints.
-    shared_folder(rows.sparkSession)
     filled = {f"_{name}": f"nanvl(coalesce(double({name}), {MISSING}D), {MISSING}D)" for name in FEATURES}
     fill = ", ".join(f"{value} AS {name}" for name, value in filled.items())
     trees = GBTRegressor(
@@ -46,12 +44,13 @@ def train(rows: DataFrame, settings: Boosting = Boosting()) -> PipelineModel:
         featureSubsetStrategy=str(settings.feature_share),
         seed=settings.seed,
     )
-    stages = [
+    preparation = [
         SQLTransformer(statement=f"SELECT *, {fill} FROM __THIS__"),
         VectorAssembler(inputCols=list(filled), outputCol="_features"),
-        trees,
     ]
-    return Pipeline(stages=stages).fit(rows)
+    # Every level of every tree is a Spark job, so the rows should come with no plan attached.
+    examples = checkpointed(PipelineModel(preparation).transform(rows).select("_features", TARGET))
+    return PipelineModel([*preparation, trees.fit(examples)])
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
