@@ -95,3 +95,8 @@ def test_a_second_delivery_builds_on_the_first(spark, tmp_path):
         merged = delivery.silver_trips_merge(spark, data_dir, tmp_path / "out")
     expected = [("a", "Blue - Taxi 0002"), ("c", "Blue - Taxi 0001")]
     assert_same_rows(merged.select("unique_key", "taxi_label").collect(), expected)
+
+
+def test_warehouse_delivery_refresh(spark, small_sample_dir):
+    expected = run_sql("warehouse_full_build", small_sample_dir, with_late_trips=True)
+    assert_matches(delivery.warehouse_delivery_refresh(spark, small_sample_dir), expected)

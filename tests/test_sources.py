@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tests.support import arrow_table, assert_same_rows, data_files, settings, trip, write_inputs
 from tripflow.plans import tables
 from tripflow.sources import files, scratch
-from tripflow.sources.inputs import SchemaMismatch
+from tripflow.sources.inputs import SchemaMismatch, read_input
+from tripflow.sources.schemas import INPUTS
 from tripflow.sources.stored import IncompleteTable, StoredTable
 
 JANUARY, FEBRUARY, MARCH = (date(2023, month, 1) for month in (1, 2, 3))
@@ -37,6 +38,13 @@ def test_landing_refuses_a_wrong_schema_and_keeps_the_old_table(spark, tmp_path,
     assert data_files(tmp_path / "out") == landed
 
 
+def test_a_folder_without_areas_gets_the_built_in_ones(spark, tmp_path):
+    areas = read_input(spark, tmp_path, "community_areas")
+    names = dict(areas.collect())
+    assert areas.schema.simpleString() == INPUTS["community_areas"].simpleString()
+    assert (len(names), names[1], names[32], names[77]) == (77, "Rogers Park", "The Loop", "Edgewater")
+
+
 def test_replacing_is_total_even_in_a_session_that_overwrites_dynamically(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "table"), "day")
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):

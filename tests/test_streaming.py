@@ -13,15 +13,27 @@ from tests.support import arrow_table, assert_matches, assert_same_rows, read_ro
 from tripflow.sources.stored import StoredTable
 from tripflow.streaming import inbox, landing, trips, vehicles
 
-# Each job, the table it keeps with its date column, and the SQL that says what that ends up holding.
-CASES = {
-    "silver": (trips.upsert_trips, "clean_trips", "trip_date", "silver_trips"),
-    "demand": (trips.track_demand, "daily_demand", "trip_date", "stream_daily_demand"),
-    "blocks": (vehicles.track_blocks, "vehicle_blocks", "block_end", "stream_vehicle_blocks"),
-    "alerts": (vehicles.raise_alerts, "capacity_alerts", "activity_date", "stream_capacity_alerts"),
-    "quality": (landing.monitor_quality, "quality_counters", None, "stream_quality_monitor"),
+# Each job, how its table is read, and the SQL that says what that ends up holding.
+JOBS = {
+    "silver": (trips.upsert_trips, trips.read_clean_trips, "silver_trips"),
+    "demand": (trips.track_demand, trips.read_demand, "stream_daily_demand"),
+    "blocks": (vehicles.track_blocks, vehicles.read_blocks, "stream_vehicle_blocks"),
+    "alerts": (vehicles.raise_alerts, vehicles.read_alerts, "stream_capacity_alerts"),
+    "quality": (landing.monitor_quality, landing.read_counters, "stream_quality_monitor"),
 }
 
+# Every write that a batch makes: the job, the table and the method.
+WRITES = [
+    ("silver", "clean_trips", "replace_months"),
+    ("demand", "daily_demand", "replace_months"),
+    ("demand", "demand_trips", "replace_months"),
+    ("blocks", "vehicle_block_changes", "replace"),
+    ("blocks", "vehicle_blocks", "replace_months"),
+    ("alerts", "vehicle_coverage", "append"),
+    ("alerts", "capacity_alerts", "replace_months"),
+    ("quality", "quality_counters", "replace"),
+]
+
 
 def deliver(spark, job, folder: Path, rows: list[dict]) -> None:
     """Put a file into the inbox, and run the job until it has caught up."""
@@ -32,22 +44,16 @@ def deliver(spark, job, folder: Path, rows: list[dict]) -> None:
     inbox.start(job, inbox.read_inbox(spark, folder / "inbox"), folder, availableNow=True).awaitTermination()
 
 
-def live_rows(spark, folder: Path, name: str, date_column: str | None):
-    return StoredTable(spark, inbox.live_path(folder, name), date_column).read()
-
-
-@pytest.mark.parametrize("case", CASES)
-def test_a_batch_that_fails_after_writing_is_not_counted_twice(spark, awkward_dir, tmp_path, monkeypatch, case):
-    job, name, date_column, statement = CASES[case]
+@pytest.mark.parametrize("case, name, method", WRITES)
+def test_a_batch_that_fails_after_a_write_counts_once(spark, awkward_dir, tmp_path, monkeypatch, case, name, method):
+    job, read, statement = JOBS[case]
     rows = read_rows(awkward_dir, "raw_taxi_trips")
     random.Random(0).shuffle(rows)
     deliver(spark, job, tmp_path, rows[:300])
-
-    method = "replace_months" if date_column else "replace"
     write = getattr(StoredTable, method)
 
-    def write_and_fail(table, *arguments):
-        write(table, *arguments)
+    def write_and_fail(table, *arguments, **details):
+        write(table, *arguments, **details)
         if table.path.endswith(name):
             raise OSError("made-up outage")
 
@@ -56,15 +62,15 @@ def test_a_batch_that_fails_after_writing_is_not_counted_twice(spark, awkward_di
         deliver(spark, job, tmp_path, rows[300:600])
     deliver(spark, job, tmp_path, rows[600:])
 
-    stored = live_rows(spark, tmp_path, name, date_column).drop("raised_in_batch")
+    stored = read(spark, tmp_path).drop("raised_in_batch")
     assert_matches(stored, run_sql(statement, awkward_dir).select(stored.columns))
 
 
-@pytest.mark.parametrize("case", CASES)
+@pytest.mark.parametrize("case", JOBS)
 def test_a_first_batch_of_useless_rows_is_harmless(spark, tmp_path, case):
-    job, name, date_column, _ = CASES[case]
+    job, read, _ = JOBS[case]
     deliver(spark, job, tmp_path, [{"unique_key": "nothing else"}])
-    assert live_rows(spark, tmp_path, name, date_column).count() == (case == "quality")
+    assert read(spark, tmp_path).count() == (case == "quality")
 
 
 def test_landing_keeps_every_row_as_it_came(spark, awkward_dir, tmp_path):
@@ -77,7 +83,7 @@ def test_landing_keeps_every_row_as_it_came(spark, awkward_dir, tmp_path):
 def test_a_date_whose_only_trip_moves_away_disappears(spark, tmp_path):
     for version in (trip("a", "2023-05-01 08:00"), trip("a", "2023-03-01 08:00"), trip("a", "2023-04-01 08:00")):
         deliver(spark, trips.track_demand, tmp_path, [version])
-    (day,) = live_rows(spark, tmp_path, "daily_demand", "trip_date").collect()
+    (day,) = trips.read_demand(spark, tmp_path).collect()
     assert (str(day.trip_date), day.total_trips) == ("2023-03-01", 1)
 
 
@@ -89,12 +95,12 @@ def test_an_alert_is_raised_in_the_crossing_batch_and_then_updated(spark, tmp_pa
     ]
     for arriving, expected in steps:
         deliver(spark, vehicles.raise_alerts, tmp_path, [arriving])
-        alerts = live_rows(spark, tmp_path, "capacity_alerts", "activity_date")
+        alerts = vehicles.read_alerts(spark, tmp_path)
         assert_same_rows(alerts.select("active_seconds", "raised_in_batch").collect(), expected)
 
 
 def test_a_late_trip_joins_blocks_across_a_month_end(spark, tmp_path):
     deliver(spark, vehicles.track_blocks, tmp_path, [trip("a", "2023-03-31 14:00"), trip("b", "2023-04-01 04:00")])
-    assert live_rows(spark, tmp_path, "vehicle_blocks", "block_end").count() == 2
+    assert vehicles.read_blocks(spark, tmp_path).count() == 2
     deliver(spark, vehicles.track_blocks, tmp_path, [trip("between", "2023-03-31 21:00")])
-    assert [row.record_count for row in live_rows(spark, tmp_path, "vehicle_blocks", "block_end").collect()] == [3]
+    assert [row.record_count for row in vehicles.read_blocks(spark, tmp_path).collect()] == [3]

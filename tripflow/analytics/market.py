@@ -92,26 +92,34 @@ def company_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten busiest pickup points of each month. Spellings of one point count together."""
-    points = (
+    """The ten busiest pickup points of each month. Spellings of one point count together.
+
+    The month's total is ranked along with its points and always comes first. So the shares need
+    nothing beyond a top eleven, which Spark takes in each task before it shuffles.
+    """
+    point = ["month_start", "longitude", "latitude"]
+    busiest_first = Window.partitionBy("month_start").orderBy(F.desc("total_trips"), "longitude", "latitude")
+    return (
         Tables(spark, data_dir)["clean_trips"]
         .groupBy(month_start("trip_date").alias("month_start"), "pickup_location")
         .agg(total_trips(), _revenue())
         # Unlike a filter, a generator stays above the aggregate, so only distinct texts are parsed.
         .select("*", F.inline(F.array_compact(F.array(parse_point("pickup_location")))))
-        .groupBy("month_start", "longitude", "latitude")
+        .groupingSets([point, ["month_start"]], *point)
         .agg(F.sum("total_trips").alias("total_trips"), F.sum("total_revenue").alias("total_revenue"))
+        .withColumn("place", F.row_number().over(busiest_first))
+        .where(F.col("place") <= HOTSPOTS_PER_MONTH + 1)
+        .select(
+            "month_start",
+            (F.col("place") - 1).alias("point_rank"),
+            "longitude",
+            "latitude",
+            "total_trips",
+            "total_revenue",
+            percent_of("total_trips", F.first("total_trips").over(busiest_first)).alias("trip_share_pct"),
+        )
+        .where(F.col("point_rank") > 0)
     )
-    busiest_first = Window.partitionBy("month_start").orderBy(F.desc("total_trips"), "longitude", "latitude")
-    return points.select(
-        "month_start",
-        F.row_number().over(busiest_first).alias("point_rank"),
-        "longitude",
-        "latitude",
-        "total_trips",
-        "total_revenue",
-        _share_of_trips("month_start").alias("trip_share_pct"),
-    ).where(F.col("point_rank") <= HOTSPOTS_PER_MONTH)
 
 
 def area_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

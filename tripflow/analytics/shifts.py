@@ -9,7 +9,7 @@ from tripflow import rules
 from tripflow.analytics.utilization import TOP_VEHICLES
 from tripflow.functions.clock import HOUR, clock_seconds
 from tripflow.functions.logic import first_match
-from tripflow.operators.ordering import number_runs, top_ranked
+from tripflow.operators.ordering import collapse_runs, top_ranked
 from tripflow.operators.sessions import merge_blocks
 from tripflow.plans.catalog import Tables
 
@@ -93,17 +93,8 @@ def block_changeover_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def taxi_company_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which company each vehicle worked for and when: one row per unbroken spell of trips."""
-    start = F.col("trip_start_timestamp")
-    trips = Tables(spark, data_dir)["clean_trips"].where(
-        F.col("taxi_id").isNotNull() & (F.col("company") != rules.UNKNOWN)
-    )
-    return (
-        number_runs(trips, "taxi_id", ["trip_start_timestamp", "unique_key"], start.cast("date"), "company")
-        .groupBy("taxi_id", F.col("run_number").alias("spell_number"), "company")
-        .agg(
-            F.min(start).alias("first_start"),
-            F.max(start).alias("last_start"),
-            F.count("*").alias("trip_count"),
-            F.bool_or(F.col("run_number") == F.col("run_count")).alias("is_current"),
-        )
-    )
+    trips = Tables(spark, data_dir)["clean_trips"]
+    employed = trips.where(F.col("taxi_id").isNotNull() & (F.col("company") != rules.UNKNOWN))
+    utc_date = F.col("trip_start_timestamp").cast("date")
+    spells = collapse_runs(employed, "taxi_id", ["trip_start_timestamp", "unique_key"], utc_date, "company")
+    return spells.toDF("taxi_id", "spell_number", "company", "first_start", "last_start", "trip_count", "is_current")

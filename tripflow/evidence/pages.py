@@ -14,8 +14,9 @@ from tripflow.sources.inputs import read_input
 # Names of the meta tags that date a page.
 DATE_TAGS = ("article:published_time", "og:published_time", "og:updated_time", "date", "date-published", "pubdate")
 
-# A sentence is evidence if it has one of these words. Only "shift" has to begin a word.
-KEYWORDS = r"(?iu)(?<![\p{L}\p{N}_])shift|hour|medallion|chauffeur|bacp|lease"
+# A sentence is evidence if it has one of these anywhere, or a word that begins with the last.
+KEYWORDS = ("hour", "medallion", "chauffeur", "bacp", "lease")
+LEADING_KEYWORD = "shift"
 PASSAGES_PER_PAGE = 12
 PASSAGE_LENGTH = 400
 
@@ -59,10 +60,17 @@ def with_text(pages: DataFrame) -> DataFrame:
     )
 
 
+def _is_evidence(sentence: Column) -> Column:
+    # Looking at the initial first spares most positions the trial of every keyword.
+    initials = "".join(word[0] for word in (*KEYWORDS, LEADING_KEYWORD))
+    leading = rf"{LEADING_KEYWORD}(?<![\p{{L}}\p{{N}}_]{LEADING_KEYWORD})"
+    return sentence.rlike(f"(?i)(?=[{initials}])(?:{'|'.join(KEYWORDS)}|{leading})")
+
+
 def passages() -> Column:
     """From the columns of :func:`with_text`: the page's first twelve sentences with a keyword."""
     leads = [F.nullif(F.col(name), F.lit("")) for name in ("meta_description", "title")]
-    relevant = F.filter(sentences(F.concat_ws(". ", *leads, "full_text")), lambda sentence: sentence.rlike(KEYWORDS))
+    relevant = F.filter(sentences(F.concat_ws(". ", *leads, "full_text")), _is_evidence)
     first = F.slice(relevant, 1, PASSAGES_PER_PAGE)
     return F.transform(first, lambda sentence: F.substring(squeeze(sentence), 1, PASSAGE_LENGTH))
 

@@ -11,18 +11,19 @@ from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripflow.analytics.demand import SPIKE_DAYS, SPIKE_MONTH, demand_calendar
 from tripflow.forecast.features import HOLDOUT_YEAR, PREDICTION, TARGET, area_series, by_area_and_date, with_lags
 from tripflow.models.dimensions import with_day_conditions
 from tripflow.plans.catalog import Tables
-from tripflow.sources.scratch import checkpointed
+from tripflow.sources.scratch import cached, checkpointed
 
 HORIZON_DAYS = 14
-RECENT_DAYS = 28
-YEAR_DAYS = 364
+
+# The means of earlier demand that both models start from, and how many days each looks back.
+LEVEL_DAYS = {"recent_level": 28, "yearly_level": 364}
 
 # Shrinks the factors of kinds of day that training has hardly seen towards "no effect".
 _RIDGE = 1e-4
@@ -45,6 +46,14 @@ def _kind_of_day() -> list[Column]:
     return [F.when(condition, 1.0).otherwise(0.0) for condition in conditions]
 
 
+def _trailing_mean(values: Column, in_order: WindowSpec, days: int) -> Column:
+    """The mean of the preceding rows, from two running sums: a sliding frame is added up anew for every row."""
+    through_yesterday = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    before_span = in_order.rowsBetween(Window.unboundedPreceding, -days - 1)
+    total = F.sum(values).over(through_yesterday) - F.coalesce(F.sum(values).over(before_span), F.lit(0))
+    return F.try_divide(total, F.count(values).over(through_yesterday) - F.count(values).over(before_span))
+
+
 def forecast_counts(rows: DataFrame, levels: Sequence[str], holdout_year: int = HOLDOUT_YEAR) -> DataFrame:
     """Learn from the rows before ``holdout_year`` and add a prediction to the rows of that year.
 
@@ -55,13 +64,13 @@ def forecast_counts(rows: DataFrame, levels: Sequence[str], holdout_year: int =
     log_levels = [F.log(F.coalesce(level, F.lit(0.0)) + _LEVEL_FLOOR) for level in levels]
     design = rows.withColumn("_terms", array_to_vector(F.array(*log_levels, *_kind_of_day())))
     is_past = F.year("trip_date") < holdout_year
-    training = design.where(is_past).dropna(subset=list(levels))
-    if training.where(F.col(TARGET) > 0).isEmpty():
-        return rows.where(~is_past).withColumn(PREDICTION, F.coalesce(levels[0], F.lit(0.0)))
     regression = GeneralizedLinearRegression(
         family="poisson", labelCol=TARGET, featuresCol="_terms", predictionCol=PREDICTION, regParam=_RIDGE, tol=1e-3
     )
-    return regression.fit(training).transform(design.where(~is_past)).drop("_terms")
+    with cached(design.where(is_past).dropna(subset=list(levels)).select("_terms", TARGET)) as training:
+        if training.where(F.col(TARGET) > 0).isEmpty():
+            return rows.where(~is_past).withColumn(PREDICTION, F.coalesce(levels[0], F.lit(0.0)))
+        return regression.fit(training).transform(design.where(~is_past)).drop("_terms")
 
 
 def forecast_ahead(calendar: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
@@ -73,20 +82,16 @@ def forecast_ahead(calendar: DataFrame, horizon_days: int = HORIZON_DAYS) -> Dat
     reported = F.when(F.col(TARGET) > 0, F.col(TARGET))
     in_order = Window.orderBy("trip_date")
     so_far = F.avg(reported).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    spans = {"recent_level": RECENT_DAYS, "yearly_level": YEAR_DAYS}
     levels = calendar.select(
         F.col("trip_date").alias("origin_date"),
-        *[
-            F.coalesce(F.avg(reported).over(in_order.rowsBetween(-days, -1)), so_far).alias(name)
-            for name, days in spans.items()
-        ],
+        *[F.coalesce(_trailing_mean(reported, in_order, days), so_far).alias(name) for name, days in LEVEL_DAYS.items()],
     )
     rows = (
         calendar.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))))
         .withColumn("origin_date", F.date_sub("trip_date", F.col("horizon") - 1))
         .join(levels, "origin_date", "left")
     )
-    return forecast_counts(rows, list(spans))
+    return forecast_counts(rows, list(LEVEL_DAYS))
 
 
 def forecast_multi_step(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,9 +104,8 @@ def forecast_multi_step(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next day's pickups in every community area, for each day of 2023."""
     tables = Tables(spark, data_dir)
-    spans = {"recent_level": RECENT_DAYS, "yearly_level": YEAR_DAYS}
     series = area_series(tables["trusted_trips"], tables["dim_community_area"]).withColumns(
-        {name: F.avg(TARGET).over(by_area_and_date().rowsBetween(-days, -1)) for name, days in spans.items()}
+        {name: _trailing_mean(F.col(TARGET), by_area_and_date(), days) for name, days in LEVEL_DAYS.items()}
     )
     rows = with_day_conditions(with_lags(series, by_area_and_date()), tables["silver_weather"], tables["silver_holidays"])
-    return forecast_counts(rows, [*spans, "rolling_7d"]).select("community_area_id", "trip_date", TARGET, PREDICTION)
+    return forecast_counts(rows, [*LEVEL_DAYS, "rolling_7d"]).select("community_area_id", "trip_date", TARGET, PREDICTION)

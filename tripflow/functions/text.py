@@ -15,7 +15,7 @@ def strip(text: Column | str) -> Column:
 
 def squeeze(text: Column | str) -> Column:
     """Reduce every run of white space to one space, and trim the ends."""
-    return F.trim(F.regexp_replace(text, rf"{SPACE}{{2,}}+|(?! ){SPACE}", " "))
+    return F.trim(F.regexp_replace(text, rf"{SPACE}(?:{SPACE}++|(?<! ))", " "))
 
 
 def sentences(text: Column | str) -> Column:

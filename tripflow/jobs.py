@@ -14,6 +14,7 @@ from tripflow.plans import build, delivery, ingest, tables
 from tripflow.profiling import duplicates, sketches, summaries, thresholds
 from tripflow.quality import audits
 from tripflow.streaming import landing, trips, vehicles
+from tripflow.streaming.inbox import StreamJob
 
 _MODULES = (
     *(build, ingest, tables, delivery),
@@ -34,3 +35,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     and not name.startswith("_")
     and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 }
+
+STREAM_JOBS: dict[str, StreamJob] = {
+    "land_trips": landing.land_trips,
+    "monitor_quality": landing.monitor_quality,
+    "upsert_trips": trips.upsert_trips,
+    "track_demand": trips.track_demand,
+    "track_blocks": vehicles.track_blocks,
+    "raise_alerts": vehicles.raise_alerts,
+}

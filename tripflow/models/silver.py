@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow import rules
@@ -30,17 +30,18 @@ def deduplicate(raw_trips: DataFrame) -> DataFrame:
     return keep_first(raw_trips, TRIP_KEY, VERSION_ORDER)
 
 
-def clean(winners: DataFrame) -> DataFrame:
-    """Drop the invalid ones among deduplicated trips, and add local time and anomaly flags.
+def local_start() -> Column:
+    return to_wall_clock("trip_start_timestamp", rules.LOCAL_ZONE)
 
-    Validity is judged after deduplication: a key whose winning version is invalid is gone, even if
-    another of its versions is valid.
-    """
+
+def with_local_start(trips: DataFrame) -> DataFrame:
+    return trips.withColumn("trip_start_datetime", local_start())
+
+
+def describe(trips: DataFrame, *extra: Column) -> DataFrame:
+    """Add local time and anomaly flags to raw trips, followed by any ``extra`` columns."""
     start = F.col("trip_start_datetime")
-    localised = winners.where(rules.is_valid_trip()).withColumn(
-        "trip_start_datetime", to_wall_clock("trip_start_timestamp", rules.LOCAL_ZONE)
-    )
-    return localised.select(
+    return with_local_start(trips).select(
         TRIP_KEY,
         "taxi_id",
         "trip_start_timestamp",
@@ -63,9 +64,19 @@ def clean(winners: DataFrame) -> DataFrame:
         rules.is_implausibly_slow().alias("duration_plausibility_flag"),
         rules.duration_reason().alias("duration_plausibility_reason"),
         *PLACE_COLUMNS,
+        *extra,
     )
 
 
+def clean(winners: DataFrame) -> DataFrame:
+    """Drop the invalid ones among deduplicated trips, and :func:`describe` the others.
+
+    Validity is judged after deduplication: a key whose winning version is invalid is gone, even if
+    another of its versions is valid.
+    """
+    return describe(winners.where(rules.is_valid_trip()))
+
+
 def number_taxis(trips: DataFrame) -> DataFrame:
     """Number each company's taxis in id order and label them, as in 'Blue Cab - Taxi 0007'.
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.operators.joins import broadcast_if_small
+
 
 def signed_difference(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows that are only in ``before`` (``sign`` -1) or only in ``after`` (``sign`` +1), nulls being equal."""
@@ -12,6 +16,10 @@ def signed_difference(before: DataFrame, after: DataFrame) -> DataFrame:
     return signed.groupBy(*before.columns).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
 
 
-def added(changes: DataFrame) -> DataFrame:
-    """The new rows of a :func:`signed_difference`."""
-    return changes.where(F.col("sign") > 0).drop("sign")
+def apply_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Apply a :func:`signed_difference` by key, so that doing it twice is the same as doing it once.
+
+    Columns that the changes lack are null in the added rows.
+    """
+    kept = rows.join(broadcast_if_small(changes.select(*keys)), list(keys), "left_anti")
+    return kept.unionByName(changes.where(F.col("sign") > 0).drop("sign"), allowMissingColumns=True)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.operators.joins import join_null_safe
+from tripflow.sources.scratch import staged
 
 
 def running_total(
@@ -51,35 +52,44 @@ def exact_median(counts: DataFrame, keys: Sequence[str], value: str, count: str)
     return ranked.where(in_the_middle).groupBy(*keys).agg(F.avg(value).alias("median"))
 
 
-def number_runs(rows: DataFrame, key: str, order_by: Sequence[str], slice_by: Column, value: str) -> DataFrame:
-    """Add ``run_number``, which rises whenever ``value`` changes along a key's rows, and ``run_count``.
+def collapse_runs(rows: DataFrame, key: str, order_by: Sequence[str], slice_by: Column, value: str) -> DataFrame:
+    """One row per unbroken run of the same ``value`` along a key's ordered rows.
 
-    ``slice_by`` must never decrease along ``order_by``. Key, slice and value must not be null.
+    Returns the key, ``run_number``, the value, the ``first`` and ``last`` of the leading order
+    column, ``row_count`` and ``is_last``. ``slice_by`` must never decrease along ``order_by``.
+    Key, slice and value must not be null.
     """
     in_slice = Window.partitionBy(key, "_slice").orderBy(*order_by)
-    changes = ~F.col(value).eqNullSafe(F.lag(value).over(in_slice))
-    numbered = (
+    pieces = staged(
         rows.withColumn("_slice", slice_by)
-        .withColumn("_changes", changes.cast("long"))
-        .withColumn("_run", F.sum("_changes").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_changes", ~F.col(value).eqNullSafe(F.lag(value).over(in_slice)))
+        .withColumn("_piece", F.count_if("_changes").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(key, "_slice", "_piece", value)
+        .agg(F.min(order_by[0]).alias("first"), F.max(order_by[0]).alias("last"), F.count("*").alias("row_count"))
     )
-    slices = numbered.groupBy(key, "_slice").agg(
-        F.max("_run").alias("_runs"),
-        F.min_by(value, "_run").alias("_first"),
-        F.max_by(value, "_run").alias("_last"),
+    slices = pieces.groupBy(key, "_slice").agg(
+        F.max("_piece").alias("_pieces"),
+        F.min_by(value, "_piece").alias("_opens_with"),
+        F.max_by(value, "_piece").alias("_closes_with"),
     )
     slices_in_order = Window.partitionBy(key).orderBy("_slice")
-    continues = F.col("_first").eqNullSafe(F.lag("_last").over(slices_in_order))
-    offsets = slices.withColumn("_new_runs", F.col("_runs") - continues.cast("long")).select(
+    continues = F.col("_opens_with").eqNullSafe(F.lag("_closes_with").over(slices_in_order))
+    offsets = slices.withColumn("_new_runs", F.col("_pieces") - continues.cast("long")).select(
         key,
         "_slice",
-        (F.sum("_new_runs").over(slices_in_order) - F.col("_runs")).alias("_offset"),
-        F.sum("_new_runs").over(Window.partitionBy(key)).alias("run_count"),
+        (F.sum("_new_runs").over(slices_in_order) - F.col("_pieces")).alias("_offset"),
+        F.sum("_new_runs").over(Window.partitionBy(key)).alias("_runs"),
     )
     return (
-        numbered.join(offsets, [key, "_slice"])
-        .withColumn("run_number", F.col("_offset") + F.col("_run"))
-        .drop("_slice", "_changes", "_run", "_offset")
+        pieces.join(offsets, [key, "_slice"])
+        .withColumn("run_number", F.col("_offset") + F.col("_piece"))
+        .groupBy(key, "run_number", value)
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.sum("row_count").alias("row_count"),
+            F.bool_or(F.col("run_number") == F.col("_runs")).alias("is_last"),
+        )
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from tripflow.plans.catalog import MODELS, Tables, stored_table
 from tripflow.quality import checks
 from tripflow.sources import files
 from tripflow.sources.inputs import input_path
-from tripflow.sources.scratch import checkpointed, output_folder
+from tripflow.sources.scratch import output_folder, staged
 
 log = logging.getLogger(__name__)
 
@@ -50,13 +51,27 @@ def _build_id(spark: SparkSession, input_dir: str, output_dir: str, resume: bool
     """The id of the build to go on with, or of a new one if there is none or the inputs have changed."""
     path = files.join(output_dir, "_build.json")
     inputs = {name: files.fingerprint(spark, input_path(input_dir, name)) for name in BUILD_INPUTS}
-    begun = files.read_note(spark, path) if resume else None
-    if begun is None or begun["inputs"] != inputs:
+    begun = files.read_note(spark, path)
+    if not resume or begun.get("inputs") != inputs:
         begun = {"build_id": uuid.uuid4().hex, "inputs": inputs}
         files.write_note(spark, path, begun)
     return begun["build_id"]
 
 
+def report_tables(tables: Tables, outcomes: Mapping[str, str]) -> DataFrame:
+    """One row per table: its layer, what was done with it, and the number of rows read back from it."""
+
+    def summary(name: str) -> DataFrame:
+        return tables[name].select(
+            F.lit(name).alias("table_name"),
+            F.lit(MODELS[name].layer).alias("layer"),
+            F.lit(outcomes[name]).alias("outcome"),
+            F.count("*").alias("row_count"),
+        )
+
+    return reduce(DataFrame.union, map(summary, outcomes))
+
+
 def build_warehouse(
     spark: SparkSession, input_dir: str, output_dir: str, resume: bool = False, last_layer: str = "report"
 ) -> DataFrame:
@@ -64,33 +79,26 @@ def build_warehouse(
 
     A finished table records the id of its build. With ``resume``, tables that carry the id of the
     build last begun here are kept; half-written ones and those of older builds are replaced.
-    Once gold is built the checks are run and stored, but a failed one holds nothing back.
+    Once gold is built the checks are run and stored, but a failed one holds nothing back. The
+    forecast dashboard shows the predictions uploaded to this warehouse, or else those in the inputs.
     """
     layers = list(LAYER_STEPS)[: list(LAYER_STEPS).index(last_layer) + 1]
-    tables = Tables(spark, input_dir, rebuild=tables_of(*LAYER_STEPS))
-    tables.open(BUILD_INPUTS)
+    tables = Tables(spark, input_dir, output_dir, rebuild=tables_of(*LAYER_STEPS))
+    tables.open([*tables_of("bronze"), "community_areas", "predictions"])
     build_id = _build_id(spark, input_dir, output_dir, resume)
 
     kept = set()
     for step in (step for layer in layers for step in LAYER_STEPS[layer]):
         for name in step:
             table = stored_table(spark, output_dir, name)
-            if (table.record() or {}).get("build_id") == build_id:
+            if table.record().get("build_id") == build_id:
                 tables.use(name, table.read())
                 kept.add(name)
         tables.publish([name for name in step if name not in kept], output_dir, build_id=build_id)
     if "gold" in layers:
         checks.run_and_store(tables.open(checks.CHECKED_TABLES), output_dir)
-
-    def summary(name: str) -> DataFrame:
-        return tables[name].select(
-            F.lit(name).alias("table_name"),
-            F.lit(MODELS[name].layer).alias("layer"),
-            F.lit("kept" if name in kept else "built").alias("outcome"),
-            F.count("*").alias("row_count"),
-        )
-
-    return reduce(DataFrame.union, map(summary, tables_of(*layers)))
+    outcomes = {name: "kept" if name in kept else "built" for name in tables_of(*layers)}
+    return report_tables(tables, outcomes)
 
 
 def warehouse_full_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -112,7 +120,7 @@ def quality_gate(spark: SparkSession, data_dir: str, output_dir: str | None = No
     warehouse = output_folder(spark, output_dir)
     tables = Tables(spark, data_dir, rebuild=tables_of("gold"))
     tables.publish([name for name in tables_of("silver") if not tables.is_stored(name)], warehouse)
-    tables.use("vehicle_activity_day", checkpointed(tables["vehicle_activity_day"]))
+    tables.use("vehicle_activity_day", staged(tables["vehicle_activity_day"]))
 
     results = checks.run_and_store(tables.open(checks.CHECKED_TABLES), warehouse)
     failed = [row.check_name for row in results.where(~F.col("passed")).collect()]

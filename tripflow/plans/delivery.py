@@ -19,17 +19,16 @@ from tripflow.functions.clock import DAY, month_start
 from tripflow.functions.logic import first_match
 from tripflow.models import gold, silver, vehicles
 from tripflow.models.silver import TRIP_KEY, VERSION_ORDER
-from tripflow.operators.changes import added, signed_difference
+from tripflow.operators.changes import apply_changes, signed_difference
 from tripflow.operators.dedup import first_per_key
 from tripflow.operators.joins import broadcast_if_small, join_null_safe
+from tripflow.plans.build import LAYER_STEPS, build_warehouse, report_tables, tables_of
 from tripflow.plans.catalog import STORED_TABLES, Tables, stored_table
 from tripflow.session import side_by_side
 from tripflow.sources import files
 from tripflow.sources.inputs import input_path, read_input
 from tripflow.sources.scratch import checkpointed, output_folder
-from tripflow.sources.stored import StoredTable, months_of
-
-Months = Collection[datetime.date]
+from tripflow.sources.stored import Months, StoredTable, months_of
 
 # Tables with one row per day, which are simply rebuilt from the refreshed facts, in these steps.
 _DAILY_STEPS = (
@@ -63,34 +62,24 @@ def merge_trips(table: StoredTable, changes: DataFrame, changed_months: Months)
     A taxi that joins or leaves a company renumbers the ones after it, so months without a changed
     trip are rewritten too if they carry an outdated label.
     """
-    changed_keys = broadcast_if_small(changes.select(TRIP_KEY))
-    patched = (
-        table.read(changed_months)
-        .join(changed_keys, TRIP_KEY, "left_anti")
-        .unionByName(added(changes), allowMissingColumns=True)
-    )
+    patched = apply_changes(table.read(changed_months), changes, [TRIP_KEY])
     label_columns = ["company", "taxi_id", "taxi_label"]
     labels_in_use = checkpointed(
-        patched.unionByName(table.read_except(changed_months))
+        patched.unionByName(table.read(table.months() - changed_months))
         .select(month_start("trip_date").alias("month"), *label_columns)
         .distinct()
     )
     labels = silver.label_lookup(labels_in_use)
     outdated = join_null_safe(labels_in_use, labels, label_columns, "left_anti")
-    relabelled = set(months_of(outdated, "month")) - set(changed_months)
-    months = sorted({*changed_months, *relabelled})
-    table.replace_months(silver.with_labels(patched.unionByName(table.read(relabelled)), labels), months)
+    months = changed_months | months_of(outdated, "month")
+    table.replace_months(silver.with_labels(patched.unionByName(table.read(months - changed_months)), labels), months)
     return labels, months
 
 
-def _with_lead_in(months: Months, days: int) -> set[datetime.date]:
-    """``months`` and the months of the ``days`` days before each."""
-    first_days = [month.toordinal() for month in months]
-    return {
-        datetime.date.fromordinal(day).replace(day=1)
-        for first in first_days
-        for day in (*range(max(first - days, 1), first, 28), first)
-    }
+def _reaching(stored: Months, touched: Months, longest_seconds: int) -> Months:
+    """The stored months in which a trip can begin that lasts into a touched month."""
+    reach_days = 31 + longest_seconds // DAY
+    return {month for month in stored if any(0 <= (later - month).days <= reach_days for later in touched)}
 
 
 def refresh_vehicle_days(table: StoredTable, trips: StoredTable, changes: DataFrame, labels: DataFrame) -> Months:
@@ -103,12 +92,12 @@ def refresh_vehicle_days(table: StoredTable, trips: StoredTable, changes: DataFr
     touched = broadcast_if_small(vehicles.days_touched(changes))
     touched_months = months_of(touched, "activity_date")
     longest = trips.read().where(rules.occupies_vehicle()).agg(F.max("trip_seconds")).first()[0] or 0
-    nearby = trips.read(_with_lead_in(touched_months, longest // DAY + 1))
+    nearby = trips.read(_reaching(trips.months(), touched_months, longest))
     fresh = vehicles.measure_days(vehicles.trips_touching(nearby, touched)).join(touched, day_key, "left_semi")
 
     identities = vehicles.identity_lookup(labels)
-    outdated = table.read_except(touched_months).join(identities, identities.columns, "left_anti")
-    months = sorted({*touched_months, *months_of(outdated, "activity_date")})
+    outdated = table.read(table.months() - touched_months).join(identities, identities.columns, "left_anti")
+    months = touched_months | months_of(outdated, "activity_date")
     kept = table.read(months).join(touched, day_key, "left_anti").select(*fresh.columns)
     table.replace_months(vehicles.with_identity(kept.unionByName(fresh), identities), months)
     return months
@@ -207,3 +196,15 @@ def vehicle_days_refresh(spark: SparkSession, data_dir: str, output_dir: str | N
         "capacity_classification",
         "day_night_flag",
     )
+
+
+def warehouse_delivery_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring all 21 tables up to date with the late delivery, and count the rows of each.
+
+    The warehouse is built from the first delivery unless ``output_dir`` already holds it.
+    """
+    warehouse, names = output_folder(spark, output_dir), tables_of(*LAYER_STEPS)
+    if not all(files.exists(spark, stored_table(spark, warehouse, name).path) for name in names):
+        build_warehouse(spark, data_dir, warehouse, resume=True)
+    apply_delivery(spark, warehouse, data_dir)
+    return report_tables(Tables(spark, warehouse), dict.fromkeys(names, "current")).drop("outcome")

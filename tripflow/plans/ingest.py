@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.plans.catalog import stored_table
 from tripflow.sources import files, responses
 from tripflow.sources.inputs import read_input
-from tripflow.sources.scratch import checkpointed, output_folder
+from tripflow.sources.scratch import output_folder, staged
 from tripflow.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 def _load(judged: DataFrame, to_rows: Callable[[DataFrame], DataFrame], table: str, output_dir: str | None) -> DataFrame:
     spark = judged.sparkSession
     warehouse = output_folder(spark, output_dir)
-    judged = checkpointed(judged)
+    judged = staged(judged)
     quarantine = StoredTable(spark, files.join(warehouse, "quarantine", table))
     refusals = quarantine.replace(responses.refused(judged)).count()
     if refusals:

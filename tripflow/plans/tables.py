@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.models import silver
 from tripflow.plans.catalog import Tables
 from tripflow.quality import checks
-from tripflow.sources.scratch import checkpointed, output_folder
+from tripflow.sources.scratch import output_folder, staged
 
 
 def _rebuild(spark: SparkSession, data_dir: str, output_dir: str | None, *names: str) -> DataFrame:
@@ -73,7 +73,7 @@ def vehicle_activity_day(spark: SparkSession, data_dir: str, output_dir: str | N
     """Each vehicle's active time per local day. It is checked first, and not published if it fails."""
     name = "vehicle_activity_day"
     tables = Tables(spark, data_dir, rebuild=[name])
-    tables.use(name, checkpointed(tables[name]))
+    tables.use(name, staged(tables[name]))
     checks.require(name, tables[name])
     tables.publish([name], output_folder(spark, output_dir))
     return tables[name]

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow import rules
-from tripflow.functions.clock import month_start, to_wall_clock
+from tripflow.functions.clock import month_start
 from tripflow.functions.logic import first_match, sum_or_zero
-from tripflow.models.silver import TRIP_KEY, VERSION_ORDER
+from tripflow.models.silver import TRIP_KEY, VERSION_ORDER, local_start
 from tripflow.operators.dedup import mark_first
 from tripflow.plans.catalog import Tables
 from tripflow.quality.checks import checks_on, offending_rows, repeated_values
@@ -75,7 +75,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     they never have to be told apart one by one.
     """
     tables = Tables(spark, data_dir)
-    month = month_start(to_wall_clock("trip_start_timestamp", rules.LOCAL_ZONE)).alias("month_start")
+    month = month_start(local_start()).alias("month_start")
     losses = {
         "invalid_rows": rules.invalid_reason().isNotNull(),
         "fare_anomaly_rows": rules.has_fare_anomaly(),

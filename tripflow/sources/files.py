@@ -23,18 +23,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    system, location = _locate(spark, folder)
+    return [entry.getPath().getName() for entry in system.listStatus(location)]
+
+
 def fingerprint(spark: SparkSession, path: str) -> list[int]:
     """Size, file count and modification time, which tell whether an input has been replaced."""
     system, location = _locate(spark, path)
+    if not system.exists(location):
+        return []
     summary = system.getContentSummary(location)
     return [summary.getLength(), summary.getFileCount(), system.getFileStatus(location).getModificationTime()]
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-
-
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Make a new folder that goes away when the application ends. An existing path is refused."""
     system, location = _locate(spark, path)
@@ -60,15 +62,15 @@ def write_note(spark: SparkSession, path: str, note: dict) -> None:
         stream.close()
 
 
-def read_note(spark: SparkSession, path: str) -> dict | None:
-    """Read a small JSON document; None if it is absent or its writer was cut off."""
+def read_note(spark: SparkSession, path: str) -> dict:
+    """Read a small JSON document; empty if it is absent or its writer was cut off."""
     system, location = _locate(spark, path)
     if not system.exists(location):
-        return None
+        return {}
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
     except json.JSONDecodeError:
-        return None
+        return {}
     finally:
         stream.close()

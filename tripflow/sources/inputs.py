@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripflow.sources import files, schemas
+from tripflow.sources.areas import chicago_areas
 
 
 class SchemaMismatch(ValueError):
@@ -36,4 +37,7 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read ``<input_dir>/<name>.parquet`` under the schema declared for ``name``."""
-    return read_declared(spark, input_path(input_dir, name), schemas.INPUTS[name])
+    path = input_path(input_dir, name)
+    if name == "community_areas" and not files.exists(spark, path):
+        return chicago_areas(spark)
+    return read_declared(spark, path, schemas.INPUTS[name])

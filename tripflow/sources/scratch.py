@@ -48,6 +48,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """As :func:`checkpointed`, for large results: Parquet is compressed, can be pruned and tells its size."""
+    path = files.join(new_run_folder(rows.sparkSession), "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a while. Their lineage stays, so a lost part is computed again."""

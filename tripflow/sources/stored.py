@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
 from tripflow.functions.clock import month_start
 from tripflow.sources import files
@@ -16,14 +16,16 @@ from tripflow.sources import files
 MONTH = "storage_month"
 RECORD_FILE = "_table.json"
 
+# Each month is given by its first day. There are never more than the calendar has.
+Months = set[datetime.date]
+
 
 class IncompleteTable(RuntimeError):
     """The table was never written, or its last write did not finish."""
 
 
-def months_of(rows: DataFrame, date: Column | str) -> list[datetime.date]:
-    """The months that ``rows`` fall in: a list bounded by the calendar, not by the data."""
-    return sorted(row[0] for row in rows.select(month_start(date)).dropna().distinct().collect())
+def months_of(rows: DataFrame, date: Column | str) -> Months:
+    return set(rows.agg(F.collect_set(month_start(date))).collect()[0][0])
 
 
 @dataclass(frozen=True)
@@ -38,26 +40,32 @@ class StoredTable:
     path: str
     date_column: str | None = None
 
-    def record(self) -> dict | None:
+    def record(self) -> dict:
+        """What was noted when the table was completed; empty if it was not."""
         return files.read_note(self.spark, files.join(self.path, RECORD_FILE))
 
     def is_complete(self) -> bool:
-        return self.record() is not None
-
-    def read(self, months: Collection[datetime.date] | None = None) -> DataFrame:
-        """The table's rows, or only those of some months."""
-        return self._read(None if months is None else F.col(MONTH).isin(*months))
+        return bool(self.record())
 
-    def read_except(self, months: Collection[datetime.date]) -> DataFrame:
-        return self._read(~F.col(MONTH).isin(*months))
+    def months(self) -> Months:
+        folders = [name.partition("=") for name in files.names_in(self.spark, self.path)]
+        return {datetime.date.fromisoformat(value) for column, _, value in folders if column == MONTH}
 
-    def read_from(self, first_month: datetime.date) -> DataFrame:
-        """The rows of one month and of all later ones."""
-        return self._read(F.col(MONTH) >= first_month)
+    def read(self, months: Collection[datetime.date] | None = None) -> DataFrame:
+        """The table's rows, or those of some months, in which case no other month's files are even listed."""
+        record = self.record()
+        if not record:
+            raise IncompleteTable(self.path)
+        paths = [self.path]
+        if months is not None:
+            paths = [files.join(self.path, f"{MONTH}={month}") for month in sorted(self.months() & set(months))]
+        reader = self.spark.read.schema(StructType.fromJson(record["schema"]))
+        rows = reader.option("recursiveFileLookup", True).parquet(*paths)
+        return rows.where(F.col(self.date_column).isNotNull()) if self.date_column else rows
 
     def replace(self, rows: DataFrame, **details: object) -> DataFrame:
         """Replace the whole table and return it as stored. ``details`` go into its record."""
-        writer = self._monthly_writer(self._by_month(rows)) if self.date_column else rows.write
+        writer = self._by_month(rows).write.partitionBy(MONTH) if self.date_column else rows.write
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
         self._write_record(rows.schema, **details)
         return self.read()
@@ -67,8 +75,9 @@ class StoredTable:
         if not self.is_complete():
             self._write_record(schema)
 
-    def append(self, rows: DataFrame) -> None:
-        self._monthly_writer(self._by_month(rows)).mode("append").parquet(self.path)
+    def append(self, rows: DataFrame) -> Months:
+        """Add rows, and return the months that they went to."""
+        return self._write_months(self._by_month(rows), "append")
 
     def replace_months(self, rows: DataFrame, months: Collection[datetime.date]) -> None:
         """Make ``rows`` the whole content of ``months``; the files of other months stay as they are.
@@ -79,45 +88,21 @@ class StoredTable:
         """
         if not months:
             return
-        written = Observation()
-        self._overwrite_months(self._by_month(rows).observe(written, F.collect_set(MONTH).alias("months")))
-        emptied = sorted(set(months) - set(written.get["months"]))
+        emptied = (self.months() & set(months)) - self._write_months(self._by_month(rows), "overwrite")
         if emptied:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema]
-            self._overwrite_months(self.spark.range(1).select(*nulls, F.explode(F.lit(emptied)).alias(MONTH)))
-
-    def upsert(
-        self, rows: DataFrame, stale: DataFrame, keys: Sequence[str], months: Collection[datetime.date]
-    ) -> None:
-        """Within ``months``, drop the rows whose ``keys`` are in ``stale`` and add ``rows``.
-
-        Doing this twice is the same as doing it once, as long as ``stale`` covers ``rows``.
-        """
-        kept = self.read(months).join(stale.select(*keys), list(keys), "left_anti")
-        self.replace_months(kept.unionByName(rows), months)
-
-    def _read(self, month_filter: Column | None) -> DataFrame:
-        record = self.record()
-        if record is None:
-            raise IncompleteTable(self.path)
-        schema = StructType.fromJson(record["schema"])
-        if not self.date_column:
-            return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.path)
-        rows = self.spark.read.schema(schema.add(MONTH, DateType())).parquet(self.path)
-        if month_filter is not None:
-            rows = rows.where(month_filter)
-        return rows.where(F.col(self.date_column).isNotNull()).drop(MONTH)
+            markers = self.spark.range(1).select(*nulls, F.explode(F.lit(sorted(emptied))).alias(MONTH))
+            self._write_months(markers, "overwrite")
 
     def _by_month(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a small month one file and spreads a large one over many tasks.
         return rows.withColumn(MONTH, month_start(self.date_column)).hint("rebalance", MONTH)
 
-    @staticmethod
-    def _monthly_writer(rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(MONTH)
-
-    def _overwrite_months(self, rows: DataFrame) -> None:
-        self._monthly_writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+    def _write_months(self, rows: DataFrame, mode: str) -> Months:
+        written = Observation()
+        writer = rows.observe(written, F.collect_set(MONTH).alias("months")).write.partitionBy(MONTH)
+        writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        return set(written.get["months"])
 
     def _write_record(self, schema: StructType, **details: object) -> None:
         files.write_note(self.spark, files.join(self.path, RECORD_FILE), {"schema": schema.jsonValue(), **details})

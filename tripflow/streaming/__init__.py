@@ -1,6 +1,9 @@
 """Tables kept current from arriving trip files.
 
-Each ``start_*`` function starts a query over an inbox folder, and each ``stream_*`` job replays
-stored trips through one. No query has a watermark: a row counts however late it comes. Every batch
-can be applied twice without harm, which is what makes a restart exact.
+A streaming job takes the stream of trips and an output folder and returns a writer, which
+``inbox.start`` runs. Each ``stream_*`` function replays stored trips through one such job.
+
+No job has a watermark: a row counts however late it comes. What must be remembered for that grows
+with the trips, so it is kept in tables on shared storage rather than in the executors' state
+stores. Every batch can be applied twice without harm, which is what makes a restart exact.
 """

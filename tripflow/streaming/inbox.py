@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,19 +10,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripflow.sources import files, schemas
 from tripflow.sources.inputs import read_input
-from tripflow.sources.scratch import cached, new_run_folder, output_folder
+from tripflow.sources.scratch import new_run_folder, output_folder
 
 # Takes the stream of trips and the output folder.
 StreamJob = Callable[[DataFrame, str], DataStreamWriter]
 
 REPLAY_DELIVERIES = 4
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE = {
-    _STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+# Keeps a replayed delivery in enough files for many tasks to share.
+ROWS_PER_FILE = 250_000
 
 
 def read_inbox(spark: SparkSession, inbox_dir: str, **options: object) -> DataFrame:
@@ -41,37 +36,14 @@ def progress_path(output_dir: str, name: str) -> str:
 
 
 def each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None], output_dir: str, name: str) -> DataStreamWriter:
-    """A writer that hands ``apply`` each batch's new or changed rows, computed once, and its number."""
-
-    def apply_cached(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            apply(batch, batch_id)
-
-    writer = rows.writeStream.outputMode("update").foreachBatch(apply_cached)
-    return writer.option("checkpointLocation", progress_path(output_dir, name))
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    unset = [key for key in _ON_DISK_STATE if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _ON_DISK_STATE[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    """A writer that hands ``apply`` each batch and its number, and remembers how far it got."""
+    return rows.writeStream.foreachBatch(apply).option("checkpointLocation", progress_path(output_dir, name))
 
 
 def start(job: StreamJob, trips: DataFrame, output_dir: str, **trigger: object) -> StreamingQuery:
-    """Start or resume a job on a stream of trips; ``trigger`` is as for ``DataStreamWriter.trigger``.
-
-    State that is never evicted would outgrow the heap, so it is kept in RocksDB unless the session
-    has chosen a state store.
-    """
+    """Start or resume a job on a stream of trips; ``trigger`` is as for ``DataStreamWriter.trigger``."""
     writer = job(trips, str(output_dir))
-    with _state_on_disk(trips.sparkSession):
-        return (writer.trigger(**trigger) if trigger else writer).start()
+    return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 def cut_into_deliveries(trips: DataFrame, count: int) -> list[str]:
@@ -80,9 +52,10 @@ def cut_into_deliveries(trips: DataFrame, count: int) -> list[str]:
     numbered = trips.withColumn("_arrival", F.monotonically_increasing_id())
     cuts = numbered.approxQuantile("_arrival", [part / count for part in range(1, count)], 0.01) if count > 1 else []
     delivery = sum(((F.col("_arrival") > cut).cast("int") for cut in cuts), F.lit(0))
-    staged = files.join(new_run_folder(spark), "deliveries")
-    numbered.withColumn("delivery", delivery).drop("_arrival").write.partitionBy("delivery").parquet(staged)
-    folders = [files.join(staged, f"delivery={number}") for number in range(count)]
+    waiting = files.join(new_run_folder(spark), "deliveries")
+    writer = numbered.withColumn("delivery", delivery).drop("_arrival").write.partitionBy("delivery")
+    writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(waiting)
+    folders = [files.join(waiting, f"delivery={number}") for number in range(count)]
     return [folder for folder in folders if files.exists(spark, folder)]
 
 

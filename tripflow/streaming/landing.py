@@ -13,7 +13,15 @@ from tripflow.sources import schemas
 from tripflow.sources.inputs import read_input
 from tripflow.sources.scratch import output_folder
 from tripflow.sources.stored import StoredTable
-from tripflow.streaming.inbox import REPLAY_DELIVERIES, cut_into_deliveries, feed, live_path, progress_path, replay
+from tripflow.streaming.inbox import (
+    REPLAY_DELIVERIES,
+    cut_into_deliveries,
+    each_batch,
+    feed,
+    live_path,
+    progress_path,
+    replay,
+)
 
 
 def land_trips(trips: DataFrame, output_dir: str) -> DataStreamWriter:
@@ -42,8 +50,11 @@ def monitor_quality(trips: DataFrame, output_dir: str) -> DataStreamWriter:
     per_day = trips.groupBy(start_date).agg(F.count("*").alias("row_count"), *counts(faults))
     table = _counters(trips.sparkSession, output_dir)
     table.create_if_absent(per_day.schema)
-    writer = per_day.writeStream.outputMode("complete").foreachBatch(lambda days, _: table.replace(days))
-    return writer.option("checkpointLocation", progress_path(output_dir, "quality_counters"))
+    return each_batch(per_day, lambda days, _: table.replace(days), output_dir, "quality_counters").outputMode("complete")
+
+
+def read_counters(spark: SparkSession, output_dir: str) -> DataFrame:
+    return _counters(spark, output_dir).read()
 
 
 def stream_trip_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,4 +73,4 @@ def stream_trip_landing(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count missing, inconsistent and suspicious values per UTC day while the raw trips stream in."""
-    return _counters(spark, replay(spark, monitor_quality, data_dir, output_dir)).read()
+    return read_counters(spark, replay(spark, monitor_quality, data_dir, output_dir))

@@ -5,91 +5,121 @@ from __future__ import annotations
 import datetime
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripflow import rules
-from tripflow.functions.clock import month_start, to_wall_clock
 from tripflow.functions.logic import sum_or_zero
 from tripflow.models import gold, silver
 from tripflow.models.dimensions import with_holiday_flag
 from tripflow.models.silver import TRIP_KEY, VERSION_ORDER
+from tripflow.operators.dedup import keep_first
+from tripflow.operators.joins import broadcast_if_small
 from tripflow.plans.catalog import Tables
-from tripflow.sources.stored import StoredTable, months_of
+from tripflow.sources.scratch import cached
+from tripflow.sources.stored import Months, StoredTable, months_of
 from tripflow.streaming.inbox import each_batch, live_path, replay
 
+# Winners are stored by their local start date, and those without a start under this one.
+UNDATED = datetime.date(1970, 1, 1)
 
-def _table(spark: SparkSession, output_dir: str, name: str) -> StoredTable:
-    return StoredTable(spark, live_path(output_dir, name), "trip_date")
+# Demand depends on no column after the total, so neither does the choice among versions.
+_DEMAND_COLUMNS = (TRIP_KEY, *VERSION_ORDER[: VERSION_ORDER.index("trip_total") + 1])
 
 
-def running_winners(trips: DataFrame) -> DataFrame:
-    """Each key's winning version so far, valid or not, and the ``months`` of all its valid versions.
+def _filing_date() -> Column:
+    return F.coalesce(silver.local_start().cast("date"), F.lit(UNDATED)).alias("filing_date")
 
-    The months say where an earlier winner may be stored, so a batch never searches the whole table.
+
+def _winners(spark: SparkSession, output_dir: str, name: str) -> StoredTable:
+    return StoredTable(spark, live_path(output_dir, name), "filing_date")
+
+
+def _merge(
+    winners: StoredTable, batch: DataFrame, as_raw: Callable[[DataFrame], DataFrame] = lambda stored: stored
+) -> tuple[DataFrame, Months]:
+    """The new winners of the months that a batch touches, and those months.
+
+    They are the months of the batch's own rows and any other that holds one of its keys. Of all
+    remaining months only the key column is read.
     """
-    month = month_start(to_wall_clock("trip_start_timestamp", rules.LOCAL_ZONE))
-    return (
-        trips.groupBy(TRIP_KEY)
-        .agg(
-            F.min(F.struct(*VERSION_ORDER)).alias("winner"),
-            F.collect_set(F.when(rules.is_valid_trip(), month)).alias("months"),
-        )
-        .select(TRIP_KEY, "winner.*", "months")
-    )
+    months = months_of(batch, _filing_date())
+    if other_months := winners.months() - months:
+        key_hashes = broadcast_if_small(batch.select(F.xxhash64(TRIP_KEY).alias("key_hash")).distinct())
+        rivals = winners.read(other_months).join(key_hashes, F.xxhash64(TRIP_KEY) == F.col("key_hash"), "left_semi")
+        months |= months_of(rivals, "filing_date")
+    versions = as_raw(winners.read(months)).select(*batch.columns).union(batch)
+    return keep_first(versions, TRIP_KEY, [name for name in VERSION_ORDER if name in batch.columns]), months
 
 
-def _upsert_winners(
-    table: StoredTable, winners: DataFrame, to_rows: Callable[[DataFrame], DataFrame]
-) -> list[datetime.date]:
-    """Replace the stored rows of a batch's keys, and return the months that were rewritten."""
-    months = months_of(winners.select(F.explode("months").alias("month")), "month")
-    table.upsert(to_rows(winners), winners, [TRIP_KEY], months)
-    return months
+def _described(winners: DataFrame) -> DataFrame:
+    is_valid = F.coalesce(rules.is_valid_trip(), F.lit(False)).alias("is_valid")
+    return silver.describe(winners, is_valid, F.col("company").alias("reported_company"), _filing_date())
 
 
 def upsert_trips(trips: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Keep ``live/clean_trips``: the silver trips, but for the label, which depends on the whole fleet."""
-    table = _table(trips.sparkSession, output_dir, "clean_trips")
-    table.create_if_absent(silver.clean(trips).schema)
+    """Keep ``live/clean_trips``: the silver trips, but for the label, which depends on the whole fleet.
+
+    An invalid winner stays in the table with ``is_valid`` false, so that it goes on blocking the
+    versions that sort after it. :func:`read_clean_trips` leaves those rows out.
+    """
+    table = _winners(trips.sparkSession, output_dir, "clean_trips")
+    table.create_if_absent(_described(trips).schema)
+
+    def apply(batch: DataFrame, _: int) -> None:
+        with cached(batch):
+            merged, months = _merge(table, batch, lambda stored: stored.withColumn("company", F.col("reported_company")))
+            table.replace_months(_described(merged), months)
 
-    def apply(winners: DataFrame, _: int) -> None:
-        _upsert_winners(table, winners, silver.clean)
+    return each_batch(trips, apply, output_dir, "clean_trips")
 
-    return each_batch(running_winners(trips), apply, output_dir, "clean_trips")
 
+def read_clean_trips(spark: SparkSession, output_dir: str) -> DataFrame:
+    stored = _winners(spark, output_dir, "clean_trips").read()
+    return stored.where("is_valid").drop("is_valid", "reported_company", "filing_date")
 
-def _counted_trips(winners: DataFrame) -> DataFrame:
-    return gold.trusted(silver.clean(winners)).select(TRIP_KEY, "trip_date", "trip_total")
 
+def _demand(winners: DataFrame) -> DataFrame:
+    return (
+        winners.where(rules.is_valid_trip() & ~rules.has_fare_anomaly() & ~rules.is_implausibly_slow())
+        .groupBy(_filing_date().alias("trip_date"))
+        .agg(gold.total_trips(), sum_or_zero("trip_total").alias("revenue"))
+    )
 
-def _demand(counted_trips: DataFrame) -> DataFrame:
-    return counted_trips.groupBy("trip_date").agg(gold.total_trips(), sum_or_zero("trip_total").alias("revenue"))
+
+def _demand_table(spark: SparkSession, output_dir: str) -> StoredTable:
+    return StoredTable(spark, live_path(output_dir, "daily_demand"), "trip_date")
 
 
 def track_demand(trips: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Keep ``live/daily_demand``.
+    """Keep ``live/daily_demand``, adding up each touched month anew from a slim table of winners.
 
-    The totals of a touched month are added up anew from a slim table of the trips that count, so
-    a replaced trip leaves no trace and a repeated batch changes nothing.
+    The totals are written first. Until the winners are, they still show which month a displaced
+    trip came from, so a restart in between finds the same months again.
     """
-    counted = _table(trips.sparkSession, output_dir, "counted_trips")
-    demand = _table(trips.sparkSession, output_dir, "daily_demand")
-    counted.create_if_absent(_counted_trips(trips).schema)
-    demand.create_if_absent(_demand(_counted_trips(trips)).schema)
+    slim = trips.select(*_DEMAND_COLUMNS)
+    winners = _winners(trips.sparkSession, output_dir, "demand_trips")
+    winners.create_if_absent(slim.select("*", _filing_date()).schema)
+    demand = _demand_table(trips.sparkSession, output_dir)
+    demand.create_if_absent(_demand(slim).schema)
+
+    def apply(batch: DataFrame, _: int) -> None:
+        with cached(batch):
+            merged, months = _merge(winners, batch)
+            demand.replace_months(_demand(merged), months)
+            winners.replace_months(merged.select("*", _filing_date()), months)
+
+    return each_batch(slim, apply, output_dir, "daily_demand")
 
-    def apply(winners: DataFrame, _: int) -> None:
-        months = _upsert_winners(counted, winners, _counted_trips)
-        demand.replace_months(_demand(counted.read(months)), months)
 
-    return each_batch(running_winners(trips), apply, output_dir, "daily_demand")
+def read_demand(spark: SparkSession, output_dir: str) -> DataFrame:
+    return _demand_table(spark, output_dir).read()
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the raw trips into a cleaned, deduplicated table, and return its main columns."""
-    stored = _table(spark, replay(spark, upsert_trips, data_dir, output_dir), "clean_trips").read()
-    return stored.select(
+    return read_clean_trips(spark, replay(spark, upsert_trips, data_dir, output_dir)).select(
         TRIP_KEY,
         "taxi_id",
         "trip_start_datetime",
@@ -109,5 +139,5 @@ def stream_daily_demand(spark: SparkSession, data_dir: str, output_dir: str | No
 
     Holidays are marked on reading, so a corrected holiday list needs no replay.
     """
-    stored = _table(spark, replay(spark, track_demand, data_dir, output_dir), "daily_demand").read()
+    stored = read_demand(spark, replay(spark, track_demand, data_dir, output_dir))
     return with_holiday_flag(stored, Tables(spark, data_dir)["silver_holidays"])

@@ -12,9 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType
 
 from tripflow import rules
-from tripflow.functions.clock import DAY, add_seconds, month_start, to_wall_clock
-from tripflow.models import vehicles
-from tripflow.operators.changes import added, signed_difference
+from tripflow.functions.clock import DAY, add_seconds, month_start
+from tripflow.models import silver, vehicles
+from tripflow.operators.changes import apply_changes, signed_difference
 from tripflow.operators.intervals import covered_seconds, depth_steps, merge_within_slices
 from tripflow.operators.sessions import merge_blocks
 from tripflow.sources.schemas import LONG, TEXT, schema_of
@@ -34,7 +34,8 @@ def _blocks(spark: SparkSession, output_dir: str) -> StoredTable:
 def block_changes(blocks: StoredTable, records: DataFrame) -> DataFrame:
     """The stored blocks that new records absorb (``sign`` -1) and the blocks they make (``sign`` +1)."""
     earliest = records.agg(month_start(add_seconds(F.min("block_start"), F.lit(-rules.REST_SECONDS)))).first()[0]
-    before = blocks.read_from(earliest).join(records.select("taxi_id").distinct(), "taxi_id", "left_semi")
+    within_reach = blocks.read([month for month in blocks.months() if earliest and month >= earliest])
+    before = within_reach.join(records.select("taxi_id").distinct(), "taxi_id", "left_semi")
     after = merge_blocks(before.unionByName(records), "taxi_id", rules.REST_SECONDS, "record_count")
     return signed_difference(before, after)
 
@@ -56,18 +57,46 @@ def track_blocks(trips: DataFrame, output_dir: str) -> DataStreamWriter:
     pending = StoredTable(trips.sparkSession, live_path(output_dir, "vehicle_block_changes"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if (pending.record() or {}).get("batch_id") != batch_id:
-            pending.replace(block_changes(blocks, batch), batch_id=batch_id)
+        if pending.record().get("batch_id") != batch_id:
+            with cached(batch):
+                pending.replace(block_changes(blocks, batch), batch_id=batch_id)
         changes = pending.read()
-        blocks.upsert(added(changes), changes, ["taxi_id", "block_start"], months_of(changes, "block_end"))
+        months = months_of(changes, "block_end")
+        blocks.replace_months(apply_changes(blocks.read(months), changes, ["taxi_id", "block_start"]), months)
 
     return each_batch(records, apply, output_dir, "vehicle_blocks")
 
 
+def read_blocks(spark: SparkSession, output_dir: str) -> DataFrame:
+    return _blocks(spark, output_dir).read()
+
+
 def _alerts(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, live_path(output_dir, "capacity_alerts"), "activity_date")
 
 
+def _days_over_capacity(intervals: DataFrame) -> DataFrame:
+    return (
+        depth_steps(intervals, ["taxi_id"], DAY)
+        .groupBy("taxi_id", "slice_start")
+        .agg(vehicles.activity_date(), covered_seconds().alias("active_seconds"))
+        .where(F.col("active_seconds") > rules.CAPACITY_SECONDS)
+        .drop("slice_start")
+    )
+
+
+def _record_alerts(alerts: StoredTable, days: DataFrame, batch_id: int) -> None:
+    with cached(days):
+        months = months_of(days, "activity_date")
+        current = (
+            alerts.read(months)
+            .unionByName(days.withColumn("raised_in_batch", F.lit(batch_id)))
+            .groupBy(*vehicles.VEHICLE_DAY_KEY)
+            .agg(F.max("active_seconds").alias("active_seconds"), F.min("raised_in_batch").alias("raised_in_batch"))
+        )
+        alerts.replace_months(current, months)
+
+
 def raise_alerts(trips: DataFrame, output_dir: str) -> DataStreamWriter:
     """Keep ``live/capacity_alerts``: one row per vehicle-day above twelve active hours.
 
@@ -75,44 +104,31 @@ def raise_alerts(trips: DataFrame, output_dir: str) -> DataStreamWriter:
     updated from then on. Each batch appends the time it covers, already merged, and measures only
     its own vehicle-days again. Time that is appended twice still counts once.
     """
-    localised = trips.withColumn("trip_start_datetime", to_wall_clock("trip_start_timestamp", rules.LOCAL_ZONE))
-    intervals = vehicles.occupied_intervals(localised.where(F.col("trip_start_timestamp").isNotNull()))
+    intervals = vehicles.occupied_intervals(silver.with_local_start(trips.dropna(subset="trip_start_timestamp")))
     coverage = StoredTable(trips.sparkSession, live_path(output_dir, "vehicle_coverage"), "activity_date")
     coverage.create_if_absent(COVERAGE)
     alerts = _alerts(trips.sparkSession, output_dir)
     alerts.create_if_absent(ALERTS)
-    day_key = list(vehicles.VEHICLE_DAY_KEY)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         merged = merge_within_slices(batch, ["taxi_id"], DAY)
         with cached(merged.select("taxi_id", vehicles.activity_date(), "start", "end")) as covered:
-            coverage.append(covered)
-            known = coverage.read(months_of(covered, "activity_date")).join(covered, day_key, "left_semi")
-            over_capacity = (
-                depth_steps(known, ["taxi_id"], DAY)
-                .groupBy("taxi_id", "slice_start")
-                .agg(vehicles.activity_date(), covered_seconds().alias("active_seconds"))
-                .where(F.col("active_seconds") > rules.CAPACITY_SECONDS)
-                .select(*day_key, "active_seconds", F.lit(batch_id).cast("long").alias("raised_in_batch"))
-            )
-            with cached(over_capacity):
-                months = months_of(over_capacity, "activity_date")
-                current = (
-                    alerts.read(months)
-                    .unionByName(over_capacity)
-                    .groupBy(*day_key)
-                    .agg(F.max("active_seconds").alias("active_seconds"), F.min("raised_in_batch").alias("raised_in_batch"))
-                )
-                alerts.replace_months(current, months)
+            months = coverage.append(covered)
+            of_these_days = coverage.read(months).join(covered, list(vehicles.VEHICLE_DAY_KEY), "left_semi")
+            _record_alerts(alerts, _days_over_capacity(of_these_days), batch_id)
 
     return each_batch(intervals.select("taxi_id", "start", "end"), apply, output_dir, "capacity_alerts")
 
 
+def read_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
+    return _alerts(spark, output_dir).read()
+
+
 def stream_vehicle_blocks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the raw trips into operating blocks, joining blocks when a late trip closes the gap."""
-    return _blocks(spark, replay(spark, track_blocks, data_dir, output_dir)).read()
+    return read_blocks(spark, replay(spark, track_blocks, data_dir, output_dir))
 
 
 def stream_capacity_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the raw trips and raise one alert per vehicle whose activity passes twelve hours in a day."""
-    return _alerts(spark, replay(spark, raise_alerts, data_dir, output_dir)).read().drop("raised_in_batch")
+    return read_alerts(spark, replay(spark, raise_alerts, data_dir, output_dir)).drop("raised_in_batch")
