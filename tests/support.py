@@ -16,8 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tripflow import plain_sql
+from tripflow.operators.dedup import SIFT_LIMIT_SETTING
+from tripflow.operators.joins import BROADCAST_LIMIT_SETTING
 from tripflow.sources.schemas import INPUTS
 
+# Settings under which tiny tables get the plans of huge ones.
+NOTHING_IS_SMALL = {SIFT_LIMIT_SETTING: 0, BROADCAST_LIMIT_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def utc(local: str) -> datetime:
     """The stored UTC timestamp of a Chicago wall-clock time."""

@@ -4,10 +4,20 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import assert_matches, assert_same_rows, data_files, run_sql, trip, write_inputs
+from tests.support import (
+    NOTHING_IS_SMALL,
+    assert_matches,
+    assert_same_rows,
+    data_files,
+    run_sql,
+    settings,
+    trip,
+    write_inputs,
+)
 from tests.test_build import assert_warehouse_is_right
-from tripflow.plans import build, delivery, tables
-from tripflow.sources.stored import StoredTable
+from tripflow.plans import build, delivery
+from tripflow.plans.catalog import Tables, stored_table
+from tripflow.sources.stored import IncompleteTable, StoredTable
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -59,7 +69,8 @@ def test_a_whole_warehouse_ends_right_after_a_failure_and_a_repeat(spark, awkwar
         assert_warehouse_is_right(spark, warehouse, awkward_dir, with_late_trips=True)
 
 
-def test_only_touched_months_are_rewritten(spark, tmp_path):
+@pytest.mark.parametrize("with_silver", [True, False])
+def test_only_touched_months_are_rewritten(spark, tmp_path, with_silver):
     first = [
         trip("january", "2023-01-15 08:00"),
         trip("moves away", "2023-04-15 08:00"),
@@ -75,17 +86,36 @@ def test_only_touched_months_are_rewritten(spark, tmp_path):
         trip("december", "2023-12-16 08:00"),
     ]
     data_dir, warehouse = write_inputs(tmp_path / "in", raw_taxi_trips=first, late_taxi_trips=late), tmp_path / "out"
-    for job in (tables.bronze_trips_landing, tables.silver_trips, tables.company_daily_performance, tables.vehicle_activity_day):
-        job(spark, data_dir, warehouse)
+    days = "vehicle_activity_day" if with_silver else "vehicle_day_measures"
+    by_start = ["silver_trips"] * with_silver + ["company_daily_performance"]
+    for name in [*by_start, days]:
+        Tables(spark, data_dir).publish([name], warehouse)
     stored = data_files(warehouse)
     refreshed = delivery.vehicle_days_refresh(spark, data_dir, warehouse)
     assert_matches(refreshed, run_sql("vehicle_activity_day", data_dir, with_late_trips=True).select(refreshed.columns))
 
-    def rewritten(table: str) -> set[int]:
-        return {int(path.parent.name[-5:-3]) for path in data_files(warehouse / table) - stored}
+    def rewritten(name: str) -> set[int]:
+        return {int(path.parent.name[-5:-3]) for path in data_files(stored_table(spark, warehouse, name).path) - stored}
 
-    assert rewritten("silver/silver_trips") == rewritten("report/company_daily_performance") == {3, 4, 7, 9}
-    assert rewritten("gold/vehicle_activity_day") == {3, 4, 7, 9, 10}
+    assert all(rewritten(name) == {3, 4, 7, 9} for name in by_start)
+    assert rewritten(days) == {3, 4, 7, 9, 10}
+
+
+@pytest.mark.parametrize(
+    "job, statement",
+    [(delivery.company_daily_refresh, "company_daily_performance"), (delivery.vehicle_days_refresh, "vehicle_activity_day")],
+)
+def test_a_delivery_too_large_to_broadcast_applied_twice(spark, awkward_dir, tmp_path, job, statement):
+    with settings(spark, NOTHING_IS_SMALL):
+        job(spark, awkward_dir, tmp_path)
+        refreshed = job(spark, awkward_dir, tmp_path)
+    assert_matches(refreshed, run_sql(statement, awkward_dir, with_late_trips=True).select(refreshed.columns))
+
+
+def test_labelled_tables_are_not_refreshed_without_silver(spark, awkward_dir, tmp_path):
+    Tables(spark, awkward_dir).publish(["fact_taxi_trip"], tmp_path)
+    with pytest.raises(IncompleteTable, match="labels"):
+        delivery.apply_delivery(spark, tmp_path, awkward_dir)
 
 
 def test_a_second_delivery_builds_on_the_first(spark, tmp_path):

@@ -8,15 +8,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches, final_plan, run_sql, settings, write_inputs
+from tests.support import NOTHING_IS_SMALL, assert_matches, final_plan, run_sql, settings, write_inputs
 from tripflow.jobs import JOBS
 from tripflow.models import silver
-from tripflow.operators.dedup import SIFT_LIMIT_SETTING
-from tripflow.operators.joins import BROADCAST_LIMIT_SETTING
 from tripflow.plans.catalog import Tables
 
-NOTHING_IS_SMALL = {SIFT_LIMIT_SETTING: 0, BROADCAST_LIMIT_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
-
 
 @pytest.mark.parametrize(
     "name",
@@ -56,7 +52,7 @@ def test_filters_and_pruning_reach_the_scan_through_deduplication(spark, awkward
 
 def test_vehicle_days_take_two_shuffles_and_no_join(spark, awkward_dir, tmp_path):
     JOBS["silver_trips"](spark, awkward_dir, tmp_path)
-    plan = final_plan(Tables(spark, tmp_path)["measured_days"])
+    plan = final_plan(Tables(spark, tmp_path)["vehicle_day_measures"])
     assert (plan.count("Exchange"), plan.count("FileScan"), plan.count("Join")) == (2, 1, 0)
     assert all("slice_start" in keys for keys in re.findall(r"hashpartitioning\((.*)\)", plan))
 

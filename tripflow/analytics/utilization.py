@@ -97,7 +97,7 @@ def day_night_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_over_capacity_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 vehicles that most often exceed twelve active hours in a day."""
     flagged = (
-        Tables(spark, data_dir)["measured_days"]
+        Tables(spark, data_dir)["vehicle_day_measures"]
         .where(F.col("capacity_classification") == rules.OVER_CAPACITY)
         .groupBy("taxi_id")
         .agg(

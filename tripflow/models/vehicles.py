@@ -59,9 +59,10 @@ def days_touched(trips: DataFrame) -> DataFrame:
 
 def trips_touching(trips: DataFrame, days: DataFrame) -> DataFrame:
     """The trips that begin on, or may run into, one of the vehicle-days ``days``."""
-    last_date = F.greatest("trip_date", F.col("trip_end_datetime_exact").cast("date"))
-    touches = (F.col("taxi_id") == F.col("_taxi_id")) & F.col("activity_date").between(F.col("trip_date"), last_date)
-    return trips.join(days.withColumnRenamed("taxi_id", "_taxi_id"), touches, "left_semi")
+    spans = trips.withColumn("_last_date", F.greatest("trip_date", F.col("trip_end_datetime_exact").cast("date")))
+    is_covered = F.col("activity_date").between(F.col("trip_date"), F.col("_last_date"))
+    touches = (F.col("taxi_id") == F.col("_taxi_id")) & is_covered
+    return spans.join(days.withColumnRenamed("taxi_id", "_taxi_id"), touches, "left_semi").drop("_last_date")
 
 
 def measure_days(trips: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -46,3 +46,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_{key}" for key in keys}
     matches = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str, cluster: Column) -> DataFrame:
+    """The ``rows`` whose key is in ``wanted``, without shuffling all of them.
+
+    If the keys are too many to broadcast, a join on two narrow columns first finds the values of
+    ``cluster`` (a date, say) under which they occur. Only the rows with those are then joined whole.
+    """
+    keys, is_small = checkpoint_and_measure(wanted.select(key).distinct())
+    if is_small:
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    clustered = rows.withColumn("_cluster", cluster)
+    clusters = clustered.join(keys, key, "left_semi").select("_cluster").distinct()
+    nearby = join_null_safe(clustered, broadcast_if_small(clusters), ["_cluster"], "left_semi")
+    return nearby.join(keys, key, "left_semi").drop("_cluster")

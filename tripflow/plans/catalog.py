@@ -52,9 +52,9 @@ MODELS = {
     "fact_taxi_trip": Model("gold", gold.trip_fact, ("silver_trips",), "trip_date"),
     "fact_daily_demand": Model("gold", gold.daily_demand, ("trusted_trips", *_CALENDAR)),
     "pickup_geospatial": Model("gold", gold.pickup_cells, ("clean_trips", *_DIMENSIONS), "trip_date"),
-    "measured_days": Model(None, vehicles.measure_days, ("clean_trips",)),
+    "vehicle_day_measures": Model("gold", vehicles.measure_days, ("clean_trips",), "activity_date"),
     "identities": Model(None, vehicles.identity_lookup, ("label_lookup",)),
-    "vehicle_activity_day": Model("gold", vehicles.with_identity, ("measured_days", "identities"), "activity_date"),
+    "vehicle_activity_day": Model("gold", vehicles.with_identity, ("vehicle_day_measures", "identities"), "activity_date"),
     "daily_operations_kpis": Model("report", reports.operations_by_day, ("trusted_trips",)),
     "company_daily_performance": Model("report", reports.companies_by_day, ("trusted_trips",), "trip_date"),
     "tip_earners_daily": Model("report", reports.taxis_by_day, ("fact_taxi_trip",), "trip_date"),
@@ -69,7 +69,11 @@ MODELS = {
 STORED_TABLES = tuple(name for name, model in MODELS.items() if model.layer)
 
 # Shared steps that need not be computed where this stored table, which has their rows, exists.
-STAND_INS = {"clean_trips": "silver_trips", "trusted_trips": "fact_taxi_trip", "measured_days": "vehicle_activity_day"}
+STAND_INS = {
+    "clean_trips": "silver_trips",
+    "trusted_trips": "fact_taxi_trip",
+    "vehicle_day_measures": "vehicle_activity_day",
+}
 
 
 def stored_table(spark: SparkSession, warehouse_dir: str, name: str) -> StoredTable:
@@ -107,7 +111,7 @@ class Tables:
 
     def is_stored(self, name: str) -> bool:
         """Whether the table is read as stored instead of being derived."""
-        if name not in STORED_TABLES or name in self._rebuild:
+        if name not in STORED_TABLES or name in self._rebuild or STAND_INS.get(name) in self._rebuild:
             return False
         return stored_table(self.spark, self._warehouse_dir, name).is_complete()
 
@@ -128,10 +132,10 @@ class Tables:
         side_by_side(self.spark, publish_one, names)
 
     def _load(self, name: str) -> DataFrame:
-        if self.is_stored(name):
-            return stored_table(self.spark, self._warehouse_dir, name).read()
         if name in STAND_INS and self.is_stored(STAND_INS[name]):
             return self[STAND_INS[name]]
+        if self.is_stored(name):
+            return stored_table(self.spark, self._warehouse_dir, name).read()
         model = MODELS.get(name)
         if model is None or not model.inputs:
             return read_input(self.spark, self._data_dir, name)

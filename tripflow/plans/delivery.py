@@ -1,178 +1,131 @@
-"""Apply a late delivery of trips to a stored warehouse, with the outcome of a full rebuild.
+"""Apply a late delivery of trips to whatever tables are stored, with the outcome of a full rebuild.
 
-The delivery is landed in bronze, and what it changes is worked out from bronze alone. No step adds
-to a stored figure: each recomputes the rows it touches and replaces only their months. So a run
-that is repeated, or restarted after a failure between two tables, ends with the same tables.
+The delivery is landed in bronze, and what it changes is worked out from the raw rows alone, never
+from the state of a derived table. So a run that is repeated, or restarted after a failure between
+two tables, ends with the same tables.
 """
 
 from __future__ import annotations
 
-import datetime
 import hashlib
-from collections.abc import Collection
+from collections.abc import Iterable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow import rules
-from tripflow.functions.clock import DAY, month_start
 from tripflow.functions.logic import first_match
-from tripflow.models import gold, silver, vehicles
-from tripflow.models.silver import TRIP_KEY, VERSION_ORDER
-from tripflow.operators.changes import apply_changes, signed_difference
-from tripflow.operators.dedup import first_per_key
-from tripflow.operators.joins import broadcast_if_small, join_null_safe
+from tripflow.models import gold
+from tripflow.models.silver import TRIP_KEY
+from tripflow.models.vehicles import VEHICLE_DAY_KEY
+from tripflow.operators.joins import broadcast_if_small
+from tripflow.plans import refresh
 from tripflow.plans.build import LAYER_STEPS, build_warehouse, report_tables, tables_of
-from tripflow.plans.catalog import STORED_TABLES, Tables, stored_table
-from tripflow.session import side_by_side
-from tripflow.sources import files
+from tripflow.plans.catalog import MODELS, Tables, stored_table
+from tripflow.sources import files, schemas
 from tripflow.sources.inputs import input_path, read_input
 from tripflow.sources.scratch import checkpointed, output_folder
-from tripflow.sources.stored import Months, StoredTable, months_of
+from tripflow.sources.stored import IncompleteTable, Months, StoredTable
 
-# Tables with one row per day, which are simply rebuilt from the refreshed facts, in these steps.
+# Tables that carry taxi labels. Labels depend on the whole fleet, so these need silver to be stored.
+_LABELLED_TRIP_TABLES = ("fact_taxi_trip", "tip_earners_daily")
+_LABELLED_DAY_TABLES = ("vehicle_activity_day", "vehicle_utilization_report")
+
+# Tables whose rows for a date come from that date's trips alone.
+_PER_DATE_TABLES = ("pickup_geospatial", "company_daily_performance", "executive_trip_table")
+
+# Tables with one row per day, which are simply rebuilt, in these steps.
 _DAILY_STEPS = (
     ("fact_daily_demand", "daily_operations_kpis", "daily_forecast_features"),
     ("holiday_weather_impact", "forecast_dashboard"),
 )
 
 
-def land_delivery(bronze: StoredTable, delivery: DataFrame, delivery_id: str) -> DataFrame:
-    """Store a delivery in its own subfolder of the bronze table, and return bronze without it."""
-    subfolder = f"delivery-{delivery_id}"
-    delivery.write.mode("overwrite").parquet(files.join(bronze.path, subfolder))
-    return bronze.read().where(~F.col("_metadata.file_path").contains(f"/{subfolder}/"))
-
-
-def trip_changes(earlier: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The cleaned trips that a delivery takes away (``sign`` -1) and brings (``sign`` +1).
-
-    ``earlier`` must be raw rows, not silver ones: an invalid version is in no silver table, yet
-    it still beats every version that sorts after it.
-    """
-    delivered_keys = broadcast_if_small(delivery.select(TRIP_KEY).distinct())
-    old_winners = first_per_key(earlier.join(delivered_keys, TRIP_KEY, "left_semi"), TRIP_KEY, VERSION_ORDER)
-    new_winners = first_per_key(old_winners.unionByName(delivery), TRIP_KEY, VERSION_ORDER)
-    return signed_difference(silver.clean(old_winners), silver.clean(new_winners))
-
-
-def merge_trips(table: StoredTable, changes: DataFrame, changed_months: Months) -> tuple[DataFrame, Months]:
-    """Apply :func:`trip_changes` to the silver trips. Returns the new labels and the months rewritten.
+def land_delivery(bronze: StoredTable, data_dir: str) -> tuple[DataFrame, str]:
+    """Store ``late_taxi_trips`` in a subfolder of the bronze table, and return it with that folder's name.
 
-    A taxi that joins or leaves a company renumbers the ones after it, so months without a changed
-    trip are rewritten too if they carry an outdated label.
+    The name comes from the delivery's files, so landing it again replaces it instead of adding it twice.
     """
-    patched = apply_changes(table.read(changed_months), changes, [TRIP_KEY])
-    label_columns = ["company", "taxi_id", "taxi_label"]
-    labels_in_use = checkpointed(
-        patched.unionByName(table.read(table.months() - changed_months))
-        .select(month_start("trip_date").alias("month"), *label_columns)
-        .distinct()
-    )
-    labels = silver.label_lookup(labels_in_use)
-    outdated = join_null_safe(labels_in_use, labels, label_columns, "left_anti")
-    months = changed_months | months_of(outdated, "month")
-    table.replace_months(silver.with_labels(patched.unionByName(table.read(months - changed_months)), labels), months)
-    return labels, months
-
-
-def _reaching(stored: Months, touched: Months, longest_seconds: int) -> Months:
-    """The stored months in which a trip can begin that lasts into a touched month."""
-    reach_days = 31 + longest_seconds // DAY
-    return {month for month in stored if any(0 <= (later - month).days <= reach_days for later in touched)}
-
-
-def refresh_vehicle_days(table: StoredTable, trips: StoredTable, changes: DataFrame, labels: DataFrame) -> Months:
-    """Recompute the vehicle-days that an old or a new trip version touches. Returns the months rewritten.
+    source = input_path(data_dir, "late_taxi_trips")
+    delivery = read_input(bronze.spark, data_dir, "late_taxi_trips")
+    digest = hashlib.sha256(repr((source, files.fingerprint(bronze.spark, source))).encode())
+    subfolder = f"delivery-{digest.hexdigest()[:16]}"
+    delivery.write.mode("overwrite").parquet(files.join(bronze.path, subfolder))
+    return delivery, subfolder
 
-    Such a day also depends on unchanged trips that began before it, so the merged ``trips`` are
-    read as far back as the longest of them reaches.
-    """
-    day_key = list(vehicles.VEHICLE_DAY_KEY)
-    touched = broadcast_if_small(vehicles.days_touched(changes))
-    touched_months = months_of(touched, "activity_date")
-    longest = trips.read().where(rules.occupies_vehicle()).agg(F.max("trip_seconds")).first()[0] or 0
-    nearby = trips.read(_reaching(trips.months(), touched_months, longest))
-    fresh = vehicles.measure_days(vehicles.trips_touching(nearby, touched)).join(touched, day_key, "left_semi")
 
-    identities = vehicles.identity_lookup(labels)
-    outdated = table.read(table.months() - touched_months).join(identities, identities.columns, "left_anti")
-    months = touched_months | months_of(outdated, "activity_date")
-    kept = table.read(months).join(touched, day_key, "left_anti").select(*fresh.columns)
-    table.replace_months(vehicles.with_identity(kept.unionByName(fresh), identities), months)
-    return months
+def _raw_so_far(bronze: StoredTable, data_dir: str, without: str | None = None) -> DataFrame:
+    """The raw trips of all deliveries but one. The first is read from ``data_dir`` if it was never landed."""
+    parts = [] if bronze.is_complete() else [read_input(bronze.spark, data_dir, "raw_taxi_trips")]
+    if files.exists(bronze.spark, bronze.path):
+        landed = bronze.spark.read.schema(schemas.TRIPS).option("recursiveFileLookup", True).parquet(bronze.path)
+        parts.append(landed.where(~F.col("_metadata.file_path").contains(f"/{without}/")) if without else landed)
+    return reduce(DataFrame.union, parts)
 
 
 def apply_delivery(spark: SparkSession, warehouse_dir: str, data_dir: str) -> DataFrame:
-    """Bring every stored table up to date with ``late_taxi_trips``, and return the trip changes.
-
-    The warehouse must hold the bronze and silver trips. Tables that it does not hold are skipped.
-    """
-
-    def table(name: str) -> StoredTable:
-        return stored_table(spark, warehouse_dir, name)
+    """Bring every table that the warehouse holds up to date with ``late_taxi_trips``; return the trip changes."""
+    table = partial(stored_table, spark, warehouse_dir)
 
-    def present(names: Collection[str]) -> list[str]:
+    def held(names: Iterable[str]) -> list[str]:
         return [name for name in names if files.exists(spark, table(name).path)]
 
-    source = input_path(data_dir, "late_taxi_trips")
-    delivery_id = hashlib.sha256(repr((source, files.fingerprint(spark, source))).encode()).hexdigest()[:16]
-    delivery = read_input(spark, data_dir, "late_taxi_trips")
-    changes = checkpointed(trip_changes(land_delivery(table("raw_taxi_trips"), delivery, delivery_id), delivery))
-
-    changed_months = months_of(changes, "trip_date")
-    trusted_months = months_of(gold.trusted(changes), "trip_date")
-    labels, labelled_months = merge_trips(table("silver_trips"), changes, changed_months)
-
-    # Tables whose month is made from the same month of one other table: that table, and the months.
-    monthly = {
-        "fact_taxi_trip": ("silver_trips", labelled_months),
-        "tip_earners_daily": ("silver_trips", labelled_months),
-        "pickup_geospatial": ("silver_trips", changed_months),
-        "company_daily_performance": ("silver_trips", trusted_months),
-        "executive_trip_table": ("silver_trips", trusted_months),
-    }
-    if present(["vehicle_activity_day"]):
-        vehicle_months = refresh_vehicle_days(table("vehicle_activity_day"), table("silver_trips"), changes, labels)
-        monthly["vehicle_utilization_report"] = ("vehicle_activity_day", vehicle_months)
-
-    def refresh_months(name: str) -> None:
-        base, months = monthly[name]
-        scope = Tables(spark, data_dir, warehouse_dir, rebuild=monthly)
-        scope.use(base, table(base).read(months))
-        table(name).replace_months(scope[name], months)
-
-    side_by_side(spark, refresh_months, present(monthly))
+    has_silver = table("silver_trips").is_complete()
+    if not has_silver and held(["silver_trips", *_LABELLED_TRIP_TABLES, *_LABELLED_DAY_TABLES]):
+        raise IncompleteTable(f"{table('silver_trips').path} is needed to keep the taxi labels right")
+
+    delivery, subfolder = land_delivery(table("raw_taxi_trips"), data_dir)
+    earlier = _raw_so_far(table("raw_taxi_trips"), data_dir, without=subfolder)
+    changes = checkpointed(refresh.trip_changes(earlier, delivery))
+    trips = refresh.CurrentTrips(earlier.union(delivery), table("silver_trips") if has_silver else None)
+
+    def made_from(name: str, base: str, rows: DataFrame) -> DataFrame:
+        scope = Tables(spark, data_dir, warehouse_dir, rebuild=[name, "fact_taxi_trip"])
+        scope.use(base, rows)
+        return scope[name]
+
+    def follow(names: Iterable[str], base: str, months: Months) -> None:
+        for name in held(names):
+            table(name).replace_months(made_from(name, base, table(base).read(months)), months)
+
+    if has_silver:
+        labels, months = refresh.merge_trips(table("silver_trips"), changes)
+        follow(_LABELLED_TRIP_TABLES, "silver_trips", months)
+        for name in held(["vehicle_activity_day"]):
+            months = refresh.refresh_vehicle_days(table(name), trips, changes, labels)
+            follow(["vehicle_utilization_report"], name, months)
+    for name in held(["vehicle_day_measures"]):
+        refresh.refresh_vehicle_days(table(name), trips, changes)
+    for name in held(_PER_DATE_TABLES):
+        relevant = gold.trusted(changes) if "trusted_trips" in MODELS[name].inputs else changes
+        refresh.refresh_dates(table(name), trips, relevant, partial(made_from, name, "clean_trips"))
     for step in _DAILY_STEPS:
-        Tables(spark, data_dir, warehouse_dir, rebuild=step).publish(present(step), warehouse_dir)
+        whole = Tables(spark, data_dir, warehouse_dir, rebuild=step)
+        whole.use("raw_taxi_trips", trips.raw)
+        whole.publish(held(step), warehouse_dir)
     return changes
 
 
-def _after_delivery(
-    spark: SparkSession, data_dir: str, output_dir: str | None, *names: str
-) -> tuple[Tables, DataFrame]:
-    """Store from the first delivery whichever of the needed tables are missing, then apply the late one."""
+def _after_delivery(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> tuple[DataFrame, DataFrame]:
+    """A table after the late delivery, and the trip changes. It is first built from ``data_dir`` if it is missing."""
     warehouse = output_folder(spark, output_dir)
     first = Tables(spark, data_dir, warehouse)
-    for name in STORED_TABLES:
-        if name in ("raw_taxi_trips", "silver_trips", *names) and not first.is_stored(name):
-            first.publish([name], warehouse)
+    if not first.is_stored(name):
+        first.use("raw_taxi_trips", _raw_so_far(stored_table(spark, warehouse, "raw_taxi_trips"), data_dir))
+        first.publish([name], warehouse)
     changes = apply_delivery(spark, warehouse, data_dir)
-    return Tables(spark, data_dir, warehouse), changes
+    return stored_table(spark, warehouse, name).read(), changes
 
 
 def silver_trips_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the late delivery into the stored silver trips, and say what it did to each key."""
-    tables, changes = _after_delivery(spark, data_dir, output_dir)
+    merged, changes = _after_delivery(spark, data_dir, output_dir, "silver_trips")
     net = F.sum("sign")
-    outcomes = changes.groupBy(TRIP_KEY).agg(
-        first_match({"inserted": net > 0, "deleted": net < 0}, otherwise="updated").alias("change_type")
-    )
-    outcomes = broadcast_if_small(outcomes)
+    change_type = first_match({"inserted": net > 0, "deleted": net < 0}, otherwise="updated").alias("change_type")
+    outcomes = broadcast_if_small(changes.groupBy(TRIP_KEY).agg(change_type))
     shown = ("taxi_id", "trip_start_timestamp", "trip_date", "trip_seconds", "trip_total", "company", "taxi_label")
     return (
-        tables["silver_trips"]
-        .join(outcomes, TRIP_KEY, "left")
+        merged.join(outcomes, TRIP_KEY, "left")
         .select(TRIP_KEY, F.coalesce("change_type", F.lit("unchanged")).alias("change_type"), *shown)
         .unionByName(outcomes.where(F.col("change_type") == "deleted"), allowMissingColumns=True)
     )
@@ -180,15 +133,17 @@ def silver_trips_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def company_daily_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the stored company report after the late delivery, rewriting only the months it touches."""
-    tables, _ = _after_delivery(spark, data_dir, output_dir, "company_daily_performance")
-    return tables["company_daily_performance"]
+    return _after_delivery(spark, data_dir, output_dir, "company_daily_performance")[0]
 
 
 def vehicle_days_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Update the stored vehicle-days after the late delivery, including days that changed trips spill into."""
-    tables, _ = _after_delivery(spark, data_dir, output_dir, "vehicle_activity_day")
-    return tables["vehicle_activity_day"].select(
-        *vehicles.VEHICLE_DAY_KEY,
+    """Update the stored vehicle-days after the late delivery, including days that changed trips spill into.
+
+    The days are stored without taxi labels, since one new taxi would outdate those in every month.
+    """
+    days, _ = _after_delivery(spark, data_dir, output_dir, "vehicle_day_measures")
+    return days.select(
+        *VEHICLE_DAY_KEY,
         "active_minutes",
         "trip_count",
         "max_concurrent_trips",

@@ -23,6 +23,10 @@ DEFAULT_SETTINGS = {
     "spark.checkpoint.compress": "true",
     # A stream checkpoints a little in every batch; let Spark clear what is no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A build runs far more than the default 100 generated classes, many of them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
