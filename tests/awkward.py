@@ -31,7 +31,7 @@ CHOICES = {
     "company": ["Blue", "Blue", "blue", "Blue ", "Unknown", "", "Ünï"],
     "pickup_community_area": [1, 2, 99],
     "dropoff_community_area": [1, 3, 0],
-    "pickup_location": ["POINT (-87.5 41.75)", "POINT(-87.50 41.75)", "POINT (-87 42)", "POINT EMPTY", "", "point (1 2)"],
+    "pickup_location": ["POINT (-87.5 41.75)", "POINT(-87.50 41.75)", "POINT (-8 4)", "POINT EMPTY", "", "point (1 2)"],
     "dropoff_location": ["POINT (-87.5 41.75)", "nowhere"],
 }
 

@@ -10,12 +10,23 @@ from tests.support import write_inputs
 from tripflow.session import get_session
 
 
+def pytest_addoption(parser):
+    parser.addoption("--thorough", action="store_true", help="also run the tests that take minutes")
+
+
+def pytest_runtest_setup(item):
+    if item.get_closest_marker("thorough") and not item.config.getoption("--thorough"):
+        pytest.skip("needs --thorough")
+
+
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with clock changes of its own, so that any use of the session's zone shows.
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
+        # A zone with clock changes of its own, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
     session = get_session("local[*]", settings)

@@ -16,6 +16,7 @@ def test_on_awkward_rows(spark, awkward_dir, name):
     assert_matches(JOBS[name](spark, awkward_dir), run_sql(name, awkward_dir))
 
 
+@pytest.mark.thorough
 @pytest.mark.parametrize("name", STATED)
 def test_on_the_sample(spark, sample_dir, name):
     assert_matches(JOBS[name](spark, sample_dir), run_sql(name, sample_dir))

@@ -71,7 +71,8 @@ def test_resuming_keeps_only_what_this_build_finished(spark, awkward_dir, resume
 
 
 @pytest.mark.parametrize(
-    "name", ["top_tip_earners", "top_over_capacity_vehicles", "holiday_effect", "area_flow_matrix", "layer_reconciliation"]
+    "name",
+    ["top_tip_earners", "top_over_capacity_vehicles", "holiday_effect", "area_flow_matrix", "layer_reconciliation"],
 )
 def test_jobs_run_on_a_warehouse_without_the_inputs(spark, awkward_dir, resumed, name):
     assert_matches(JOBS[name](spark, resumed[0]), run_sql(name, awkward_dir))

@@ -21,9 +21,10 @@ def test_list_describes_every_job(capsys):
 
 
 def test_run_stores_and_saves(spark, awkward_dir, tmp_path, capsys):
-    command_line.main(["run", "silver_weather", awkward_dir, "--output", f"{tmp_path}/out", "--save", f"{tmp_path}/result"])
+    output, saved = f"{tmp_path}/out", f"{tmp_path}/result"
+    command_line.main(["run", "silver_weather", awkward_dir, "--output", output, "--save", saved])
     assert "weather_type" in capsys.readouterr().out
-    assert spark.read.parquet(f"{tmp_path}/result").count() == spark.read.parquet(f"{tmp_path}/out/gold/dim_weather").count()
+    assert spark.read.parquet(saved).count() == spark.read.parquet(f"{output}/gold/dim_weather").count()
     with pytest.raises(SystemExit):
         command_line.main(["run", "profile_nulls", awkward_dir, "--output", f"{tmp_path}/out"])
 

@@ -26,9 +26,8 @@ def data_dir(request) -> str:
 
 
 def test_silver_trips_merge(spark, data_dir):
-    before, after = (
-        {row["unique_key"]: row for row in run_sql("silver_trips", data_dir, late).to_pylist()} for late in (False, True)
-    )
+    builds = (run_sql("silver_trips", data_dir, with_late_trips) for with_late_trips in (False, True))
+    before, after = ({row["unique_key"]: row for row in built.to_pylist()} for built in builds)
 
     def change(key: str) -> str:
         if key not in before or key not in after:
@@ -103,7 +102,10 @@ def test_only_touched_months_are_rewritten(spark, tmp_path, with_silver):
 
 @pytest.mark.parametrize(
     "job, statement",
-    [(delivery.company_daily_refresh, "company_daily_performance"), (delivery.vehicle_days_refresh, "vehicle_activity_day")],
+    [
+        (delivery.company_daily_refresh, "company_daily_performance"),
+        (delivery.vehicle_days_refresh, "vehicle_activity_day"),
+    ],
 )
 def test_a_delivery_too_large_to_broadcast_applied_twice(spark, awkward_dir, tmp_path, job, statement):
     with settings(spark, NOTHING_IS_SMALL):

@@ -85,12 +85,14 @@ def test_fare_outlier_bounds(spark, data_dir):
 
 
 def test_demand_factors_match_the_totals_of_every_level(spark, data_dir):
-    days = {day["trip_date"]: day for day in run_sql("daily_demand_calendar", data_dir).to_pylist() if day["total_trips"]}
+    calendar = run_sql("daily_demand_calendar", data_dir).to_pylist()
+    days = {day["trip_date"]: day for day in calendar if day["total_trips"]}
     rows = demand_factor_fit(spark, data_dir).collect()
     assert_same_rows([row[:2] for row in rows], [(date, day["total_trips"]) for date, day in days.items()])
     sums = defaultdict(lambda: np.zeros(2))
     for date, actual, expected, ratio in rows:
         assert ratio == pytest.approx(actual / expected)
-        for level in enumerate([date.year, date.month, date.weekday(), days[date]["is_holiday"], days[date]["weather_type"]]):
+        day = days[date]
+        for level in enumerate([date.year, date.month, date.weekday(), day["is_holiday"], day["weather_type"]]):
             sums[level] += (actual, expected)
     assert all(expected == pytest.approx(actual, rel=1e-7) for actual, expected in sums.values())

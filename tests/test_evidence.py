@@ -34,7 +34,8 @@ PAGE_PIECES = [
     *["<p>", "</p>", "<B>", "<br/>", '<a title="x > y">', "<a title='<!--'>", "<!DOCTYPE html>", "<?xml x?>"],
     *["<!-- An hour <b> -->", '<script>if (a<b) x("<p>Lease.</p><!--")</script>', "<STYLE a=b>p>q{}</STYLE>"],
     *['<script src="x"/>', "<noscript><p>A shift.</p></noscript>", "<scripted>", "<titled>"],
-    *["<title>", "</title>", "<TITLE> &nbsp; </TITLE>", "<title>Cab  Company\n news</title>", "<title>CHICAGO Étude</title>"],
+    *["<title>", "</title>", "<TITLE> &nbsp; </TITLE>"],
+    *["<title>Cab  Company\n news</title>", "<title>CHICAGO Étude</title>"],
     '<meta name="description" content=" Hours &amp; pay ">',
     *["<meta name=description>", "<META content='It's odd' NAME='Description'/>", "<meta name=date content=2020>"],
     *['<meta name="" property="OG:Updated_Time" content=" 2021 ">', '<meta name="pubdate" content="">'],
@@ -95,7 +96,9 @@ def random_inputs() -> dict[str, list[dict]]:
 
 @pytest.fixture(scope="module", params=["sample", "random"])
 def pages_dir(request, sample_dir, tmp_path_factory) -> str:
-    return sample_dir if request.param == "sample" else write_inputs(tmp_path_factory.mktemp("pages"), **random_inputs())
+    if request.param == "sample":
+        return sample_dir
+    return write_inputs(tmp_path_factory.mktemp("pages"), **random_inputs())
 
 
 def rows_of(result) -> list[tuple]:

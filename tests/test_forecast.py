@@ -14,6 +14,7 @@ from tripflow.forecast import boosting, daily, features, planning
 
 # The full model takes minutes, nearly all of it scheduling. One test trains it; the tests of the
 # steps around it use a short one.
+FULL = boosting.Boosting()
 SHORT = boosting.Boosting(trees=8)
 
 
@@ -30,7 +31,8 @@ def dataset(sample_dir) -> dict[str, list[dict]]:
 @pytest.fixture(scope="module")
 def busier_from_july(sample_dir, tmp_path_factory) -> str:
     """The sample, with every trip from 1 July 2023 on made twice."""
-    inputs = {name: read_rows(sample_dir, name) for name in ("raw_taxi_trips", "raw_weather", "raw_holidays", "community_areas")}
+    names = ("raw_taxi_trips", "raw_weather", "raw_holidays", "community_areas")
+    inputs = {name: read_rows(sample_dir, name) for name in names}
     inputs["raw_taxi_trips"] += [
         row | {"unique_key": f"again {row['unique_key']}"}
         for row in inputs["raw_taxi_trips"]
@@ -39,10 +41,11 @@ def busier_from_july(sample_dir, tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("busier"), **inputs)
 
 
-def test_the_full_model_through_the_whole_loop(spark, sample_dir, dataset, tmp_path):
-    report = daily.forecast_full_refresh(spark, sample_dir, tmp_path).first()
+@pytest.mark.parametrize("model, size", [(SHORT, 8), pytest.param(FULL, 500, marks=pytest.mark.thorough)])
+def test_the_whole_loop(spark, sample_dir, dataset, tmp_path, model, size):
+    report = daily.forecast_full_refresh(spark, sample_dir, tmp_path, model).first()
     trees = PipelineModel.load(daily.model_path(tmp_path)).stages[-1]
-    assert (trees.getNumTrees, trees.getMaxDepth(), trees.getStepSize(), trees.numFeatures) == (500, 6, 0.05, 17)
+    assert (trees.getNumTrees, trees.getMaxDepth(), trees.getStepSize(), trees.numFeatures) == (size, 6, 0.05, 17)
 
     predicted_dates = [row["trip_date"] for row in dataset["test"]]
     matches = [predicted_dates.count(day) for day in run_sql("fact_daily_demand", sample_dir)["trip_date"].to_pylist()]
@@ -58,7 +61,8 @@ def test_the_full_model_through_the_whole_loop(spark, sample_dir, dataset, tmp_p
 
 def test_the_saved_model_predicts_as_one_trained_on_the_early_years_alone(spark, sample_dir, dataset):
     published = daily.forecast_train_predict(spark, sample_dir, settings=SHORT).collect()
-    assert_same_rows([row[:2] for row in published], [(row["trip_date"], row["total_trips"]) for row in dataset["test"]])
+    actuals = [(row["trip_date"], row["total_trips"]) for row in dataset["test"]]
+    assert_same_rows([row[:2] for row in published], actuals)
 
     rows = features.forecast_dataset(spark, sample_dir)
     model = boosting.train(rows.where("trip_date < '2023-01-01'"), SHORT)
@@ -104,7 +108,8 @@ def test_feature_importance_finds_the_one_feature_that_matters(spark, tmp_path):
 
 
 def test_two_week_forecast(spark, sample_dir, busier_from_july):
-    calendar = {day["trip_date"]: day["total_trips"] for day in run_sql("daily_demand_calendar", sample_dir).to_pylist()}
+    days = run_sql("daily_demand_calendar", sample_dir).to_pylist()
+    calendar = {day["trip_date"]: day["total_trips"] for day in days}
     rows = planning.forecast_multi_step(spark, sample_dir).collect()
     steps = [(date(2023, month, 1), day, date(2023, month, day)) for month in range(1, 13) for day in range(1, 15)]
     assert_same_rows([row[:4] for row in rows], [(*step, calendar[step[2]]) for step in steps])

@@ -93,7 +93,7 @@ class TestLoad:
         assert_same_rows(job(spark, sample_dir).collect(), expected_rows(sample_dir, source, by_hand))
 
     def test_broken_responses_give_no_rows_and_are_reported(self, spark, tmp_path, job, source, by_hand, cases, table):
-        responses = [{"response_id": n, "http_status": status, "body": body} for n, (status, body, _) in enumerate(cases)]
+        responses = [{"response_id": n, "http_status": case[0], "body": case[1]} for n, case in enumerate(cases)]
         data_dir = write_inputs(tmp_path / "in", **{source: responses})
         job(spark, data_dir, tmp_path / "out")
         assert_same_rows(job(spark, data_dir, tmp_path / "out").collect(), expected_rows(data_dir, source, by_hand))

@@ -59,7 +59,8 @@ def test_vehicle_days_take_two_shuffles_and_no_join(spark, awkward_dir, tmp_path
 
 def test_the_label_join_splits_a_hot_taxi(spark):
     taxi = F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 1000).cast("string")).alias("taxi_id")
-    trips = spark.range(60_000, numPartitions=12).select(F.sha1(F.col("id").cast("string")).alias("key"), taxi, F.lit("Blue").alias("company"))
+    key = F.sha1(F.col("id").cast("string")).alias("key")
+    trips = spark.range(60_000, numPartitions=12).select(key, taxi, F.lit("Blue").alias("company"))
     scaled_down = {
         "spark.sql.shuffle.partitions": 40,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
@@ -90,7 +91,10 @@ ROWS_WITHOUT_INPUT = {
     "crawl_summary": 1,
 }
 
+WITHOUT_TREES = [name for name, job in JOBS.items() if "settings" not in inspect.signature(job).parameters]
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if "settings" not in inspect.signature(job).parameters])
+
+@pytest.mark.thorough
+@pytest.mark.parametrize("name", WITHOUT_TREES)
 def test_jobs_that_train_no_trees_accept_empty_inputs(spark, empty_dir, name):
     assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -32,7 +32,9 @@ def test_landing_refuses_a_wrong_schema_and_keeps_the_old_table(spark, tmp_path,
     landed = data_files(tmp_path / "out")
 
     source = arrow_table("raw_taxi_trips", [trip("b")]).drop_columns("tips")
-    pq.write_table(source if fault == "missing" else source.append_column("tips", [["2"]]), f"{data_dir}/raw_taxi_trips.parquet")
+    if fault == "retyped":
+        source = source.append_column("tips", [["2"]])
+    pq.write_table(source, f"{data_dir}/raw_taxi_trips.parquet")
     with pytest.raises(SchemaMismatch, match="tips"):
         tables.bronze_trips_landing(spark, data_dir, tmp_path / "out")
     assert data_files(tmp_path / "out") == landed
@@ -83,9 +85,10 @@ def test_a_failed_write_never_shows_part_of_a_table(spark, tmp_path):
         flat.read()
 
 
-def test_working_data_goes_to_the_folder_that_the_session_names(spark, tmp_path):
+def test_working_data_goes_to_the_folder_that_the_session_names(spark):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "elsewhere")
-    assert scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "shared"})) == "shared"
+    on_a_cluster = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "shared"})
+    assert scratch.shared_folder(on_a_cluster) == "shared"
     assert scratch.new_run_folder(spark).startswith(scratch.shared_folder(spark))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from pathlib import Path
 
@@ -104,3 +105,15 @@ def test_a_late_trip_joins_blocks_across_a_month_end(spark, tmp_path):
     assert vehicles.read_blocks(spark, tmp_path).count() == 2
     deliver(spark, vehicles.track_blocks, tmp_path, [trip("between", "2023-03-31 21:00")])
     assert [row.record_count for row in vehicles.read_blocks(spark, tmp_path).collect()] == [3]
+
+
+def test_a_replay_is_made_once_and_the_job_then_follows_an_inbox(spark, awkward_dir, tmp_path):
+    replayed = sum(row.row_count for row in landing.stream_quality_monitor(spark, awkward_dir, tmp_path).collect())
+    with pytest.raises(FileExistsError):
+        landing.stream_quality_monitor(spark, awkward_dir, tmp_path)
+
+    (tmp_path / "inbox").mkdir()
+    pq.write_table(arrow_table("raw_taxi_trips", [trip("in an old file")]), tmp_path / "inbox" / "old.parquet")
+    os.utime(tmp_path / "inbox" / "old.parquet", (1e9, 1e9))
+    deliver(spark, landing.monitor_quality, tmp_path, [trip("in a new file")])
+    assert sum(row.row_count for row in landing.read_counters(spark, tmp_path).collect()) == replayed + 2

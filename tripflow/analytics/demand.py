@@ -111,6 +111,6 @@ def demand_factor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("is_holiday"),
         F.col("weather_type"),
     ]
-    return fit_factors(days, "total_trips", factors, "expected_trips").select(
-        "trip_date", "total_trips", "expected_trips", F.try_divide("total_trips", "expected_trips").alias("demand_ratio")
-    )
+    fitted = fit_factors(days, "total_trips", factors, "expected_trips")
+    ratio = F.try_divide("total_trips", "expected_trips").alias("demand_ratio")
+    return fitted.select("trip_date", "total_trips", "expected_trips", ratio)

@@ -95,6 +95,7 @@ def taxi_company_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which company each vehicle worked for and when: one row per unbroken spell of trips."""
     trips = Tables(spark, data_dir)["clean_trips"]
     employed = trips.where(F.col("taxi_id").isNotNull() & (F.col("company") != rules.UNKNOWN))
-    utc_date = F.col("trip_start_timestamp").cast("date")
-    spells = collapse_runs(employed, "taxi_id", ["trip_start_timestamp", "unique_key"], utc_date, "company")
+    start = F.col("trip_start_timestamp")
+    grains = [start.cast("date"), F.hour(start), start, F.substring("unique_key", 1, 2)]
+    spells = collapse_runs(employed, "taxi_id", ["trip_start_timestamp", "unique_key"], grains, "company")
     return spells.toDF("taxi_id", "spell_number", "company", "first_start", "last_start", "trip_count", "is_current")

@@ -10,7 +10,8 @@ WITH clipped AS (
 SELECT
     hour_start,
     count(DISTINCT taxi_id) AS active_vehicles,
-    max((SELECT count(*) FROM clipped o WHERE o.hour_start = c.hour_start AND o.a <= c.a AND c.a < o.b)) AS peak_active_vehicles,
+    max((SELECT count(*) FROM clipped o WHERE o.hour_start = c.hour_start AND o.a <= c.a AND c.a < o.b))
+        AS peak_active_vehicles,
     sum(epoch(b - a))::BIGINT AS vehicle_seconds
 FROM clipped c
 GROUP BY hour_start

@@ -1,4 +1,7 @@
-SELECT row_number() OVER (ORDER BY total_tips DESC, taxi_id)::INT AS taxi_rank, *, total_tips / trip_count AS tips_per_trip
+SELECT
+    row_number() OVER (ORDER BY total_tips DESC, taxi_id)::INT AS taxi_rank,
+    *,
+    total_tips / trip_count AS tips_per_trip
 FROM (
     SELECT
         taxi_id,

@@ -2,7 +2,8 @@
 WITH trips AS (
     SELECT
         *,
-        (SELECT count(*) FROM occupied_trips o WHERE o.taxi_id = t.taxi_id AND o.since <= t.since AND t.since < o.till) AS running
+        (SELECT count(*) FROM occupied_trips o WHERE o.taxi_id = t.taxi_id AND o.since <= t.since AND t.since < o.till)
+            AS running
     FROM occupied_trips t
 ), beginnings AS (
     SELECT DISTINCT t.taxi_id, t.since AS active_start

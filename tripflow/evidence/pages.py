@@ -35,7 +35,7 @@ def _first_non_blank(texts: Column) -> Column:
 def with_text(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by ``title``, ``meta_description``, ``publication_date_hint`` and ``full_text``."""
     page = F.coalesce("html", F.lit(""))
-    metas = F.arrays_zip(*[markup.attribute_values("_metas", key).alias(key) for key in ("name", "property", "content")])
+    attributes = [markup.attribute_values("_metas", key).alias(key) for key in ("name", "property", "content")]
 
     def contents_named(*names: str) -> Column:
         def is_wanted(meta: Column) -> Column:
@@ -45,7 +45,7 @@ def with_text(pages: DataFrame) -> DataFrame:
 
     return (
         pages.withColumn("_metas", markup.opening_tags(page, "meta"))
-        .withColumn("_metas", metas)
+        .withColumn("_metas", F.arrays_zip(*attributes))
         .withColumns(
             {
                 "title": _first_non_blank(markup.decode_texts(markup.text_pieces_in(page, "title"))),

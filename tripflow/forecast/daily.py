@@ -126,13 +126,14 @@ def forecast_feature_importance(spark: SparkSession, data_dir: str, settings: Bo
 
     shuffled = Window.orderBy(F.xxhash64("trip_date", F.lit(settings.seed)), *FEATURES)
     other_day = F.coalesce(F.lead(F.struct(*FEATURES)).over(shuffled), F.first(F.struct(*FEATURES)).over(shuffled))
+    swapped = {
+        name: F.when(F.col("feature") == name, F.col("other_day")[name]).otherwise(F.col(name)) for name in FEATURES
+    }
     trials = (
         predict(model, holdout)
         .select(*holdout.columns, absolute_error().alias("usual_error"), other_day.alias("other_day"))
         .withColumn("feature", F.explode(F.lit(list(FEATURES))))
-        .withColumns(
-            {name: F.when(F.col("feature") == name, F.col("other_day")[name]).otherwise(F.col(name)) for name in FEATURES}
-        )
+        .withColumns(swapped)
     )
     losses = (
         predict(model, trials)

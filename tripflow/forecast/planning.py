@@ -82,10 +82,9 @@ def forecast_ahead(calendar: DataFrame, horizon_days: int = HORIZON_DAYS) -> Dat
     reported = F.when(F.col(TARGET) > 0, F.col(TARGET))
     in_order = Window.orderBy("trip_date")
     so_far = F.avg(reported).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    levels = calendar.select(
-        F.col("trip_date").alias("origin_date"),
-        *[F.coalesce(_trailing_mean(reported, in_order, days), so_far).alias(name) for name, days in LEVEL_DAYS.items()],
-    )
+    levels = calendar.withColumns(
+        {name: F.coalesce(_trailing_mean(reported, in_order, days), so_far) for name, days in LEVEL_DAYS.items()}
+    ).select(F.col("trip_date").alias("origin_date"), *LEVEL_DAYS)
     rows = (
         calendar.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))))
         .withColumn("origin_date", F.date_sub("trip_date", F.col("horizon") - 1))
@@ -107,5 +106,7 @@ def area_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     series = area_series(tables["trusted_trips"], tables["dim_community_area"]).withColumns(
         {name: _trailing_mean(F.col(TARGET), by_area_and_date(), days) for name, days in LEVEL_DAYS.items()}
     )
-    rows = with_day_conditions(with_lags(series, by_area_and_date()), tables["silver_weather"], tables["silver_holidays"])
-    return forecast_counts(rows, [*LEVEL_DAYS, "rolling_7d"]).select("community_area_id", "trip_date", TARGET, PREDICTION)
+    lagged = with_lags(series, by_area_and_date())
+    rows = with_day_conditions(lagged, tables["silver_weather"], tables["silver_holidays"])
+    predicted = forecast_counts(rows, [*LEVEL_DAYS, "rolling_7d"])
+    return predicted.select("community_area_id", "trip_date", TARGET, PREDICTION)

@@ -14,7 +14,8 @@ SELECT
     trip_date,
     COLUMNS('^temperature_'), precipitation_mm, snowfall_cm, wind_speed_kmh,
     COLUMNS('^(is_.*)$')::INT AS "\1",
-    day_of_week, month(trip_date)::INT AS month, quarter(trip_date)::INT AS quarter, dayofyear(trip_date)::INT AS day_of_year,
+    day_of_week, month(trip_date)::INT AS month, quarter(trip_date)::INT AS quarter,
+    dayofyear(trip_date)::INT AS day_of_year,
     past_week[7] AS lag_1, past_week[1] AS lag_7, list_avg(past_week) AS rolling_7d,
     total_trips
 FROM days

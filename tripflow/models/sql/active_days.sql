@@ -18,8 +18,10 @@ SELECT
     taxi_id,
     midnight::DATE AS activity_date,
     sum(greatest(new_to - new_from, 0)) AS seconds,
-    if(2 * sum(greatest(least(new_to, 61200) - greatest(new_from, 18000), 0)) < seconds, 'Night', 'Day') AS standard_flag,
-    if(2 * sum(greatest(least(new_to, 57600) - greatest(new_from, 14400), 0)) < seconds, 'Night', 'Day') AS early_flag,
+    if(2 * sum(greatest(least(new_to, 61200) - greatest(new_from, 18000), 0)) < seconds, 'Night', 'Day')
+        AS standard_flag,
+    if(2 * sum(greatest(least(new_to, 57600) - greatest(new_from, 14400), 0)) < seconds, 'Night', 'Day')
+        AS early_flag,
     max(running) AS deepest,
     epoch(max(b) - min(a)) AS elapsed
 FROM added

@@ -48,7 +48,8 @@ def _minutes(seconds: Column) -> Column:
 def _counted_intervals(trips: DataFrame) -> DataFrame:
     """All trips of known vehicles. Implausible ones are empty intervals: counted, but covering no time."""
     intervals = with_interval(trips.where(F.col("taxi_id").isNotNull()))
-    return intervals.withColumn("end", F.when(F.col("duration_plausibility_flag"), F.col("start")).otherwise(F.col("end")))
+    end = F.when(F.col("duration_plausibility_flag"), F.col("start")).otherwise(F.col("end"))
+    return intervals.withColumn("end", end)
 
 
 def days_touched(trips: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.operators.joins import checkpoint_and_measure
+from tripflow.sources.scratch import checkpointed
 
 SIFT_LIMIT_SETTING = "spark.tripflow.siftLimitBytes"
 DEFAULT_SIFT_LIMIT = 256 * 1024**3
@@ -17,25 +18,24 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def sift_repeats(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def _sift(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame] | None:
     """Split ``rows`` into those whose key surely occurs once and those whose key may repeat.
 
     Repeats are rare, so they are looked for by shuffling 8-byte hashes of the keys instead of
     whole rows. The first part then needs no shuffle at all, and filters and column pruning reach
     its scan. A hash collision only sends a row to the second part, where keys are compared exactly.
 
-    If the repeated hashes are too many to broadcast, or the input is so large that they are bound
-    to be, the second part is simply everything.
+    Gives up if the repeated hashes are too many to broadcast, or the input so large that they are
+    bound to be.
     """
-    limit = int(rows.sparkSession.conf.get(SIFT_LIMIT_SETTING, str(DEFAULT_SIFT_LIMIT)))
-    if _estimated_bytes(rows) <= limit:
-        counts = rows.groupBy(F.xxhash64(key).alias("_key_hash")).count()
-        repeated, is_small = checkpoint_and_measure(counts.where(F.col("count") > 1).drop("count"))
-        if is_small:
-            matches = F.xxhash64(key) == F.col("_key_hash")
-            repeated = F.broadcast(repeated)
-            return rows.join(repeated, matches, "left_anti"), rows.join(repeated, matches, "left_semi")
-    return rows.where(F.lit(False)), rows
+    if _estimated_bytes(rows) > int(rows.sparkSession.conf.get(SIFT_LIMIT_SETTING, str(DEFAULT_SIFT_LIMIT))):
+        return None
+    counts = rows.groupBy(F.xxhash64(key).alias("_key_hash")).count()
+    repeated, is_small = checkpoint_and_measure(counts.where(F.col("count") > 1).drop("count"))
+    if not is_small:
+        return None
+    repeated, matches = F.broadcast(repeated), F.xxhash64(key) == F.col("_key_hash")
+    return rows.join(repeated, matches, "left_anti"), rows.join(repeated, matches, "left_semi")
 
 
 def first_per_key(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
@@ -50,8 +50,12 @@ def first_per_key(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFra
 
 def keep_first(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """As :func:`first_per_key`, for a large table in which few keys repeat."""
-    single, contested = sift_repeats(rows, key)
-    return single.unionByName(first_per_key(contested, key, order_by))
+    sifted = _sift(rows, key)
+    if sifted is None:
+        return first_per_key(rows, key, order_by)
+    single, contested = sifted
+    # Settling the contests reads every column, so it is done once however often the result is used.
+    return single.union(checkpointed(first_per_key(contested, key, order_by)))
 
 
 def mark_first(rows: DataFrame, key: str, order_by: Sequence[str], mark: str) -> DataFrame:
@@ -60,7 +64,7 @@ def mark_first(rows: DataFrame, key: str, order_by: Sequence[str], mark: str) ->
     The losers are wanted too, so none can be dropped before the shuffle. Instead the rows of a key
     first compete within their input partition, and only those winners meet in one task.
     """
-    single, contested = sift_repeats(rows, key)
+    single, contested = _sift(rows, key) or (rows.where(F.lit(False)), rows)
     wins = F.row_number().over(Window.partitionBy(key, "_heat").orderBy(*order_by)) == 1
     final = -1
     marked = (

@@ -6,24 +6,30 @@ from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.sources.scratch import checkpointed
 
 # Factors may coincide (say, it only ever snows in January). This much ridge keeps the equations
-# solvable then, and is far too little to show in the fit.
+# solvable then.
 _RIDGE = 1e-12
 
 
+def _worst_gap(fitted: DataFrame, count: str, expected: str) -> float:
+    by_level = fitted.withColumn("_level", F.explode("_levels")).groupBy("_level")
+    return by_level.agg(F.abs(F.sum(expected) / F.sum(count) - 1).alias("gap")).agg(F.max("gap")).first()[0]
+
+
 def fit_factors(
     rows: DataFrame, count: str, factors: Sequence[Column], expected: str, tolerance: float = 1e-7
 ) -> DataFrame:
     """Add ``expected``: a product of one number per factor level that matches ``count`` summed over every level.
 
     Those are the equations of a Poisson regression on the levels, which solves them in a handful of
-    passes where scaling one factor after another would take dozens. The sums are verified to the
-    relative ``tolerance``. Counts must be positive, and the factors must have few levels.
+    passes where scaling one factor after another would take dozens. Scaling only closes any gap
+    above the relative ``tolerance`` that the regression leaves at a very rare level. This is meant
+    for aggregated rows with positive counts, and for factors with few levels.
     """
     levels = F.array(*[F.concat_ws("=", F.lit(str(i)), factor.cast("string")) for i, factor in enumerate(factors)])
     rows = checkpointed(rows.withColumn("_levels", levels))
@@ -45,10 +51,12 @@ def fit_factors(
         tol=tolerance,
         maxIter=50,
     )
-    fitted = regression.fit(design).transform(design)
-
-    by_level = fitted.withColumn("_level", F.explode("_levels")).groupBy("_level")
-    worst = by_level.agg(F.abs(F.sum(expected) / F.sum(count) - 1).alias("gap")).agg(F.max("gap")).first()[0]
-    if not worst <= tolerance:
-        raise ArithmeticError(f"the factors match their totals only to {worst:g}")
-    return fitted.drop("_levels", "_terms")
+    fitted = regression.fit(design).transform(design).drop("_terms")
+
+    while _worst_gap(fitted, count, expected) > tolerance:
+        for position in range(len(factors)):
+            level = Window.partitionBy(F.col("_levels")[position])
+            scale = F.sum(count).over(level) / F.sum(expected).over(level)
+            fitted = fitted.withColumn(expected, F.col(expected) * scale)
+        fitted = checkpointed(fitted)
+    return fitted.drop("_levels")

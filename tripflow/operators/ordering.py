@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.operators.joins import join_null_safe
+from tripflow.operators.joins import broadcast_if_small, join_null_safe
 from tripflow.sources.scratch import staged
 
 
@@ -52,16 +52,37 @@ def exact_median(counts: DataFrame, keys: Sequence[str], value: str, count: str)
     return ranked.where(in_the_middle).groupBy(*keys).agg(F.avg(value).alias("median"))
 
 
-def collapse_runs(rows: DataFrame, key: str, order_by: Sequence[str], slice_by: Column, value: str) -> DataFrame:
+def with_slices(rows: DataFrame, key: str, grains: Sequence[Column], max_rows: int) -> DataFrame:
+    """Add ``_slice`` by the first of ``grains``, cut by each finer one wherever it has over ``max_rows`` rows."""
+    sliced = rows.withColumn("_slice", grains[0])
+    for finer in grains[1:]:
+        sizes = sliced.groupBy(key, "_slice").agg(F.count("*").alias("_size"))
+        crowded = broadcast_if_small(sizes.where(F.col("_size") > max_rows))
+        if crowded.isEmpty():
+            break
+        part = F.when(F.col("_size").isNotNull(), finer).alias("part")
+        sliced = sliced.join(crowded, [key, "_slice"], "left")
+        sliced = sliced.withColumn("_slice", F.struct("_slice", part)).drop("_size")
+    return sliced
+
+
+def collapse_runs(
+    rows: DataFrame,
+    key: str,
+    order_by: Sequence[str],
+    grains: Sequence[Column],
+    value: str,
+    max_slice_rows: int = 1_000_000,
+) -> DataFrame:
     """One row per unbroken run of the same ``value`` along a key's ordered rows.
 
     Returns the key, ``run_number``, the value, the ``first`` and ``last`` of the leading order
-    column, ``row_count`` and ``is_last``. ``slice_by`` must never decrease along ``order_by``.
-    Key, slice and value must not be null.
+    column, ``row_count`` and ``is_last``. ``grains`` go from coarse to fine and, taken together,
+    must never decrease along ``order_by``. Key, grains and value must not be null.
     """
     in_slice = Window.partitionBy(key, "_slice").orderBy(*order_by)
     pieces = staged(
-        rows.withColumn("_slice", slice_by)
+        with_slices(rows, key, grains, max_slice_rows)
         .withColumn("_changes", ~F.col(value).eqNullSafe(F.lag(value).over(in_slice)))
         .withColumn("_piece", F.count_if("_changes").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(key, "_slice", "_piece", value)

@@ -54,7 +54,9 @@ MODELS = {
     "pickup_geospatial": Model("gold", gold.pickup_cells, ("clean_trips", *_DIMENSIONS), "trip_date"),
     "vehicle_day_measures": Model("gold", vehicles.measure_days, ("clean_trips",), "activity_date"),
     "identities": Model(None, vehicles.identity_lookup, ("label_lookup",)),
-    "vehicle_activity_day": Model("gold", vehicles.with_identity, ("vehicle_day_measures", "identities"), "activity_date"),
+    "vehicle_activity_day": Model(
+        "gold", vehicles.with_identity, ("vehicle_day_measures", "identities"), "activity_date"
+    ),
     "daily_operations_kpis": Model("report", reports.operations_by_day, ("trusted_trips",)),
     "company_daily_performance": Model("report", reports.companies_by_day, ("trusted_trips",), "trip_date"),
     "tip_earners_daily": Model("report", reports.taxis_by_day, ("fact_taxi_trip",), "trip_date"),

@@ -106,7 +106,9 @@ def apply_delivery(spark: SparkSession, warehouse_dir: str, data_dir: str) -> Da
     return changes
 
 
-def _after_delivery(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> tuple[DataFrame, DataFrame]:
+def _after_delivery(
+    spark: SparkSession, data_dir: str, output_dir: str | None, name: str
+) -> tuple[DataFrame, DataFrame]:
     """A table after the late delivery, and the trip changes. It is first built from ``data_dir`` if it is missing."""
     warehouse = output_folder(spark, output_dir)
     first = Tables(spark, data_dir, warehouse)

@@ -16,7 +16,9 @@ from tripflow.sources.stored import StoredTable
 log = logging.getLogger(__name__)
 
 
-def _load(judged: DataFrame, to_rows: Callable[[DataFrame], DataFrame], table: str, output_dir: str | None) -> DataFrame:
+def _load(
+    judged: DataFrame, to_rows: Callable[[DataFrame], DataFrame], table: str, output_dir: str | None
+) -> DataFrame:
     spark = judged.sparkSession
     warehouse = output_folder(spark, output_dir)
     judged = staged(judged)

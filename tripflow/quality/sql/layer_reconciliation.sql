@@ -2,7 +2,9 @@ WITH fates (started, amount, fate) AS (
     SELECT trip_start_timestamp, trip_total, if(reject_reason = 'DUPLICATE_KEY', 'duplicate', 'invalid')
     FROM rejected_trips
     UNION ALL
-    SELECT trip_start_timestamp, trip_total, if(fare_anomaly_flag, 'fare', if(duration_plausibility_flag, 'slow', 'trusted'))
+    SELECT
+        trip_start_timestamp, trip_total,
+        if(fare_anomaly_flag, 'fare', if(duration_plausibility_flag, 'slow', 'trusted'))
     FROM valid_trips
 )
 SELECT

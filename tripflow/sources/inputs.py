@@ -23,8 +23,7 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
     Spark alone would fill a missing column with nulls and notice a wrong type only in the middle
     of a job, after the old table is gone. So the stored schema is compared first.
     """
-    stored = spark.read.parquet(path)
-    found = {field.name: field.dataType.simpleString() for field in stored.schema}
+    found = dict(spark.read.parquet(path).dtypes)
     problems = [
         f"{field.name} is {found.get(field.name, 'missing')}, expected {field.dataType.simpleString()}"
         for field in schema
@@ -32,7 +31,7 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
     ]
     if problems:
         raise SchemaMismatch(f"{path}: {'; '.join(problems)}")
-    return stored if stored.columns == schema.names else stored.select(*schema.names)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:

@@ -23,26 +23,23 @@ ROWS_PER_FILE = 250_000
 
 def read_inbox(spark: SparkSession, inbox_dir: str, **options: object) -> DataFrame:
     """The Parquet files that arrive anywhere under ``inbox_dir``, as a stream of raw trips."""
-    return spark.readStream.schema(schemas.TRIPS).options(recursiveFileLookup=True, **options).parquet(str(inbox_dir))
+    # By default Spark would skip a file that is a week older than the newest one.
+    reader = spark.readStream.schema(schemas.TRIPS).options(recursiveFileLookup=True, maxFileAge="36500d", **options)
+    return reader.parquet(str(inbox_dir))
 
 
 def live_path(output_dir: str, name: str) -> str:
     return files.join(output_dir, "live", name)
 
 
-def progress_path(output_dir: str, name: str) -> str:
-    """Where a query keeps its offsets and state: with its tables, which are worthless without them."""
-    return files.join(output_dir, "live", "_progress", name)
-
-
-def each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None], output_dir: str, name: str) -> DataStreamWriter:
-    """A writer that hands ``apply`` each batch and its number, and remembers how far it got."""
-    return rows.writeStream.foreachBatch(apply).option("checkpointLocation", progress_path(output_dir, name))
+def _progress_path(output_dir: str, job: StreamJob) -> str:
+    """Where a job keeps its offsets and state: under its own name, beside the tables that they describe."""
+    return files.join(live_path(output_dir, "_progress"), job.__name__)
 
 
 def start(job: StreamJob, trips: DataFrame, output_dir: str, **trigger: object) -> StreamingQuery:
     """Start or resume a job on a stream of trips; ``trigger`` is as for ``DataStreamWriter.trigger``."""
-    writer = job(trips, str(output_dir))
+    writer = job(trips, str(output_dir)).option("checkpointLocation", _progress_path(output_dir, job))
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
@@ -61,6 +58,8 @@ def cut_into_deliveries(trips: DataFrame, count: int) -> list[str]:
 
 def feed(spark: SparkSession, job: StreamJob, sittings: Sequence[Sequence[str]], output_dir: str) -> None:
     """Run a job over :func:`cut_into_deliveries` folders, one batch each, stopping it after each sitting."""
+    if files.exists(spark, _progress_path(output_dir, job)):
+        raise FileExistsError(f"{job.__name__} has already run in {output_dir}; a replay would count trips twice")
     inbox = new_run_folder(spark)
     for sitting, deliveries in enumerate(sittings):
         query = start(job, read_inbox(spark, inbox), output_dir)

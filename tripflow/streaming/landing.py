@@ -13,22 +13,12 @@ from tripflow.sources import schemas
 from tripflow.sources.inputs import read_input
 from tripflow.sources.scratch import output_folder
 from tripflow.sources.stored import StoredTable
-from tripflow.streaming.inbox import (
-    REPLAY_DELIVERIES,
-    cut_into_deliveries,
-    each_batch,
-    feed,
-    live_path,
-    progress_path,
-    replay,
-)
+from tripflow.streaming.inbox import REPLAY_DELIVERIES, cut_into_deliveries, feed, live_path, replay
 
 
 def land_trips(trips: DataFrame, output_dir: str) -> DataStreamWriter:
     """Append every arriving row to ``live/raw_taxi_trips``. The file sink's log makes that exactly once."""
-    return trips.writeStream.format("parquet").options(
-        path=live_path(output_dir, "raw_taxi_trips"), checkpointLocation=progress_path(output_dir, "raw_taxi_trips")
-    )
+    return trips.writeStream.format("parquet").option("path", live_path(output_dir, "raw_taxi_trips"))
 
 
 def _counters(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -50,7 +40,7 @@ def monitor_quality(trips: DataFrame, output_dir: str) -> DataStreamWriter:
     per_day = trips.groupBy(start_date).agg(F.count("*").alias("row_count"), *counts(faults))
     table = _counters(trips.sparkSession, output_dir)
     table.create_if_absent(per_day.schema)
-    return each_batch(per_day, lambda days, _: table.replace(days), output_dir, "quality_counters").outputMode("complete")
+    return per_day.writeStream.outputMode("complete").foreachBatch(lambda days, _: table.replace(days))
 
 
 def read_counters(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from tripflow.operators.joins import broadcast_if_small
 from tripflow.plans.catalog import Tables
 from tripflow.sources.scratch import cached
 from tripflow.sources.stored import Months, StoredTable, months_of
-from tripflow.streaming.inbox import each_batch, live_path, replay
+from tripflow.streaming.inbox import live_path, replay
 
 # Winners are stored by their local start date, and those without a start under this one.
 UNDATED = datetime.date(1970, 1, 1)
@@ -58,6 +58,10 @@ def _described(winners: DataFrame) -> DataFrame:
     return silver.describe(winners, is_valid, F.col("company").alias("reported_company"), _filing_date())
 
 
+def _as_reported(described: DataFrame) -> DataFrame:
+    return described.withColumn("company", F.col("reported_company"))
+
+
 def upsert_trips(trips: DataFrame, output_dir: str) -> DataStreamWriter:
     """Keep ``live/clean_trips``: the silver trips, but for the label, which depends on the whole fleet.
 
@@ -69,10 +73,10 @@ def upsert_trips(trips: DataFrame, output_dir: str) -> DataStreamWriter:
 
     def apply(batch: DataFrame, _: int) -> None:
         with cached(batch):
-            merged, months = _merge(table, batch, lambda stored: stored.withColumn("company", F.col("reported_company")))
+            merged, months = _merge(table, batch, _as_reported)
             table.replace_months(_described(merged), months)
 
-    return each_batch(trips, apply, output_dir, "clean_trips")
+    return trips.writeStream.foreachBatch(apply)
 
 
 def read_clean_trips(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -110,7 +114,7 @@ def track_demand(trips: DataFrame, output_dir: str) -> DataStreamWriter:
             demand.replace_months(_demand(merged), months)
             winners.replace_months(merged.select("*", _filing_date()), months)
 
-    return each_batch(slim, apply, output_dir, "daily_demand")
+    return slim.writeStream.foreachBatch(apply)
 
 
 def read_demand(spark: SparkSession, output_dir: str) -> DataFrame:

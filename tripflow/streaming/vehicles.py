@@ -20,7 +20,7 @@ from tripflow.operators.sessions import merge_blocks
 from tripflow.sources.schemas import LONG, TEXT, schema_of
 from tripflow.sources.scratch import cached
 from tripflow.sources.stored import StoredTable, months_of
-from tripflow.streaming.inbox import each_batch, live_path, replay
+from tripflow.streaming.inbox import live_path, replay
 
 COVERAGE = schema_of(taxi_id=TEXT, activity_date=DateType(), start=LONG, end=LONG)
 ALERTS = schema_of(taxi_id=TEXT, activity_date=DateType(), active_seconds=LONG, raised_in_batch=LONG)
@@ -64,7 +64,7 @@ def track_blocks(trips: DataFrame, output_dir: str) -> DataStreamWriter:
         months = months_of(changes, "block_end")
         blocks.replace_months(apply_changes(blocks.read(months), changes, ["taxi_id", "block_start"]), months)
 
-    return each_batch(records, apply, output_dir, "vehicle_blocks")
+    return records.writeStream.foreachBatch(apply)
 
 
 def read_blocks(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -117,7 +117,7 @@ def raise_alerts(trips: DataFrame, output_dir: str) -> DataStreamWriter:
             of_these_days = coverage.read(months).join(covered, list(vehicles.VEHICLE_DAY_KEY), "left_semi")
             _record_alerts(alerts, _days_over_capacity(of_these_days), batch_id)
 
-    return each_batch(intervals.select("taxi_id", "start", "end"), apply, output_dir, "capacity_alerts")
+    return intervals.select("taxi_id", "start", "end").writeStream.foreachBatch(apply)
 
 
 def read_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
