@@ -18,6 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tripflow import plain_sql
 from tripflow.operators.dedup import SIFT_LIMIT_SETTING
 from tripflow.operators.joins import BROADCAST_LIMIT_SETTING
+from tripflow.plans.build import LAYER_STEPS, tables_of
+from tripflow.plans.catalog import stored_table
 from tripflow.sources.schemas import INPUTS
 
 # Settings under which tiny tables get the plans of huge ones.
@@ -117,6 +119,13 @@ def assert_matches(result: DataFrame, expected: pa.Table) -> None:
     assert_same_rows(as_tuples(actual), as_tuples(expected))
 
 
+def assert_warehouse_is_right(spark: SparkSession, warehouse: str, data_dir: str, with_late_trips=False) -> None:
+    for name in tables_of(*LAYER_STEPS):
+        if name in plain_sql.definitions():
+            stored = stored_table(spark, warehouse, name).read().drop("pickup_geography")
+            assert_matches(stored, run_sql(name, data_dir, with_late_trips))
+
+
 def data_files(folder: Path | str) -> set[Path]:
     """The Parquet files under a folder. Spark names each anew, so an equal set means no rewrite."""
     return set(Path(folder).rglob("*.parquet"))

@@ -7,8 +7,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches, data_files, holiday, run_sql, trip, utc, weather_day, write_inputs
-from tripflow import plain_sql
+from tests.support import (
+    assert_matches,
+    assert_warehouse_is_right,
+    data_files,
+    holiday,
+    run_sql,
+    trip,
+    utc,
+    weather_day,
+    write_inputs,
+)
 from tripflow.jobs import JOBS
 from tripflow.plans import build
 from tripflow.plans.catalog import MODELS, STAND_INS, Tables, stored_table
@@ -24,13 +33,6 @@ CLEAN_INPUTS = {
 }
 
 
-def assert_warehouse_is_right(spark, warehouse, data_dir, with_late_trips=False):
-    for name in ALL_TABLES:
-        if name in plain_sql.definitions():
-            stored = stored_table(spark, warehouse, name).read().drop("pickup_geography")
-            assert_matches(stored, run_sql(name, data_dir, with_late_trips))
-
-
 def test_each_table_comes_after_those_it_is_made_from():
     def stored_sources(name: str, table: str) -> set[str]:
         found = set()

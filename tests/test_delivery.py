@@ -8,13 +8,13 @@ from tests.support import (
     NOTHING_IS_SMALL,
     assert_matches,
     assert_same_rows,
+    assert_warehouse_is_right,
     data_files,
     run_sql,
     settings,
     trip,
     write_inputs,
 )
-from tests.test_build import assert_warehouse_is_right
 from tripflow.plans import build, delivery
 from tripflow.plans.catalog import Tables, stored_table
 from tripflow.sources.stored import IncompleteTable, StoredTable

@@ -41,7 +41,7 @@ PAGE_PIECES = [
     *['<meta name="" property="OG:Updated_Time" content=" 2021 ">', '<meta name="pubdate" content="">'],
     *['<meta data-name="date" name = "d&#97;te" content="a>b">', '<meta name=x property=date content="no">'],
     *[" Night shift. ", " A makeshift stand! ", " _shift éshift. ", " They RELEASED it? ", " e.g. bacp. ", "Medallion"],
-    *["&nbsp;", "&lt;b&gt;", "&#x1F695;", "&copy", "&bogus;", "&", " ", "\x1f", "\r\n", " Ünder. ", "hour 🚕" * 70],
+    *["&nbsp;", "&lt;b&gt;", "&#x1F695;", "&copy", "&bogus;", "&", "\u2003", "\x1f", "\r\n", " Ünder. ", "hour 🚕" * 70],
 ]
 RULES = [
     {"rule_id": rule_id, "needle": needle, "category": f"kind {rule_id}", "authority": f"rank {rule_id}"}

@@ -30,15 +30,10 @@ def _revenue() -> Column:
     return sum_or_zero("trip_total").alias("total_revenue")
 
 
-def top_tip_earners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 taxis that earned the most tips in the last three months of the data.
-
-    The cutoff is looked up first, so that it reaches the scan of a stored table as a constant.
-    """
-    trips = Tables(spark, data_dir)["trusted_trips"]
-    cutoff = trips.agg(F.add_months(F.max("trip_date"), -EARNING_MONTHS)).first()[0]
+def rank_by_tips(trusted_trips: DataFrame, size: int = TOP_EARNERS) -> DataFrame:
+    """The taxis that earned the most tips on the given trips, across all their companies."""
     earnings = (
-        trips.where(F.col("taxi_id").isNotNull() & (F.col("trip_date") > F.lit(cutoff)))
+        trusted_trips.where(F.col("taxi_id").isNotNull())
         .groupBy("taxi_id")
         .agg(
             F.round(sum_or_zero("tips"), 2).alias("total_tips"),
@@ -47,7 +42,17 @@ def top_tip_earners(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("tips_per_trip", F.col("total_tips") / F.col("trip_count"))
     )
-    return top_ranked(earnings, [F.desc("total_tips"), "taxi_id"], TOP_EARNERS, "taxi_rank")
+    return top_ranked(earnings, [F.desc("total_tips"), "taxi_id"], size, "taxi_rank")
+
+
+def top_tip_earners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 taxis that earned the most tips in the last three months of the data.
+
+    The cutoff is looked up first, so that it reaches the scan of a stored table as a constant.
+    """
+    trips = Tables(spark, data_dir)["trusted_trips"]
+    cutoff = trips.agg(F.add_months(F.max("trip_date"), -EARNING_MONTHS)).first()[0]
+    return rank_by_tips(trips.where(F.col("trip_date") > F.lit(cutoff)))
 
 
 def executive_kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow import rules
 from tripflow.analytics.utilization import TOP_VEHICLES
-from tripflow.functions.clock import HOUR, clock_seconds
+from tripflow.functions.clock import HOUR, seconds_between
 from tripflow.functions.logic import first_match
 from tripflow.operators.ordering import collapse_runs, top_ranked
 from tripflow.operators.sessions import merge_blocks
@@ -15,7 +15,7 @@ from tripflow.plans.catalog import Tables
 
 
 def _block_seconds() -> Column:
-    return clock_seconds("block_end") - clock_seconds("block_start")
+    return seconds_between("block_start", "block_end")
 
 
 def operating_blocks(trips: DataFrame) -> DataFrame:

@@ -94,11 +94,10 @@ def day_night_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_over_capacity_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 vehicles that most often exceed twelve active hours in a day."""
+def rank_by_days_over_capacity(vehicle_days: DataFrame, size: int = TOP_VEHICLES) -> DataFrame:
+    """The vehicles with the most days above twelve hours among the given ones; longer days break ties."""
     flagged = (
-        Tables(spark, data_dir)["vehicle_day_measures"]
-        .where(F.col("capacity_classification") == rules.OVER_CAPACITY)
+        vehicle_days.where(F.col("capacity_classification") == rules.OVER_CAPACITY)
         .groupBy("taxi_id")
         .agg(
             F.count("*").alias("flagged_days"),
@@ -108,4 +107,9 @@ def top_over_capacity_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # The mean is compared rounded, so that the order of summing cannot decide a tie.
     order = [F.desc("flagged_days"), F.desc("max_daily_active_hours"), F.round("avg_flagged_day_hours", 6).desc()]
-    return top_ranked(flagged, [*order, "taxi_id"], TOP_VEHICLES, "taxi_rank")
+    return top_ranked(flagged, [*order, "taxi_id"], size, "taxi_rank")
+
+
+def top_over_capacity_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 vehicles that most often exceed twelve active hours in a day."""
+    return rank_by_days_over_capacity(Tables(spark, data_dir)["vehicle_day_measures"])

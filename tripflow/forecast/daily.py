@@ -89,11 +89,12 @@ def forecast_full_refresh(
 
 def forecast_backtest(spark: SparkSession, data_dir: str, settings: Boosting = Boosting()) -> DataFrame:
     """Retrain before each quarter of 2023, and compare the model with two simple baselines."""
-    training, holdout = _splits(Tables(spark, data_dir)["fact_daily_demand"])
+    dataset = checkpointed(demand_dataset(Tables(spark, data_dir)["fact_daily_demand"]))
+    is_training = F.col("dataset_split") == "train"
 
     def test(quarter: int) -> DataFrame:
-        known = training.union(holdout.where(F.col("quarter") < quarter)).coalesce(1)
-        unseen = holdout.where(F.col("quarter") == quarter)
+        known = dataset.where(is_training | (F.col("quarter") < quarter))
+        unseen = dataset.where(~is_training & (F.col("quarter") == quarter))
         if known.isEmpty() or unseen.isEmpty():
             scored = unseen.where(F.lit(False)).withColumn(PREDICTION, F.lit(0.0))
         else:

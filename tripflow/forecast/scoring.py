@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow.forecast.features import PREDICTION, TARGET
 from tripflow.functions.clock import day_class, month_start
+from tripflow.functions.logic import as_column
 from tripflow.models.dimensions import with_holiday_flag
 from tripflow.models.reports import type_predictions
 from tripflow.plans.catalog import Tables, stored_table
@@ -17,7 +18,7 @@ from tripflow.sources.scratch import output_folder
 
 
 def absolute_error(predicted: Column | str = PREDICTION) -> Column:
-    return F.abs(F.col(TARGET) - (F.col(predicted) if isinstance(predicted, str) else predicted))
+    return F.abs(F.col(TARGET) - as_column(predicted))
 
 
 def accuracy() -> list[Column]:

@@ -33,6 +33,11 @@ def clock_seconds(moment: Column | str) -> Column:
     return (as_column(moment) - _epoch()).cast("long")
 
 
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Wall-clock seconds, with their fraction."""
+    return (as_column(end) - as_column(start)).cast("decimal(18, 6)").cast("double")
+
+
 def from_clock_seconds(seconds: Column | str) -> Column:
     return add_seconds(_epoch(), seconds)
 

@@ -21,7 +21,7 @@ from tripflow.models.vehicles import VEHICLE_DAY_KEY
 from tripflow.operators.joins import broadcast_if_small
 from tripflow.plans import refresh
 from tripflow.plans.build import LAYER_STEPS, build_warehouse, report_tables, tables_of
-from tripflow.plans.catalog import MODELS, Tables, stored_table
+from tripflow.plans.catalog import MODELS, STAND_INS, Tables, stored_table
 from tripflow.sources import files, schemas
 from tripflow.sources.inputs import input_path, read_input
 from tripflow.sources.scratch import checkpointed, output_folder
@@ -112,7 +112,9 @@ def _after_delivery(
     """A table after the late delivery, and the trip changes. It is first built from ``data_dir`` if it is missing."""
     warehouse = output_folder(spark, output_dir)
     first = Tables(spark, data_dir, warehouse)
-    if not first.is_stored(name):
+    if name in STAND_INS and first.is_stored(STAND_INS[name]):
+        name = STAND_INS[name]
+    elif not first.is_stored(name):
         first.use("raw_taxi_trips", _raw_so_far(stored_table(spark, warehouse, "raw_taxi_trips"), data_dir))
         first.publish([name], warehouse)
     changes = apply_delivery(spark, warehouse, data_dir)
@@ -141,7 +143,8 @@ def company_daily_refresh(spark: SparkSession, data_dir: str, output_dir: str |
 def vehicle_days_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the stored vehicle-days after the late delivery, including days that changed trips spill into.
 
-    The days are stored without taxi labels, since one new taxi would outdate those in every month.
+    Unless ``output_dir`` already has them, the days are stored without taxi labels, since one new
+    taxi would outdate those in every month.
     """
     days, _ = _after_delivery(spark, data_dir, output_dir, "vehicle_day_measures")
     return days.select(

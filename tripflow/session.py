@@ -23,7 +23,7 @@ DEFAULT_SETTINGS = {
     "spark.checkpoint.compress": "true",
     # A stream checkpoints a little in every batch; let Spark clear what is no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the call site of every column expression triples the time it takes to build a plan.
+    # Recording the call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A build runs far more than the default 100 generated classes, many of them repeatedly,
     # and they can be reused only if all sessions of the application share one class loader.

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Quotes are doubled, as spreadsheets expect. Spark's defaults would trim values and cut
-# timestamps to milliseconds.
+# Quotes are doubled, as spreadsheets expect. Spark's defaults would trim values, drop NUL
+# characters next to quotes, and cut timestamps to milliseconds.
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +43,7 @@ def start(job: StreamJob, trips: DataFrame, output_dir: str, **trigger: object)
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
-def cut_into_deliveries(trips: DataFrame, count: int) -> list[str]:
+def _cut_into_deliveries(trips: DataFrame, count: int) -> list[str]:
     """Store ``trips``, unchanged, as up to ``count`` folders of about equal size in their order of arrival."""
     spark = trips.sparkSession
     numbered = trips.withColumn("_arrival", F.monotonically_increasing_id())
@@ -56,29 +56,31 @@ def cut_into_deliveries(trips: DataFrame, count: int) -> list[str]:
     return [folder for folder in folders if files.exists(spark, folder)]
 
 
-def feed(spark: SparkSession, job: StreamJob, sittings: Sequence[Sequence[str]], output_dir: str) -> None:
-    """Run a job over :func:`cut_into_deliveries` folders, one batch each, stopping it after each sitting."""
-    if files.exists(spark, _progress_path(output_dir, job)):
-        raise FileExistsError(f"{job.__name__} has already run in {output_dir}; a replay would count trips twice")
+def replay(
+    spark: SparkSession, job: StreamJob, data_dir: str, output_dir: str | None, with_late_trips: bool = False
+) -> str:
+    """Fill a job's tables from the stored trips, and return the folder that they are in.
+
+    Copies of the trips arrive in several batches, and the job is stopped and resumed once: before
+    the late delivery if that is wanted, and else halfway. A replay thus also shows that the job can
+    pick up from its checkpoint before it is left to run unattended.
+    """
+    folder = output_folder(spark, output_dir)
+    if files.exists(spark, _progress_path(folder, job)):
+        raise FileExistsError(f"{job.__name__} has already run in {folder}; a replay would count trips twice")
+
+    deliveries = _cut_into_deliveries(read_input(spark, data_dir, "raw_taxi_trips"), REPLAY_DELIVERIES)
+    stop_after = len(deliveries) if with_late_trips else len(deliveries) // 2
+    if with_late_trips:
+        deliveries += _cut_into_deliveries(read_input(spark, data_dir, "late_taxi_trips"), 1)
+
     inbox = new_run_folder(spark)
-    for sitting, deliveries in enumerate(sittings):
-        query = start(job, read_inbox(spark, inbox), output_dir)
+    for sitting in (range(stop_after), range(stop_after, len(deliveries))):
+        query = start(job, read_inbox(spark, inbox), folder)
         try:
-            for number, delivery in enumerate(deliveries):
-                files.move(spark, delivery, files.join(inbox, f"{sitting}-{number}"))
+            for number in sitting:
+                files.move(spark, deliveries[number], files.join(inbox, str(number)))
                 query.processAllAvailable()
         finally:
             query.stop()
-
-
-def replay(spark: SparkSession, job: StreamJob, data_dir: str, output_dir: str | None) -> str:
-    """Fill a job's tables from the stored trips, and return the folder that they are in.
-
-    The trips come in several batches, and the job is stopped and resumed halfway. A replay thus
-    also shows that the job can pick up from its checkpoint before it is left to run unattended.
-    """
-    folder = output_folder(spark, output_dir)
-    deliveries = cut_into_deliveries(read_input(spark, data_dir, "raw_taxi_trips"), REPLAY_DELIVERIES)
-    half = len(deliveries) // 2
-    feed(spark, job, [deliveries[:half], deliveries[half:]], folder)
     return folder

@@ -10,10 +10,8 @@ from tripflow import rules
 from tripflow.functions.clock import month_start
 from tripflow.functions.logic import counts, sum_or_zero
 from tripflow.sources import schemas
-from tripflow.sources.inputs import read_input
-from tripflow.sources.scratch import output_folder
 from tripflow.sources.stored import StoredTable
-from tripflow.streaming.inbox import REPLAY_DELIVERIES, cut_into_deliveries, feed, live_path, replay
+from tripflow.streaming.inbox import live_path, replay
 
 
 def land_trips(trips: DataFrame, output_dir: str) -> DataStreamWriter:
@@ -26,7 +24,11 @@ def _counters(spark: SparkSession, output_dir: str) -> StoredTable:
 
 
 def monitor_quality(trips: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Keep ``live/quality_counters``. It has one row per day, so each batch writes it whole."""
+    """Keep ``live/quality_counters``. It has one row per day, so each batch writes it whole.
+
+    The counters are the only state that any job keeps in Spark's state store, which has a part
+    for every shuffle partition. A handful of partitions is best for this job.
+    """
     faults = {
         "missing_end": F.isnull("trip_end_timestamp"),
         "missing_seconds": F.isnull("trip_seconds"),
@@ -49,10 +51,7 @@ def read_counters(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def stream_trip_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the trips as a stream, stop, resume with the late delivery, and sum up the table by month."""
-    folder = output_folder(spark, output_dir)
-    first = cut_into_deliveries(read_input(spark, data_dir, "raw_taxi_trips"), REPLAY_DELIVERIES)
-    late = cut_into_deliveries(read_input(spark, data_dir, "late_taxi_trips"), 1)
-    feed(spark, land_trips, [first, late], folder)
+    folder = replay(spark, land_trips, data_dir, output_dir, with_late_trips=True)
     landed = spark.read.schema(schemas.TRIPS).parquet(live_path(folder, "raw_taxi_trips"))
     return landed.groupBy(month_start("trip_start_timestamp").alias("month_start")).agg(
         F.count("*").alias("row_count"),

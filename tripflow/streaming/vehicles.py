@@ -18,7 +18,7 @@ from tripflow.operators.changes import apply_changes, signed_difference
 from tripflow.operators.intervals import covered_seconds, depth_steps, merge_within_slices
 from tripflow.operators.sessions import merge_blocks
 from tripflow.sources.schemas import LONG, TEXT, schema_of
-from tripflow.sources.scratch import cached
+from tripflow.sources.scratch import cached, checkpointed
 from tripflow.sources.stored import StoredTable, months_of
 from tripflow.streaming.inbox import live_path, replay
 
@@ -86,15 +86,14 @@ def _days_over_capacity(intervals: DataFrame) -> DataFrame:
 
 
 def _record_alerts(alerts: StoredTable, days: DataFrame, batch_id: int) -> None:
-    with cached(days):
-        months = months_of(days, "activity_date")
-        current = (
-            alerts.read(months)
-            .unionByName(days.withColumn("raised_in_batch", F.lit(batch_id)))
-            .groupBy(*vehicles.VEHICLE_DAY_KEY)
-            .agg(F.max("active_seconds").alias("active_seconds"), F.min("raised_in_batch").alias("raised_in_batch"))
-        )
-        alerts.replace_months(current, months)
+    months = months_of(days, "activity_date")
+    current = (
+        alerts.read(months)
+        .unionByName(days.withColumn("raised_in_batch", F.lit(batch_id)))
+        .groupBy(*vehicles.VEHICLE_DAY_KEY)
+        .agg(F.max("active_seconds").alias("active_seconds"), F.min("raised_in_batch").alias("raised_in_batch"))
+    )
+    alerts.replace_months(current, months)
 
 
 def raise_alerts(trips: DataFrame, output_dir: str) -> DataStreamWriter:
@@ -112,10 +111,10 @@ def raise_alerts(trips: DataFrame, output_dir: str) -> DataStreamWriter:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         merged = merge_within_slices(batch, ["taxi_id"], DAY)
-        with cached(merged.select("taxi_id", vehicles.activity_date(), "start", "end")) as covered:
-            months = coverage.append(covered)
-            of_these_days = coverage.read(months).join(covered, list(vehicles.VEHICLE_DAY_KEY), "left_semi")
-            _record_alerts(alerts, _days_over_capacity(of_these_days), batch_id)
+        covered = checkpointed(merged.select("taxi_id", vehicles.activity_date(), "start", "end"))
+        months = coverage.append(covered)
+        of_these_days = coverage.read(months).join(covered, list(vehicles.VEHICLE_DAY_KEY), "left_semi")
+        _record_alerts(alerts, checkpointed(_days_over_capacity(of_these_days)), batch_id)
 
     return intervals.select("taxi_id", "start", "end").writeStream.foreachBatch(apply)
 
