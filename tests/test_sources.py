@@ -85,6 +85,17 @@ def test_a_failed_write_never_shows_part_of_a_table(spark, tmp_path):
         flat.read()
 
 
+def test_a_month_lost_in_a_swap_is_noticed(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "table"), "day")
+    table.replace(dated(spark, [(1, JANUARY), (2, MARCH)]))
+    table.replace_months(dated(spark, [(3, MARCH)]), [MARCH])
+    # As if the application had died with the new month still in Spark's staging folder.
+    (tmp_path / "table" / f"storage_month={MARCH}").rename(tmp_path / "table" / ".spark-staging")
+    with pytest.raises(IncompleteTable, match=str(MARCH)):
+        table.read()
+    assert table.replace(dated(spark, [(1, JANUARY)])).count() == 1
+
+
 def test_working_data_goes_to_the_folder_that_the_session_names(spark):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "elsewhere")
     on_a_cluster = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "shared"})
@@ -98,6 +109,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        files.make_temporary_folder(spark, str(tmp_path))
+def test_a_temporary_folder_takes_only_itself_away(spark, tmp_path):
+    (tmp_path / "keep.txt").write_text("mine")
+    with files.temporary_folder(spark, str(tmp_path)) as folder:
+        files.write_note(spark, files.join(folder, "note.json"), {"a": 1})
+    assert [path.name for path in tmp_path.iterdir()] == ["keep.txt"]

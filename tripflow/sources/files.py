@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -37,13 +40,24 @@ def fingerprint(spark: SparkSession, path: str) -> list[int]:
     return [summary.getLength(), summary.getFileCount(), system.getFileStatus(location).getModificationTime()]
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a new folder that goes away when the application ends. An existing path is refused."""
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name under ``parent``. It goes away when the application ends."""
+    path = join(parent, f"tripflow-{uuid.uuid4().hex}")
     system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """As :func:`make_temporary_folder`, but the folder goes away as soon as the block ends."""
+    path = make_temporary_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -32,9 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_run_folder(spark: SparkSession) -> str:
     """A fresh shared folder that lasts as long as the application."""
-    path = files.join(shared_folder(spark), f"tripflow-{uuid.uuid4().hex}")
-    files.make_temporary_folder(spark, path)
-    return path
+    return files.make_temporary_folder(spark, shared_folder(spark))
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -15,6 +15,7 @@ from tripflow.sources import files
 
 MONTH = "storage_month"
 RECORD_FILE = "_table.json"
+SWAP_FILE = "_swapped.json"
 
 # Each month is given by its first day. There are never more than the calendar has.
 Months = set[datetime.date]
@@ -48,8 +49,12 @@ class StoredTable:
         return bool(self.record())
 
     def months(self) -> Months:
+        """The months that have a folder. Fails if one was lost while it was being swapped."""
         folders = [name.partition("=") for name in files.names_in(self.spark, self.path)]
-        return {datetime.date.fromisoformat(value) for column, _, value in folders if column == MONTH}
+        present = {value for column, _, value in folders if column == MONTH}
+        if lost := set(files.read_note(self.spark, files.join(self.path, SWAP_FILE)).get("months", ())) - present:
+            raise IncompleteTable(f"{self.path} has lost {', '.join(sorted(lost))} and must be rebuilt")
+        return set(map(datetime.date.fromisoformat, present))
 
     def read(self, months: Collection[datetime.date] | None = None) -> DataFrame:
         """The table's rows, or those of some months, in which case no other month's files are even listed."""
@@ -57,8 +62,9 @@ class StoredTable:
         if not record:
             raise IncompleteTable(self.path)
         paths = [self.path]
-        if months is not None:
-            paths = [files.join(self.path, f"{MONTH}={month}") for month in sorted(self.months() & set(months))]
+        if self.date_column:
+            wanted = self.months() if months is None else self.months() & set(months)
+            paths = [files.join(self.path, f"{MONTH}={month}") for month in sorted(wanted)]
         reader = self.spark.read.schema(StructType.fromJson(record["schema"]))
         rows = reader.option("recursiveFileLookup", True).parquet(*paths)
         return rows.where(F.col(self.date_column).isNotNull()) if self.date_column else rows
@@ -88,7 +94,9 @@ class StoredTable:
         """
         if not months:
             return
-        emptied = (self.months() & set(months)) - self._write_months(self._by_month(rows), "overwrite")
+        swapped = self.months() & set(months)
+        files.write_note(self.spark, files.join(self.path, SWAP_FILE), {"months": sorted(map(str, swapped))})
+        emptied = swapped - self._write_months(self._by_month(rows), "overwrite")
         if emptied:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema]
             markers = self.spark.range(1).select(*nulls, F.explode(F.lit(sorted(emptied))).alias(MONTH))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripflow.sources import files, schemas
 from tripflow.sources.inputs import read_input
-from tripflow.sources.scratch import new_run_folder, output_folder
+from tripflow.sources.scratch import output_folder, shared_folder
 
 # Takes the stream of trips and the output folder.
 StreamJob = Callable[[DataFrame, str], DataStreamWriter]
@@ -43,13 +43,12 @@ def start(job: StreamJob, trips: DataFrame, output_dir: str, **trigger: object)
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
-def _cut_into_deliveries(trips: DataFrame, count: int) -> list[str]:
+def _cut_into_deliveries(trips: DataFrame, count: int, waiting: str) -> list[str]:
     """Store ``trips``, unchanged, as up to ``count`` folders of about equal size in their order of arrival."""
     spark = trips.sparkSession
     numbered = trips.withColumn("_arrival", F.monotonically_increasing_id())
     cuts = numbered.approxQuantile("_arrival", [part / count for part in range(1, count)], 0.01) if count > 1 else []
     delivery = sum(((F.col("_arrival") > cut).cast("int") for cut in cuts), F.lit(0))
-    waiting = files.join(new_run_folder(spark), "deliveries")
     writer = numbered.withColumn("delivery", delivery).drop("_arrival").write.partitionBy("delivery")
     writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(waiting)
     folders = [files.join(waiting, f"delivery={number}") for number in range(count)]
@@ -69,18 +68,22 @@ def replay(
     if files.exists(spark, _progress_path(folder, job)):
         raise FileExistsError(f"{job.__name__} has already run in {folder}; a replay would count trips twice")
 
-    deliveries = _cut_into_deliveries(read_input(spark, data_dir, "raw_taxi_trips"), REPLAY_DELIVERIES)
-    stop_after = len(deliveries) if with_late_trips else len(deliveries) // 2
-    if with_late_trips:
-        deliveries += _cut_into_deliveries(read_input(spark, data_dir, "late_taxi_trips"), 1)
-
-    inbox = new_run_folder(spark)
-    for sitting in (range(stop_after), range(stop_after, len(deliveries))):
-        query = start(job, read_inbox(spark, inbox), folder)
-        try:
-            for number in sitting:
-                files.move(spark, deliveries[number], files.join(inbox, str(number)))
-                query.processAllAvailable()
-        finally:
-            query.stop()
+    with files.temporary_folder(spark, shared_folder(spark)) as scratch:
+
+        def cut(name: str, count: int) -> list[str]:
+            return _cut_into_deliveries(read_input(spark, data_dir, name), count, files.join(scratch, name))
+
+        first = cut("raw_taxi_trips", REPLAY_DELIVERIES)
+        half = len(first) // 2
+        sittings = (first, cut("late_taxi_trips", 1)) if with_late_trips else (first[:half], first[half:])
+
+        inbox = files.make_temporary_folder(spark, scratch)
+        for sitting, deliveries in enumerate(sittings):
+            query = start(job, read_inbox(spark, inbox), folder)
+            try:
+                for number, delivery in enumerate(deliveries):
+                    files.move(spark, delivery, files.join(inbox, f"{sitting}-{number}"))
+                    query.processAllAvailable()
+            finally:
+                query.stop()
     return folder
