@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import NOTHING_IS_SMALL, assert_matches, final_plan, run_sql, settings, write_inputs
 from tripflow.jobs import JOBS
 from tripflow.models import silver
+from tripflow.operators.dedup import first_of_keys
 from tripflow.plans.catalog import Tables
 
 
@@ -22,6 +23,7 @@ from tripflow.plans.catalog import Tables
         "vehicle_activity_day",
         "rejected_trips",
         "profile_duplicate_rows",
+        "duplicate_key_conflicts",
         "stream_silver_upsert",
     ],
 )
@@ -43,6 +45,13 @@ def test_a_hot_trip_key_is_reduced_before_the_shuffle(spark, awkward_dir):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_a_hot_key_is_reduced_before_it_is_looked_up(spark, awkward_dir):
+    raw = Tables(spark, awkward_dir)["raw_taxi_trips"]
+    with settings(spark, NOTHING_IS_SMALL):
+        found = first_of_keys(raw, raw.where("fare > 20"), "unique_key", silver.VERSION_ORDER, F.col("company"))
+        assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", final_plan(found))
+
+
 def test_filters_and_pruning_reach_the_scan_through_deduplication(spark, awkward_dir):
     long_trips = Tables(spark, awkward_dir)["clean_trips"].where("trip_seconds >= 7200").select("trip_miles")
     with settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):

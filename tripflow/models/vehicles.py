@@ -52,18 +52,21 @@ def _counted_intervals(trips: DataFrame) -> DataFrame:
     return intervals.withColumn("end", end)
 
 
+def _once_per_day(trips: DataFrame) -> DataFrame:
+    """Each trip once for every ``activity_date`` whose figures depend on it."""
+    slices = _counted_intervals(trips).withColumn("slice_start", F.explode(slices_touched(DAY)))
+    return slices.select(*trips.columns, activity_date())
+
+
 def days_touched(trips: DataFrame) -> DataFrame:
     """The vehicle-days whose figures depend on ``trips``."""
-    slices = _counted_intervals(trips).withColumn("slice_start", F.explode(slices_touched(DAY)))
-    return slices.select("taxi_id", activity_date()).distinct()
+    return _once_per_day(trips).select(*VEHICLE_DAY_KEY).distinct()
 
 
 def trips_touching(trips: DataFrame, days: DataFrame) -> DataFrame:
-    """The trips that begin on, or may run into, one of the vehicle-days ``days``."""
-    spans = trips.withColumn("_last_date", F.greatest("trip_date", F.col("trip_end_datetime_exact").cast("date")))
-    is_covered = F.col("activity_date").between(F.col("trip_date"), F.col("_last_date"))
-    touches = (F.col("taxi_id") == F.col("_taxi_id")) & is_covered
-    return spans.join(days.withColumnRenamed("taxi_id", "_taxi_id"), touches, "left_semi").drop("_last_date")
+    """The trips that begin on, or run into, one of the vehicle-days ``days``, each key once."""
+    touching = _once_per_day(trips).join(days, list(VEHICLE_DAY_KEY), "left_semi")
+    return touching.select(*trips.columns).dropDuplicates(["unique_key"])
 
 
 def measure_days(trips: DataFrame) -> DataFrame:

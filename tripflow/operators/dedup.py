@@ -1,13 +1,17 @@
-"""Choosing one row per key, the same one on every run."""
+"""Choosing one row per key, the same one on every run.
+
+Repeats are rare, so they are looked for by shuffling 8-byte hashes of the keys instead of whole
+rows. A hash collision only makes a row a suspect, and among suspects keys are compared exactly.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.operators.joins import checkpoint_and_measure
+from tripflow.operators.joins import broadcast_if_small, checkpoint_and_measure, join_null_safe
 from tripflow.sources.scratch import checkpointed
 
 SIFT_LIMIT_SETTING = "spark.tripflow.siftLimitBytes"
@@ -18,24 +22,18 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _sift(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame] | None:
-    """Split ``rows`` into those whose key surely occurs once and those whose key may repeat.
+def _repeated_hashes(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(F.xxhash64(key).alias("_key_hash")).count().where(F.col("count") > 1).drop("count")
 
-    Repeats are rare, so they are looked for by shuffling 8-byte hashes of the keys instead of
-    whole rows. The first part then needs no shuffle at all, and filters and column pruning reach
-    its scan. A hash collision only sends a row to the second part, where keys are compared exactly.
 
-    Gives up if the repeated hashes are too many to broadcast, or the input so large that they are
-    bound to be.
-    """
-    if _estimated_bytes(rows) > int(rows.sparkSession.conf.get(SIFT_LIMIT_SETTING, str(DEFAULT_SIFT_LIMIT))):
-        return None
-    counts = rows.groupBy(F.xxhash64(key).alias("_key_hash")).count()
-    repeated, is_small = checkpoint_and_measure(counts.where(F.col("count") > 1).drop("count"))
-    if not is_small:
-        return None
-    repeated, matches = F.broadcast(repeated), F.xxhash64(key) == F.col("_key_hash")
-    return rows.join(repeated, matches, "left_anti"), rows.join(repeated, matches, "left_semi")
+def _split(rows: DataFrame, key: str, repeated_hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    matches = F.xxhash64(key) == F.col("_key_hash")
+    return rows.join(repeated_hashes, matches, "left_anti"), rows.join(repeated_hashes, matches, "left_semi")
+
+
+def sift(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into those whose key surely occurs once and the suspects, whose key may repeat."""
+    return _split(rows, key, broadcast_if_small(_repeated_hashes(rows, key)))
 
 
 def first_per_key(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
@@ -49,13 +47,34 @@ def first_per_key(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFra
 
 
 def keep_first(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
-    """As :func:`first_per_key`, for a large table in which few keys repeat."""
-    sifted = _sift(rows, key)
-    if sifted is None:
-        return first_per_key(rows, key, order_by)
-    single, contested = sifted
-    # Settling the contests reads every column, so it is done once however often the result is used.
-    return single.union(checkpointed(first_per_key(contested, key, order_by)))
+    """As :func:`first_per_key`, shuffling only the suspects where their hashes can be broadcast.
+
+    All other rows then pass without a shuffle, and filters and column pruning reach their scan.
+    An input so large that the hashes are bound to be too many is not even tried.
+    """
+    if _estimated_bytes(rows) <= int(rows.sparkSession.conf.get(SIFT_LIMIT_SETTING, str(DEFAULT_SIFT_LIMIT))):
+        repeated_hashes, is_small = checkpoint_and_measure(_repeated_hashes(rows, key))
+        if is_small:
+            single, suspects = _split(rows, key, F.broadcast(repeated_hashes))
+            # Choosing reads every column, so it is done once however often the result is used.
+            return single.union(checkpointed(first_per_key(suspects, key, order_by)))
+    return first_per_key(rows, key, order_by)
+
+
+def first_of_keys(rows: DataFrame, wanted: DataFrame, key: str, order_by: Sequence[str], cluster: Column) -> DataFrame:
+    """As :func:`first_per_key` for only the keys in ``wanted``.
+
+    If the keys are too many to broadcast, a join on two narrow columns first finds the values of
+    ``cluster`` (a date, say) under which they occur, and only rows with those are shuffled. They
+    are reduced before they are joined: a join that feeds a window on its key cannot split a hot key.
+    """
+    keys, is_small = checkpoint_and_measure(wanted.select(key).distinct())
+    if is_small:
+        return first_per_key(rows.join(F.broadcast(keys), key, "left_semi"), key, order_by)
+    clustered = rows.withColumn("_cluster", cluster)
+    clusters = clustered.join(keys, key, "left_semi").select("_cluster").distinct()
+    nearby = join_null_safe(clustered, broadcast_if_small(clusters), ["_cluster"], "left_semi").drop("_cluster")
+    return first_per_key(nearby, key, order_by).join(keys, key, "left_semi")
 
 
 def mark_first(rows: DataFrame, key: str, order_by: Sequence[str], mark: str) -> DataFrame:
@@ -64,13 +83,9 @@ def mark_first(rows: DataFrame, key: str, order_by: Sequence[str], mark: str) ->
     The losers are wanted too, so none can be dropped before the shuffle. Instead the rows of a key
     first compete within their input partition, and only those winners meet in one task.
     """
-    single, contested = _sift(rows, key) or (rows.where(F.lit(False)), rows)
+    single, suspects = sift(rows.withColumn("_heat", F.spark_partition_id()), key)
     wins = F.row_number().over(Window.partitionBy(key, "_heat").orderBy(*order_by)) == 1
     final = -1
-    marked = (
-        contested.withColumn("_heat", F.spark_partition_id())
-        .withColumn("_heat", F.when(wins, final).otherwise(F.col("_heat")))
-        .withColumn(mark, wins & (F.col("_heat") == final))
-        .drop("_heat")
-    )
-    return single.withColumn(mark, F.lit(True)).unionByName(marked)
+    marked = suspects.withColumn("_heat", F.when(wins, final).otherwise(F.col("_heat")))
+    marked = marked.withColumn(mark, wins & (F.col("_heat") == final))
+    return single.withColumn(mark, F.lit(True)).union(marked).drop("_heat")

@@ -17,16 +17,15 @@ from tripflow.functions.clock import DAY, month_start
 from tripflow.models import silver, vehicles
 from tripflow.models.silver import TRIP_KEY, VERSION_ORDER
 from tripflow.operators.changes import apply_changes, signed_difference
-from tripflow.operators.dedup import first_per_key
-from tripflow.operators.joins import broadcast_if_small, join_null_safe, rows_with_keys
+from tripflow.operators.dedup import first_of_keys, first_per_key
+from tripflow.operators.joins import broadcast_if_small, join_null_safe
 from tripflow.sources.scratch import checkpointed
 from tripflow.sources.stored import Months, StoredTable, months_of
 
 
 def _winners(raw_trips: DataFrame, wanted: DataFrame) -> DataFrame:
     """The winning version in ``raw_trips`` of each key in ``wanted``."""
-    versions = rows_with_keys(raw_trips, wanted, TRIP_KEY, cluster=F.col("trip_start_timestamp").cast("date"))
-    return first_per_key(versions, TRIP_KEY, VERSION_ORDER)
+    return first_of_keys(raw_trips, wanted, TRIP_KEY, VERSION_ORDER, F.col("trip_start_timestamp").cast("date"))
 
 
 def trip_changes(earlier: DataFrame, delivery: DataFrame) -> DataFrame:

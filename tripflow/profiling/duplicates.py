@@ -6,29 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.models.silver import TRIP_KEY
+from tripflow.operators.dedup import sift
 from tripflow.operators.joins import broadcast_if_small
 from tripflow.plans.catalog import Tables
 
 
-def rows_of_repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
-    return rows.join(broadcast_if_small(repeated), key, "left_semi")
-
-
 def profile_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row whose key repeats, ordered by key.
 
     The order of arrival is the second sort key, which lets the sort spread the rows of one key,
     even exact copies, over many tasks.
     """
-    raw = Tables(spark, data_dir)["raw_taxi_trips"].withColumn("_arrival", F.monotonically_increasing_id())
-    return rows_of_repeated_keys(raw, TRIP_KEY).orderBy(TRIP_KEY, "_arrival").drop("_arrival")
+    raw = Tables(spark, data_dir)["raw_taxi_trips"]
+    repeated = broadcast_if_small(raw.groupBy(TRIP_KEY).count().where(F.col("count") > 1).select(TRIP_KEY))
+    numbered = raw.withColumn("_arrival", F.monotonically_increasing_id())
+    return numbered.join(repeated, TRIP_KEY, "left_semi").orderBy(TRIP_KEY, "_arrival").drop("_arrival")
 
 
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each repeated key, how many different versions it has and in which columns they disagree."""
     raw = Tables(spark, data_dir)["raw_taxi_trips"]
-    versions = rows_of_repeated_keys(raw, TRIP_KEY).groupBy(*raw.columns).count()
+    _, suspects = sift(raw, TRIP_KEY)
+    versions = suspects.groupBy(*raw.columns).count()
     # Inside a struct, null is a value that sorts first instead of being skipped.
     disagreements = [F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name) for name in raw.columns]
     return (
@@ -38,5 +37,6 @@ def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("distinct_versions"),
             F.concat_ws(",", *disagreements).alias("differing_columns"),
         )
+        .where(F.col("duplicate_count") > 1)
         .orderBy(F.desc("duplicate_count"), TRIP_KEY)
     )
