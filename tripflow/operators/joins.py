@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tripflow.functions.logic import all_of, sum_or_zero
 from tripflow.sources.scratch import checkpointed
@@ -18,12 +18,23 @@ DEFAULT_BROADCAST_LIMIT = 128 * 1024**2
 _ROW_OVERHEAD_BYTES = 48
 
 
+def _stored_bytes(value: Column, kind: DataType) -> Column:
+    """A value's slot in a row, and whatever it holds beyond that."""
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return slot + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum((_stored_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, slot, lambda total, item: total + _stored_bytes(item, kind.elementType))
+        return F.coalesce(items, slot)
+    return slot
+
+
 def checkpoint_and_measure(lookup: DataFrame) -> tuple[DataFrame, bool]:
-    """Store a table of scalar columns and say whether it is small enough to broadcast."""
-    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(lookup.columns))
-    for field in lookup.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
+    """Store a table and say whether it is small enough to broadcast."""
+    values = (_stored_bytes(F.col(field.name), field.dataType) for field in lookup.schema)
+    row_bytes = sum(values, F.lit(_ROW_OVERHEAD_BYTES))
     size = Observation()
     stored = checkpointed(lookup.observe(size, sum_or_zero(row_bytes).alias("bytes")))
     limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
