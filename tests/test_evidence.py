@@ -138,6 +138,9 @@ def test_cut_off_and_huge_pages(spark):
         "kept <!-- cut <p> off": "kept",
         "kept <script> cut <p> off": "kept",
         "kept <noscript> cut <p> off": "kept",
+        "<noscript><noscript>a</noscript>hidden</noscript>shown": "shown",
+        "</noscript>a<noscript><!-- <noscript> --><noscript/></NOSCRIPT>b<noscript>c</noscript>d": "a b d",
+        "<noscript>" * 50 + "</noscript>deep" * 49 + "</noscript>end": "end",
         "<a " + "x='y' " * 200_000 + ">end": "end",
         "<meta " + "x=y " * 200_000 + ">end": "end",
         "<!--" + "- " * 500_000 + "-->end": "end",

@@ -28,6 +28,10 @@ WEATHER_CASES = [
     (200, weather_body()[:-1], "MALFORMED_BODY"),
     (200, weather_body() + "}", "MALFORMED_BODY"),
     (200, weather_body() * 2, "MALFORMED_BODY"),
+    (200, weather_body() + ',"x":1', "MALFORMED_BODY"),
+    (200, 'null,"body":' + weather_body(), "MALFORMED_BODY"),
+    (200, weather_body() + ',"closed":true} junk', "MALFORMED_BODY"),
+    (200, weather_body() + "] junk", "MALFORMED_BODY"),
     (200, f"[{weather_body()}]", "MALFORMED_BODY"),
     (200, weather_body().replace('"', "'"), "MALFORMED_BODY"),
     (200, weather_body(snowfall_sum=[1, "2"]), "MALFORMED_BODY"),
@@ -48,6 +52,7 @@ HOLIDAY_CASES = [
     (200, '{"date": "2023-01-01"}', "MALFORMED_BODY"),
     (200, '[{"date": "2023-01-01"}', "MALFORMED_BODY"),
     (200, "[{}] trailing", "MALFORMED_BODY"),
+    (200, '[{}],"x":1', "MALFORMED_BODY"),
     (200, "[{}, 1]", "MALFORMED_BODY"),
     (200, "[[{}]]", "MALFORMED_BODY"),
     (200, "[{}, null]", "INCOMPLETE_BODY"),

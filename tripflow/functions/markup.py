@@ -16,6 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from tripflow.functions.logic import as_column
+
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _REST_OF_TAG = rf"(?:[^>=]++|=\s*+{_VALUE})*+(?:>|\z)"
 _TAG = rf"/?[a-z]{_REST_OF_TAG}"
@@ -46,14 +48,31 @@ def _captured(page: Column | str, pattern: str) -> Column:
     return F.array_remove(F.regexp_extract_all(page, F.lit(pattern), 1), "")
 
 
+def _without_inner_noscript(page: Column | str) -> Column:
+    """The page without the tags of noscript elements that lie within another; a pattern cannot count depth."""
+    opening, closing = f"{_opening('noscript')}(?<!/>)", _opening("/noscript")
+    between = f"(?:[^<]++|<(?!{opening}|{closing})(?:{_OPAQUE}|{_TAG})?+)++"
+    runs = F.regexp_extract_all(page, F.lit(f"(?is)<{opening}|<{closing}|{between}"), 0)
+
+    def take(state: Column, run: Column) -> Column:
+        step = F.when(run.rlike(f"(?is)^<{opening}"), 1).when(run.rlike(f"(?is)^<{closing}"), -1).otherwise(0)
+        depth = F.greatest(state.depth + step, F.lit(0))
+        is_inner = (step != 0) & (F.greatest(state.depth, depth) > 1)
+        return F.struct(depth.alias("depth"), F.concat(state.page, F.when(is_inner, " ").otherwise(run)).alias("page"))
+
+    flattened = F.aggregate(runs, F.struct(F.lit(0).alias("depth"), F.lit("").alias("page")), take)["page"]
+    return F.when(F.regexp_count(page, F.lit("(?i)<noscript")) > 1, flattened).otherwise(as_column(page))
+
+
 def visible_text(page: Column | str) -> Column:
     """The page with a space in place of every tag, comment, script, style and noscript element."""
-    return F.regexp_replace(page, f"(?is)<(?:{_MARKUP})", " ")
+    return F.regexp_replace(_without_inner_noscript(page), f"(?is)<(?:{_MARKUP})", " ")
 
 
 def text_pieces_in(page: Column | str, element: str) -> Column:
     """The runs of text between tags inside every ``element`` of the page."""
-    contents = _captured(page, f"(?is)<(?:{_opening(element)}(?<!/>)({_content(element, _MARKUP)})|{_MARKUP})")
+    pattern = f"(?is)<(?:{_opening(element)}(?<!/>)({_content(element, _MARKUP)})|{_MARKUP})"
+    contents = _captured(_without_inner_noscript(page), pattern)
     return F.flatten(F.transform(contents, lambda content: F.split(content, f"(?is)<(?:{_MARKUP})")))
 
 

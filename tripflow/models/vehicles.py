@@ -10,23 +10,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow import rules
-from tripflow.functions.clock import DAY, HOUR, clock_seconds, from_clock_seconds
+from tripflow.functions.clock import DAY, HOUR, add_seconds, clock_seconds, from_clock_seconds
 from tripflow.functions.logic import sum_or_zero
-from tripflow.operators.intervals import covered_seconds, depth_steps, slices_touched
+from tripflow.operators.intervals import covered_seconds, depth_steps, once_per_slice
 from tripflow.operators.joins import broadcast_if_small
 
 VEHICLE_DAY_KEY = ("taxi_id", "activity_date")
 
 
 def with_interval(trips: DataFrame) -> DataFrame:
-    """Add ``start`` and ``end``: the wall-clock seconds during which the meter ran."""
+    """Add ``start`` and ``end``: the wall-clock seconds during which the meter ran.
+
+    A trip whose end no timestamp can hold has no exact end, and so covers no time.
+    """
+    has_end = add_seconds("trip_start_datetime", "trip_seconds").isNotNull()
     started = trips.withColumn("start", clock_seconds("trip_start_datetime"))
-    return started.withColumn("end", F.col("start") + F.col("trip_seconds"))
+    return started.withColumn("end", F.col("start") + F.when(has_end, F.col("trip_seconds")).otherwise(0))
 
 
 def occupied_intervals(trips: DataFrame) -> DataFrame:
     """The trips that count as a vehicle's active time, as intervals."""
-    return with_interval(trips.where(rules.occupies_vehicle()))
+    return with_interval(trips.where(rules.occupies_vehicle())).where(F.col("end") > F.col("start"))
 
 
 def activity_date() -> Column:
@@ -54,7 +58,7 @@ def _counted_intervals(trips: DataFrame) -> DataFrame:
 
 def _once_per_day(trips: DataFrame) -> DataFrame:
     """Each trip once for every ``activity_date`` whose figures depend on it."""
-    slices = _counted_intervals(trips).withColumn("slice_start", F.explode(slices_touched(DAY)))
+    slices = once_per_slice(_counted_intervals(trips), DAY)
     return slices.select(*trips.columns, activity_date())
 
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 # Columns of the intervals, each with the function (F.sum, F.max, F.min) that combines its values.
 Measures = Mapping[str, Callable[[Column | str], Column]]
 
+_SLICES_PER_STRETCH = 10_000
+
 
 def _in_slice(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys, "slice_start").orderBy("at")
@@ -25,11 +27,19 @@ def _combined(measures: Measures | None) -> list[Column]:
     return [combine(name).alias(name) for name, combine in (measures or {}).items()]
 
 
-def slices_touched(slice_seconds: int) -> Column:
-    """The starts of the slices that an interval begins in or covers."""
+def once_per_slice(intervals: DataFrame, slice_seconds: int) -> DataFrame:
+    """Each interval with the ``slice_start`` of every slice that it begins in or covers.
+
+    A long interval is cut into stretches first, so that no array grows with its full length.
+    """
     first, last = F.col("start"), F.greatest("start", F.col("end") - 1)
-    length = F.lit(slice_seconds).cast("long")
-    return F.sequence(first - F.pmod(first, length), last, length)
+    length, stretch = (F.lit(slice_seconds * slices).cast("long") for slices in (1, _SLICES_PER_STRETCH))
+    slices = F.sequence("_stretch", F.least(last, F.col("_stretch") + stretch - 1), length)
+    return (
+        intervals.withColumn("_stretch", F.explode(F.sequence(first - F.pmod(first, length), last, stretch)))
+        .withColumn("slice_start", F.explode(slices))
+        .drop("_stretch")
+    )
 
 
 def depth_steps(
@@ -51,7 +61,7 @@ def depth_steps(
         F.least(F.greatest("start", "end"), slice_start + slice_seconds)
     )
     steps = (
-        intervals.withColumn("slice_start", F.explode(slices_touched(slice_seconds)))
+        once_per_slice(intervals, slice_seconds)
         .withColumn("_opening", F.explode(F.lit([True, False])))
         .groupBy(*keys, "slice_start", edge.alias("at"))
         .agg(

@@ -36,7 +36,8 @@ def _judge(responses: DataFrame, body_type: str, is_complete: Column) -> DataFra
     """Parse ``body`` and add ``problem``, which is null for an accepted response.
 
     The body is parsed inside an envelope. At the top level, Spark's parser would overlook text
-    after the first value and take a lone object for an array of one.
+    after the first value and take a lone object for an array of one. A body could break out of the
+    envelope, but not out of an array at the same time, so it must also make an array of one.
     """
     envelope = F.concat(F.lit('{"body":'), "body", F.lit(',"closed":true}'))
     parsed = F.from_json(envelope, f"body {body_type}, closed boolean, corrupt string", _STRICT_JSON)
@@ -44,11 +45,12 @@ def _judge(responses: DataFrame, body_type: str, is_complete: Column) -> DataFra
         {
             "NO_ANSWER": F.col("http_status").isNull(),
             "ERROR_STATUS": ~F.col("http_status").between(200, 299),
-            "MALFORMED_BODY": F.col("corrupt").isNotNull() | F.col("closed").isNull(),
+            "MALFORMED_BODY": F.col("corrupt").isNotNull() | F.col("closed").isNull() | ~F.col("is_one_value"),
             "INCOMPLETE_BODY": ~F.coalesce(is_complete, F.lit(False)),
         }
     )
-    return responses.select("response_id", "http_status", F.inline(F.array(parsed))).select(
+    is_one_value = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))).eqNullSafe(1).alias("is_one_value")
+    return responses.select("response_id", "http_status", is_one_value, F.inline(F.array(parsed))).select(
         "response_id", "http_status", "body", problem.alias("problem")
     )
 
