@@ -7,11 +7,13 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest import mock
 from zoneinfo import ZoneInfo
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -21,10 +23,14 @@ from tripflow.operators.joins import BROADCAST_LIMIT_SETTING
 from tripflow.plans.build import LAYER_STEPS, tables_of
 from tripflow.plans.catalog import stored_table
 from tripflow.sources.schemas import INPUTS
+from tripflow.sources.stored import PERIOD_SETTING, StoredTable
 
 # Settings under which tiny tables get the plans of huge ones.
 NOTHING_IS_SMALL = {SIFT_LIMIT_SETTING: 0, BROADCAST_LIMIT_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
 
+# The layout that tables get on a cluster.
+BY_DAY = {PERIOD_SETTING: "day"}
+
 
 def utc(local: str) -> datetime:
     """The stored UTC timestamp of a Chicago wall-clock time."""
@@ -137,6 +143,32 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def written_plans() -> Iterator[dict[str, str]]:
+    """The physical plan of the last write to each stored table, by the table's name."""
+    plans, write = {}, StoredTable._write
+
+    def noting_the_plan(table: StoredTable, rows: DataFrame, how: str) -> set[str]:
+        plans[Path(table.path).name] = rows._jdf.queryExecution().executedPlan().toString()
+        return write(table, rows, how)
+
+    with mock.patch.object(StoredTable, "_write", noting_the_plan):
+        yield plans
+
+
+@contextmanager
+def outage_at(name: str) -> Iterator[None]:
+    """Make every write to the stored table ``name`` fail in its tasks, and expect that to end the block."""
+    write = StoredTable._write
+
+    def failing(table: StoredTable, rows: DataFrame, how: str) -> set[str]:
+        is_hit = Path(table.path).name == name
+        return write(table, rows.where("assert_true(rand() < 0, 'made-up outage') IS NULL") if is_hit else rows, how)
+
+    with mock.patch.object(StoredTable, "_write", failing), pytest.raises(Exception, match="made-up outage"):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     earlier = {key: spark.conf.get(key, None) for key in values}

@@ -9,20 +9,24 @@ from pyspark.sql import functions as F
 
 from tests.support import (
     assert_matches,
+    assert_same_rows,
     assert_warehouse_is_right,
     data_files,
     holiday,
+    outage_at,
+    read_rows,
     run_sql,
     trip,
     utc,
     weather_day,
     write_inputs,
 )
+from tripflow.forecast.scoring import predictions_upload
 from tripflow.jobs import JOBS
 from tripflow.plans import build
 from tripflow.plans.catalog import MODELS, STAND_INS, Tables, stored_table
 from tripflow.quality import checks
-from tripflow.sources.stored import IncompleteTable
+from tripflow.sources.stored import PART, IncompleteTable
 
 ALL_TABLES = build.tables_of(*build.LAYER_STEPS)
 
@@ -68,7 +72,7 @@ def test_resuming_keeps_only_what_this_build_finished(spark, awkward_dir, resume
     assert {row.table_name for row in report if row.outcome == "kept"} == set(build.tables_of("bronze", "silver"))
     assert finished <= data_files(warehouse)
     assert_warehouse_is_right(spark, warehouse, awkward_dir)
-    results = spark.read.parquet(f"{warehouse}/quality/results")
+    results = spark.read.parquet(f"{warehouse}/quality/results").drop(PART)
     assert_matches(results, run_sql("quality_gate", awkward_dir).drop_columns("gold_released"))
 
 
@@ -128,3 +132,69 @@ def test_checks_that_sound_tables_cannot_fail_still_catch_faults(spark, tmp_path
     assert counted("vehicle_activity_day", too_long.union(one_day)) == {"vehicle_day_valid": 2}
     with pytest.raises(checks.FailedCheck, match="vehicle_day_valid"):
         checks.require("vehicle_activity_day", too_long)
+
+
+def test_the_gate_judges_todays_input_in_a_folder_that_is_also_the_warehouse(spark, tmp_path):
+    folder = write_inputs(tmp_path, **CLEAN_INPUTS)
+    JOBS["bronze_trips_landing"](spark, folder, folder)
+    assert build.quality_gate(spark, folder, folder).first().gold_released
+    write_inputs(tmp_path, **CLEAN_INPUTS | {"raw_taxi_trips": [trip("refund", trip_total=-1.0)]})
+    assert not build.quality_gate(spark, folder, folder).first().gold_released
+
+
+def test_a_rebuild_shows_the_newest_input_run_unless_asked_for_the_upload(spark, tmp_path):
+    runs = [{"run_id": n, "trip_date": "2023-03-01", "predicted_total_trips": float(n)} for n in (1, 2)]
+    folder = write_inputs(tmp_path, **CLEAN_INPUTS, prediction_runs=runs[:1])
+    predictions_upload(spark, folder, folder)
+    write_inputs(tmp_path, **CLEAN_INPUTS, prediction_runs=runs)
+    for uploaded_forecast, shown in [(False, 2.0), (True, 1.0)]:
+        build.build_warehouse(spark, folder, folder, uploaded_forecast=uploaded_forecast)
+        assert {row.predicted_total_trips for row in Tables(spark, folder)["forecast_dashboard"].collect()} == {shown}
+
+
+def test_a_gated_build_keeps_the_last_good_tables_when_blocked_or_broken_off(spark, awkward_dir, tmp_path):
+    clean, warehouse = write_inputs(tmp_path / "in", **CLEAN_INPUTS), tmp_path / "out"
+    first = build.warehouse_gated_build(spark, clean, warehouse)
+    assert {(row.outcome, row.failed_checks) for row in first.collect()} == {("published", 0)}
+    assert_warehouse_is_right(spark, warehouse, clean)
+    released = data_files(warehouse / "gold") | data_files(warehouse / "report")
+
+    second = build.warehouse_gated_build(spark, awkward_dir, warehouse).collect()
+    failures = run_sql("quality_gate", awkward_dir)["passed"].to_pylist().count(False)
+    expected = [
+        (row["table_name"], row["layer"], outcome, row["row_count"], failures)
+        for inputs, layers, outcome in [(awkward_dir, "bronze silver", "published"), (clean, "gold report", "held")]
+        for row in run_sql("warehouse_full_build", inputs).to_pylist()
+        if row["layer"] in layers
+    ]
+    assert_same_rows(second, expected)
+    assert data_files(warehouse / "gold") | data_files(warehouse / "report") == released
+
+    with outage_at("fact_taxi_trip"):
+        JOBS["fact_taxi_trip"](spark, warehouse, warehouse)
+    assert_matches(Tables(spark, warehouse)["fact_taxi_trip"], run_sql("fact_taxi_trip", clean))
+
+
+def test_a_weather_reload_rebuilds_its_eight_tables_from_the_stored_trips(spark, awkward_dir, tmp_path):
+    inputs, warehouse = {name: read_rows(awkward_dir, name) for name in build.BUILD_INPUTS}, tmp_path / "out"
+    older = write_inputs(tmp_path / "older", **inputs | {"raw_weather": inputs["raw_weather"][:3]})
+    before = dict(build.warehouse_full_build(spark, older, warehouse).drop("layer").collect())
+    stored = data_files(warehouse)
+
+    news = write_inputs(tmp_path / "new", raw_weather=inputs["raw_weather"], prediction_runs=inputs["prediction_runs"])
+    report = build.warehouse_weather_reload(spark, news, warehouse)
+    assert_warehouse_is_right(spark, warehouse, awkward_dir)
+    assert_matches(report.drop("outcome", "rows_before"), run_sql("warehouse_full_build", awkward_dir))
+    rows = report.collect()
+    assert {row.table_name: row.rows_before for row in rows} == before
+    rewritten = {path.parents[1].name for path in data_files(warehouse) - stored} - {"results", "violations"}
+    assert rewritten == {row.table_name for row in rows if row.outcome == "rebuilt"} and len(rewritten) == 8
+    results = spark.read.parquet(f"{warehouse}/quality/results").drop(PART)
+    assert_matches(results, run_sql("quality_gate", awkward_dir).drop_columns("gold_released"))
+
+
+def test_the_stored_pickup_table_has_the_point_as_one_value(spark, tmp_path):
+    folder = write_inputs(tmp_path, raw_taxi_trips=[trip("a", pickup_location="POINT (-87.5 41.25)")])
+    JOBS["pickup_geospatial"](spark, folder, folder)
+    point = Tables(spark, folder)["pickup_geospatial"].first().pickup_geography
+    assert point.asDict() == {"longitude": -87.5, "latitude": 41.25}

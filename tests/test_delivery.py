@@ -10,6 +10,7 @@ from tests.support import (
     assert_same_rows,
     assert_warehouse_is_right,
     data_files,
+    outage_at,
     run_sql,
     settings,
     trip,
@@ -17,7 +18,7 @@ from tests.support import (
 )
 from tripflow.plans import build, delivery
 from tripflow.plans.catalog import Tables, stored_table
-from tripflow.sources.stored import IncompleteTable, StoredTable
+from tripflow.sources.stored import PART, PERIOD_LENGTHS, PERIOD_SETTING
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -45,59 +46,83 @@ def test_company_daily_refresh(spark, data_dir):
     assert_matches(delivery.company_daily_refresh(spark, data_dir), expected)
 
 
-def test_vehicle_days_refresh(spark, data_dir):
-    refreshed = delivery.vehicle_days_refresh(spark, data_dir)
-    assert_matches(refreshed, run_sql("vehicle_activity_day", data_dir, with_late_trips=True).select(refreshed.columns))
+def test_vehicle_days_refresh(spark, data_dir, tmp_path):
+    refreshed = delivery.vehicle_days_refresh(spark, data_dir, tmp_path)
+    expected = run_sql("vehicle_activity_day", data_dir, with_late_trips=True)
+    assert_matches(refreshed, expected.select(refreshed.columns))
+    assert_matches(spark.read.parquet(f"{tmp_path}/gold/vehicle_activity_day").drop(PART), expected)
 
 
-def test_a_whole_warehouse_ends_right_after_a_failure_and_a_repeat(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_whole_warehouse_ends_right_after_a_failure_and_a_repeat(spark, awkward_dir, tmp_path):
     warehouse = str(tmp_path)
     build.build_warehouse(spark, awkward_dir, warehouse)
-    replace_months = StoredTable.replace_months
-
-    def fail_after_silver(table, rows, months):
-        if "silver_trips" not in table.path:
-            raise OSError("made-up outage")
-        replace_months(table, rows, months)
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
-        patch.setattr(StoredTable, "replace_months", fail_after_silver)
+    with outage_at("fact_taxi_trip"):
         delivery.apply_delivery(spark, warehouse, awkward_dir)
     for _ in range(2):
         delivery.apply_delivery(spark, warehouse, awkward_dir)
         assert_warehouse_is_right(spark, warehouse, awkward_dir, with_late_trips=True)
 
 
-@pytest.mark.parametrize("with_silver", [True, False])
-def test_only_touched_months_are_rewritten(spark, tmp_path, with_silver):
+@pytest.mark.parametrize("failing_table", ["winners", "silver_trips", "taxi_labels"])
+@pytest.mark.parametrize("then", ["the same rows elsewhere", "another delivery"])
+def test_a_failed_delivery_is_neither_lost_nor_doubled(spark, tmp_path, failing_table, then):
+    first = [trip("a"), trip("moves", taxi_id="leaves")]
+    late = [trip("new", taxi_id="joins"), trip("moves", "2023-02-01 08:00")]
+    other = [trip("other"), trip("new", "2023-01-01 08:00", taxi_id="joins")] * (then == "another delivery")
+    warehouse = tmp_path / "out"
+    delivery.absorb_landed_trips(spark, warehouse, write_inputs(tmp_path / "first", raw_taxi_trips=first))
+    with outage_at(failing_table):
+        delivery.apply_delivery(spark, warehouse, write_inputs(tmp_path / "failed", late_taxi_trips=late))
+    delivery.apply_delivery(spark, warehouse, write_inputs(tmp_path / "next", late_taxi_trips=other or late[::-1]))
+
+    whole, tables = write_inputs(tmp_path / "whole", raw_taxi_trips=first + late + other), Tables(spark, warehouse)
+    assert_matches(tables["raw_taxi_trips"], run_sql("bronze_trips_landing", whole))
+    assert_matches(tables["silver_trips"], run_sql("silver_trips", whole))
+
+
+@pytest.mark.parametrize("period", ["month", "day"])
+def test_only_touched_parts_are_rewritten_and_no_earlier_raw_row_is_read(spark, tmp_path, period):
     first = [
         trip("january", "2023-01-15 08:00"),
+        trip("stays in april", "2023-04-02 08:00"),
         trip("moves away", "2023-04-15 08:00"),
         trip("runs for weeks", "2023-05-20 00:00", 50 * 86400),
         trip("spills over", "2023-09-30 23:30", 3600),
+        trip("gets another label", "2023-11-15 08:00", taxi_id="z", company="Red"),
         trip("december", "2023-12-15 08:00"),
     ]
     late = [
         trip("january", "2023-01-15 08:00"),
         trip("moves away", "2023-03-15 08:00"),
         trip("inside the long one", "2023-07-02 08:00"),
+        trip("of a new taxi", "2023-07-02 08:00", taxi_id="a", company="Red"),
         trip("spills over", trip_start_timestamp=None),
         trip("december", "2023-12-16 08:00"),
     ]
     data_dir, warehouse = write_inputs(tmp_path / "in", raw_taxi_trips=first, late_taxi_trips=late), tmp_path / "out"
-    days = "vehicle_activity_day" if with_silver else "vehicle_day_measures"
-    by_start = ["silver_trips"] * with_silver + ["company_daily_performance"]
-    for name in [*by_start, days]:
-        Tables(spark, data_dir).publish([name], warehouse)
+    by_start, days = ["silver_trips", "fact_taxi_trip", "company_daily_performance"], "vehicle_activity_day"
+    with settings(spark, {PERIOD_SETTING: period}):
+        for name in ["raw_taxi_trips", *by_start, days]:
+            Tables(spark, data_dir, warehouse).publish([name], warehouse)
     stored = data_files(warehouse)
-    refreshed = delivery.vehicle_days_refresh(spark, data_dir, warehouse)
-    assert_matches(refreshed, run_sql("vehicle_activity_day", data_dir, with_late_trips=True).select(refreshed.columns))
+    # Spoiled on purpose, so that any reading of the earlier raw rows fails.
+    for path in data_files(warehouse / "bronze"):
+        path.write_bytes(b"not Parquet")
+    delivery.apply_delivery(spark, warehouse, write_inputs(tmp_path / "late", late_taxi_trips=late))
+
+    touched = {"2023-03-15", "2023-04-15", "2023-07-02", "2023-09-30"}
+    for name in [*by_start, days]:
+        table, dates = stored_table(spark, warehouse, name), touched | {"2023-10-01", "2023-11-15"} if name == days else touched
+        assert_matches(table.read(), run_sql(name, data_dir, with_late_trips=True))
+        rewritten = {path.parent.name for path in data_files(table.path) - stored}
+        assert rewritten == {f"{PART}={date[: PERIOD_LENGTHS[period]]}" for date in dates}
 
-    def rewritten(name: str) -> set[int]:
-        return {int(path.parent.name[-5:-3]) for path in data_files(stored_table(spark, warehouse, name).path) - stored}
 
-    assert all(rewritten(name) == {3, 4, 7, 9} for name in by_start)
-    assert rewritten(days) == {3, 4, 7, 9, 10}
+def test_a_tie_is_settled_on_the_company_as_it_was_reported(spark, tmp_path):
+    first = [trip("missing", company=None), trip("literal", company="Unknown")]
+    data_dir = write_inputs(tmp_path, raw_taxi_trips=first, late_taxi_trips=[trip("missing"), trip("literal")])
+    merged = delivery.silver_trips_merge(spark, data_dir).select("unique_key", "change_type", "company")
+    assert_same_rows(merged.collect(), [("missing", "unchanged", "Unknown"), ("literal", "updated", "Blue")])
 
 
 @pytest.mark.parametrize(
@@ -114,10 +139,11 @@ def test_a_delivery_too_large_to_broadcast_applied_twice(spark, awkward_dir, tmp
     assert_matches(refreshed, run_sql(statement, awkward_dir, with_late_trips=True).select(refreshed.columns))
 
 
-def test_labelled_tables_are_not_refreshed_without_silver(spark, awkward_dir, tmp_path):
+def test_a_warehouse_without_silver_gets_it_before_its_labels_are_refreshed(spark, awkward_dir, tmp_path):
     Tables(spark, awkward_dir).publish(["fact_taxi_trip"], tmp_path)
-    with pytest.raises(IncompleteTable, match="labels"):
-        delivery.apply_delivery(spark, tmp_path, awkward_dir)
+    delivery.apply_delivery(spark, tmp_path, awkward_dir)
+    expected = run_sql("fact_taxi_trip", awkward_dir, with_late_trips=True)
+    assert_matches(Tables(spark, tmp_path)["fact_taxi_trip"], expected)
 
 
 def test_a_second_delivery_builds_on_the_first(spark, tmp_path):

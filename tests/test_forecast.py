@@ -9,8 +9,10 @@ from statistics import fmean
 import pytest
 from pyspark.ml import PipelineModel
 
-from tests.support import assert_same_rows, read_rows, run_sql, trip, utc, write_inputs
-from tripflow.forecast import boosting, daily, features, planning
+from tests.support import assert_same_rows, data_files, read_rows, run_sql, trip, utc, write_inputs
+from tripflow.forecast import boosting, daily, features, planning, scoring
+from tripflow.plans.catalog import Tables
+from tripflow.sources.inputs import SchemaMismatch
 
 # The full model takes minutes, nearly all of it scheduling. One test trains it; the tests of the
 # steps around it use a short one.
@@ -55,7 +57,7 @@ def test_the_whole_loop(spark, sample_dir, dataset, tmp_path, model, size):
     mean = fmean(row["total_trips"] for row in dataset["train"])
     assert report.baseline_mae == pytest.approx(mean_miss((row["total_trips"], mean) for row in dataset["test"]))
     uploaded = spark.read.parquet(str(tmp_path / "ml" / "predictions")).collect()
-    assert report.mae == pytest.approx(mean_miss(row[2:] for row in uploaded))
+    assert report.mae == pytest.approx(mean_miss(row[2:4] for row in uploaded))
     assert report.mae <= min(report.rmse, 0.75 * report.baseline_mae)
 
 
@@ -70,6 +72,56 @@ def test_the_saved_model_predicts_as_one_trained_on_the_early_years_alone(spark,
     assert_same_rows(published, direct.select("trip_date", "total_trips", "predicted_total_trips").collect())
 
 
+def test_the_saved_model_scores_late_trips_without_training(spark, sample_dir, tmp_path, monkeypatch):
+    first = daily.forecast_train_predict(spark, sample_dir, tmp_path, SHORT).collect()
+    model_files = data_files(daily.model_path(tmp_path))
+    monkeypatch.setattr(boosting.GBTRegressor, "fit", lambda *_: pytest.fail("it must not train"))
+    with pytest.raises(FileNotFoundError):
+        daily.forecast_saved_model_predict(spark, sample_dir, tmp_path / "elsewhere")
+    found = daily.forecast_saved_model_predict(spark, sample_dir, tmp_path).collect()
+
+    def holdout(with_late_trips: bool) -> list[dict]:
+        rows = run_sql("forecast_dataset", sample_dir, with_late_trips).to_pylist()
+        return [row for row in rows if row["dataset_split"] == "test"]
+
+    known = [row | {"total_trips": None} for row in holdout(False)]
+    shown = ("trip_date", "lag_1", "lag_7", "rolling_7d", "total_trips")
+    expected = [(*map(row.get, shown), row | {"total_trips": None} not in known) for row in holdout(True)]
+    assert_same_rows([row[:6] for row in found], expected)
+    assert {row.features_changed for row in found} == {True, False}
+    assert all(row.earlier_prediction == (None if row.features_changed else row[-1]) for row in found)
+    assert data_files(daily.model_path(tmp_path)) == model_files
+
+    scores = scoring.predictions_file_scoring(spark, daily.holdout_path(tmp_path)).first()
+    assert (scores.uploaded_rows, scores.mae) == (len(first), pytest.approx(mean_miss(row[1:] for row in first)))
+
+
+def test_a_foreign_predictions_file_is_loaded_by_name_and_scored(spark, tmp_path):
+    header = "predicted_total_trips,note,trip_date,total_trips\r\n"
+    records = '12,"two\r\nlines, ""quoted""",2023-03-02 00:00:00,10.0\r\n4,,2023-03-01,0\r\n,,2023-02-30,7\r\n'
+    files = {"good": header + records, "empty": header, "short": "trip_date,total_trips\n", "bad": header + "many,,,1"}
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    empty = scoring.predictions_file_scoring(spark, tmp_path / "empty", tmp_path).first()
+    assert tuple(empty) == (0, 0, None, None, 0, 0, 0, None, None, None, None)
+    for _ in range(2):
+        scores = scoring.predictions_file_scoring(spark, tmp_path / "good", tmp_path).collect()
+        assert_same_rows(scores, [(3, 1, date(2023, 3, 1), date(2023, 3, 2), 2, 1, 1, 3.0, math.sqrt(10), 20.0, 0.6)])
+
+    with pytest.raises(SchemaMismatch, match="predicted_total_trips"):
+        scoring.predictions_file_scoring(spark, tmp_path / "short", tmp_path)
+    with pytest.raises(Exception, match="many"):
+        scoring.predictions_file_scoring(spark, tmp_path / "bad", tmp_path)
+    assert Tables(spark, tmp_path)["predictions"].count() == 3
+
+
+def test_training_without_days_gives_nothing_or_says_why(spark, tmp_path):
+    assert daily.forecast_train_predict(spark, write_inputs(tmp_path / "empty")).collect() == []
+    holdout_only = [trip(str(day), f"2023-03-{day} 08:00") for day in range(10, 20)]
+    with pytest.raises(boosting.NothingToLearn):
+        daily.forecast_train_predict(spark, write_inputs(tmp_path / "recent", raw_taxi_trips=holdout_only))
+
+
 def test_the_dataset_comes_in_date_order(spark, sample_dir):
     dates = [row.trip_date for row in features.forecast_dataset(spark, sample_dir).collect()]
     assert dates == sorted(dates)

@@ -8,11 +8,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOTHING_IS_SMALL, assert_matches, final_plan, run_sql, settings, write_inputs
+from tests.support import NOTHING_IS_SMALL, assert_matches, final_plan, run_sql, settings, write_inputs, written_plans
 from tripflow.jobs import JOBS
 from tripflow.models import silver
-from tripflow.operators.dedup import first_of_keys
-from tripflow.plans.catalog import Tables
+from tripflow.operators import dedup
+from tripflow.plans.catalog import Tables, trip_ledger
 
 
 @pytest.mark.parametrize(
@@ -45,13 +45,38 @@ def test_a_hot_trip_key_is_reduced_before_the_shuffle(spark, awkward_dir):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_a_hot_key_is_reduced_before_it_is_looked_up(spark, awkward_dir):
-    raw = Tables(spark, awkward_dir)["raw_taxi_trips"]
+def test_a_hot_key_of_a_delivery_is_reduced_before_the_shuffle(spark, awkward_dir, tmp_path):
+    JOBS["silver_trips"](spark, awkward_dir, tmp_path)
     with settings(spark, NOTHING_IS_SMALL):
-        found = first_of_keys(raw, raw.where("fare > 20"), "unique_key", silver.VERSION_ORDER, F.col("company"))
+        found = trip_ledger(spark, tmp_path).changes(Tables(spark, awkward_dir)["late_taxi_trips"])
         assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", final_plan(found))
 
 
+@pytest.mark.parametrize("name", ["silver_trips", "fact_taxi_trip", "tip_earners_daily", "vehicle_utilization_report"])
+def test_huge_data_is_deduplicated_once(spark, awkward_dir, monkeypatch, name):
+    shuffles, stage = [], dedup.staged
+    monkeypatch.setattr(dedup, "staged", lambda rows: shuffles.append(final_plan(rows).count("Exchange")) or stage(rows))
+    with settings(spark, NOTHING_IS_SMALL), written_plans() as plans:
+        JOBS[name](spark, awkward_dir)
+    assert shuffles == [1] and not any("hashpartitioning(unique_key" in plan for plan in plans.values())
+
+
+def test_trip_tables_are_made_from_stored_silver_without_a_shuffle(spark, awkward_dir, tmp_path):
+    tables = Tables(spark, awkward_dir)
+    tables.publish(["silver_trips", "dim_weather", "dim_holiday"], tmp_path)
+    with written_plans() as plans:
+        tables.publish(["executive_trip_table", "fact_taxi_trip"], tmp_path)
+    assert not re.search(r"\bExchange", plans["fact_taxi_trip"] + plans["executive_trip_table"])
+
+
+def test_the_top_earners_are_read_from_the_last_months_only(spark, tmp_path):
+    folder = write_inputs(tmp_path, raw_taxi_trips=[trip(str(n), f"2023-{n:02}-15 08:00") for n in range(1, 13)])
+    JOBS["fact_taxi_trip"](spark, folder, folder)
+    top = JOBS["top_tip_earners"](spark, folder)
+    assert sorted(re.search(r"=2023-(..)/", path)[1] for path in top.inputFiles()) == ["09", "10", "11", "12"]
+    assert top.first().trip_count == 3
+
+
 def test_filters_and_pruning_reach_the_scan_through_deduplication(spark, awkward_dir):
     long_trips = Tables(spark, awkward_dir)["clean_trips"].where("trip_seconds >= 7200").select("trip_miles")
     with settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
@@ -92,7 +117,7 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 ROWS_WITHOUT_INPUT = {
-    **dict.fromkeys(["warehouse_full_build", "warehouse_build_resume", "warehouse_delivery_refresh"], 21),
+    **{name: 21 for name in JOBS if name.startswith("warehouse_")},
     **{f"profile_{name}": 1 for name in ("overview", "nulls", "statistics", "outliers", "anomalies")},
     "profile_quantiles": 6,
     "quality_gate": 14,
@@ -100,7 +125,12 @@ ROWS_WITHOUT_INPUT = {
     "crawl_summary": 1,
 }
 
-WITHOUT_TREES = [name for name, job in JOBS.items() if "settings" not in inspect.signature(job).parameters]
+# Jobs that train trees, load them or read a CSV file have their own tests of empty inputs.
+WITHOUT_TREES = [
+    name
+    for name, job in JOBS.items()
+    if not {"settings", "model_dir"} & inspect.signature(job).parameters.keys() and name != "predictions_file_scoring"
+]
 
 
 @pytest.mark.thorough

@@ -10,10 +10,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import arrow_table, assert_same_rows, data_files, settings, trip, write_inputs
+from tests.support import BY_DAY, arrow_table, assert_same_rows, data_files, settings, trip, write_inputs
 from tripflow.plans import tables
 from tripflow.sources import files, scratch
 from tripflow.sources.inputs import SchemaMismatch, read_input
+from tripflow.sources.key_index import KeyIndex, index_entries
 from tripflow.sources.schemas import INPUTS
 from tripflow.sources.stored import IncompleteTable, StoredTable
 
@@ -24,6 +25,12 @@ def dated(spark, rows):
     return spark.createDataFrame(rows, "id int, day date")
 
 
+def assert_holds(table: StoredTable, rows: list[tuple]) -> None:
+    """Both this library and a plain Parquet reader find these rows and no others."""
+    assert_same_rows(table.read().collect(), rows)
+    assert_same_rows(table.spark.read.parquet(table.path).select("id", "day").collect(), rows)
+
+
 @pytest.mark.parametrize("fault", ["missing", "retyped"])
 def test_landing_refuses_a_wrong_schema_and_keeps_the_old_table(spark, tmp_path, fault):
     data_dir = write_inputs(tmp_path / "in", raw_taxi_trips=[trip("a"), trip("a")])
@@ -51,49 +58,69 @@ def test_replacing_is_total_even_in_a_session_that_overwrites_dynamically(spark,
     table = StoredTable(spark, str(tmp_path / "table"), "day")
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         table.replace(dated(spark, [(1, JANUARY)]))
-        assert_same_rows(table.replace(dated(spark, [(2, MARCH)])).collect(), [(2, MARCH)])
-        assert table.replace(dated(spark, [])).collect() == []
+        assert_holds(table.replace(dated(spark, [(2, MARCH)])), [(2, MARCH)])
+        assert_holds(table.replace(dated(spark, [])), [])
 
 
-def test_replacing_months_can_empty_one_and_leaves_the_others_alone(spark, tmp_path):
+def test_replacing_parts_can_empty_one_and_leaves_the_others_alone(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "table"), "day")
     table.replace(dated(spark, [(1, JANUARY), (2, FEBRUARY), (3, MARCH)]))
-    january = {path for path in data_files(table.path) if str(JANUARY) in str(path)}
+    january = {path for path in data_files(table.path) if "=2023-01" in str(path)}
 
-    table.replace_months(dated(spark, [(4, MARCH)]), [FEBRUARY, MARCH])
-    assert_same_rows(table.read().collect(), [(1, JANUARY), (4, MARCH)])
-    table.replace_months(table.read([MARCH]).where("id < 0"), [MARCH])
-    assert_same_rows(table.read().collect(), [(1, JANUARY)])
+    table.replace_parts(dated(spark, [(4, MARCH)]), table.parts_of([FEBRUARY, MARCH]))
+    assert_holds(table, [(1, JANUARY), (4, MARCH)])
+    table.replace_dates(table.scan_dates([MARCH]).where("id < 0"), [MARCH])
+    assert_holds(table, [(1, JANUARY)])
     assert january and january <= data_files(table.path)
 
 
-def test_a_failed_write_never_shows_part_of_a_table(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path / "table"), "day")
-    table.replace(dated(spark, [(1, JANUARY)]))
-    failing = dated(spark, [(2, JANUARY), (3, JANUARY)]).where(F.assert_true(F.col("id") == 2).isNull())
+def test_a_table_keeps_the_period_that_it_was_built_with(spark, tmp_path):
+    second = date(2023, 1, 2)
+    with settings(spark, BY_DAY):
+        table = StoredTable(spark, str(tmp_path), "day").replace(dated(spark, [(1, JANUARY), (2, second)]))
+    table.replace_dates(dated(spark, [(3, second)]), [second])
+    assert table.parts() == {"2023-01-01", "2023-01-02"}
+    assert_holds(table, [(1, JANUARY), (3, second)])
 
+
+@pytest.mark.parametrize("date_column", ["day", None])
+def test_a_failed_write_leaves_the_old_rows_readable(spark, tmp_path, date_column):
+    table = StoredTable(spark, str(tmp_path / "table"), date_column).replace(dated(spark, [(1, JANUARY)]))
+    failing = dated(spark, [(2, JANUARY), (3, JANUARY)]).where(F.assert_true(F.col("id") == 2).isNull())
+    with pytest.raises(PySparkException):
+        table.replace_dates(failing, [JANUARY], "day")
+    assert_holds(table, [(1, JANUARY)])
     with pytest.raises(PySparkException):
-        table.replace_months(failing, [JANUARY])
-    assert_same_rows(table.read().collect(), [(1, JANUARY)])
+        table.replace(failing, by_part_already=True)
+    assert_holds(table, [(1, JANUARY)])
 
-    # Without a shuffle before the write, the failure comes when the old files are already gone.
-    flat = StoredTable(spark, str(tmp_path / "flat"))
-    flat.replace(dated(spark, [(1, JANUARY)]))
+    new = StoredTable(spark, str(tmp_path / "new"), date_column)
     with pytest.raises(PySparkException):
-        flat.replace(failing)
+        new.replace(failing)
     with pytest.raises(IncompleteTable):
-        flat.read()
+        new.read()
 
 
-def test_a_month_lost_in_a_swap_is_noticed(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path / "table"), "day")
-    table.replace(dated(spark, [(1, JANUARY), (2, MARCH)]))
-    table.replace_months(dated(spark, [(3, MARCH)]), [MARCH])
-    # As if the application had died with the new month still in Spark's staging folder.
-    (tmp_path / "table" / f"storage_month={MARCH}").rename(tmp_path / "table" / ".spark-staging")
-    with pytest.raises(IncompleteTable, match=str(MARCH)):
+def test_a_part_lost_in_a_swap_is_noticed(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "table"), "day").replace(dated(spark, [(1, JANUARY)]))
+    # As if the application had died with the new March still in Spark's staging folder.
+    table.note(parts=["2023-01", "2023-03"])
+    with pytest.raises(IncompleteTable, match="2023-03"):
         table.read()
-    assert table.replace(dated(spark, [(1, JANUARY)])).count() == 1
+    assert table.replace(dated(spark, [(1, JANUARY)])).read().count() == 1
+
+
+def test_a_note_survives_a_writer_that_was_cut_off(spark, tmp_path):
+    files.write_note(spark, str(tmp_path / "note.json"), {"a": 1})
+    (tmp_path / "note.json").write_text("")
+    assert files.read_note(spark, str(tmp_path / "note.json")) == {"a": 1}
+
+
+def test_the_key_index_finds_the_dates_of_the_keys_asked_for(spark, tmp_path):
+    index = KeyIndex(spark, str(tmp_path))
+    index.replace(index_entries(dated(spark, [(n, JANUARY) for n in range(50)] + [(50, FEBRUARY)]), "id", "day"))
+    index.append(index_entries(dated(spark, [(50, MARCH)]), "id", "day"))
+    assert index.dates_for(dated(spark, [(50, None), (99, None)]), "id") == {FEBRUARY, MARCH}
 
 
 def test_working_data_goes_to_the_folder_that_the_session_names(spark):
@@ -107,10 +134,3 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-
-
-def test_a_temporary_folder_takes_only_itself_away(spark, tmp_path):
-    (tmp_path / "keep.txt").write_text("mine")
-    with files.temporary_folder(spark, str(tmp_path)) as folder:
-        files.write_note(spark, files.join(folder, "note.json"), {"a": 1})
-    assert [path.name for path in tmp_path.iterdir()] == ["keep.txt"]

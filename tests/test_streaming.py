@@ -10,7 +10,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_matches, assert_same_rows, read_rows, run_sql, trip
+from tests.support import (
+    BY_DAY,
+    arrow_table,
+    assert_matches,
+    assert_same_rows,
+    data_files,
+    outage_at,
+    read_rows,
+    run_sql,
+    settings,
+    trip,
+)
+from tripflow.plans import delivery, tables
+from tripflow.plans.catalog import Tables, stored_table
 from tripflow.sources.stored import StoredTable
 from tripflow.streaming import inbox, landing, trips, vehicles
 
@@ -25,13 +38,15 @@ JOBS = {
 
 # Every write that a batch makes: the job, the table and the method.
 WRITES = [
-    ("silver", "clean_trips", "replace_months"),
-    ("demand", "daily_demand", "replace_months"),
-    ("demand", "demand_trips", "replace_months"),
+    ("silver", "last_changes", "replace"),
+    ("silver", "key_index", "append"),
+    ("silver", "clean_trips", "replace_parts"),
+    ("demand", "daily_demand", "replace_parts"),
+    ("demand", "demand_trips", "replace_parts"),
     ("blocks", "vehicle_block_changes", "replace"),
-    ("blocks", "vehicle_blocks", "replace_months"),
+    ("blocks", "vehicle_blocks", "replace_parts"),
     ("alerts", "vehicle_coverage", "append"),
-    ("alerts", "capacity_alerts", "replace_months"),
+    ("alerts", "capacity_alerts", "replace_parts"),
     ("quality", "quality_counters", "replace"),
 ]
 
@@ -74,11 +89,26 @@ def test_a_first_batch_of_useless_rows_is_harmless(spark, tmp_path, case):
     assert read(spark, tmp_path).count() == (case == "quality")
 
 
-def test_landing_keeps_every_row_as_it_came(spark, awkward_dir, tmp_path):
+def test_landing_fills_the_bronze_table_that_silver_is_built_and_refreshed_from(spark, awkward_dir, tmp_path):
     rows = read_rows(awkward_dir, "raw_taxi_trips")
-    for part in (rows[:300], [], rows[300:]):
+    for part in (rows[:300], [], rows[300:600]):
         deliver(spark, landing.land_trips, tmp_path, part)
-    assert_matches(spark.read.parquet(inbox.live_path(tmp_path, "raw_taxi_trips")), arrow_table("raw_taxi_trips", rows))
+    tables.silver_trips(spark, tmp_path, tmp_path)
+    with outage_at("raw_taxi_trips"):
+        deliver(spark, landing.land_trips, tmp_path, rows[600:])
+    deliver(spark, landing.land_trips, tmp_path, [])
+    assert_matches(Tables(spark, tmp_path)["raw_taxi_trips"], arrow_table("raw_taxi_trips", rows))
+    assert len(delivery.absorb_landed_trips(spark, tmp_path, tmp_path)) == 1
+    assert_matches(Tables(spark, tmp_path)["silver_trips"], run_sql("silver_trips", awkward_dir))
+
+
+def test_a_batch_rewrites_only_the_days_on_which_a_winner_changes(spark, tmp_path):
+    with settings(spark, BY_DAY):
+        deliver(spark, trips.upsert_trips, tmp_path, [trip(str(day), f"2023-03-{day} 08:00") for day in range(10, 30)])
+    stored = data_files(tmp_path / "live" / "clean_trips")
+    batch = [trip("12", "2023-03-12 08:00"), trip("15", "2023-03-16 08:00"), trip("20", "2023-03-19 08:00")]
+    deliver(spark, trips.upsert_trips, tmp_path, batch)
+    assert {path.parent.name[-2:] for path in data_files(tmp_path / "live" / "clean_trips") - stored} == {"19", "20"}
 
 
 def test_a_date_whose_only_trip_moves_away_disappears(spark, tmp_path):
@@ -107,10 +137,22 @@ def test_a_late_trip_joins_blocks_across_a_month_end(spark, tmp_path):
     assert [row.record_count for row in vehicles.read_blocks(spark, tmp_path).collect()] == [3]
 
 
-def test_a_replay_is_made_once_and_the_job_then_follows_an_inbox(spark, awkward_dir, tmp_path):
-    replayed = sum(row.row_count for row in landing.stream_quality_monitor(spark, awkward_dir, tmp_path).collect())
-    with pytest.raises(FileExistsError):
-        landing.stream_quality_monitor(spark, awkward_dir, tmp_path)
+def test_an_input_of_many_files_is_streamed_in_place_batch_by_batch(spark, tmp_path):
+    folder = tmp_path / "in" / "raw_taxi_trips.parquet"
+    folder.mkdir(parents=True)
+    for number in range(3):
+        pq.write_table(arrow_table("raw_taxi_trips", [trip(str(number))]), folder / f"{number}.parquet")
+    with settings(spark, {inbox.BATCH_BYTES_SETTING: 1}):
+        inbox.stream_inputs(spark, landing.land_trips, tmp_path / "in", ["raw_taxi_trips"], tmp_path / "out")
+    bronze = stored_table(spark, tmp_path / "out", "raw_taxi_trips")
+    assert len(bronze.parts()) == bronze.read().count() == 3
+
+
+def test_inputs_are_streamed_once_and_the_job_then_follows_an_inbox(spark, awkward_dir, tmp_path):
+    replayed = len(read_rows(awkward_dir, "raw_taxi_trips"))
+    for _ in range(2):
+        counters = landing.stream_quality_monitor(spark, awkward_dir, tmp_path)
+        assert sum(row.row_count for row in counters.collect()) == replayed
 
     (tmp_path / "inbox").mkdir()
     pq.write_table(arrow_table("raw_taxi_trips", [trip("in an old file")]), tmp_path / "inbox" / "old.parquet")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import date
 
 from tripflow.jobs import JOBS, STREAM_JOBS
 from tripflow.session import get_session
@@ -21,6 +22,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job", help="see the list command")
     run.add_argument("data_dir", help="a folder of inputs, or a built warehouse")
     run.add_argument("--output", help="the warehouse in which a job that stores tables keeps them")
+    run.add_argument("--model", help="the warehouse in which the demand model was saved")
+    run.add_argument(
+        "--range", nargs=2, action="append", type=date.fromisoformat, metavar=("FIRST", "LAST"), help="may be repeated"
+    )
     run.add_argument("--save", help="a new folder for the result, as Parquet")
     run.add_argument("--rows", type=int, default=25, help="how many rows of the result to show")
 
@@ -44,10 +49,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         inbox.start(STREAM_JOBS[args.job], trips, args.output_dir, **trigger).awaitTermination()
     else:
         job = JOBS[args.job]
-        if args.output and "output_dir" not in inspect.signature(job).parameters:
-            parser.error(f"{args.job} stores no tables; use --save to keep its result")
+        given = {"output_dir": args.output, "model_dir": args.model, "ranges": args.range}
+        options = {name: value for name, value in given.items() if value}
+        if unknown := options.keys() - inspect.signature(job).parameters.keys():
+            parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}; --save keeps any job's result")
         spark = get_session(args.master)
-        result = job(spark, args.data_dir, output_dir=args.output) if args.output else job(spark, args.data_dir)
+        result = job(spark, args.data_dir, **options)
         if args.save:
             result.write.parquet(args.save)
             result = spark.read.parquet(args.save)

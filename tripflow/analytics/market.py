@@ -48,10 +48,16 @@ def rank_by_tips(trusted_trips: DataFrame, size: int = TOP_EARNERS) -> DataFrame
 def top_tip_earners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 taxis that earned the most tips in the last three months of the data.
 
-    The cutoff is looked up first, so that it reaches the scan of a stored table as a constant.
+    Of a stored table only the last part is read to find the cutoff, and then only the parts after that.
     """
-    trips = Tables(spark, data_dir)["trusted_trips"]
+    tables = Tables(spark, data_dir)
+    stored = tables.stored("trusted_trips")
+    parts = sorted(stored.parts()) if stored else []
+    trips = stored.scan(parts[-1:]) if stored else tables["trusted_trips"]
     cutoff = trips.agg(F.add_months(F.max("trip_date"), -EARNING_MONTHS)).first()[0]
+    if parts:
+        (first_part,) = stored.parts_of([cutoff])
+        trips = stored.scan(part for part in parts if part >= first_part)
     return rank_by_tips(trips.where(F.col("trip_date") > F.lit(cutoff)))
 
 

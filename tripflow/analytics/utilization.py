@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow import rules
 from tripflow.functions.clock import DAY, HOUR, from_clock_seconds
 from tripflow.functions.logic import percent_of, sum_or_zero
-from tripflow.models import vehicles
-from tripflow.operators.intervals import depth_steps, merge_intervals, merge_within_slices
+from tripflow.models import reports, vehicles
+from tripflow.operators.intervals import covered_seconds, depth_steps, merge_intervals, merge_within_slices
 from tripflow.operators.ordering import top_ranked
 from tripflow.plans.catalog import Tables
+from tripflow.sources.scratch import staged
 
 TOP_VEHICLES = 100
 
@@ -94,10 +95,63 @@ def day_night_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _busiest_windows(periods: DataFrame) -> DataFrame:
+    """Of the 24-hour windows that a taxi's periods open on each day, the one with the most active time.
+
+    Periods are disjoint, so a window holds those that start in it, less the overhang of the last.
+    Each period is sent to its own day and the one before, and no group holds more than two days.
+    """
+    midnight = F.col("start") - F.pmod("start", F.lit(DAY))
+    in_order = Window.partitionBy("taxi_id", "slice_start").orderBy("start")
+    before, until_close = (in_order.rangeBetween(Window.unboundedPreceding, last) for last in (-1, DAY - 1))
+    seconds = F.sum(F.col("end") - F.col("start"))
+    overhang = F.greatest(F.max("end").over(until_close) - F.col("start") - DAY, F.lit(0))
+    return (
+        periods.withColumn("slice_start", F.explode(F.array(midnight, midnight - DAY)))
+        .withColumn("seconds", seconds.over(until_close) - F.zeroifnull(seconds.over(before)) - overhang)
+        .where(F.col("slice_start") == midnight)
+        .groupBy("taxi_id", "slice_start")
+        .agg(F.max("seconds").alias("seconds"), F.min_by("start", F.struct(-F.col("seconds"), "start")).alias("start"))
+    )
+
+
+def vehicle_rolling_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles active for over twelve hours within any 24, including night work that calendar days split."""
+    periods = staged(merge_intervals(_occupied(spark, data_dir), ["taxi_id"], DAY).select("taxi_id", "start", "end"))
+    midnight = F.col("slice_start")
+    noticed = (
+        depth_steps(periods, ["taxi_id"], DAY)
+        .groupBy("taxi_id", midnight)
+        .agg((covered_seconds() > rules.CAPACITY_SECONDS).alias("noticed"))
+        .where("noticed")
+        .withColumn("slice_start", F.explode(F.array(midnight, midnight - DAY)))
+        .distinct()
+    )
+    exceeds = F.col("seconds") > rules.CAPACITY_SECONDS
+    return (
+        _busiest_windows(periods)
+        .join(noticed, ["taxi_id", "slice_start"], "left")
+        .select(
+            "taxi_id",
+            from_clock_seconds(midnight).cast("date").alias("window_date"),
+            from_clock_seconds("start").alias("peak_window_start"),
+            F.col("seconds").alias("peak_active_seconds"),
+            exceeds.alias("exceeds_capacity"),
+            (exceeds & F.col("noticed").isNull()).alias("missed_by_calendar_days"),
+        )
+    )
+
+
+def capacity_order() -> list[Column]:
+    """Most flagged days first, then the longest. The mean is rounded, so that the order of summing decides no tie."""
+    mean_hours = F.round("avg_flagged_day_hours", 6)
+    return [F.desc("flagged_days"), F.desc("max_daily_active_hours"), mean_hours.desc(), F.asc("taxi_id")]
+
+
 def rank_by_days_over_capacity(vehicle_days: DataFrame, size: int = TOP_VEHICLES) -> DataFrame:
     """The vehicles with the most days above twelve hours among the given ones; longer days break ties."""
     flagged = (
-        vehicle_days.where(F.col("capacity_classification") == rules.OVER_CAPACITY)
+        vehicle_days.where(reports.is_over_capacity())
         .groupBy("taxi_id")
         .agg(
             F.count("*").alias("flagged_days"),
@@ -105,9 +159,7 @@ def rank_by_days_over_capacity(vehicle_days: DataFrame, size: int = TOP_VEHICLES
             F.avg("active_hours").alias("avg_flagged_day_hours"),
         )
     )
-    # The mean is compared rounded, so that the order of summing cannot decide a tie.
-    order = [F.desc("flagged_days"), F.desc("max_daily_active_hours"), F.round("avg_flagged_day_hours", 6).desc()]
-    return top_ranked(flagged, [*order, "taxi_id"], size, "taxi_rank")
+    return top_ranked(flagged, capacity_order(), size, "taxi_rank")
 
 
 def top_over_capacity_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:

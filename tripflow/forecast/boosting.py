@@ -16,6 +16,10 @@ from tripflow.sources.scratch import checkpointed
 MISSING = -9999.0
 
 
+class NothingToLearn(ValueError):
+    """There are no training days."""
+
+
 @dataclass(frozen=True)
 class Boosting:
     """The model's settings."""
@@ -50,6 +54,8 @@ def train(rows: DataFrame, settings: Boosting = Boosting()) -> PipelineModel:
     ]
     # Every level of every tree is a Spark job, so the rows should come with no plan attached.
     examples = checkpointed(PipelineModel(preparation).transform(rows).select("_features", TARGET))
+    if examples.isEmpty():
+        raise NothingToLearn("the demand model needs trips on at least eight days before the holdout year")
     return PipelineModel([*preparation, trees.fit(examples)])
 
 

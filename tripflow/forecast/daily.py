@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from tripflow.forecast.boosting import Boosting, gain_shares, predict, train
 from tripflow.forecast.features import FEATURE_GROUPS, FEATURES, PREDICTION, TARGET, demand_dataset
 from tripflow.forecast.scoring import absolute_error, accuracy
+from tripflow.operators.joins import join_null_safe
 from tripflow.plans.catalog import Tables
 from tripflow.session import side_by_side
 from tripflow.sources import files
 from tripflow.sources.delimited import read_csv, write_csv
+from tripflow.sources.inputs import input_path
 from tripflow.sources.scratch import checkpointed, output_folder
 
 
@@ -42,12 +44,20 @@ def _with_training_mean(rows: DataFrame, training: DataFrame) -> DataFrame:
     return rows.withColumn("training_mean", _scalar(training, F.avg(TARGET)))
 
 
+def _through_csv(scored: DataFrame, path: str) -> DataFrame:
+    write_csv(scored, path)
+    return read_csv(scored.sparkSession, path, scored.schema)
+
+
 def _train_and_predict(training: DataFrame, holdout: DataFrame, warehouse_dir: str, settings: Boosting) -> DataFrame:
-    """Save a new model, score the holdout with the saved copy into CSV, and return that CSV's rows."""
+    """Save a new model, score the holdout with the saved copy into CSV, and return that CSV's rows.
+
+    With nothing to learn from and nothing to predict, no model is saved and the CSV is empty.
+    """
+    if holdout.isEmpty() and training.isEmpty():
+        return _through_csv(holdout.withColumn(PREDICTION, F.lit(0.0)), holdout_path(warehouse_dir))
     train(training, settings).write().overwrite().save(model_path(warehouse_dir))
-    scored = predict(PipelineModel.load(model_path(warehouse_dir)), holdout)
-    write_csv(scored, holdout_path(warehouse_dir))
-    return read_csv(training.sparkSession, holdout_path(warehouse_dir), scored.schema)
+    return _through_csv(predict(PipelineModel.load(model_path(warehouse_dir)), holdout), holdout_path(warehouse_dir))
 
 
 def forecast_train_predict(
@@ -59,6 +69,42 @@ def forecast_train_predict(
     return scored.select("trip_date", TARGET, PREDICTION)
 
 
+def _current_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily demand as a warehouse holds it, or else from the input trips and any late delivery together."""
+    tables = Tables(spark, data_dir)
+    if not tables.stored("raw_taxi_trips") and files.exists(spark, input_path(data_dir, "late_taxi_trips")):
+        tables.use("raw_taxi_trips", tables["raw_taxi_trips"].union(tables["late_taxi_trips"]))
+    return tables["fact_daily_demand"]
+
+
+def forecast_saved_model_predict(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Predict 2023 from the current trips with the saved model, without training, and write the predictions as CSV.
+
+    ``model_dir`` is the warehouse in which the model was saved; by default ``output_dir``, or else
+    ``data_dir``. A day whose features are those scored at training time also gets its ``earlier_prediction``.
+    """
+    trained_in = model_dir or output_dir or data_dir
+    if not files.exists(spark, model_path(trained_in)):
+        raise FileNotFoundError(f"no demand model is saved at {model_path(trained_in)}")
+    _, holdout = _splits(_current_demand(spark, data_dir))
+    path = files.join(output_folder(spark, output_dir), "ml", "predictions_csv")
+    scored = _through_csv(predict(PipelineModel.load(model_path(trained_in)), holdout), path)
+
+    same_day, has_earlier = ["trip_date", *FEATURES], files.exists(spark, holdout_path(trained_in))
+    first_run = read_csv(spark, holdout_path(trained_in), scored.schema) if has_earlier else scored.limit(0)
+    earlier = first_run.groupBy(*same_day).agg(F.max(PREDICTION).alias("earlier_prediction"))
+    return join_null_safe(scored, earlier, same_day, "left").select(
+        "trip_date",
+        *FEATURE_GROUPS["lag"],
+        TARGET,
+        F.isnull("earlier_prediction").alias("features_changed"),
+        "earlier_prediction",
+        PREDICTION,
+    )
+
+
 def forecast_full_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Boosting = Boosting()
 ) -> DataFrame:

@@ -12,10 +12,13 @@ from tripflow.models.dimensions import with_holiday_flag
 from tripflow.models.reports import type_predictions
 from tripflow.plans.catalog import Tables, stored_table
 from tripflow.sources import files, schemas
-from tripflow.sources.delimited import read_csv, write_csv
+from tripflow.sources.delimited import read_csv, read_named_columns, write_csv
 from tripflow.sources.inputs import read_input
 from tripflow.sources.scratch import output_folder
 
+# An uploaded file replaces all predictions, and its rows form this one run.
+UPLOADED_RUN = 0
+
 
 def absolute_error(predicted: Column | str = PREDICTION) -> Column:
     return F.abs(F.col(TARGET) - as_column(predicted))
@@ -37,19 +40,19 @@ def accuracy() -> list[Column]:
     ]
 
 
+def _scores() -> list[Column]:
+    is_scored = absolute_error().isNotNull()
+    return [
+        F.count_if(is_scored).alias("scored_rows"),
+        F.count_if(~is_scored).alias("skipped_rows"),
+        F.count_if(is_scored & (F.col(TARGET) == 0)).alias("zero_actual_rows"),
+        *accuracy(),
+    ]
+
+
 def forecast_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecast run's MAE, RMSE, MAPE and R squared against its own actuals."""
-    is_scored = absolute_error().isNotNull()
-    return (
-        Tables(spark, data_dir)["predictions"]
-        .groupBy("run_id")
-        .agg(
-            F.count_if(is_scored).alias("scored_rows"),
-            F.count_if(~is_scored).alias("skipped_rows"),
-            F.count_if(is_scored & (F.col(TARGET) == 0)).alias("zero_actual_rows"),
-            *accuracy(),
-        )
-    )
+    return Tables(spark, data_dir)["predictions"].groupBy("run_id").agg(*_scores())
 
 
 def forecast_error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,4 +82,24 @@ def predictions_upload(spark: SparkSession, data_dir: str, output_dir: str | Non
     # The dates are still unchecked text at this point.
     write_csv(read_input(spark, data_dir, "prediction_runs"), exchange, free_text=True)
     runs = read_csv(spark, exchange, schemas.PREDICTION_RUNS, free_text=True)
-    return stored_table(spark, warehouse, "predictions").replace(type_predictions(runs))
+    return stored_table(spark, warehouse, "predictions").replace(type_predictions(runs)).read()
+
+
+def predictions_file_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the predictions CSV at ``data_dir``, a file or a folder, as the predictions table and score it.
+
+    The date, the actual and the prediction are found by name. An unreadable date becomes null. A
+    missing column or an unreadable number fails the job, and the old table stays.
+    """
+    records = read_named_columns(spark, data_dir, ("trip_date", TARGET, PREDICTION))
+    # Some tools write a count as 12.0 as soon as its column has a gap.
+    numbers = F.col(TARGET).cast("decimal(19, 0)").cast("long"), F.col(PREDICTION).cast("double")
+    run = records.select(F.lit(UPLOADED_RUN).cast("long").alias("run_id"), "trip_date", *numbers)
+    table = stored_table(spark, output_folder(spark, output_dir), "predictions").replace(type_predictions(run))
+    return table.read().agg(
+        F.count("*").alias("uploaded_rows"),
+        F.count_if(F.isnull("trip_date")).alias("undated_rows"),
+        F.min("trip_date").alias("first_date"),
+        F.max("trip_date").alias("last_date"),
+        *_scores(),
+    )

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tripflow.analytics import demand, market, shifts, utilization
+from tripflow.analytics import demand, market, ranges, shifts, utilization
 from tripflow.evidence import pages, records, searches
 from tripflow.forecast import daily, features, planning, scoring
 from tripflow.plans import build, delivery, ingest, tables
@@ -20,7 +20,7 @@ _MODULES = (
     *(build, ingest, tables, delivery),
     audits,
     *(summaries, sketches, duplicates, thresholds),
-    *(demand, market, utilization, shifts),
+    *(demand, market, utilization, ranges, shifts),
     *(features, daily, planning, scoring),
     *(searches, pages, records),
     *(landing, trips, vehicles),

@@ -26,21 +26,29 @@ def with_weather_and_holidays(rows: DataFrame, weather: DataFrame, holidays: Dat
     )
 
 
-def with_day_conditions(rows: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Add ``temperature_mean``, ``weather_type``, ``is_holiday`` and ``holiday_names``, never repeating a row.
-
-    Of several weather rows for a date, the mean temperature and the worst weather count.
-    """
-    worst = first_match({"Snow": F.bool_or("is_snowing"), "Rain": F.bool_or("is_raining")}, otherwise="Clear")
-    weather_days = weather.groupBy(F.col("weather_date").alias("trip_date")).agg(
-        F.avg("temperature_mean").alias("temperature_mean"), worst.alias("weather_type")
+def weather_per_date(weather: DataFrame) -> DataFrame:
+    """One weather row per date. Of several, the mean temperature and the worst weather count."""
+    rain, snow = (F.bool_or(name).eqNullSafe(True) for name in ("is_raining", "is_snowing"))
+    return weather.groupBy("weather_date").agg(
+        F.avg("temperature_mean").alias("temperature_mean"),
+        first_match({"Snow": snow, "Rain": rain}, otherwise="Clear").alias("weather_type"),
+        rain.alias("is_raining"),
+        snow.alias("is_snowing"),
     )
+
+
+def holidays_per_date(holidays: DataFrame) -> DataFrame:
+    """One holiday row per date, with all its names in one."""
     names = F.array_sort(F.collect_set("holiday_name"))
-    holiday_days = holidays.groupBy(F.col("holiday_date").alias("trip_date"), "is_holiday").agg(
-        F.when(F.size(names) > 0, F.array_join(names, " | ")).alias("holiday_names")
-    )
-    with_weather = rows.join(weather_days, "trip_date", "left")
-    return with_weather.join(holiday_days, "trip_date", "left").fillna({"is_holiday": False})
+    joined = F.when(F.size(names) > 0, F.array_join(names, " | "))
+    return holidays.groupBy("holiday_date", "is_holiday").agg(joined.alias("holiday_name"))
+
+
+def with_day_conditions(rows: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Add ``temperature_mean``, ``weather_type``, ``is_holiday`` and ``holiday_names``, never repeating a row."""
+    weather_days = weather_per_date(weather).drop("is_raining", "is_snowing")
+    described = with_weather_and_holidays(rows, weather_days, holidays_per_date(holidays))
+    return described.withColumnRenamed("holiday_name", "holiday_names")
 
 
 def with_holiday_flag(rows: DataFrame, holidays: DataFrame) -> DataFrame:

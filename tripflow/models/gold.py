@@ -33,12 +33,11 @@ def trusted(trips: DataFrame) -> DataFrame:
     return trips.where(~F.col("fare_anomaly_flag") & ~F.col("duration_plausibility_flag"))
 
 
-def trip_fact(silver_trips: DataFrame) -> DataFrame:
-    """One row per trusted trip, with the columns that reports use."""
-    return trusted(silver_trips).select(
+def trip_fact(trusted_trips: DataFrame) -> DataFrame:
+    """One row per trusted trip, with the columns that reports use, apart from the label."""
+    return trusted_trips.select(
         "unique_key",
         "taxi_id",
-        "taxi_label",
         "trip_date",
         *METER_COLUMNS,
         "payment_type",

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow import rules
 from tripflow.functions.clock import is_weekend, parse_leading_date, weekday_name
 from tripflow.models.dimensions import with_area_name, with_weather_and_holidays
 from tripflow.models.gold import total_trips, totals
+from tripflow.models.silver import with_labels
 
 # What the executive dashboard shows in place of a missing value.
 EXECUTIVE_DEFAULTS = {
@@ -33,13 +34,14 @@ def companies_by_day(trusted_trips: DataFrame) -> DataFrame:
     )
 
 
-def taxis_by_day(trip_fact: DataFrame) -> DataFrame:
+def taxis_by_day(trusted_trips: DataFrame, labels: DataFrame) -> DataFrame:
     """Earnings per taxi and day. A taxi that worked for two companies that day has two rows."""
-    return (
-        trip_fact.where(F.col("taxi_id").isNotNull())
-        .groupBy("trip_date", "taxi_id", "taxi_label", "company")
+    earnings = (
+        trusted_trips.where(F.col("taxi_id").isNotNull())
+        .groupBy("trip_date", "taxi_id", "company")
         .agg(*totals("total_tips", "total_revenue", "total_fare", "total_trip_miles"), F.count("*").alias("trip_count"))
     )
+    return with_labels(earnings, labels, after="taxi_id")
 
 
 def wide_trips(trusted_trips: DataFrame, weather: DataFrame, holidays: DataFrame, areas: DataFrame) -> DataFrame:
@@ -81,16 +83,19 @@ def demand_by_kind_of_day(daily_demand: DataFrame) -> DataFrame:
     return daily_demand.withColumns({"is_weekend": is_weekend("trip_date"), "day_of_week": F.dayofweek("trip_date")})
 
 
+def is_over_capacity() -> Column:
+    return F.col("capacity_classification") == rules.OVER_CAPACITY
+
+
 def utilization(vehicle_days: DataFrame) -> DataFrame:
     """Vehicle-days for a dashboard that allows one aggregate per column, hence the hours three times."""
-    is_over_capacity = F.col("capacity_classification") == rules.OVER_CAPACITY
     hours = ("total_active_hours", "max_daily_active_hours", "avg_daily_active_hours")
     return vehicle_days.select(
         "activity_date",
         "taxi_id",
         "taxi_label",
         "company",
-        is_over_capacity.cast("int").alias("days_exceeding_single_driver_capacity"),
+        is_over_capacity().cast("int").alias("days_exceeding_single_driver_capacity"),
         *[F.col("active_hours").alias(name) for name in hours],
         F.col("trip_miles").alias("total_trip_miles"),
         "trip_count",

@@ -12,6 +12,7 @@ from tripflow.operators.dedup import keep_first
 from tripflow.operators.joins import broadcast_if_small, join_null_safe
 from tripflow.operators.ordering import running_total
 from tripflow.sources.schemas import TRIPS, WEATHER_MEASURES
+from tripflow.sources.scratch import checkpointed
 
 TRIP_KEY = "unique_key"
 
@@ -23,11 +24,12 @@ PLACE_COLUMNS = tuple(c for c in TRIPS.names if c.startswith(("pickup_", "dropof
 
 UNKNOWN_TAXI = "Unknown Taxi"
 LABEL_DIGITS = 4
+LABEL_COLUMNS = ("company", "taxi_id", "taxi_label")
 
 
-def deduplicate(raw_trips: DataFrame) -> DataFrame:
+def deduplicate(raw_trips: DataFrame, reused: bool = False) -> DataFrame:
     """The winning version of every trip, valid or not."""
-    return keep_first(raw_trips, TRIP_KEY, VERSION_ORDER)
+    return keep_first(raw_trips, TRIP_KEY, VERSION_ORDER, reused)
 
 
 def local_start() -> Column:
@@ -77,30 +79,54 @@ def clean(winners: DataFrame) -> DataFrame:
     return describe(winners.where(rules.is_valid_trip()))
 
 
+def _numbered(pairs: DataFrame) -> DataFrame:
+    numbered = running_total(pairs, ["company"], ["taxi_id"], F.substring("taxi_id", 1, 3), F.lit(1))
+    digits = F.lpad(F.col("running_total").cast("string"), LABEL_DIGITS, "0")
+    label = F.when(F.col("taxi_id").isNull(), UNKNOWN_TAXI).otherwise(F.concat("company", F.lit(" - Taxi "), digits))
+    return numbered.select(*pairs.columns, F.col("running_total").alias("taxi_number"), label.alias("taxi_label"))
+
+
 def number_taxis(trips: DataFrame) -> DataFrame:
     """Number each company's taxis in id order and label them, as in 'Blue Cab - Taxi 0007'.
 
     Only the distinct pairs are ranked, and in slices of like ids, so neither a busy taxi nor a
     huge company lands in one task.
     """
-    roster = trips.select("company", "taxi_id").distinct()
-    numbered = running_total(roster, ["company"], ["taxi_id"], F.substring("taxi_id", 1, 3), F.lit(1))
-    digits = F.lpad(F.col("running_total").cast("string"), LABEL_DIGITS, "0")
-    label = F.when(F.col("taxi_id").isNull(), UNKNOWN_TAXI).otherwise(F.concat("company", F.lit(" - Taxi "), digits))
-    return numbered.select("company", "taxi_id", F.col("running_total").alias("taxi_number"), label.alias("taxi_label"))
+    return _numbered(trips.select("company", "taxi_id").distinct())
 
 
 def label_lookup(trips: DataFrame) -> DataFrame:
     """The taxi labels, computed once and ready to be joined to a large table."""
-    return broadcast_if_small(number_taxis(trips).drop("taxi_number"))
+    return broadcast_if_small(number_taxis(trips).select(*LABEL_COLUMNS))
+
+
+def _roster(entries: DataFrame) -> DataFrame:
+    totals = F.sum("trips").alias("trips"), F.max("longest_seconds").alias("longest_seconds")
+    pairs = entries.groupBy("company", "taxi_id").agg(*totals).where(F.col("trips") > 0)
+    return _numbered(checkpointed(pairs)).drop("taxi_number")
+
+
+def _roster_entries(trips: DataFrame, count: Column) -> DataFrame:
+    seconds = F.when(rules.occupies_vehicle(), F.col("trip_seconds"))
+    return trips.select("company", "taxi_id", count.alias("trips"), seconds.alias("longest_seconds"))
+
+
+def fleet_roster(trips: DataFrame) -> DataFrame:
+    """Each company's taxis with their label, their number of ``trips`` and their ``longest_seconds`` of one trip."""
+    return _roster(_roster_entries(trips, F.lit(1)))
+
+
+def roster_after(roster: DataFrame, changes: DataFrame) -> DataFrame:
+    """A :func:`fleet_roster` after signed changes of trips. A trip that goes never lowers ``longest_seconds``."""
+    return _roster(roster.drop("taxi_label").unionByName(_roster_entries(changes, F.col("sign"))))
 
 
-def with_labels(trips: DataFrame, labels: DataFrame) -> DataFrame:
-    """Set ``taxi_label``, which follows ``company``, from a :func:`label_lookup`."""
+def with_labels(trips: DataFrame, labels: DataFrame, after: str = "company") -> DataFrame:
+    """Set ``taxi_label``, which follows the column ``after``, from a lookup or a roster."""
     unlabelled = trips.drop("taxi_label")
     columns = list(unlabelled.columns)
-    columns.insert(columns.index("company") + 1, "taxi_label")
-    return join_null_safe(unlabelled, labels, ["company", "taxi_id"], "left").select(*columns)
+    columns.insert(columns.index(after) + 1, "taxi_label")
+    return join_null_safe(unlabelled, labels.select(*LABEL_COLUMNS), ["company", "taxi_id"], "left").select(*columns)
 
 
 def type_weather(raw_weather: DataFrame) -> DataFrame:

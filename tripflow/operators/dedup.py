@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.operators.joins import broadcast_if_small, checkpoint_and_measure, join_null_safe
-from tripflow.sources.scratch import checkpointed
+from tripflow.operators.joins import broadcast_if_small, checkpoint_and_measure
+from tripflow.sources.scratch import checkpointed, staged
 
 SIFT_LIMIT_SETTING = "spark.tripflow.siftLimitBytes"
 DEFAULT_SIFT_LIMIT = 256 * 1024**3
@@ -46,11 +46,12 @@ def first_per_key(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFra
     return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
 
 
-def keep_first(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+def keep_first(rows: DataFrame, key: str, order_by: Sequence[str], reused: bool = False) -> DataFrame:
     """As :func:`first_per_key`, shuffling only the suspects where their hashes can be broadcast.
 
     All other rows then pass without a shuffle, and filters and column pruning reach their scan.
-    An input so large that the hashes are bound to be too many is not even tried.
+    An input so large that the hashes are bound to be too many is not even tried. If it comes to
+    shuffling all rows and the result is to be ``reused``, it is stored, so that they are shuffled once.
     """
     if _estimated_bytes(rows) <= int(rows.sparkSession.conf.get(SIFT_LIMIT_SETTING, str(DEFAULT_SIFT_LIMIT))):
         repeated_hashes, is_small = checkpoint_and_measure(_repeated_hashes(rows, key))
@@ -58,23 +59,8 @@ def keep_first(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
             single, suspects = _split(rows, key, F.broadcast(repeated_hashes))
             # Choosing reads every column, so it is done once however often the result is used.
             return single.union(checkpointed(first_per_key(suspects, key, order_by)))
-    return first_per_key(rows, key, order_by)
-
-
-def first_of_keys(rows: DataFrame, wanted: DataFrame, key: str, order_by: Sequence[str], cluster: Column) -> DataFrame:
-    """As :func:`first_per_key` for only the keys in ``wanted``.
-
-    If the keys are too many to broadcast, a join on two narrow columns first finds the values of
-    ``cluster`` (a date, say) under which they occur, and only rows with those are shuffled. They
-    are reduced before they are joined: a join that feeds a window on its key cannot split a hot key.
-    """
-    keys, is_small = checkpoint_and_measure(wanted.select(key).distinct())
-    if is_small:
-        return first_per_key(rows.join(F.broadcast(keys), key, "left_semi"), key, order_by)
-    clustered = rows.withColumn("_cluster", cluster)
-    clusters = clustered.join(keys, key, "left_semi").select("_cluster").distinct()
-    nearby = join_null_safe(clustered, broadcast_if_small(clusters), ["_cluster"], "left_semi").drop("_cluster")
-    return first_per_key(nearby, key, order_by).join(keys, key, "left_semi")
+    winners = first_per_key(rows, key, order_by)
+    return staged(winners) if reused else winners
 
 
 def mark_first(rows: DataFrame, key: str, order_by: Sequence[str], mark: str) -> DataFrame:

@@ -1,20 +1,21 @@
-"""Build the whole warehouse, resume a build that stopped, or release gold behind the checks."""
+"""Build the whole warehouse, resume a build that stopped, build behind the checks, or reload the weather."""
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.plans.catalog import MODELS, Tables, stored_table
+from tripflow.plans.catalog import MODELS, Tables, is_made_from, stored_table
 from tripflow.quality import checks
+from tripflow.session import all_at_once
 from tripflow.sources import files
 from tripflow.sources.inputs import input_path
-from tripflow.sources.scratch import output_folder, staged
+from tripflow.sources.scratch import checkpointed, output_folder, staged
 
 log = logging.getLogger(__name__)
 
@@ -25,8 +26,8 @@ LAYER_STEPS = {
     "bronze": [("raw_taxi_trips", "raw_weather", "raw_holidays")],
     "silver": [("silver_trips", "silver_weather", "silver_holidays")],
     "gold": [
-        ("dim_weather", "dim_holiday", "dim_community_area", "fact_taxi_trip"),
-        ("fact_daily_demand", "pickup_geospatial", "vehicle_activity_day"),
+        ("dim_weather", "dim_holiday", "dim_community_area", "fact_taxi_trip", "vehicle_activity_day"),
+        ("fact_daily_demand", "pickup_geospatial"),
     ],
     "report": [
         (
@@ -43,8 +44,12 @@ LAYER_STEPS = {
 }
 
 
+def steps_of(*layers: str) -> list[tuple[str, ...]]:
+    return [step for layer in layers for step in LAYER_STEPS[layer]]
+
+
 def tables_of(*layers: str) -> list[str]:
-    return [name for layer in layers for step in LAYER_STEPS[layer] for name in step]
+    return [name for step in steps_of(*layers) for name in step]
 
 
 def _build_id(spark: SparkSession, input_dir: str, output_dir: str, resume: bool) -> str:
@@ -58,47 +63,71 @@ def _build_id(spark: SparkSession, input_dir: str, output_dir: str, resume: bool
     return begun["build_id"]
 
 
-def report_tables(tables: Tables, outcomes: Mapping[str, str]) -> DataFrame:
-    """One row per table: its layer, what was done with it, and the number of rows read back from it."""
+def report_tables(spark: SparkSession, warehouse_dir: str, outcomes: Mapping[str, str]) -> DataFrame:
+    """One row per table: its layer, what was done with it, and the number of rows that it holds now."""
 
-    def summary(name: str) -> DataFrame:
-        return tables[name].select(
-            F.lit(name).alias("table_name"),
-            F.lit(MODELS[name].layer).alias("layer"),
-            F.lit(outcomes[name]).alias("outcome"),
-            F.count("*").alias("row_count"),
-        )
+    def names_per_row(name: str) -> DataFrame:
+        return stored_table(spark, warehouse_dir, name).scan().select(F.lit(name), F.lit(1))
+
+    held = [name for name in outcomes if stored_table(spark, warehouse_dir, name).is_complete()]
+    none_yet = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(outcomes))), F.lit(0))
+    counted = reduce(DataFrame.union, map(names_per_row, held), none_yet).toDF("table_name", "rows")
+    position = F.array_position(F.lit(list(outcomes)), F.col("table_name")) - 1
+    report = counted.groupBy("table_name").agg(
+        F.lit([MODELS[name].layer for name in outcomes])[position].alias("layer"),
+        F.lit(list(outcomes.values()))[position].alias("outcome"),
+        F.sum("rows").alias("row_count"),
+    )
+    return checkpointed(report.orderBy(position))
+
+
+def _for_rebuilding(
+    spark: SparkSession, input_dir: str, warehouse_dir: str, names: Collection[str], uploaded_forecast: bool = False
+) -> Tables:
+    """Tables in which ``names`` are derived anew. A needed input with a wrong schema is refused here."""
+    tables = Tables(spark, input_dir, warehouse_dir, rebuild=[*names, *["predictions"] * (not uploaded_forecast)])
+    sources = (*tables_of("bronze"), "community_areas", "predictions")
+    tables.open([each for each in sources if any(each in (name, *MODELS[name].inputs) for name in names)])
+    return tables
 
-    return reduce(DataFrame.union, map(summary, outcomes))
+
+def _checked(tables: Tables) -> dict[str, DataFrame]:
+    """The tables that are checked. No check looks at a trip's label, so none is joined."""
+    return {name: tables["clean_trips" if name == "silver_trips" else name] for name in checks.CHECKED_TABLES}
 
 
 def build_warehouse(
-    spark: SparkSession, input_dir: str, output_dir: str, resume: bool = False, last_layer: str = "report"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    resume: bool = False,
+    last_layer: str = "report",
+    uploaded_forecast: bool = False,
 ) -> DataFrame:
     """Build every layer up to ``last_layer`` and report each table's outcome and stored row count.
 
     A finished table records the id of its build. With ``resume``, tables that carry the id of the
     build last begun here are kept; half-written ones and those of older builds are replaced.
     Once gold is built the checks are run and stored, but a failed one holds nothing back. The
-    forecast dashboard shows the predictions uploaded to this warehouse, or else those in the inputs.
+    forecast dashboard shows the input ``prediction_runs``, or with ``uploaded_forecast`` the
+    predictions last uploaded to this warehouse.
     """
     layers = list(LAYER_STEPS)[: list(LAYER_STEPS).index(last_layer) + 1]
-    tables = Tables(spark, input_dir, output_dir, rebuild=tables_of(*LAYER_STEPS))
-    tables.open([*tables_of("bronze"), "community_areas", "predictions"])
+    tables = _for_rebuilding(spark, input_dir, output_dir, tables_of(*LAYER_STEPS), uploaded_forecast)
     build_id = _build_id(spark, input_dir, output_dir, resume)
 
-    kept = set()
-    for step in (step for layer in layers for step in LAYER_STEPS[layer]):
+    outcomes = {}
+    for step in steps_of(*layers):
         for name in step:
             table = stored_table(spark, output_dir, name)
-            if table.record().get("build_id") == build_id:
-                tables.use(name, table.read())
-                kept.add(name)
-        tables.publish([name for name in step if name not in kept], output_dir, build_id=build_id)
+            outcomes[name] = "kept" if table.record().get("build_id") == build_id else "built"
+            if outcomes[name] == "kept":
+                tables.adopt(name, table)
+        tables.publish([name for name in step if outcomes[name] == "built"], output_dir, build_id=build_id)
+    last_steps = [lambda: report_tables(spark, output_dir, outcomes)]
     if "gold" in layers:
-        checks.run_and_store(tables.open(checks.CHECKED_TABLES), output_dir)
-    outcomes = {name: "kept" if name in kept else "built" for name in tables_of(*layers)}
-    return report_tables(tables, outcomes)
+        last_steps.append(lambda: checks.run_and_store(_checked(tables), output_dir))
+    return all_at_once(spark, *last_steps)[0]
 
 
 def warehouse_full_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -111,22 +140,68 @@ def warehouse_build_resume(spark: SparkSession, data_dir: str, output_dir: str |
     return build_warehouse(spark, data_dir, output_folder(spark, output_dir), resume=True)
 
 
-def quality_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run all 14 checks, and publish the gold layer only if every one passes.
+def _build_behind_checks(
+    tables: Tables, warehouse_dir: str, always: Collection[str], if_sound: Collection[str]
+) -> tuple[DataFrame, int]:
+    """Publish some layers, check them, and publish the others if all is well. Returns the results and the failures.
 
-    Silver is stored first unless ``data_dir`` has it. The vehicle-days are checked as a candidate
-    outside the gold layer, so a blocked run leaves every earlier gold table as it was.
+    The vehicle-days are checked as a candidate outside the gold layer, so a blocked run leaves
+    every earlier gold table as it was.
     """
-    warehouse = output_folder(spark, output_dir)
-    tables = Tables(spark, data_dir, rebuild=tables_of("gold"))
-    tables.publish([name for name in tables_of("silver") if not tables.is_stored(name)], warehouse)
+    for step in steps_of(*always):
+        tables.publish(step, warehouse_dir)
     tables.use("vehicle_activity_day", staged(tables["vehicle_activity_day"]))
-
-    results = checks.run_and_store(tables.open(checks.CHECKED_TABLES), warehouse)
+    results = checkpointed(checks.run_and_store(_checked(tables), warehouse_dir))
     failed = [row.check_name for row in results.where(~F.col("passed")).collect()]
     if failed:
-        log.warning("the gold layer is held back by: %s", ", ".join(failed))
+        log.warning("%s held back by: %s", " and ".join(if_sound), ", ".join(failed))
     else:
-        for step in LAYER_STEPS["gold"]:
-            tables.publish(step, warehouse)
-    return results.withColumn("gold_released", F.lit(not failed))
+        for step in steps_of(*if_sound):
+            tables.publish(step, warehouse_dir)
+    return results, len(failed)
+
+
+def quality_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run all 14 checks, and publish the gold layer only if every one passes.
+
+    Silver is always built anew, from the inputs in ``data_dir`` or, where it lacks one, from its
+    bronze table. So the gate never judges what an earlier run left behind.
+    """
+    given = [name for name in tables_of("bronze") if files.exists(spark, input_path(data_dir, name))]
+    tables = _for_rebuilding(spark, data_dir, data_dir, [*given, *tables_of("silver", "gold")])
+    results, failures = _build_behind_checks(tables, output_folder(spark, output_dir), ["silver"], ["gold"])
+    return results.withColumn("gold_released", F.lit(not failures))
+
+
+def warehouse_gated_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild bronze and silver, and then gold and the reports only if all 14 checks pass.
+
+    Otherwise dashboards keep the last good tables. Each table is reported as 'published' or 'held'.
+    """
+    warehouse, guarded = output_folder(spark, output_dir), ["gold", "report"]
+    tables = _for_rebuilding(spark, data_dir, warehouse, tables_of(*LAYER_STEPS))
+    _, failures = _build_behind_checks(tables, warehouse, ["bronze", "silver"], guarded)
+    outcomes = dict.fromkeys(tables_of(*LAYER_STEPS), "published")
+    if failures:
+        outcomes |= dict.fromkeys(tables_of(*guarded), "held")
+    return report_tables(spark, warehouse, outcomes).withColumn("failed_checks", F.lit(failures))
+
+
+def warehouse_weather_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the weather anew, and rebuild only the tables that depend on it, from the stored trips.
+
+    Of ``data_dir`` only ``raw_weather`` and ``prediction_runs`` are read. The weather checks are run
+    again, but hold nothing back. A warehouse that lacks a table is built first.
+    """
+    warehouse, names = output_folder(spark, output_dir), tables_of(*LAYER_STEPS)
+    if not all(stored_table(spark, warehouse, name).is_complete() for name in names):
+        build_warehouse(spark, data_dir, warehouse, resume=True)
+    outdated = [name for name in names if is_made_from(name, "raw_weather")]
+    outcomes = dict.fromkeys(names, "kept") | dict.fromkeys(outdated, "rebuilt")
+    before = report_tables(spark, warehouse, outcomes).withColumnRenamed("row_count", "rows_before")
+
+    tables = _for_rebuilding(spark, data_dir, warehouse, outdated)
+    for step in steps_of(*LAYER_STEPS):
+        tables.publish([name for name in step if name in outdated], warehouse)
+    checks.run_and_store(tables.open(["silver_weather"]), warehouse)
+    return before.join(report_tables(spark, warehouse, outcomes), ["table_name", "layer", "outcome"])

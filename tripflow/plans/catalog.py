@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+import uuid
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.models import gold, reports, silver, vehicles
-from tripflow.session import side_by_side
+from tripflow.operators.joins import broadcast_if_small
+from tripflow.plans.ledger import TripLedger
+from tripflow.session import all_at_once, side_by_side
 from tripflow.sources import files
 from tripflow.sources.inputs import read_input
-from tripflow.sources.stored import StoredTable
+from tripflow.sources.stored import MAIN, StoredTable
 
 
 def _unchanged(rows: DataFrame) -> DataFrame:
@@ -23,13 +26,16 @@ class Model:
     """How a table is made. One without ``inputs`` is the input of the same name.
 
     A model without a ``layer`` is a shared step that is never stored. Tables that grow with the
-    trips are stored by the month of their ``date_column``.
+    trips are stored by their ``date_column``. A model is ``row_by_row`` if it never moves a row of
+    its first input to another task. With ``label_after``, the taxi label follows that column.
     """
 
     layer: str | None
     build: Callable[..., DataFrame] = _unchanged
     inputs: tuple[str, ...] = ()
     date_column: str | None = None
+    row_by_row: bool = False
+    label_after: str | None = None
 
 
 _CALENDAR = ("dim_weather", "dim_holiday")
@@ -42,27 +48,33 @@ MODELS = {
     "winning_trips": Model(None, silver.deduplicate, ("raw_taxi_trips",)),
     "clean_trips": Model(None, silver.clean, ("winning_trips",)),
     "label_lookup": Model(None, silver.label_lookup, ("clean_trips",)),
-    "silver_trips": Model("silver", silver.with_labels, ("clean_trips", "label_lookup"), "trip_date"),
+    "silver_trips": Model("silver", _unchanged, ("clean_trips",), "trip_date", label_after="company"),
     "silver_weather": Model("silver", silver.type_weather, ("raw_weather",)),
     "silver_holidays": Model("silver", silver.type_holidays, ("raw_holidays",)),
     "dim_weather": Model("gold", inputs=("silver_weather",)),
     "dim_holiday": Model("gold", inputs=("silver_holidays",)),
     "dim_community_area": Model("gold", inputs=("community_areas",)),
-    "trusted_trips": Model(None, gold.trusted, ("clean_trips",)),
-    "fact_taxi_trip": Model("gold", gold.trip_fact, ("silver_trips",), "trip_date"),
+    "trusted_trips": Model(None, gold.trusted, ("clean_trips",), row_by_row=True),
+    "fact_taxi_trip": Model(
+        "gold", gold.trip_fact, ("trusted_trips",), "trip_date", row_by_row=True, label_after="taxi_id"
+    ),
     "fact_daily_demand": Model("gold", gold.daily_demand, ("trusted_trips", *_CALENDAR)),
     "pickup_geospatial": Model("gold", gold.pickup_cells, ("clean_trips", *_DIMENSIONS), "trip_date"),
-    "vehicle_day_measures": Model("gold", vehicles.measure_days, ("clean_trips",), "activity_date"),
+    "vehicle_day_measures": Model(None, vehicles.measure_days, ("clean_trips",)),
     "identities": Model(None, vehicles.identity_lookup, ("label_lookup",)),
     "vehicle_activity_day": Model(
         "gold", vehicles.with_identity, ("vehicle_day_measures", "identities"), "activity_date"
     ),
     "daily_operations_kpis": Model("report", reports.operations_by_day, ("trusted_trips",)),
     "company_daily_performance": Model("report", reports.companies_by_day, ("trusted_trips",), "trip_date"),
-    "tip_earners_daily": Model("report", reports.taxis_by_day, ("fact_taxi_trip",), "trip_date"),
-    "executive_trip_table": Model("report", reports.wide_trips, ("trusted_trips", *_DIMENSIONS), "trip_date"),
+    "tip_earners_daily": Model("report", reports.taxis_by_day, ("trusted_trips", "label_lookup"), "trip_date"),
+    "executive_trip_table": Model(
+        "report", reports.wide_trips, ("trusted_trips", *_DIMENSIONS), "trip_date", row_by_row=True
+    ),
     "holiday_weather_impact": Model("report", reports.demand_by_kind_of_day, ("fact_daily_demand",)),
-    "vehicle_utilization_report": Model("report", reports.utilization, ("vehicle_activity_day",), "activity_date"),
+    "vehicle_utilization_report": Model(
+        "report", reports.utilization, ("vehicle_activity_day",), "activity_date", row_by_row=True
+    ),
     "daily_forecast_features": Model("report", gold.daily_totals, ("trusted_trips",)),
     "predictions": Model("ml", reports.type_predictions, ("prediction_runs",)),
     "forecast_dashboard": Model("report", reports.demand_beside_forecast, ("fact_daily_demand", "predictions")),
@@ -78,10 +90,38 @@ STAND_INS = {
 }
 
 
+def is_made_from(name: str, source: str) -> bool:
+    """Whether ``name`` is ``source`` or depends on it, however indirectly."""
+    return name == source or (name in MODELS and any(is_made_from(each, source) for each in MODELS[name].inputs))
+
+
+@dataclass(frozen=True)
+class LabelledTrips(StoredTable):
+    """A table of trips whose taxi labels lie beside it, in ``taxi_labels``, and are joined on reading.
+
+    One new taxi renumbers its company's later ones. Stored in the rows, labels would make nearly
+    every delivery rewrite all trips.
+    """
+
+    label_after: str = "company"
+
+    @property
+    def labels(self) -> StoredTable:
+        return StoredTable(self.spark, files.beside(self.path, "taxi_labels"))
+
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+        return silver.with_labels(self.scan(parts), self.labels.read(), self.label_after)
+
+
 def stored_table(spark: SparkSession, warehouse_dir: str, name: str) -> StoredTable:
     """The table ``name`` at its place in a warehouse: ``<warehouse_dir>/<layer>/<name>``."""
     model = MODELS[name]
-    return StoredTable(spark, files.join(warehouse_dir, model.layer, name), model.date_column)
+    place = spark, files.join(warehouse_dir, model.layer, name), model.date_column
+    return LabelledTrips(*place, model.label_after) if model.label_after else StoredTable(*place)
+
+
+def trip_ledger(spark: SparkSession, warehouse_dir: str) -> TripLedger:
+    return TripLedger(stored_table(spark, warehouse_dir, "silver_trips"), files.join(warehouse_dir, "silver", "ledger"))
 
 
 class Tables:
@@ -101,6 +141,7 @@ class Tables:
         self._warehouse_dir = str(warehouse_dir or data_dir)
         self._rebuild = rebuild
         self._frames: dict[str, DataFrame] = {}
+        self._adopted: dict[str, StoredTable] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -111,34 +152,79 @@ class Tables:
         """Several tables at once. An input with a wrong schema fails here, before anything is written."""
         return {name: self[name] for name in names}
 
-    def is_stored(self, name: str) -> bool:
-        """Whether the table is read as stored instead of being derived."""
-        if name not in STORED_TABLES or name in self._rebuild or STAND_INS.get(name) in self._rebuild:
-            return False
-        return stored_table(self.spark, self._warehouse_dir, name).is_complete()
+    def stored(self, name: str) -> StoredTable | None:
+        """The stored table from which ``name`` is read, if it is not derived."""
+        name = STAND_INS.get(name, name)
+        if name in self._adopted or name in self._rebuild or name not in STORED_TABLES:
+            return self._adopted.get(name)
+        table = stored_table(self.spark, self._warehouse_dir, name)
+        return table if table.is_complete() else None
 
     def use(self, name: str, rows: DataFrame) -> None:
-        """From now on take ``rows`` as the table ``name``."""
+        """From now on take ``rows`` as the table or step ``name``."""
         self._frames[name] = rows
-        self._frames.update({step: rows for step, table in STAND_INS.items() if table == name})
+
+    def adopt(self, name: str, table: StoredTable) -> None:
+        """From now on read ``name``, and the steps that it stands in for, from ``table``."""
+        self._adopted[name] = table
+        for outdated in (name, *(step for step, holder in STAND_INS.items() if holder == name)):
+            self._frames.pop(outdated, None)
 
     def publish(self, names: Collection[str], output_dir: str, **details: object) -> None:
         """Replace, side by side, stored tables that do not depend on each other.
 
-        Whatever is built from them afterwards reads the stored rows.
+        Whatever is built from them afterwards reads the stored rows. ``details`` go into their
+        records once all that belongs to them is written.
         """
 
         def publish_one(name: str) -> None:
-            self.use(name, stored_table(self.spark, output_dir, name).replace(self[name], **details))
+            table = stored_table(self.spark, output_dir, name)
+            if name == "silver_trips":
+                self._publish_silver_trips(trip_ledger(self.spark, output_dir))
+            elif isinstance(table, LabelledTrips):
+                self.expect_several_passes()
+                labels = self["label_lookup"]
+                table.replace(self._derive(name), self._is_by_part_already(name)).labels.replace(labels)
+            else:
+                table.replace(self[name], self._is_by_part_already(name))
+            table.note(stored_inputs=[each for each in MODELS[name].inputs if self.stored(each)], **details)
+            self.adopt(name, table)
 
         side_by_side(self.spark, publish_one, names)
 
-    def _load(self, name: str) -> DataFrame:
-        if name in STAND_INS and self.is_stored(STAND_INS[name]):
-            return self[STAND_INS[name]]
-        if self.is_stored(name):
-            return stored_table(self.spark, self._warehouse_dir, name).read()
+    def _publish_silver_trips(self, ledger: TripLedger) -> None:
+        """The record says which parts of bronze the trips have ``absorbed``, but only while the ledger is whole."""
+        table, bronze = ledger.trips, self.stored("raw_taxi_trips")
+        absorbed = sorted(bronze.parts()) if bronze else [MAIN]
+        self.expect_several_passes()
+        if table.is_complete():
+            table.note(ledger_id=None)
+        ledger.replace_trips(self["winning_trips"])
+        all_at_once(self.spark, ledger.rebuild_index, lambda: table.labels.replace(silver.fleet_roster(table.scan())))
+        table.note(ledger_id=uuid.uuid4().hex, absorbed=absorbed)
+
+    def expect_several_passes(self) -> None:
+        """Say that the trips will be passed over more than once, so that they are deduplicated only once."""
+        if "winning_trips" not in self._frames and not self.stored("clean_trips"):
+            self.use("winning_trips", silver.deduplicate(self["raw_taxi_trips"], reused=True))
+
+    def _is_by_part_already(self, name: str) -> bool:
+        model = MODELS[name]
+        return model.row_by_row and bool(self.stored(model.inputs[0]) or self._is_by_part_already(model.inputs[0]))
+
+    def _derive(self, name: str) -> DataFrame:
         model = MODELS.get(name)
         if model is None or not model.inputs:
             return read_input(self.spark, self._data_dir, name)
         return model.build(*(self[source] for source in model.inputs))
+
+    def _load(self, name: str) -> DataFrame:
+        if table := self.stored(name):
+            return table.scan() if name in STAND_INS else table.read()
+        if name == "label_lookup" and (trips := self.stored("silver_trips")):
+            return broadcast_if_small(trips.labels.read().select(*silver.LABEL_COLUMNS))
+        label_after = name in MODELS and MODELS[name].label_after
+        if label_after or is_made_from(name, "label_lookup"):
+            self.expect_several_passes()
+        rows = self._derive(name)
+        return silver.with_labels(rows, self["label_lookup"], label_after) if label_after else rows

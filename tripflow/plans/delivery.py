@@ -1,122 +1,121 @@
-"""Apply a late delivery of trips to whatever tables are stored, with the outcome of a full rebuild.
+"""Apply late deliveries of trips to whatever tables are stored, with the outcome of a full rebuild.
 
-The delivery is landed in bronze, and what it changes is worked out from the raw rows alone, never
-from the state of a derived table. So a run that is repeated, or restarted after a failure between
-two tables, ends with the same tables.
+A delivery is landed as a part of the bronze table, under a name that its content gives it. What it
+changes is worked out once, from the silver ledger, and stored. It counts as absorbed only after the
+last table is written, and every run first finishes the parts that are not. So neither a repeat nor a
+failure at any point loses or doubles a trip, and no earlier raw row is read again.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.logic import first_match
-from tripflow.models import gold
+from tripflow.models import silver
 from tripflow.models.silver import TRIP_KEY
 from tripflow.models.vehicles import VEHICLE_DAY_KEY
 from tripflow.operators.joins import broadcast_if_small
-from tripflow.plans import refresh
-from tripflow.plans.build import LAYER_STEPS, build_warehouse, report_tables, tables_of
-from tripflow.plans.catalog import MODELS, STAND_INS, Tables, stored_table
-from tripflow.sources import files, schemas
-from tripflow.sources.inputs import input_path, read_input
+from tripflow.plans.build import LAYER_STEPS, report_tables, steps_of, tables_of
+from tripflow.plans.catalog import Tables, stored_table, trip_ledger
+from tripflow.plans.ledger import cleaned_changes
+from tripflow.plans.refresh import refresh_tables
+from tripflow.sources import files
+from tripflow.sources.inputs import read_input
 from tripflow.sources.scratch import checkpointed, output_folder
-from tripflow.sources.stored import IncompleteTable, Months, StoredTable
-
-# Tables that carry taxi labels. Labels depend on the whole fleet, so these need silver to be stored.
-_LABELLED_TRIP_TABLES = ("fact_taxi_trip", "tip_earners_daily")
-_LABELLED_DAY_TABLES = ("vehicle_activity_day", "vehicle_utilization_report")
-
-# Tables whose rows for a date come from that date's trips alone.
-_PER_DATE_TABLES = ("pickup_geospatial", "company_daily_performance", "executive_trip_table")
-
-# Tables with one row per day, which are simply rebuilt, in these steps.
-_DAILY_STEPS = (
-    ("fact_daily_demand", "daily_operations_kpis", "daily_forecast_features"),
-    ("holiday_weather_impact", "forecast_dashboard"),
-)
-
-
-def land_delivery(bronze: StoredTable, data_dir: str) -> tuple[DataFrame, str]:
-    """Store ``late_taxi_trips`` in a subfolder of the bronze table, and return it with that folder's name.
-
-    The name comes from the delivery's files, so landing it again replaces it instead of adding it twice.
-    """
-    source = input_path(data_dir, "late_taxi_trips")
-    delivery = read_input(bronze.spark, data_dir, "late_taxi_trips")
-    digest = hashlib.sha256(repr((source, files.fingerprint(bronze.spark, source))).encode())
-    subfolder = f"delivery-{digest.hexdigest()[:16]}"
-    delivery.write.mode("overwrite").parquet(files.join(bronze.path, subfolder))
-    return delivery, subfolder
-
-
-def _raw_so_far(bronze: StoredTable, data_dir: str, without: str | None = None) -> DataFrame:
-    """The raw trips of all deliveries but one. The first is read from ``data_dir`` if it was never landed."""
-    parts = [] if bronze.is_complete() else [read_input(bronze.spark, data_dir, "raw_taxi_trips")]
-    if files.exists(bronze.spark, bronze.path):
-        landed = bronze.spark.read.schema(schemas.TRIPS).option("recursiveFileLookup", True).parquet(bronze.path)
-        parts.append(landed.where(~F.col("_metadata.file_path").contains(f"/{without}/")) if without else landed)
-    return reduce(DataFrame.union, parts)
+from tripflow.sources.stored import StoredTable
+
+
+def content_name(delivery: DataFrame) -> str:
+    """A name that depends on the rows alone: not on their order, their files or where those lie."""
+    values = [*delivery.columns, *map(F.isnull, delivery.columns)]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(38, 0)")) for seed in (1, 2)]
+    return "delivery-" + hashlib.sha256(repr(tuple(delivery.agg(F.count("*"), *sums).first())).encode()).hexdigest()[:32]
+
+
+class _Warehouse:
+    """The bronze trips and the silver ledger of one warehouse. Either is first built if it is missing."""
+
+    def __init__(self, spark: SparkSession, warehouse_dir: str, data_dir: str):
+        self._spark, self._folder, self._data_dir = spark, warehouse_dir, data_dir
+        self.bronze = stored_table(spark, warehouse_dir, "raw_taxi_trips")
+        self._ledger = trip_ledger(spark, warehouse_dir)
+        if not self.bronze.is_complete():
+            Tables(spark, data_dir, warehouse_dir).publish(["raw_taxi_trips"], warehouse_dir)
+        if not self._ledger.trips.record().get("ledger_id"):
+            Tables(spark, warehouse_dir, rebuild=["silver_trips"]).publish(["silver_trips"], warehouse_dir)
+        self._ledger_id = self._ledger.trips.record()["ledger_id"]
+
+    def _worked_out(self, part: str, name: str) -> StoredTable:
+        return StoredTable(self._spark, files.join(self._ledger.state_dir, "deliveries", part, name))
+
+    def _is_worked_out(self, part: str) -> bool:
+        return self._worked_out(part, "roster").record().get("ledger_id") == self._ledger_id
+
+    def changes(self, part: str) -> DataFrame:
+        """What a part did to the cleaned trips; nothing, if silver was built with it."""
+        if self._is_worked_out(part):
+            return checkpointed(cleaned_changes(self._worked_out(part, "winners").read()))
+        return cleaned_changes(self.bronze.scan(()).withColumn("sign", F.lit(1)))
+
+    def catch_up(self) -> dict[str, DataFrame]:
+        """Absorb every part of bronze that is waiting, one that was begun first. Returns the changes of each."""
+        waiting = self.bronze.parts() - set(self._ledger.trips.record()["absorbed"])
+        in_order = sorted(waiting, key=lambda part: (not self._is_worked_out(part), part))
+        return {part: self._absorb(part) for part in in_order}
+
+    def _absorb(self, part: str) -> DataFrame:
+        trips, winners, roster = self._ledger.trips, self._worked_out(part, "winners"), self._worked_out(part, "roster")
+        if self._is_worked_out(part):
+            changes = self.changes(part)
+        else:
+            winners.replace(self._ledger.changes(self.bronze.scan([part])))
+            changes = checkpointed(cleaned_changes(winners.read()))
+            roster.replace(silver.roster_after(trips.labels.read(), changes), ledger_id=self._ledger_id)
+        self._ledger.apply(winners.read())
+        trips.labels.replace(roster.read())
+        refresh_tables(changes, self._folder, self._data_dir)
+        trips.note(absorbed=[*trips.record()["absorbed"], part])
+        return changes
+
+
+def absorb_landed_trips(spark: SparkSession, warehouse_dir: str, data_dir: str) -> list[str]:
+    """Carry what streams or failed runs left in bronze through to all tables. Returns the names of those parts."""
+    return list(_Warehouse(spark, str(warehouse_dir), data_dir).catch_up())
 
 
 def apply_delivery(spark: SparkSession, warehouse_dir: str, data_dir: str) -> DataFrame:
     """Bring every table that the warehouse holds up to date with ``late_taxi_trips``; return the trip changes."""
-    table = partial(stored_table, spark, warehouse_dir)
-
-    def held(names: Iterable[str]) -> list[str]:
-        return [name for name in names if files.exists(spark, table(name).path)]
-
-    has_silver = table("silver_trips").is_complete()
-    if not has_silver and held(["silver_trips", *_LABELLED_TRIP_TABLES, *_LABELLED_DAY_TABLES]):
-        raise IncompleteTable(f"{table('silver_trips').path} is needed to keep the taxi labels right")
-
-    delivery, subfolder = land_delivery(table("raw_taxi_trips"), data_dir)
-    earlier = _raw_so_far(table("raw_taxi_trips"), data_dir, without=subfolder)
-    changes = checkpointed(refresh.trip_changes(earlier, delivery))
-    trips = refresh.CurrentTrips(earlier.union(delivery), table("silver_trips") if has_silver else None)
-
-    def made_from(name: str, base: str, rows: DataFrame) -> DataFrame:
-        scope = Tables(spark, data_dir, warehouse_dir, rebuild=[name, "fact_taxi_trip"])
-        scope.use(base, rows)
-        return scope[name]
-
-    def follow(names: Iterable[str], base: str, months: Months) -> None:
-        for name in held(names):
-            table(name).replace_months(made_from(name, base, table(base).read(months)), months)
-
-    if has_silver:
-        labels, months = refresh.merge_trips(table("silver_trips"), changes)
-        follow(_LABELLED_TRIP_TABLES, "silver_trips", months)
-        for name in held(["vehicle_activity_day"]):
-            months = refresh.refresh_vehicle_days(table(name), trips, changes, labels)
-            follow(["vehicle_utilization_report"], name, months)
-    for name in held(["vehicle_day_measures"]):
-        refresh.refresh_vehicle_days(table(name), trips, changes)
-    for name in held(_PER_DATE_TABLES):
-        relevant = gold.trusted(changes) if "trusted_trips" in MODELS[name].inputs else changes
-        refresh.refresh_dates(table(name), trips, relevant, partial(made_from, name, "clean_trips"))
-    for step in _DAILY_STEPS:
-        whole = Tables(spark, data_dir, warehouse_dir, rebuild=step)
-        whole.use("raw_taxi_trips", trips.raw)
-        whole.publish(held(step), warehouse_dir)
+    delivery = read_input(spark, data_dir, "late_taxi_trips")
+    warehouse, part = _Warehouse(spark, str(warehouse_dir), data_dir), content_name(delivery)
+    absorbed = warehouse.catch_up()
+    if part not in warehouse.bronze.parts():
+        warehouse.bronze.put(part, delivery)
+        absorbed = warehouse.catch_up()
+    if part in absorbed:
+        return absorbed[part]
+    # A table may have been rebuilt from the first delivery alone since this one was absorbed.
+    changes = warehouse.changes(part)
+    refresh_tables(changes, str(warehouse_dir), data_dir)
     return changes
 
 
+def _build_missing(spark: SparkSession, data_dir: str, warehouse_dir: str, names: list[str]) -> None:
+    """Build those of ``names`` that the warehouse lacks, and the bronze and silver trips behind them."""
+    tables = Tables(spark, data_dir, warehouse_dir)
+    for step in steps_of(*LAYER_STEPS):
+        wanted = {"raw_taxi_trips", "silver_trips", *names}.intersection(step)
+        tables.publish([name for name in wanted if not tables.stored(name)], warehouse_dir)
+
+
 def _after_delivery(
     spark: SparkSession, data_dir: str, output_dir: str | None, name: str
 ) -> tuple[DataFrame, DataFrame]:
     """A table after the late delivery, and the trip changes. It is first built from ``data_dir`` if it is missing."""
     warehouse = output_folder(spark, output_dir)
-    first = Tables(spark, data_dir, warehouse)
-    if name in STAND_INS and first.is_stored(STAND_INS[name]):
-        name = STAND_INS[name]
-    elif not first.is_stored(name):
-        first.use("raw_taxi_trips", _raw_so_far(stored_table(spark, warehouse, "raw_taxi_trips"), data_dir))
-        first.publish([name], warehouse)
+    _build_missing(spark, data_dir, warehouse, [name])
     changes = apply_delivery(spark, warehouse, data_dir)
     return stored_table(spark, warehouse, name).read(), changes
 
@@ -136,17 +135,13 @@ def silver_trips_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def company_daily_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Update the stored company report after the late delivery, rewriting only the months it touches."""
+    """Update the stored company report after the late delivery, rewriting only the periods it touches."""
     return _after_delivery(spark, data_dir, output_dir, "company_daily_performance")[0]
 
 
 def vehicle_days_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Update the stored vehicle-days after the late delivery, including days that changed trips spill into.
-
-    Unless ``output_dir`` already has them, the days are stored without taxi labels, since one new
-    taxi would outdate those in every month.
-    """
-    days, _ = _after_delivery(spark, data_dir, output_dir, "vehicle_day_measures")
+    """Update the stored vehicle-days after the late delivery, including days that changed trips spill into."""
+    days, _ = _after_delivery(spark, data_dir, output_dir, "vehicle_activity_day")
     return days.select(
         *VEHICLE_DAY_KEY,
         "active_minutes",
@@ -161,10 +156,9 @@ def vehicle_days_refresh(spark: SparkSession, data_dir: str, output_dir: str | N
 def warehouse_delivery_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring all 21 tables up to date with the late delivery, and count the rows of each.
 
-    The warehouse is built from the first delivery unless ``output_dir`` already holds it.
+    Tables that ``output_dir`` lacks are first built from the first delivery.
     """
     warehouse, names = output_folder(spark, output_dir), tables_of(*LAYER_STEPS)
-    if not all(files.exists(spark, stored_table(spark, warehouse, name).path) for name in names):
-        build_warehouse(spark, data_dir, warehouse, resume=True)
+    _build_missing(spark, data_dir, warehouse, names)
     apply_delivery(spark, warehouse, data_dir)
-    return report_tables(Tables(spark, warehouse), dict.fromkeys(names, "current")).drop("outcome")
+    return report_tables(spark, warehouse, dict.fromkeys(names, "current")).drop("outcome")

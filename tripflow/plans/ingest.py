@@ -23,10 +23,10 @@ def _load(
     warehouse = output_folder(spark, output_dir)
     judged = staged(judged)
     quarantine = StoredTable(spark, files.join(warehouse, "quarantine", table))
-    refusals = quarantine.replace(responses.refused(judged)).count()
+    refusals = quarantine.replace(responses.refused(judged)).read().count()
     if refusals:
         log.warning("%d responses were not loaded into %s; see %s", refusals, table, quarantine.path)
-    return stored_table(spark, warehouse, table).replace(to_rows(judged))
+    return stored_table(spark, warehouse, table).replace(to_rows(judged)).read()
 
 
 def weather_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

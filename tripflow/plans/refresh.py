@@ -1,112 +1,93 @@
-"""Working out what a delivery of trips changes, and carrying that into stored tables.
+"""Carrying changed trips from the merged silver table into the tables that are made from it.
 
-No step adds to a stored figure: each recomputes the rows that it touches and replaces only their
-months. So any step can be repeated without harm.
+No step adds to a stored figure: each recomputes the rows that it touches, from the trips of those
+dates, and rewrites only their parts. So any step can be repeated without harm.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow import rules
-from tripflow.functions.clock import DAY, month_start
-from tripflow.models import silver, vehicles
-from tripflow.models.silver import TRIP_KEY, VERSION_ORDER
-from tripflow.operators.changes import apply_changes, signed_difference
-from tripflow.operators.dedup import first_of_keys, first_per_key
-from tripflow.operators.joins import broadcast_if_small, join_null_safe
-from tripflow.sources.scratch import checkpointed
-from tripflow.sources.stored import Months, StoredTable, months_of
+from tripflow.functions.clock import DAY
+from tripflow.models import gold, reports, silver, vehicles
+from tripflow.operators.joins import broadcast_if_small
+from tripflow.plans.catalog import LabelledTrips, Tables, is_made_from, stored_table
+from tripflow.session import side_by_side
+from tripflow.sources.stored import Dates, StoredTable, dates_of
 
+# Tables whose rows for a date come from that date's trips alone.
+_PER_DATE_TABLES = (
+    "fact_taxi_trip",
+    "fact_daily_demand",
+    "pickup_geospatial",
+    "daily_operations_kpis",
+    "company_daily_performance",
+    "tip_earners_daily",
+    "executive_trip_table",
+    "holiday_weather_impact",
+    "daily_forecast_features",
+    "forecast_dashboard",
+)
 
-def _winners(raw_trips: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The winning version in ``raw_trips`` of each key in ``wanted``."""
-    return first_of_keys(raw_trips, wanted, TRIP_KEY, VERSION_ORDER, F.col("trip_start_timestamp").cast("date"))
+# Tables of vehicle-days, and how each is shaped from those.
+_VEHICLE_DAY_TABLES = {"vehicle_activity_day": lambda days: days, "vehicle_utilization_report": reports.utilization}
 
 
-def trip_changes(earlier: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The cleaned trips that a delivery takes away (``sign`` -1) and brings (``sign`` +1).
+def _dates_with_other_labels(table: StoredTable, current: DataFrame) -> Dates:
+    return dates_of(table.scan().join(current, current.columns, "left_anti"), table.date_column)
 
-    ``earlier`` must be raw rows, not silver ones: an invalid version is in no silver table, yet
-    it still beats every version that sorts after it.
-    """
-    old_winners = _winners(earlier, delivery)
-    new_winners = first_per_key(old_winners.unionByName(delivery), TRIP_KEY, VERSION_ORDER)
-    return signed_difference(silver.clean(old_winners), silver.clean(new_winners))
-
-
-@dataclass(frozen=True)
-class CurrentTrips:
-    """The cleaned trips after a delivery, of which only the wanted ones are ever produced.
-
-    They come from the merged silver table if there is one, and else from the raw rows.
-    """
-
-    raw: DataFrame
-    stored: StoredTable | None
 
-    def pick(self, choose: Callable[[DataFrame], DataFrame], months: Months, spilling_in: bool = False) -> DataFrame:
-        """The trips that ``choose`` keeps, all of which start in ``months`` or are ``spilling_in`` to them."""
-        if self.stored is None:
-            return choose(silver.clean(_winners(self.raw, choose(silver.clean(self.raw)))))
-        if spilling_in:
-            longest = self.stored.read().where(rules.occupies_vehicle()).agg(F.max("trip_seconds")).first()[0]
-            reach_days = 31 + (longest or 0) // DAY
-            months = {m for m in self.stored.months() if any(0 <= (later - m).days <= reach_days for later in months)}
-        return choose(self.stored.read(months))
+def _trips_that_may_reach(trips: LabelledTrips, dates: Dates) -> DataFrame:
+    """The trips of the parts from which the longest trip on record could run into one of ``dates``."""
+    reach = (trips.labels.read().agg(F.max("longest_seconds")).first()[0] or 0) // DAY + 1
+    spans = [(str(datetime.date.fromordinal(max(date.toordinal() - reach, 1))), str(date)) for date in dates]
+    return trips.scan(part for part in trips.parts() if any(first[: len(part)] <= part <= last for first, last in spans))
 
 
-def merge_trips(table: StoredTable, changes: DataFrame) -> tuple[DataFrame, Months]:
-    """Apply :func:`trip_changes` to the silver trips. Returns the new labels and the months rewritten.
-
-    A taxi that joins or leaves a company renumbers the ones after it, so months without a changed
-    trip are rewritten too if they carry an outdated label.
-    """
-    changed_months = months_of(changes, "trip_date")
-    patched = apply_changes(table.read(changed_months), changes, [TRIP_KEY])
-    label_columns = ["company", "taxi_id", "taxi_label"]
-    labels_in_use = checkpointed(
-        patched.unionByName(table.read(table.months() - changed_months))
-        .select(month_start("trip_date").alias("month"), *label_columns)
-        .distinct()
-    )
-    labels = silver.label_lookup(labels_in_use)
-    months = changed_months | months_of(join_null_safe(labels_in_use, labels, label_columns, "left_anti"), "month")
-    table.replace_months(silver.with_labels(patched.unionByName(table.read(months - changed_months)), labels), months)
-    return labels, months
-
-
-def refresh_dates(
-    table: StoredTable, trips: CurrentTrips, changes: DataFrame, build: Callable[[DataFrame], DataFrame]
+def _refresh_vehicle_days(
+    tables: dict[str, StoredTable], trips: LabelledTrips, changes: DataFrame, labels: DataFrame
 ) -> None:
-    """Recompute the dates that gain or lose trips, in a table whose rows ``build`` makes date by date."""
-    dates = changes.agg(F.collect_set("trip_date")).first()[0]
-    months, is_touched = {date.replace(day=1) for date in dates}, F.col("trip_date").isin(dates)
-    fresh = build(trips.pick(lambda rows: rows.where(is_touched), months))
-    table.replace_months(table.read(months).where(~is_touched).unionByName(fresh), months)
-
-
-def refresh_vehicle_days(
-    table: StoredTable, trips: CurrentTrips, changes: DataFrame, labels: DataFrame | None = None
-) -> Months:
-    """Recompute the vehicle-days that an old or a new trip version touches. Returns the months rewritten.
-
-    A table with taxi labels needs the new ``labels``, and has its outdated ones replaced as well.
+    """Recompute the vehicle-days that an old or a new trip version touches, and replace outdated labels."""
+    key = list(vehicles.VEHICLE_DAY_KEY)
+    touched, identities = broadcast_if_small(vehicles.days_touched(changes)), vehicles.identity_lookup(labels)
+    dates = dates_of(touched, "activity_date")
+    nearby = vehicles.trips_touching(_trips_that_may_reach(trips, dates), touched)
+    fresh = vehicles.with_identity(vehicles.measure_days(nearby).join(touched, key, "left_semi"), identities)
+    for name, table in tables.items():
+        parts = table.parts_of(dates | _dates_with_other_labels(table, identities))
+        others = vehicles.with_identity(table.scan(parts).join(touched, key, "left_anti"), identities)
+        table.replace_parts(_VEHICLE_DAY_TABLES[name](fresh).unionByName(others), parts)
+
+
+def refresh_tables(changes: DataFrame, warehouse_dir: str, data_dir: str) -> None:
+    """Bring whichever gold and report tables the warehouse holds in line with silver, where ``changes`` touch them.
+
+    Dimensions and predictions that the warehouse lacks are taken from ``data_dir``.
     """
-    day_key = list(vehicles.VEHICLE_DAY_KEY)
-    touched = broadcast_if_small(vehicles.days_touched(changes))
-    months = months_of(touched, "activity_date")
-    nearby = trips.pick(lambda rows: vehicles.trips_touching(rows, touched), months, spilling_in=True)
-    fresh = vehicles.measure_days(nearby).join(touched, day_key, "left_semi")
-
-    if labels is not None:
-        identities = vehicles.identity_lookup(labels)
-        outdated = table.read(table.months() - months).join(identities, identities.columns, "left_anti")
-        months = months | months_of(outdated, "activity_date")
-    days = table.read(months).join(touched, day_key, "left_anti").select(*fresh.columns).union(fresh)
-    table.replace_months(days if labels is None else vehicles.with_identity(days, identities), months)
-    return months
+    spark = changes.sparkSession
+    table = partial(stored_table, spark, warehouse_dir)
+    trips, labels = table("silver_trips"), Tables(spark, warehouse_dir)["label_lookup"]
+
+    def refresh_dates(name: str) -> None:
+        stored = table(name)
+        dates = dates_of(gold.trusted(changes) if is_made_from(name, "trusted_trips") else changes, "trip_date")
+        derived = [name, "fact_taxi_trip", "fact_daily_demand"]
+        if "predictions" not in stored.record().get("stored_inputs", ()):
+            derived.append("predictions")
+        scope = Tables(spark, data_dir, warehouse_dir, rebuild=derived)
+        scope.use("clean_trips", trips.scan_dates(dates))
+        scope.use("label_lookup", labels)
+        stored.replace_dates(scope[name].select(*stored.scan(()).columns), dates, "trip_date")
+        if isinstance(stored, LabelledTrips):
+            stored.labels.replace(labels)
+        elif is_made_from(name, "label_lookup"):
+            parts = stored.parts_of(_dates_with_other_labels(stored, labels))
+            stored.replace_parts(silver.with_labels(stored.scan(parts), labels, "taxi_id"), parts)
+
+    side_by_side(spark, refresh_dates, [name for name in _PER_DATE_TABLES if table(name).is_complete()])
+    if held := {name: table(name) for name in _VEHICLE_DAY_TABLES if table(name).is_complete()}:
+        _refresh_vehicle_days(held, trips, changes, labels)

@@ -6,9 +6,10 @@ made from is read from ``data_dir`` if it is stored there, and derived from the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripflow.models import silver
+from tripflow.models import dimensions, silver
 from tripflow.plans.catalog import Tables
 from tripflow.quality import checks
 from tripflow.sources.scratch import output_folder, staged
@@ -117,3 +118,24 @@ def daily_forecast_features(spark: SparkSession, data_dir: str, output_dir: str
 def forecast_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Daily actuals beside the newest uploaded forecast."""
     return _rebuild(spark, data_dir, output_dir, "forecast_dashboard")
+
+
+def reconciled_trip_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the executive and pickup tables with every trip counted once, and report their daily totals.
+
+    A date's weather rows, and its holiday rows, are merged before the join instead of repeating its trips.
+    """
+    marts = ("executive_trip_table", "pickup_geospatial")
+    tables = Tables(spark, data_dir, rebuild=marts)
+    tables.expect_several_passes()
+    tables.use("dim_weather", dimensions.weather_per_date(tables["dim_weather"]))
+    tables.use("dim_holiday", dimensions.holidays_per_date(tables["dim_holiday"]))
+    tables.publish(marts, output_folder(spark, output_dir))
+
+    def daily(name: str, trips: Column, revenue: str) -> DataFrame:
+        conditions = ("weather_type", "is_raining", "is_snowing", "is_holiday", "holiday_name")
+        totals = {"row_count": F.count("*"), "total_trips": trips, "total_revenue": F.sum(revenue)}
+        days = tables[name].groupBy("trip_date", *conditions).agg(*(each.alias(n) for n, each in totals.items()))
+        return days.select(F.lit(name).alias("table_name"), "trip_date", *totals, *conditions)
+
+    return daily(marts[0], F.count("*"), "trip_total").union(daily(marts[1], F.sum("total_trips"), "total_revenue"))

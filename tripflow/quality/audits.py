@@ -64,7 +64,7 @@ def rejects(raw_trips: DataFrame) -> DataFrame:
 def rejected_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set aside every raw row that cleaning drops, whole and with the reason, in a quarantine table."""
     quarantine = StoredTable(spark, files.join(output_folder(spark, output_dir), "quarantine", "raw_taxi_trips"))
-    stored = quarantine.replace(rejects(Tables(spark, data_dir)["raw_taxi_trips"]))
+    stored = quarantine.replace(rejects(Tables(spark, data_dir)["raw_taxi_trips"])).read()
     return stored.select(TRIP_KEY, "taxi_id", *_TIMING, "trip_total", "reject_reason")
 
 

@@ -110,17 +110,27 @@ def require(table: str, rows: DataFrame) -> None:
 
 
 def run_and_store(tables: Mapping[str, DataFrame], warehouse_dir: str) -> DataFrame:
-    """Run every check, and store ``quality/violations`` and ``quality/results``, one row per check."""
-    found = reduce(DataFrame.union, (violations(name, tables[name]) for name in CHECKED_TABLES))
-    spark = found.sparkSession
-    stored = StoredTable(spark, files.join(warehouse_dir, "quality", "violations")).replace(found)
+    """Run every check on ``tables``, and store ``quality/violations`` and ``quality/results``, one row per check.
 
-    table_of = F.create_map(*[F.lit(text) for check in CHECKS for text in (check.name, check.table)])
+    What is stored of the checks on other tables stays.
+    """
+    found = reduce(DataFrame.union, (violations(name, rows) for name, rows in tables.items()))
+    spark, due = found.sparkSession, [check for check in CHECKS if check.table in tables]
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        table = StoredTable(spark, files.join(warehouse_dir, "quality", name))
+        is_due = F.col("check_name").isin([check.name for check in due])
+        if len(due) < len(CHECKS) and table.is_complete():
+            rows = rows.unionByName(table.read().where(~is_due))
+        return table.replace(rows).read().where(is_due)
+
+    table_of = F.create_map(*[F.lit(text) for check in due for text in (check.name, check.table)])
     none_yet = spark.range(1, numPartitions=1).select(F.explode(F.map_keys(table_of)), F.lit(0))
     results = (
-        stored.select("check_name", "violations")
+        store("violations", found)
+        .select("check_name", "violations")
         .union(none_yet)
         .groupBy("check_name", table_of[F.col("check_name")].alias("checked_table"))
         .agg(F.sum("violations").alias("violations"), (F.sum("violations") == 0).alias("passed"))
     )
-    return StoredTable(spark, files.join(warehouse_dir, "quality", "results")).replace(results)
+    return store("results", results)

@@ -15,6 +15,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+MAX_ACTIONS_AT_ONCE = 16
+
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -43,10 +45,20 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return builder.getOrCreate()
 
 
+def is_one_machine(spark: SparkSession) -> bool:
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]) -> list[Result]:
     """Submit a few independent Spark actions at once, so that small ones do not leave the cluster idle."""
     if len(items) <= 1:
         return [action(item) for item in items]
-    with ThreadPoolExecutor(len(items)) as pool:
+    with ThreadPoolExecutor(min(len(items), MAX_ACTIONS_AT_ONCE)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [each.result() for each in running]
+
+
+def all_at_once(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """As :func:`side_by_side`, for actions of different kinds."""
+    return side_by_side(spark, lambda action: action(), actions)

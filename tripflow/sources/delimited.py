@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tripflow.sources.inputs import SchemaMismatch
+
 # Quotes are doubled, as spreadsheets expect. Spark's defaults would trim values, drop NUL
 # characters next to quotes, and cut timestamps to milliseconds.
 _DIALECT = {
@@ -31,3 +35,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, free_text: bool
     """
     reader = spark.read.schema(schema).options(**_DIALECT)
     return reader.csv(path, multiLine=free_text, enforceSchema=False, mode="FAILFAST")
+
+
+def read_named_columns(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """Some columns, as text, of CSV made elsewhere: found by the header, among any others and in any order.
+
+    All files must have the same header. Records may span lines, so each file is read by one task.
+    """
+    dialect = {option: value for option, value in _DIALECT.items() if option != "lineSep"}
+    rows = spark.read.options(**dialect).csv(str(path), multiLine=True, enforceSchema=False, mode="FAILFAST")
+    if missing := [name for name in names if name not in rows.columns]:
+        raise SchemaMismatch(f"{path}: no column {', '.join(missing)}")
+    return rows.select(*names)

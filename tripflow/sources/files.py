@@ -5,17 +5,21 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_SPARE = ".spare"
+
 
 def join(folder: str, *names: str) -> str:
     return posixpath.join(str(folder), *names)
 
 
+def beside(path: str, name: str) -> str:
+    return join(posixpath.dirname(path), name)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -49,42 +53,28 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """As :func:`make_temporary_folder`, but the folder goes away as soon as the block ends."""
-    path = make_temporary_folder(spark, parent)
-    try:
-        yield path
-    finally:
-        system, location = _locate(spark, path)
-        system.delete(location, True)
-
-
-def move(spark: SparkSession, source: str, target: str) -> None:
-    system, location = _locate(spark, source)
-    if not system.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"could not move {source} to {target}")
-
-
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
-    """Store a small JSON document."""
-    system, location = _locate(spark, path)
-    stream = system.create(location, True)
-    try:
-        stream.write(json.dumps(note).encode())
-    finally:
-        stream.close()
+    """Store a small JSON document. It is written twice, so that one copy is whole if the writer is cut off."""
+    for copy in (path + _SPARE, path):
+        system, location = _locate(spark, copy)
+        stream = system.create(location, True)
+        try:
+            stream.write(json.dumps(note).encode())
+        finally:
+            stream.close()
 
 
 def read_note(spark: SparkSession, path: str) -> dict:
-    """Read a small JSON document; empty if it is absent or its writer was cut off."""
-    system, location = _locate(spark, path)
-    if not system.exists(location):
-        return {}
-    stream = system.open(location)
-    try:
-        return json.loads(bytes(stream.readAllBytes()))
-    except json.JSONDecodeError:
-        return {}
-    finally:
-        stream.close()
+    """Read a small JSON document; empty if it was never written."""
+    for copy in (path, path + _SPARE):
+        system, location = _locate(spark, copy)
+        if not system.exists(location):
+            break
+        stream = system.open(location)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        except json.JSONDecodeError:
+            continue
+        finally:
+            stream.close()
+    return {}

@@ -1,40 +1,52 @@
-"""A stored table: a Parquet folder that is replaced whole or month by month."""
+"""A stored table: a partitioned Parquet folder that is replaced whole or part by part.
+
+Every write to a complete table is one of Spark's dynamic overwrites, which swap in the new folders
+only once all tasks have succeeded. So a failed write leaves the old rows readable, and a table may
+be computed from itself.
+"""
 
 from __future__ import annotations
 
 import datetime
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripflow.functions.clock import month_start
+from tripflow.functions.logic import as_column
+from tripflow.session import is_one_machine, side_by_side
 from tripflow.sources import files
 
-MONTH = "storage_month"
+PART = "storage_part"
 RECORD_FILE = "_table.json"
-SWAP_FILE = "_swapped.json"
 
-# Each month is given by its first day. There are never more than the calendar has.
-Months = set[datetime.date]
+# The one part of a table that is not stored by date.
+MAIN = "main"
+
+# How much of a yyyy-MM-dd date names its part.
+PERIOD_LENGTHS = {"month": 7, "day": 10}
+PERIOD_SETTING = "spark.tripflow.storagePeriod"
+
+# There are never more than the calendar has.
+Dates = set[datetime.date]
 
 
 class IncompleteTable(RuntimeError):
-    """The table was never written, or its last write did not finish."""
+    """The table was never written, or has lost a part."""
 
 
-def months_of(rows: DataFrame, date: Column | str) -> Months:
-    return set(rows.agg(F.collect_set(month_start(date))).collect()[0][0])
+def dates_of(rows: DataFrame, date: Column | str) -> Dates:
+    return set(rows.agg(F.collect_set(as_column(date).cast("date"))).first()[0])
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``path``, with one subfolder per month of ``date_column`` if that is given.
+    """A table at ``path``, with one part per day or month of ``date_column`` if that is given.
 
-    A record with the schema is written after the data. A folder without it is half written, and
-    reading it fails instead of returning part of a table.
+    A record with the schema and the parts is written after the data. A folder without it is half
+    written, and reading it fails instead of returning part of a table.
     """
 
     spark: SparkSession
@@ -42,75 +54,126 @@ class StoredTable:
     date_column: str | None = None
 
     def record(self) -> dict:
-        """What was noted when the table was completed; empty if it was not."""
+        """What was noted when the table was completed, and since; empty if it never was."""
         return files.read_note(self.spark, files.join(self.path, RECORD_FILE))
 
+    def note(self, **details: object) -> None:
+        """Add to the record of a complete table."""
+        self._write_record(self._complete_record() | details)
+
     def is_complete(self) -> bool:
         return bool(self.record())
 
-    def months(self) -> Months:
-        """The months that have a folder. Fails if one was lost while it was being swapped."""
-        folders = [name.partition("=") for name in files.names_in(self.spark, self.path)]
-        present = {value for column, _, value in folders if column == MONTH}
-        if lost := set(files.read_note(self.spark, files.join(self.path, SWAP_FILE)).get("months", ())) - present:
+    def parts(self) -> set[str]:
+        """The parts that hold rows."""
+        return set(self._complete_record()["parts"])
+
+    def parts_of(self, dates: Iterable[datetime.date]) -> set[str]:
+        """The parts in which these dates belong. Their names sort as the dates do."""
+        length = PERIOD_LENGTHS[self._complete_record()["period"]]
+        return {date.isoformat()[:length] for date in dates}
+
+    def scan(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """The rows in the table's files, or in those of some parts, in which case no others are even listed."""
+        record = self._complete_record()
+        held = {f"{PART}={part}" for part in record["parts"]}
+        if lost := held - set(files.names_in(self.spark, self.path)):
             raise IncompleteTable(f"{self.path} has lost {', '.join(sorted(lost))} and must be rebuilt")
-        return set(map(datetime.date.fromisoformat, present))
-
-    def read(self, months: Collection[datetime.date] | None = None) -> DataFrame:
-        """The table's rows, or those of some months, in which case no other month's files are even listed."""
-        record = self.record()
-        if not record:
-            raise IncompleteTable(self.path)
-        paths = [self.path]
-        if self.date_column:
-            wanted = self.months() if months is None else self.months() & set(months)
-            paths = [files.join(self.path, f"{MONTH}={month}") for month in sorted(wanted)]
-        reader = self.spark.read.schema(StructType.fromJson(record["schema"]))
-        rows = reader.option("recursiveFileLookup", True).parquet(*paths)
-        return rows.where(F.col(self.date_column).isNotNull()) if self.date_column else rows
-
-    def replace(self, rows: DataFrame, **details: object) -> DataFrame:
-        """Replace the whole table and return it as stored. ``details`` go into its record."""
-        writer = self._by_month(rows).write.partitionBy(MONTH) if self.date_column else rows.write
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
-        self._write_record(rows.schema, **details)
-        return self.read()
+        wanted = held if parts is None else held & {f"{PART}={part}" for part in parts}
+        reader = self.spark.read.schema(StructType.fromJson(record["schema"])).option("recursiveFileLookup", True)
+        return reader.parquet(*(files.join(self.path, folder) for folder in sorted(wanted)))
 
-    def create_if_absent(self, schema: StructType) -> None:
-        """Begin an empty table that is to be filled month by month."""
-        if not self.is_complete():
-            self._write_record(schema)
+    def scan_dates(self, dates: Collection[datetime.date]) -> DataFrame:
+        return self.scan(self.parts_of(dates)).where(self._is_on(dates))
 
-    def append(self, rows: DataFrame) -> Months:
-        """Add rows, and return the months that they went to."""
-        return self._write_months(self._by_month(rows), "append")
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """The table's rows. Unless a kind of table keeps a column elsewhere, they are what :meth:`scan` finds."""
+        return self.scan(parts)
 
-    def replace_months(self, rows: DataFrame, months: Collection[datetime.date]) -> None:
-        """Make ``rows`` the whole content of ``months``; the files of other months stay as they are.
+    def replace(self, rows: DataFrame, by_part_already: bool = False, **details: object) -> StoredTable:
+        """Replace the whole table. ``details`` go into its record.
 
-        ``rows`` may be computed from this table: Spark swaps the folders only once all tasks have
-        succeeded. It swaps only folders that it has a row for, so a month left empty gets one row
-        of nulls, which :meth:`read` hides.
+        Rows that come straight from a table stored by the same dates are ``by_part_already``, and
+        are written without a shuffle.
         """
-        if not months:
-            return
-        swapped = self.months() & set(months)
-        files.write_note(self.spark, files.join(self.path, SWAP_FILE), {"months": sorted(map(str, swapped))})
-        emptied = swapped - self._write_months(self._by_month(rows), "overwrite")
-        if emptied:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema]
-            markers = self.spark.range(1).select(*nulls, F.explode(F.lit(sorted(emptied))).alias(MONTH))
-            self._write_months(markers, "overwrite")
-
-    def _by_month(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gives a small month one file and spreads a large one over many tasks.
-        return rows.withColumn(MONTH, month_start(self.date_column)).hint("rebalance", MONTH)
-
-    def _write_months(self, rows: DataFrame, mode: str) -> Months:
+        layout, earlier = self._new_layout(), self.record()
+        written = self._write(self._with_part(rows, layout, not by_part_already), "dynamic" if earlier else "static")
+        self._empty(set(earlier.get("parts") or [MAIN] * (not written)) - written, rows.schema)
+        self._write_record({"schema": rows.schema.jsonValue(), "parts": sorted(written), **layout, **details})
+        return self
+
+    def create_if_absent(self, schema: StructType) -> None:
+        """Begin an empty table that is to be filled part by part."""
+        if not self.is_complete():
+            self._write_record({"schema": schema.jsonValue(), "parts": [], **self._new_layout()})
+
+    def append(self, rows: DataFrame) -> set[str]:
+        """Add rows, and return the parts that they went to."""
+        written = self._write(self._with_part(rows, self._complete_record()), "append")
+        self.note(parts=sorted(self.parts() | written))
+        return written
+
+    def put(self, part: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of one named part of a table that is not stored by date."""
+        self._replace_parts(rows.withColumn(PART, F.lit(part)), {part})
+
+    def replace_parts(self, rows: DataFrame, parts: set[str]) -> None:
+        """Make ``rows`` the whole content of ``parts``; the files of other parts stay as they are."""
+        if parts:
+            self._replace_parts(self._with_part(rows, self._complete_record()), parts)
+
+    def replace_dates(self, rows: DataFrame, dates: Collection[datetime.date], date_column: str | None = None) -> None:
+        """Make ``rows`` all that the table holds for ``dates``, rewriting only the parts with those dates."""
+        parts = self.parts_of(dates) if self.date_column else {MAIN for _ in dates}
+        self.replace_parts(self.scan(parts).where(~self._is_on(dates, date_column)).unionByName(rows), parts)
+
+    def _new_layout(self) -> dict:
+        # On one machine, a thousand small folders would cost more than finer updates save.
+        default = "month" if is_one_machine(self.spark) else "day"
+        return {"period": self.spark.conf.get(PERIOD_SETTING, default)} if self.date_column else {}
+
+    def _part(self, layout: dict) -> Column | None:
+        if not self.date_column:
+            return None
+        return F.substring(F.col(self.date_column).cast("date").cast("string"), 1, PERIOD_LENGTHS[layout["period"]])
+
+    def _with_part(self, rows: DataFrame, layout: dict, gather: bool = True) -> DataFrame:
+        if (part := self._part(layout)) is None:
+            return rows.withColumn(PART, F.lit(MAIN))
+        # Rebalancing gives a small part one file and spreads a large one over many tasks.
+        return rows.withColumn(PART, part).hint("rebalance", PART) if gather else rows.withColumn(PART, part)
+
+    def _is_on(self, dates: Collection[datetime.date], date_column: str | None = None) -> Column:
+        listed = ", ".join(f"DATE '{date}'" for date in sorted(dates))
+        return F.expr(f"date({date_column or self.date_column}) IN ({listed})") if dates else F.lit(False)
+
+    def _replace_parts(self, rows: DataFrame, parts: set[str]) -> None:
+        held, written = self.parts(), self._write(rows, "dynamic")
+        self._empty((held & parts) - written, rows.drop(PART).schema)
+        self.note(parts=sorted((held - parts) | written))
+
+    def _write(self, rows: DataFrame, how: str) -> set[str]:
         written = Observation()
-        writer = rows.observe(written, F.collect_set(MONTH).alias("months")).write.partitionBy(MONTH)
-        writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        return set(written.get["months"])
+        writer = rows.observe(written, F.collect_set(PART).alias("parts")).write.partitionBy(PART)
+        if how == "append":
+            writer.mode("append").parquet(self.path)
+        else:
+            writer.mode("overwrite").option("partitionOverwriteMode", how).parquet(self.path)
+        return set(written.get["parts"])
+
+    def _empty(self, parts: set[str], schema: StructType) -> None:
+        """Spark swaps only the folders that it has a row for. The others get a file without rows."""
+        nothing = self.spark.read.schema(schema).parquet()
+
+        def overwrite(part: str) -> None:
+            nothing.write.mode("overwrite").parquet(files.join(self.path, f"{PART}={part}"))
+
+        side_by_side(self.spark, overwrite, parts)
+
+    def _complete_record(self) -> dict:
+        if record := self.record():
+            return record
+        raise IncompleteTable(self.path)
 
-    def _write_record(self, schema: StructType, **details: object) -> None:
-        files.write_note(self.spark, files.join(self.path, RECORD_FILE), {"schema": schema.jsonValue(), **details})
+    def _write_record(self, record: dict) -> None:
+        files.write_note(self.spark, files.join(self.path, RECORD_FILE), record)

@@ -1,24 +1,24 @@
-"""Reading an inbox of trip files as a stream, and replaying stored trips through one."""
+"""Reading trip files as a stream: those that arrive in an inbox, or those of a folder of inputs."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripflow.sources import files, schemas
-from tripflow.sources.inputs import read_input
-from tripflow.sources.scratch import output_folder, shared_folder
+from tripflow.sources.inputs import input_path, read_input
 
 # Takes the stream of trips and the output folder.
 StreamJob = Callable[[DataFrame, str], DataStreamWriter]
 
-REPLAY_DELIVERIES = 4
+# Takes what :func:`stream_inputs` takes, and returns once the job has seen all of those trips.
+Feed = Callable[[SparkSession, StreamJob, str, Sequence[str], str], None]
 
-# Keeps a replayed delivery in enough files for many tasks to share.
-ROWS_PER_FILE = 250_000
+BATCH_BYTES_SETTING = "spark.tripflow.batchBytes"
+DEFAULT_BATCH_BYTES = 64 * 1024**3
 
 
 def read_inbox(spark: SparkSession, inbox_dir: str, **options: object) -> DataFrame:
@@ -32,58 +32,26 @@ def live_path(output_dir: str, name: str) -> str:
     return files.join(output_dir, "live", name)
 
 
-def _progress_path(output_dir: str, job: StreamJob) -> str:
-    """Where a job keeps its offsets and state: under its own name, beside the tables that they describe."""
-    return files.join(live_path(output_dir, "_progress"), job.__name__)
-
-
 def start(job: StreamJob, trips: DataFrame, output_dir: str, **trigger: object) -> StreamingQuery:
-    """Start or resume a job on a stream of trips; ``trigger`` is as for ``DataStreamWriter.trigger``."""
-    writer = job(trips, str(output_dir)).option("checkpointLocation", _progress_path(output_dir, job))
-    return (writer.trigger(**trigger) if trigger else writer).start()
+    """Start or resume a job on a stream of trips; ``trigger`` is as for ``DataStreamWriter.trigger``.
 
-
-def _cut_into_deliveries(trips: DataFrame, count: int, waiting: str) -> list[str]:
-    """Store ``trips``, unchanged, as up to ``count`` folders of about equal size in their order of arrival."""
-    spark = trips.sparkSession
-    numbered = trips.withColumn("_arrival", F.monotonically_increasing_id())
-    cuts = numbered.approxQuantile("_arrival", [part / count for part in range(1, count)], 0.01) if count > 1 else []
-    delivery = sum(((F.col("_arrival") > cut).cast("int") for cut in cuts), F.lit(0))
-    writer = numbered.withColumn("delivery", delivery).drop("_arrival").write.partitionBy("delivery")
-    writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(waiting)
-    folders = [files.join(waiting, f"delivery={number}") for number in range(count)]
-    return [folder for folder in folders if files.exists(spark, folder)]
+    The job keeps its offsets and state under its own name, beside the tables that they describe.
+    """
+    progress = files.join(live_path(output_dir, "_progress"), job.__name__)
+    writer = job(trips, str(output_dir)).option("checkpointLocation", progress)
+    return (writer.trigger(**trigger) if trigger else writer).start()
 
 
-def replay(
-    spark: SparkSession, job: StreamJob, data_dir: str, output_dir: str | None, with_late_trips: bool = False
-) -> str:
-    """Fill a job's tables from the stored trips, and return the folder that they are in.
+def stream_inputs(spark: SparkSession, job: StreamJob, data_dir: str, names: Sequence[str], output_dir: str) -> None:
+    """Run a job over the files of the named inputs, one input after the other, reading them where they lie.
 
-    Copies of the trips arrive in several batches, and the job is stopped and resumed once: before
-    the late delivery if that is wanted, and else halfway. A replay thus also shows that the job can
-    pick up from its checkpoint before it is left to run unattended.
+    A batch has at most ``spark.tripflow.batchBytes``, or else one file. Files that the job has seen
+    are skipped, so calling this again only catches up.
     """
-    folder = output_folder(spark, output_dir)
-    if files.exists(spark, _progress_path(folder, job)):
-        raise FileExistsError(f"{job.__name__} has already run in {folder}; a replay would count trips twice")
-
-    with files.temporary_folder(spark, shared_folder(spark)) as scratch:
-
-        def cut(name: str, count: int) -> list[str]:
-            return _cut_into_deliveries(read_input(spark, data_dir, name), count, files.join(scratch, name))
-
-        first = cut("raw_taxi_trips", REPLAY_DELIVERIES)
-        half = len(first) // 2
-        sittings = (first, cut("late_taxi_trips", 1)) if with_late_trips else (first[:half], first[half:])
-
-        inbox = files.make_temporary_folder(spark, scratch)
-        for sitting, deliveries in enumerate(sittings):
-            query = start(job, read_inbox(spark, inbox), folder)
-            try:
-                for number, delivery in enumerate(deliveries):
-                    files.move(spark, delivery, files.join(inbox, f"{sitting}-{number}"))
-                    query.processAllAvailable()
-            finally:
-                query.stop()
-    return folder
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    for name in names:
+        read_input(spark, data_dir, name)
+        # A stream takes a single file only if it is named by a pattern.
+        pattern = re.sub(r"[\\*?\[\]{}]|.$", lambda special: "\\" + special[0], input_path(data_dir, name))
+        trips = read_inbox(spark, pattern, maxBytesPerTrigger=batch_bytes)
+        start(job, trips, output_dir, availableNow=True).awaitTermination()

@@ -9,14 +9,20 @@ from pyspark.sql.streaming import DataStreamWriter
 from tripflow import rules
 from tripflow.functions.clock import month_start
 from tripflow.functions.logic import counts, sum_or_zero
-from tripflow.sources import schemas
+from tripflow.plans.catalog import stored_table
+from tripflow.sources.scratch import output_folder
 from tripflow.sources.stored import StoredTable
-from tripflow.streaming.inbox import live_path, replay
+from tripflow.streaming.inbox import Feed, live_path, stream_inputs
 
 
 def land_trips(trips: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Append every arriving row to ``live/raw_taxi_trips``. The file sink's log makes that exactly once."""
-    return trips.writeStream.format("parquet").option("path", live_path(output_dir, "raw_taxi_trips"))
+    """Append every arriving row to ``bronze/raw_taxi_trips``, which the batch jobs read.
+
+    Each batch is a part of its own, so one that is repeated after a failure replaces itself.
+    """
+    bronze = stored_table(trips.sparkSession, output_dir, "raw_taxi_trips")
+    bronze.create_if_absent(trips.schema)
+    return trips.writeStream.foreachBatch(lambda batch, batch_id: bronze.put(f"stream-{batch_id:08}", batch))
 
 
 def _counters(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -49,10 +55,13 @@ def read_counters(spark: SparkSession, output_dir: str) -> DataFrame:
     return _counters(spark, output_dir).read()
 
 
-def stream_trip_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land the trips as a stream, stop, resume with the late delivery, and sum up the table by month."""
-    folder = replay(spark, land_trips, data_dir, output_dir, with_late_trips=True)
-    landed = spark.read.schema(schemas.TRIPS).parquet(live_path(folder, "raw_taxi_trips"))
+def stream_trip_landing(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = stream_inputs
+) -> DataFrame:
+    """Land the trips in bronze as a stream, stop, resume with the late delivery, and sum up the table by month."""
+    folder = output_folder(spark, output_dir)
+    feed(spark, land_trips, data_dir, ["raw_taxi_trips", "late_taxi_trips"], folder)
+    landed = stored_table(spark, folder, "raw_taxi_trips").read()
     return landed.groupBy(month_start("trip_start_timestamp").alias("month_start")).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("unique_key").alias("distinct_keys"),
@@ -60,6 +69,10 @@ def stream_trip_landing(spark: SparkSession, data_dir: str, output_dir: str | No
     )
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = stream_inputs
+) -> DataFrame:
     """Count missing, inconsistent and suspicious values per UTC day while the raw trips stream in."""
-    return read_counters(spark, replay(spark, monitor_quality, data_dir, output_dir))
+    folder = output_folder(spark, output_dir)
+    feed(spark, monitor_quality, data_dir, ["raw_taxi_trips"], folder)
+    return read_counters(spark, folder)

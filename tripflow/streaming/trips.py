@@ -1,129 +1,85 @@
-"""Cleaned trips and daily demand, kept current while raw rows arrive repeated and out of order."""
+"""Cleaned trips and daily demand, kept current while raw rows arrive repeated and out of order.
 
-from __future__ import annotations
+Both jobs keep a ledger of winning versions. A batch looks up its own keys, chooses among their
+versions alone, and rewrites only the dates on which a winner changes.
+"""
 
-import datetime
-from collections.abc import Callable
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tripflow import rules
 from tripflow.functions.logic import sum_or_zero
 from tripflow.models import gold, silver
 from tripflow.models.dimensions import with_holiday_flag
-from tripflow.models.silver import TRIP_KEY, VERSION_ORDER
-from tripflow.operators.dedup import keep_first
-from tripflow.operators.joins import broadcast_if_small
+from tripflow.models.silver import TRIP_KEY
 from tripflow.plans.catalog import Tables
-from tripflow.sources.scratch import cached
-from tripflow.sources.stored import Months, StoredTable, months_of
-from tripflow.streaming.inbox import live_path, replay
-
-# Winners are stored by their local start date, and those without a start under this one.
-UNDATED = datetime.date(1970, 1, 1)
-
-# Demand depends on no column after the total, so neither does the choice among versions.
-_DEMAND_COLUMNS = (TRIP_KEY, *VERSION_ORDER[: VERSION_ORDER.index("trip_total") + 1])
-
-
-def _filing_date() -> Column:
-    return F.coalesce(silver.local_start().cast("date"), F.lit(UNDATED)).alias("filing_date")
-
-
-def _winners(spark: SparkSession, output_dir: str, name: str) -> StoredTable:
-    return StoredTable(spark, live_path(output_dir, name), "filing_date")
-
-
-def _merge(
-    winners: StoredTable, batch: DataFrame, as_raw: Callable[[DataFrame], DataFrame] = lambda stored: stored
-) -> tuple[DataFrame, Months]:
-    """The new winners of the months that a batch touches, and those months.
-
-    They are the months of the batch's own rows and any other that holds one of its keys. Of all
-    remaining months only the key column is read.
-    """
-    months = months_of(batch, _filing_date())
-    if other_months := winners.months() - months:
-        key_hashes = broadcast_if_small(batch.select(F.xxhash64(TRIP_KEY).alias("key_hash")).distinct())
-        rivals = winners.read(other_months).join(key_hashes, F.xxhash64(TRIP_KEY) == F.col("key_hash"), "left_semi")
-        months |= months_of(rivals, "filing_date")
-    versions = as_raw(winners.read(months)).select(*batch.columns).union(batch)
-    return keep_first(versions, TRIP_KEY, [name for name in VERSION_ORDER if name in batch.columns]), months
+from tripflow.plans.ledger import TripLedger
+from tripflow.sources import files
+from tripflow.sources.scratch import cached, output_folder
+from tripflow.sources.stored import StoredTable, dates_of
+from tripflow.streaming.inbox import Feed, live_path, stream_inputs
 
 
-def _described(winners: DataFrame) -> DataFrame:
-    is_valid = F.coalesce(rules.is_valid_trip(), F.lit(False)).alias("is_valid")
-    return silver.describe(winners, is_valid, F.col("company").alias("reported_company"), _filing_date())
+def _ledger(spark: SparkSession, output_dir: str, name: str) -> TripLedger:
+    trips = StoredTable(spark, live_path(output_dir, name), "trip_date")
+    return TripLedger(trips, live_path(output_dir, f"{name}_ledger"))
 
 
-def _as_reported(described: DataFrame) -> DataFrame:
-    return described.withColumn("company", F.col("reported_company"))
+def _merge(ledger: TripLedger, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Merge a batch and return its changes. They are stored first, so that a restart finds the same ones."""
+    pending = StoredTable(ledger.trips.spark, files.join(ledger.state_dir, "last_changes"))
+    if pending.record().get("batch_id") != batch_id:
+        with cached(batch):
+            pending.replace(ledger.changes(batch), batch_id=batch_id)
+    ledger.apply(pending.read())
+    return pending.read()
 
 
 def upsert_trips(trips: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Keep ``live/clean_trips``: the silver trips, but for the label, which depends on the whole fleet.
-
-    An invalid winner stays in the table with ``is_valid`` false, so that it goes on blocking the
-    versions that sort after it. :func:`read_clean_trips` leaves those rows out.
-    """
-    table = _winners(trips.sparkSession, output_dir, "clean_trips")
-    table.create_if_absent(_described(trips).schema)
-
-    def apply(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            merged, months = _merge(table, batch, _as_reported)
-            table.replace_months(_described(merged), months)
-
-    return trips.writeStream.foreachBatch(apply)
+    """Keep ``live/clean_trips``: the silver trips, but for the label, which depends on the whole fleet."""
+    ledger = _ledger(trips.sparkSession, output_dir, "clean_trips")
+    ledger.create_if_absent()
+    return trips.writeStream.foreachBatch(lambda batch, batch_id: _merge(ledger, batch, batch_id))
 
 
 def read_clean_trips(spark: SparkSession, output_dir: str) -> DataFrame:
-    stored = _winners(spark, output_dir, "clean_trips").read()
-    return stored.where("is_valid").drop("is_valid", "reported_company", "filing_date")
+    return _ledger(spark, output_dir, "clean_trips").trips.read()
 
 
-def _demand(winners: DataFrame) -> DataFrame:
-    return (
-        winners.where(rules.is_valid_trip() & ~rules.has_fare_anomaly() & ~rules.is_implausibly_slow())
-        .groupBy(_filing_date().alias("trip_date"))
-        .agg(gold.total_trips(), sum_or_zero("trip_total").alias("revenue"))
-    )
+def _demand(clean_trips: DataFrame) -> DataFrame:
+    revenue = sum_or_zero("trip_total").alias("revenue")
+    return gold.trusted(clean_trips).groupBy("trip_date").agg(gold.total_trips(), revenue)
 
 
 def _demand_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    return StoredTable(spark, live_path(output_dir, "daily_demand"), "trip_date")
+    return StoredTable(spark, live_path(output_dir, "daily_demand"))
 
 
 def track_demand(trips: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Keep ``live/daily_demand``, adding up each touched month anew from a slim table of winners.
-
-    The totals are written first. Until the winners are, they still show which month a displaced
-    trip came from, so a restart in between finds the same months again.
-    """
-    slim = trips.select(*_DEMAND_COLUMNS)
-    winners = _winners(trips.sparkSession, output_dir, "demand_trips")
-    winners.create_if_absent(slim.select("*", _filing_date()).schema)
-    demand = _demand_table(trips.sparkSession, output_dir)
-    demand.create_if_absent(_demand(slim).schema)
+    """Keep ``live/daily_demand``, adding up anew each date that gains or loses a trusted trip."""
+    ledger, demand = _ledger(trips.sparkSession, output_dir, "demand_trips"), _demand_table(trips.sparkSession, output_dir)
+    ledger.create_if_absent()
+    demand.create_if_absent(_demand(ledger.trips.scan(())).schema)
 
-    def apply(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            merged, months = _merge(winners, batch)
-            demand.replace_months(_demand(merged), months)
-            winners.replace_months(merged.select("*", _filing_date()), months)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        dates = dates_of(gold.trusted(silver.clean(_merge(ledger, batch, batch_id))), "trip_date")
+        demand.replace_dates(_demand(ledger.trips.scan_dates(dates)), dates, "trip_date")
 
-    return slim.writeStream.foreachBatch(apply)
+    return trips.writeStream.foreachBatch(apply)
 
 
 def read_demand(spark: SparkSession, output_dir: str) -> DataFrame:
     return _demand_table(spark, output_dir).read()
 
 
-def stream_silver_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_silver_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = stream_inputs
+) -> DataFrame:
     """Stream the raw trips into a cleaned, deduplicated table, and return its main columns."""
-    return read_clean_trips(spark, replay(spark, upsert_trips, data_dir, output_dir)).select(
+    folder = output_folder(spark, output_dir)
+    feed(spark, upsert_trips, data_dir, ["raw_taxi_trips"], folder)
+    return read_clean_trips(spark, folder).select(
         TRIP_KEY,
         "taxi_id",
         "trip_start_datetime",
@@ -138,10 +94,13 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
     )
 
 
-def stream_daily_demand(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_demand(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = stream_inputs
+) -> DataFrame:
     """Stream the raw trips into daily trusted demand, which ends at the totals of the batch build.
 
     Holidays are marked on reading, so a corrected holiday list needs no replay.
     """
-    stored = read_demand(spark, replay(spark, track_demand, data_dir, output_dir))
-    return with_holiday_flag(stored, Tables(spark, data_dir)["silver_holidays"])
+    folder = output_folder(spark, output_dir)
+    feed(spark, track_demand, data_dir, ["raw_taxi_trips"], folder)
+    return with_holiday_flag(read_demand(spark, folder), Tables(spark, data_dir)["silver_holidays"])

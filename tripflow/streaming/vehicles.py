@@ -1,6 +1,6 @@
 """Operating blocks and capacity alerts, kept current as trips arrive.
 
-Both jobs keep their state in tables stored by month, and merge each batch into it with the same
+Both jobs keep their state in tables stored by date, and merge each batch into it with the same
 operators as the batch jobs. So a taxi with a third of the rows is no hotter here than there.
 """
 
@@ -12,15 +12,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType
 
 from tripflow import rules
-from tripflow.functions.clock import DAY, add_seconds, month_start
+from tripflow.functions.clock import DAY, add_seconds
 from tripflow.models import silver, vehicles
 from tripflow.operators.changes import apply_changes, signed_difference
 from tripflow.operators.intervals import covered_seconds, depth_steps, merge_within_slices
+from tripflow.operators.joins import broadcast_if_small
 from tripflow.operators.sessions import merge_blocks
 from tripflow.sources.schemas import LONG, TEXT, schema_of
-from tripflow.sources.scratch import cached, checkpointed
-from tripflow.sources.stored import StoredTable, months_of
-from tripflow.streaming.inbox import live_path, replay
+from tripflow.sources.scratch import cached, checkpointed, output_folder
+from tripflow.sources.stored import StoredTable, dates_of
+from tripflow.streaming.inbox import Feed, live_path, stream_inputs
 
 COVERAGE = schema_of(taxi_id=TEXT, activity_date=DateType(), start=LONG, end=LONG)
 ALERTS = schema_of(taxi_id=TEXT, activity_date=DateType(), active_seconds=LONG, raised_in_batch=LONG)
@@ -32,10 +33,23 @@ def _blocks(spark: SparkSession, output_dir: str) -> StoredTable:
 
 
 def block_changes(blocks: StoredTable, records: DataFrame) -> DataFrame:
-    """The stored blocks that new records absorb (``sign`` -1) and the blocks they make (``sign`` +1)."""
-    earliest = records.agg(month_start(add_seconds(F.min("block_start"), F.lit(-rules.REST_SECONDS)))).first()[0]
-    within_reach = blocks.read([month for month in blocks.months() if earliest and month >= earliest])
-    before = within_reach.join(records.select("taxi_id").distinct(), "taxi_id", "left_semi")
+    """The stored blocks that new records absorb (``sign`` -1) and the blocks they make (``sign`` +1).
+
+    Only the blocks within a rest of the time that a taxi's own records span are merged again.
+    """
+    reach = broadcast_if_small(
+        records.groupBy("taxi_id").agg(
+            add_seconds(F.min("block_start"), F.lit(-rules.REST_SECONDS)).alias("reach_start"),
+            add_seconds(F.max("block_end"), F.lit(rules.REST_SECONDS)).alias("reach_end"),
+        )
+    )
+    first_part = min(blocks.parts_of(dates_of(reach, "reach_start")), default=None)
+    before = (
+        blocks.read(part for part in blocks.parts() if first_part and part >= first_part)
+        .join(reach, "taxi_id")
+        .where((F.col("block_end") >= F.col("reach_start")) & (F.col("block_start") <= F.col("reach_end")))
+        .select(*records.columns)
+    )
     after = merge_blocks(before.unionByName(records), "taxi_id", rules.REST_SECONDS, "record_count")
     return signed_difference(before, after)
 
@@ -61,8 +75,8 @@ def track_blocks(trips: DataFrame, output_dir: str) -> DataStreamWriter:
             with cached(batch):
                 pending.replace(block_changes(blocks, batch), batch_id=batch_id)
         changes = pending.read()
-        months = months_of(changes, "block_end")
-        blocks.replace_months(apply_changes(blocks.read(months), changes, ["taxi_id", "block_start"]), months)
+        parts = blocks.parts_of(dates_of(changes, "block_end"))
+        blocks.replace_parts(apply_changes(blocks.read(parts), changes, ["taxi_id", "block_start"]), parts)
 
     return records.writeStream.foreachBatch(apply)
 
@@ -86,14 +100,14 @@ def _days_over_capacity(intervals: DataFrame) -> DataFrame:
 
 
 def _record_alerts(alerts: StoredTable, days: DataFrame, batch_id: int) -> None:
-    months = months_of(days, "activity_date")
+    parts = alerts.parts_of(dates_of(days, "activity_date"))
     current = (
-        alerts.read(months)
+        alerts.read(parts)
         .unionByName(days.withColumn("raised_in_batch", F.lit(batch_id)))
         .groupBy(*vehicles.VEHICLE_DAY_KEY)
         .agg(F.max("active_seconds").alias("active_seconds"), F.min("raised_in_batch").alias("raised_in_batch"))
     )
-    alerts.replace_months(current, months)
+    alerts.replace_parts(current, parts)
 
 
 def raise_alerts(trips: DataFrame, output_dir: str) -> DataStreamWriter:
@@ -112,8 +126,8 @@ def raise_alerts(trips: DataFrame, output_dir: str) -> DataStreamWriter:
     def apply(batch: DataFrame, batch_id: int) -> None:
         merged = merge_within_slices(batch, ["taxi_id"], DAY)
         covered = checkpointed(merged.select("taxi_id", vehicles.activity_date(), "start", "end"))
-        months = coverage.append(covered)
-        of_these_days = coverage.read(months).join(covered, list(vehicles.VEHICLE_DAY_KEY), "left_semi")
+        parts = coverage.append(covered)
+        of_these_days = coverage.read(parts).join(covered, list(vehicles.VEHICLE_DAY_KEY), "left_semi")
         _record_alerts(alerts, checkpointed(_days_over_capacity(of_these_days)), batch_id)
 
     return intervals.select("taxi_id", "start", "end").writeStream.foreachBatch(apply)
@@ -123,11 +137,19 @@ def read_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
     return _alerts(spark, output_dir).read()
 
 
-def stream_vehicle_blocks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_vehicle_blocks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = stream_inputs
+) -> DataFrame:
     """Stream the raw trips into operating blocks, joining blocks when a late trip closes the gap."""
-    return read_blocks(spark, replay(spark, track_blocks, data_dir, output_dir))
+    folder = output_folder(spark, output_dir)
+    feed(spark, track_blocks, data_dir, ["raw_taxi_trips"], folder)
+    return read_blocks(spark, folder)
 
 
-def stream_capacity_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_capacity_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = stream_inputs
+) -> DataFrame:
     """Stream the raw trips and raise one alert per vehicle whose activity passes twelve hours in a day."""
-    return read_alerts(spark, replay(spark, raise_alerts, data_dir, output_dir)).drop("raised_in_batch")
+    folder = output_folder(spark, output_dir)
+    feed(spark, raise_alerts, data_dir, ["raw_taxi_trips"], folder)
+    return read_alerts(spark, folder).drop("raised_in_batch")
