@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.corpus import text_or_empty, word_count
-from tripflow.llm.numbering import numbered
 from tripflow.llm.verdicts import apply_copies, row_key
 from tripflow.operators.joins import broadcast_if_small, join_null_safe
+from tripflow.operators.numbering import numbered
 from tripflow.sources.scratch import staged
 
 _CONTENT = ("text", "source")

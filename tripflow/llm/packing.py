@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.corpus import unwrap, whole_row
-from tripflow.llm.numbering import numbered
+from tripflow.operators.numbering import numbered
 
 
 class Placement(NamedTuple):

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.corpus import unwrap, whole_row
-from tripflow.llm.numbering import numbered
 from tripflow.operators.joins import broadcast_if_small
+from tripflow.operators.numbering import numbered
 
 
 def row_key(content: Sequence[str] = ("text",)) -> Column:
