@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import json
 import re
-import struct
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,63 +17,54 @@ from tokenizers import Tokenizer
 from tripflow.llm.workers import per_row, utf8
 
 # Ids are kept as little-endian unsigned 32-bit numbers, which is how data loaders map them into memory.
-ID_BYTES = 4
+ID_TYPE = np.dtype("<u4")
 
-# A word with the white space before it. Python also counts 1C to 1F as white space; Unicode does not.
-_SPACED_WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
+# How byte-level BPE splits a text before merging.
+_PRETOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED_WORD = 32
+# Byte-level BPE writes a printable byte as itself, and the others, in order, as the characters from 256 on.
+_UNPRINTABLE_BYTES = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+_BYTE_OF_SYMBOL = dict(enumerate(_UNPRINTABLE_BYTES, 256))
 
+# Merging by rank takes quadratic time on an endless word. Any run of twice this length is noticed.
+_LONG_RUN_CHARS = 2000
+_LONG_RUN = re.compile(rf"\S{{{_LONG_RUN_CHARS}}}|\s{{{_LONG_RUN_CHARS}}}")
 
-def _as_bytes(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
 
-
-class _WordIds(dict):
-    """The ids of the words seen lately, in bounded memory."""
-
-    def __init__(self, encode: Callable[[str], bytes]):
-        self._encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode(word)
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            self[word] = ids
-        return ids
-
-
-def _encodes_words_apart(settings: dict) -> bool:
-    """Whether this is plain byte-level BPE, in which no token reaches from one spaced word into the next."""
-    splitter = settings.get("pre_tokenizer") or {}
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not settings.get("normalizer")
-        and not any(t["lstrip"] or t["rstrip"] or re.search(r"\s", t["content"]) for t in settings["added_tokens"])
-    )
+def _as_ranks(settings: dict) -> dict[bytes, int] | None:
+    """The vocabulary as merge ranks, if this is plain byte-level BPE whose ids are in order of merging."""
+    model, splitter = settings["model"], settings.get("pre_tokenizer") or {}
+    extras = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+    extras += [settings.get("normalizer"), splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
+    if (model["type"], splitter.get("type")) != ("BPE", "ByteLevel") or any(extras):
+        return None
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    ids, single = [model["vocab"][token] for token in merged], [token for token in model["vocab"] if len(token) == 1]
+    if ids != sorted(set(ids)) or len(single) != 256:
+        return None
+    return {token.translate(_BYTE_OF_SYMBOL).encode("latin-1"): model["vocab"][token] for token in single + merged}
 
 
 @lru_cache(maxsize=1)
-def encoder(definition: str) -> Callable[[str], bytes]:
+def encoder(definition: str) -> Callable[[str], np.ndarray]:
     """What the tokenizer with this JSON ``definition`` makes of a whole text, with no special tokens added.
 
-    Where that gives the same ids, each word is encoded once and looked up from then on.
+    For plain byte-level BPE, ``tiktoken`` gives the same ids several times faster. A text with an
+    added token or an endless word in it is left to ``tokenizers`` itself.
     """
-    tokenizer = Tokenizer.from_str(definition)
+    tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    ranks, added = _as_ranks(settings), [token["content"] for token in settings["added_tokens"]]
+    by_rank = ranks and tiktoken.Encoding("corpus", pat_str=_PRETOKEN, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(text: str) -> bytes:
-        return _as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+    def encode(text: str) -> np.ndarray:
+        has_long_run = any(_LONG_RUN.match(text, place) for place in range(0, len(text), _LONG_RUN_CHARS))
+        if by_rank and not has_long_run and not any(token in text for token in added):
+            return by_rank.encode_to_numpy(text, disallowed_special=())
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
 
-    if not _encodes_words_apart(json.loads(definition)):
-        return encode
-    known = _WordIds(encode)
-    return lambda text: b"".join(map(known.__getitem__, _SPACED_WORD.findall(text)))
+    return encode
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id: int) -> DataFrame:
@@ -85,9 +77,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def cut(text: bytes) -> list[tuple[int, int, bytes]]:
-        ids = encoder(definition.value)(text.decode(errors="replace")) + _as_bytes([end_id])
-        ends = range(len(ids) // ID_BYTES, 0, -max_length)[::-1]
-        return [(start, end - start, ids[start * ID_BYTES : end * ID_BYTES]) for start, end in zip([0, *ends], ends)]
+        ids = np.append(encoder(definition.value)(text.decode(errors="replace")), end_id).astype(ID_TYPE)
+        ends = range(len(ids), 0, -max_length)[::-1]
+        return [(start, end - start, ids[start:end].tobytes()) for start, end in zip([0, *ends], ends)]
 
     pieces = per_row(cut, "array<struct<start: long, length: long, ids: binary>>", utf8())
     exploded = docs.select("doc_id", pieces.alias("pieces")).select("doc_id", F.posexplode_outer("pieces"))
