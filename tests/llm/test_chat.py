@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, final_plan
 from tripflow.llm import chat
 from tripflow.llm.chat_audit import conversation_checksums
 
-FRAGMENTS = [*chat.CONTROL_STRINGS, chat.START, chat.BODY, chat.END, "\\", "<", "|", ">", "\n", "$1", "é😀", "word ", ""]
+FRAGMENTS = [*chat.CONTROL_STRINGS, chat.START, chat.BODY, chat.END, "\\", "<", "|", ">", "\n", "$1", "é😀", "a ", ""]
 
 
 def log(spark, events):

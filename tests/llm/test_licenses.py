@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.support import ODD_ROWS, documents, odd_documents, prose
 from tests.support import final_plan, read_rows
+from tripflow.llm import __main__ as command_line
 from tripflow.llm import licenses, queries
 from tripflow.llm.corpus import read_table
 from tripflow.llm.license_templates import Template, common_templates
@@ -69,7 +70,8 @@ def test_a_template_too_short_to_fingerprint_is_refused():
 
 
 def test_the_query_finds_the_notices_of_the_sample_without_a_shuffle(spark, sample_dir):
-    marks = {"Apache": "Apache-2.0", "MIT": "MIT", "GNU": "GPL-3.0", "BY-NC": "CC-BY-NC-4.0", "rights": "All-Rights-Reserved"}
+    marks = {"Apache": "Apache-2.0", "MIT": "MIT", "GNU": "GPL-3.0"}
+    marks |= {"BY-NC": "CC-BY-NC-4.0", "rights": "All-Rights-Reserved"}
     expected = {
         row["doc_id"]: sorted(name for mark, name in marks.items() if re.search(rf"\b{mark} ", row["text"]))
         for row in read_rows(sample_dir, "documents")
@@ -82,3 +84,9 @@ def test_odd_rows_and_no_documents(spark):
     found = licenses.scan_licenses(odd_documents(spark)).collect()
     assert [row[1:] for row in found] == [(False, [], [])] * len(ODD_ROWS)
     assert licenses.scan_licenses(documents(spark, [])).collect() == []
+
+
+def test_the_command_line_saves_a_query(spark, small_sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "get_session", lambda master: spark)
+    command_line.main(["license_matches", small_sample_dir, str(tmp_path / "found")])
+    assert spark.read.parquet(str(tmp_path / "found")).count() == len(read_rows(small_sample_dir, "documents"))

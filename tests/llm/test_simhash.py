@@ -61,7 +61,8 @@ def test_one_row_of_each_group_stays(spark):
     docs = odd_documents(spark).unionByName(documents(spark, edited), allowMissingColumns=True)
     kept = drop_near_copies(docs)
     assert kept.dtypes == docs.dtypes
-    assert_same_rows(kept.select("doc_id").distinct().collect(), {row[2:] for row in near_copies_by_hand(ODD_ROWS + edited)})
+    components = {row[2:] for row in near_copies_by_hand(ODD_ROWS + edited)}
+    assert_same_rows(kept.select("doc_id").distinct().collect(), components)
     assert kept.where("doc_id BETWEEN 100 AND 200").count() == 1
 
 

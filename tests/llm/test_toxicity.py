@@ -12,7 +12,7 @@ import pytest
 from tests.llm.support import ODD_ROWS, documents, odd_documents, prose
 from tests.support import final_plan, read_rows
 from tripflow.llm import queries
-from tripflow.llm.toxicity import fit_toxicity
+from tripflow.llm.toxicity import ToxicityModel, fit_toxicity
 from tripflow.llm.toxicity_features import FEATURES, WordWeights, features
 
 
@@ -64,6 +64,14 @@ def test_new_forms_and_disguises_of_a_learned_word_are_caught(spark, model):
     assert list(model.calibration.predictions) == sorted(model.calibration.predictions)
 
 
+def test_a_saved_model_scores_alike(spark, model, tmp_path):
+    docs = documents(spark, [(1, insulting(1001)), (2, prose(61, 1003))])
+    model.save(spark, str(tmp_path))
+    assert sorted(ToxicityModel.load(spark, str(tmp_path)).score(docs).collect()) == sorted(model.score(docs).collect())
+    with pytest.raises(FileNotFoundError):
+        ToxicityModel.load(spark, str(tmp_path / "nothing"))
+
+
 def test_odd_rows(spark, model):
     docs = odd_documents(spark)
     scored = model.score(docs).collect()
@@ -98,5 +106,6 @@ def test_held_out_labels_are_never_learned_from(spark, sample_dir, sample_scores
     held_out = {row.doc_id for row in sample_scores if row.held_out}
     flipped = [row | {"toxic": row["toxic"] ^ (row["doc_id"] in held_out)} for row in read_rows(sample_dir, "labels")]
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
-    pq.write_table(pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"]), tmp_path / "documents.parquet")
+    texts_only = pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"])
+    pq.write_table(texts_only, tmp_path / "documents.parquet")
     assert sorted(queries.toxicity_scores(spark, tmp_path).collect()) == sample_scores

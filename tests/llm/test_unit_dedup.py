@@ -34,8 +34,8 @@ def test_units_are_normalised_and_offsets_are_those_of_the_original(spark):
 
 
 def test_paragraphs_and_a_chosen_rank(spark):
-    docs = documents(spark, [(1, "a b\nc d\n\nown one", "crawl"), (2, "a b\nother\n\na b c d", "books"), (3, "own one", None)])
-    found = remove_repeated_units(docs, "paragraph", rank=F.col("source"))
+    rows = [(1, "a b\nc d\n\nown one", "crawl"), (2, "a b\nother\n\na b c d", "books"), (3, "own one", None)]
+    found = remove_repeated_units(documents(spark, rows), "paragraph", rank=F.col("source"))
     assert remaining(found) == {1: "own one", 2: "a b\nother\n\na b c d", 3: ""}
 
 

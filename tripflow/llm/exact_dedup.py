@@ -6,7 +6,8 @@ merged with the others that arrive there. A run is spread over many tasks by dig
 the root passes through one, and no task receives more than ``fan_in`` entries for one text.
 
 Entries merge only if their SHA-256, their length and a second, independent hash all agree. At the
-end the texts of every group are also compared in full; only repeated texts are shuffled for that.
+end the texts of every group are also compared in full. That shuffles only the repeated texts while
+their ids can be broadcast, and all texts once beyond that.
 """
 
 from __future__ import annotations
@@ -59,14 +60,19 @@ def _texts_agree(texts: DataFrame, members: DataFrame, salt: int) -> bool:
 
 
 def find_exact_copies(
-    docs: DataFrame, normalise: Callable[[Column], Column] = lower_ascii, keep_largest: bool = False, fan_in: int = 8
+    docs: DataFrame,
+    normalise: Callable[[Column], Column] = lower_ascii,
+    keep_largest: bool = False,
+    fan_in: int = 8,
+    compare_texts: bool = True,
 ) -> DataFrame:
     """For each row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` and ``row_key``.
 
     Texts that are identical after ``normalise`` form a group; null and empty texts form one too.
     Exactly one row of a group is kept, even if rows repeat: that with the smallest id, or the
     largest with ``keep_largest``. A null id wins only where there is no other. Should two different
-    texts ever share a signature, the merge is done again with another second hash.
+    texts ever share a signature, the merge is done again with another second hash. Without
+    ``compare_texts`` the signatures are trusted, and no text is read twice or shuffled.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
@@ -75,7 +81,7 @@ def find_exact_copies(
     for salt in itertools.count():
         entries = staged(texts.select("doc_id", "row_key", *_signature("normal", salt), *origin))
         groups = staged(merge_runs(entries, keep_largest, fan_in).where(F.col("group_size") > 1))
-        if _texts_agree(texts, entries.join(groups, _SIGNATURE, "left_semi"), salt):
+        if not compare_texts or _texts_agree(texts, entries.join(groups, _SIGNATURE, "left_semi"), salt):
             return entries.join(groups, _SIGNATURE, "left").select(
                 "doc_id",
                 F.coalesce("winner.doc_id", "doc_id").alias("keep_id"),

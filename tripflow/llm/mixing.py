@@ -80,9 +80,9 @@ def plan_mix(
     lined_up = join_null_safe(numbered(ranges, "source", "size", "draw"), broadcast_if_small(targets), ["source"])
     # All documents of a source expect the same copies, so their prefix sum is a count times that rate.
     begins, ends = ((F.col("number") + passed) * F.col("rate") + F.col("offset") for passed in (0, 1))
-    copies = (F.floor(ends) - F.floor(begins)).cast("long")
+    copies = (F.floor(ends) - F.floor(begins)).cast("long").alias("copies")
     taken = (copies * F.col("size")).alias("taken")
-    return lined_up.select("doc_id", "size", "source_size", "target", taken, copies.alias("copies"), "source", "row_key")
+    return lined_up.select("doc_id", "size", "source_size", "target", taken, copies, "source", "row_key")
 
 
 def mix_sources(docs: DataFrame, weight: Column, **options: float) -> DataFrame:

@@ -61,7 +61,8 @@ def _total(fingerprints: DataFrame, statistic: Callable[[np.ndarray], np.ndarray
         counts = sum(tables, np.zeros_like(total)).ravel()
         yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts != 0]})
 
-    for cell, count in fingerprints.mapInArrow(per_task, "cell long, count long").groupBy("cell").sum("count").collect():
+    cells = fingerprints.mapInArrow(per_task, "cell long, count long")
+    for cell, count in cells.groupBy("cell").sum("count").collect():
         total.flat[cell] = count
     return total
 
@@ -176,4 +177,5 @@ def close_links(fingerprints: DataFrame, max_distance: int, group_rows: int = 50
 
     tiled = sent.join(broadcast_if_small(crowded), ["route", "lane"], "left").withColumn("tile", F.explode(tiles))
     tile = (F.col("tile")[0] * chunks + F.col("tile")[1]).alias("tile")
-    return tiled.select("route", "lane", tile, "fingerprint").groupBy("route", "lane", "tile").applyInArrow(search, LINKS)
+    groups = tiled.select("route", "lane", tile, "fingerprint").groupBy("route", "lane", "tile")
+    return groups.applyInArrow(search, LINKS)

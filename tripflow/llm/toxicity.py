@@ -21,8 +21,10 @@ from tripflow.llm.simhash import shingle_hashes
 from tripflow.llm.toxicity_features import WordWeights, distinct_terms, features
 from tripflow.llm.workers import per_row, utf8
 from tripflow.operators.dedup import first_per_key
+from tripflow.sources import files
 from tripflow.sources.scratch import checkpointed, staged
 
+_MODEL_NOTE = "model.json"
 _FOLDS = 4
 
 # A term's share of toxic rows is taken so many standard errors low, since very many terms are tried.
@@ -50,6 +52,24 @@ class ToxicityModel:
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new ``folder``, so that later corpora can be scored without the labels."""
+        if self.trees:
+            self.trees.save(files.join(folder, "trees"))
+            self.calibration.save(files.join(folder, "calibration"))
+        note = {"base_rate": self.base_rate, "lexicon": self.lexicon, "has_trees": bool(self.trees)}
+        files.write_note(spark, files.join(folder, _MODEL_NOTE), note)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        if not (note := files.read_note(spark, files.join(folder, _MODEL_NOTE))):
+            raise FileNotFoundError(f"no toxicity model is saved in {folder}")
+        if not note["has_trees"]:
+            return cls(note["base_rate"], note["lexicon"])
+        trees = GBTClassificationModel.load(files.join(folder, "trees"))
+        calibration = IsotonicRegressionModel.load(files.join(folder, "calibration"))
+        return cls(note["base_rate"], note["lexicon"], trees, calibration)
+
     def _scored(self, docs: DataFrame) -> DataFrame:
         if self.trees is None:
             return docs.select(whole_row(), F.lit(self.base_rate).alias("score"))
@@ -80,7 +100,9 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: in
     """One text per family and label among ``max_rows`` labelled ids, so that copies cannot vouch for a word."""
     known = labels.where(F.col("toxic").isNotNull()).join(docs.select("doc_id"), "doc_id", "left_semi")
     by_id = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("label"))
-    chosen = by_id.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_rows)
+    # The smallest draws are taken. Those far too large for that go first, or every task would send its own smallest.
+    draw, ample_share = F.xxhash64(F.lit(seed), "doc_id"), (2 * max_rows + 100) / max(by_id.count(), 1)
+    chosen = by_id.where(draw / 2.0**64 + 0.5 <= ample_share).orderBy(draw).limit(max_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     keyed = texts.withColumn("family", per_row(_family, "long", utf8())).withColumn("key", F.struct("family", "label"))
     fold = F.pmod("family", F.lit(_FOLDS)).alias("fold")
@@ -136,7 +158,8 @@ def fit_toxicity(
     weights = docs.sparkSession.sparkContext.broadcast([WordWeights(each) for each in without_fold])
     values = per_row(lambda text, fold: features(text, weights.value[fold]), "array<double>", utf8(), "fold")
     described = checkpointed(sample.select("family", "fold", "label", array_to_vector(values).alias("features")))
-    rows = described.coalesce(math.ceil(counts.total() / _FITTING_ROWS_PER_TASK)).sortWithinPartitions("family", "label")
+    tasks = math.ceil(counts.total() / _FITTING_ROWS_PER_TASK)
+    rows = described.coalesce(tasks).sortWithinPartitions("family", "label")
 
     for_trees = for_calibration = rows
     if min(counts[0, 0], counts[0, 1]) >= _LEAST_CALIBRATION_ROWS:

@@ -1,7 +1,8 @@
 """Removing repeated passages by hashing paragraphs, lines or the sentences within lines.
 
-Only 8-byte digests and offsets are shuffled. A unit that occurs everywhere is reduced to one row per
-task before its digest is grouped, and is then only a join key, which Spark splits.
+The search shuffles 8-byte digests and offsets; the texts are shuffled, once, only if the spans to
+remove are too many to broadcast. A unit that occurs everywhere is reduced to one row per task before
+its digest is grouped, and is then only a join key, which Spark splits.
 """
 
 from __future__ import annotations
