@@ -112,7 +112,8 @@ def test_only_touched_parts_are_rewritten_and_no_earlier_raw_row_is_read(spark,
 
     touched = {"2023-03-15", "2023-04-15", "2023-07-02", "2023-09-30"}
     for name in [*by_start, days]:
-        table, dates = stored_table(spark, warehouse, name), touched | {"2023-10-01", "2023-11-15"} if name == days else touched
+        table = stored_table(spark, warehouse, name)
+        dates = touched | {"2023-10-01", "2023-11-15"} if name == days else touched
         assert_matches(table.read(), run_sql(name, data_dir, with_late_trips=True))
         rewritten = {path.parent.name for path in data_files(table.path) - stored}
         assert rewritten == {f"{PART}={date[: PERIOD_LENGTHS[period]]}" for date in dates}

@@ -9,6 +9,7 @@ import pytest
 from tests.support import assert_same_rows, read_rows, write_inputs
 from tripflow.plans import ingest, tables
 from tripflow.sources.responses import HOLIDAY_MEMBERS, WEATHER_ARRAYS
+from tripflow.sources.stored import PART
 
 
 def weather_body(**changes: object) -> str:
@@ -103,7 +104,7 @@ class TestLoad:
         job(spark, data_dir, tmp_path / "out")
         assert_same_rows(job(spark, data_dir, tmp_path / "out").collect(), expected_rows(data_dir, source, by_hand))
 
-        reported = spark.read.parquet(str(tmp_path / "out" / "quarantine" / table)).collect()
+        reported = spark.read.parquet(str(tmp_path / "out" / "quarantine" / table)).drop(PART).collect()
         assert_same_rows(reported, [(n, status, problem) for n, (status, _, problem) in enumerate(cases) if problem])
 
 

@@ -14,7 +14,7 @@ def run(spark, folder, name: str, trips: list[dict], **options: object):
 
 def test_a_tie_at_rank_100_goes_to_the_smaller_taxi_id(spark, tmp_path):
     # Taxis 102 down to 4 are clearly ranked; taxis 0 to 3 tie for the last place.
-    trips = [trip(str(n), seconds=45_000 + 60 * max(n, 3), taxi_id=f"{n:03}", tips=float(max(n, 3))) for n in range(103)]
+    trips = [trip(str(n), seconds=45_000 + 60 * max(n, 3), taxi_id=f"{n:03}", tips=max(n, 3.0)) for n in range(103)]
     expected = [*enumerate((f"{n:03}" for n in range(102, 3, -1)), 1), (100, "000")]
     for name in ("top_tip_earners", "top_over_capacity_vehicles"):
         assert_same_rows(run(spark, tmp_path, name, trips).select("taxi_rank", "taxi_id").collect(), expected)
@@ -29,8 +29,8 @@ def test_a_tie_at_rank_10_goes_to_the_point_that_sorts_first(spark, tmp_path):
 
 def test_duplicates_come_in_order_of_key_and_conflicts_in_order_of_size(spark, tmp_path):
     trips = [trip(key, tips=float(n)) for n, key in enumerate("cbdacbab")]
-    assert [row.unique_key for row in run(spark, tmp_path, "profile_duplicate_rows", trips).collect()] == list("aabbbcc")
-    assert [row.unique_key for row in run(spark, tmp_path, "duplicate_key_conflicts", trips).collect()] == list("bac")
+    for name, keys in [("profile_duplicate_rows", "aabbbcc"), ("duplicate_key_conflicts", "bac")]:
+        assert [row.unique_key for row in run(spark, tmp_path, name, trips).collect()] == list(keys)
 
 
 def test_chosen_ranges_include_both_ends_and_rank_every_taxi(spark, tmp_path):

@@ -8,7 +8,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOTHING_IS_SMALL, assert_matches, final_plan, run_sql, settings, write_inputs, written_plans
+from tests.support import (
+    NOTHING_IS_SMALL,
+    assert_matches,
+    final_plan,
+    run_sql,
+    settings,
+    trip,
+    write_inputs,
+    written_plans,
+)
 from tripflow.jobs import JOBS
 from tripflow.models import silver
 from tripflow.operators import dedup
@@ -54,11 +63,12 @@ def test_a_hot_key_of_a_delivery_is_reduced_before_the_shuffle(spark, awkward_di
 
 @pytest.mark.parametrize("name", ["silver_trips", "fact_taxi_trip", "tip_earners_daily", "vehicle_utilization_report"])
 def test_huge_data_is_deduplicated_once(spark, awkward_dir, monkeypatch, name):
-    shuffles, stage = [], dedup.staged
-    monkeypatch.setattr(dedup, "staged", lambda rows: shuffles.append(final_plan(rows).count("Exchange")) or stage(rows))
+    stored, stage = [], dedup.staged
+    monkeypatch.setattr(dedup, "staged", lambda rows: stored.append(final_plan(rows)) or stage(rows))
     with settings(spark, NOTHING_IS_SMALL), written_plans() as plans:
         JOBS[name](spark, awkward_dir)
-    assert shuffles == [1] and not any("hashpartitioning(unique_key" in plan for plan in plans.values())
+    assert [plan.count("Exchange") for plan in stored] == [1]
+    assert not any("hashpartitioning(unique_key" in plan for plan in plans.values())
 
 
 def test_trip_tables_are_made_from_stored_silver_without_a_shuffle(spark, awkward_dir, tmp_path):

@@ -32,7 +32,8 @@ def content_name(delivery: DataFrame) -> str:
     """A name that depends on the rows alone: not on their order, their files or where those lie."""
     values = [*delivery.columns, *map(F.isnull, delivery.columns)]
     sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(38, 0)")) for seed in (1, 2)]
-    return "delivery-" + hashlib.sha256(repr(tuple(delivery.agg(F.count("*"), *sums).first())).encode()).hexdigest()[:32]
+    summary = " ".join(map(str, delivery.agg(F.count("*"), *sums).first()))
+    return f"delivery-{hashlib.sha256(summary.encode()).hexdigest()[:32]}"
 
 
 class _Warehouse:

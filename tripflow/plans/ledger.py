@@ -79,8 +79,8 @@ class TripLedger:
         )
 
     def rebuild_index(self) -> None:
-        valid, others = (index_entries(each.scan(), TRIP_KEY, each.date_column) for each in (self.trips, self._irregular))
-        self._index.replace(valid.union(others))
+        valid = index_entries(self.trips.scan(), TRIP_KEY, "trip_date")
+        self._index.replace(valid.union(index_entries(self._irregular.scan(), TRIP_KEY, "filing_date")))
 
     def changes(self, raw_trips: DataFrame) -> DataFrame:
         """The raw winners that ``raw_trips`` displace (``sign`` -1) and those they bring (``sign`` +1).

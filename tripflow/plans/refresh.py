@@ -45,7 +45,8 @@ def _trips_that_may_reach(trips: LabelledTrips, dates: Dates) -> DataFrame:
     """The trips of the parts from which the longest trip on record could run into one of ``dates``."""
     reach = (trips.labels.read().agg(F.max("longest_seconds")).first()[0] or 0) // DAY + 1
     spans = [(str(datetime.date.fromordinal(max(date.toordinal() - reach, 1))), str(date)) for date in dates]
-    return trips.scan(part for part in trips.parts() if any(first[: len(part)] <= part <= last for first, last in spans))
+    near = [part for part in trips.parts() if any(first[: len(part)] <= part <= last for first, last in spans)]
+    return trips.scan(near)
 
 
 def _refresh_vehicle_days(

@@ -1,7 +1,7 @@
 """Tables kept current from arriving trip files.
 
 A streaming job takes the stream of trips and an output folder and returns a writer, which
-``inbox.start`` runs. Each ``stream_*`` function replays stored trips through one such job.
+``inbox.start`` runs. Each ``stream_*`` function runs one such job over the stored input files.
 
 No job has a watermark: a row counts however late it comes. What must be remembered for that grows
 with the trips, so it is kept in tables on shared storage rather than in the executors' state

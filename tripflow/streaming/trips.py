@@ -58,8 +58,9 @@ def _demand_table(spark: SparkSession, output_dir: str) -> StoredTable:
 
 def track_demand(trips: DataFrame, output_dir: str) -> DataStreamWriter:
     """Keep ``live/daily_demand``, adding up anew each date that gains or loses a trusted trip."""
-    ledger, demand = _ledger(trips.sparkSession, output_dir, "demand_trips"), _demand_table(trips.sparkSession, output_dir)
+    ledger = _ledger(trips.sparkSession, output_dir, "demand_trips")
     ledger.create_if_absent()
+    demand = _demand_table(trips.sparkSession, output_dir)
     demand.create_if_absent(_demand(ledger.trips.scan(())).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
