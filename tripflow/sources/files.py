@@ -32,7 +32,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
-    return [entry.getPath().getName() for entry in system.listStatus(location)]
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    # Joined in the JVM, since fetching thousands of names one by one takes seconds.
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\t")
+    return [posixpath.basename(path) for path in joined.split("\t") if path]
 
 
 def fingerprint(spark: SparkSession, path: str) -> list[int]:
