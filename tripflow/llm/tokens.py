@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property, lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,8 +21,11 @@ from tripflow.llm.workers import per_row, utf8
 # Ids are kept as little-endian unsigned 32-bit numbers, which is how data loaders map them into memory.
 ID_TYPE = np.dtype("<u4")
 
-# How byte-level BPE splits a text before merging.
-_PRETOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE splits a text before merging, but for one rule: the last character of a run of white
+# space goes with what follows. That takes a lookahead, which halves the speed, so the text is cut there first.
+_PRETOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+_WHITE_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_SPACE_RUN = re.compile(f"{_WHITE_SPACE}{_WHITE_SPACE}+")
 
 # Byte-level BPE writes a printable byte as itself, and the others, in order, as the characters from 256 on.
 _UNPRINTABLE_BYTES = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
@@ -60,13 +65,25 @@ def encoder(definition: str) -> Callable[[str], np.ndarray]:
 
     def encode(text: str) -> np.ndarray:
         has_long_run = any(_LONG_RUN.match(text, place) for place in range(0, len(text), _LONG_RUN_CHARS))
-        if by_rank and not has_long_run and not any(token in text for token in added):
-            return by_rank.encode_to_numpy(text, disallowed_special=())
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
+        if not by_rank or has_long_run or any(token in text for token in added):
+            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
+        cuts = [0, *(run.end() - 1 for run in _SPACE_RUN.finditer(text) if run.end() < len(text)), len(text)]
+        return np.concatenate([by_rank.encode_to_numpy(text[a:b], disallowed_special=()) for a, b in pairwise(cuts)])
 
     return encode
 
 
+@dataclass
+class _SharedTokenizer:
+    """Finds its encoder once per worker, since every look-up compares megabytes of ``definition``."""
+
+    definition: str
+
+    @cached_property
+    def encode(self) -> Callable[[str], np.ndarray]:
+        return encoder(self.definition)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id: int) -> DataFrame:
     """One row per piece: ``doc_id``, ``piece`` from 0, ``start`` in its document, ``length`` and ``ids``.
 
@@ -74,10 +91,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     document above ``max_length`` is cut: into full pieces, after a first one that holds the
     remainder. Repeated rows give repeated pieces. Only the caller's machine needs ``tokenizer_file``.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    tokenizer = docs.sparkSession.sparkContext.broadcast(_SharedTokenizer(definition))
 
     def cut(text: bytes) -> list[tuple[int, int, bytes]]:
-        ids = np.append(encoder(definition.value)(text.decode(errors="replace")), end_id).astype(ID_TYPE)
+        ids = np.append(tokenizer.value.encode(text.decode(errors="replace")), end_id).astype(ID_TYPE)
         ends = range(len(ids), 0, -max_length)[::-1]
         return [(start, end - start, ids[start:end].tobytes()) for start, end in zip([0, *ends], ends)]
 
