@@ -14,8 +14,9 @@ from pyspark.sql.types import DataType
 
 from tripflow.llm.corpus import text_or_empty
 
-# So many rows of a batch are Python objects at one time.
-_ROWS_AT_ONCE = 256
+# A worker holds a batch several times over: as Arrow data, as Python objects and as results.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 4 * 1024**2
 
 
 def share_package(spark: SparkSession) -> None:
@@ -30,17 +31,18 @@ def utf8(name: str = "text") -> Column:
 
 
 def per_row(function: Callable[..., object], result_type: str, *arguments: Column | str) -> Column:
-    """``function`` applied to each row's ``arguments``. No other column leaves the JVM."""
-    share_package(SparkSession.active())
-    spark_type = DataType.fromDDL(result_type)
+    """``function`` applied to each row's ``arguments``. No other column leaves the JVM.
+
+    A session that has not limited the bytes of an Arrow batch gets a limit that suits texts.
+    """
+    spark, spark_type = SparkSession.active(), DataType.fromDDL(result_type)
+    share_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES)
     arrow_type = to_arrow_type(spark_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        results = [pa.array([], arrow_type)]
-        for start in range(0, len(columns[0]), _ROWS_AT_ONCE):
-            values = [column.slice(start, _ROWS_AT_ONCE).to_pylist() for column in columns]
-            results.append(pa.array(list(map(function, *values)), arrow_type))
-        return pa.concat_arrays(results)
+        return pa.array(list(map(function, *(column.to_pylist() for column in columns))), arrow_type)
 
     # Without the mark, a filter on the result would make Spark call the function a second time.
     return F.arrow_udf(apply, spark_type).asNondeterministic()(*arguments)
