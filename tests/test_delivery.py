@@ -119,6 +119,14 @@ def test_only_touched_parts_are_rewritten_and_no_earlier_raw_row_is_read(spark,
         assert rewritten == {f"{PART}={date[: PERIOD_LENGTHS[period]]}" for date in dates}
 
 
+def test_a_job_that_failed_in_its_first_build_can_be_run_again(spark, tmp_path):
+    data_dir = write_inputs(tmp_path / "in", raw_taxi_trips=[trip("a")], late_taxi_trips=[trip("b", seconds=1200)])
+    with outage_at("taxi_labels"):
+        delivery.vehicle_days_refresh(spark, data_dir, tmp_path / "out")
+    (day,) = delivery.vehicle_days_refresh(spark, data_dir, tmp_path / "out").collect()
+    assert (day.active_minutes, day.trip_count) == (20.0, 2)
+
+
 def test_a_tie_is_settled_on_the_company_as_it_was_reported(spark, tmp_path):
     first = [trip("missing", company=None), trip("literal", company="Unknown")]
     data_dir = write_inputs(tmp_path, raw_taxi_trips=first, late_taxi_trips=[trip("missing"), trip("literal")])

@@ -36,17 +36,22 @@ def content_name(delivery: DataFrame) -> str:
     return f"delivery-{hashlib.sha256(summary.encode()).hexdigest()[:32]}"
 
 
+def _ensure_trips(spark: SparkSession, data_dir: str, warehouse_dir: str) -> None:
+    """Build the bronze trips, and the silver trips with their ledger, unless they are there and whole."""
+    if not stored_table(spark, warehouse_dir, "raw_taxi_trips").is_complete():
+        Tables(spark, data_dir, warehouse_dir).publish(["raw_taxi_trips"], warehouse_dir)
+    if not stored_table(spark, warehouse_dir, "silver_trips").record().get("ledger_id"):
+        Tables(spark, warehouse_dir, rebuild=["silver_trips"]).publish(["silver_trips"], warehouse_dir)
+
+
 class _Warehouse:
     """The bronze trips and the silver ledger of one warehouse. Either is first built if it is missing."""
 
     def __init__(self, spark: SparkSession, warehouse_dir: str, data_dir: str):
+        _ensure_trips(spark, data_dir, warehouse_dir)
         self._spark, self._folder, self._data_dir = spark, warehouse_dir, data_dir
         self.bronze = stored_table(spark, warehouse_dir, "raw_taxi_trips")
         self._ledger = trip_ledger(spark, warehouse_dir)
-        if not self.bronze.is_complete():
-            Tables(spark, data_dir, warehouse_dir).publish(["raw_taxi_trips"], warehouse_dir)
-        if not self._ledger.trips.record().get("ledger_id"):
-            Tables(spark, warehouse_dir, rebuild=["silver_trips"]).publish(["silver_trips"], warehouse_dir)
         self._ledger_id = self._ledger.trips.record()["ledger_id"]
 
     def _worked_out(self, part: str, name: str) -> StoredTable:
@@ -105,10 +110,10 @@ def apply_delivery(spark: SparkSession, warehouse_dir: str, data_dir: str) -> Da
 
 def _build_missing(spark: SparkSession, data_dir: str, warehouse_dir: str, names: list[str]) -> None:
     """Build those of ``names`` that the warehouse lacks, and the bronze and silver trips behind them."""
+    _ensure_trips(spark, data_dir, warehouse_dir)
     tables = Tables(spark, data_dir, warehouse_dir)
     for step in steps_of(*LAYER_STEPS):
-        wanted = {"raw_taxi_trips", "silver_trips", *names}.intersection(step)
-        tables.publish([name for name in wanted if not tables.stored(name)], warehouse_dir)
+        tables.publish([name for name in step if name in names and not tables.stored(name)], warehouse_dir)
 
 
 def _after_delivery(
