@@ -53,8 +53,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+    """Apply the stages to ``documents``. Between two of them, the rows are Parquet in the shared folder."""
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    for position, (_, stage) in enumerate(STAGES):
+        docs = stage(spark, staged(docs) if position else docs, sf_dir)
     return docs
