@@ -16,6 +16,7 @@ from bisect import bisect_left, bisect_right, insort
 from collections.abc import Mapping
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,8 +107,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     counted = numbered(pieces.select(whole_row(), "length", "doc_id"), "length", "doc_id")
     counts = dict(counted.groupBy("length").count().collect())
-    schema = ", ".join(f"`{name}` long" for name in Placement._fields)
-    layout = pieces.sparkSession.createDataFrame(plan_layout(counts, capacity), schema)
+    schema = pa.schema(dict.fromkeys(Placement._fields, pa.int64()))
+    placements = pa.Table.from_pylist([each._asdict() for each in plan_layout(counts, capacity)], schema)
+    layout = pieces.sparkSession.createDataFrame(placements)
     placed = counted.join(F.broadcast(layout), "length").where(F.col("number").between(F.col("first"), F.col("last")))
     places = {
         "sequence_id": F.expr("first_sequence + (number - `first`) DIV `each`"),

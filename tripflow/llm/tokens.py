@@ -6,7 +6,7 @@ import json
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cache, cached_property, lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -55,18 +55,23 @@ def encoder(definition: str) -> Callable[[str], np.ndarray]:
     """What the tokenizer with this JSON ``definition`` makes of a whole text, with no special tokens added.
 
     For plain byte-level BPE, ``tiktoken`` gives the same ids several times faster. A text with an
-    added token or an endless word in it is left to ``tokenizers`` itself.
+    added token or an endless word in it is left to ``tokenizers`` itself, which is loaded only then.
     """
-    tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    settings = json.loads(definition)
     ranks, added = _as_ranks(settings), [token["content"] for token in settings["added_tokens"]]
     by_rank = ranks and tiktoken.Encoding("corpus", pat_str=_PRETOKEN, mergeable_ranks=ranks, special_tokens={})
 
+    @cache
+    def tokenizer() -> Tokenizer:
+        loaded = Tokenizer.from_str(definition)
+        loaded.no_truncation()
+        loaded.no_padding()
+        return loaded
+
     def encode(text: str) -> np.ndarray:
         has_long_run = any(_LONG_RUN.match(text, place) for place in range(0, len(text), _LONG_RUN_CHARS))
         if not by_rank or has_long_run or any(token in text for token in added):
-            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
+            return np.array(tokenizer().encode(text, add_special_tokens=False).ids, ID_TYPE)
         cuts = [0, *(run.end() - 1 for run in _SPACE_RUN.finditer(text) if run.end() < len(text)), len(text)]
         return np.concatenate([by_rank.encode_to_numpy(text[a:b], disallowed_special=()) for a, b in pairwise(cuts)])
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import repeat
+from operator import itemgetter
 
 import numpy as np
 
@@ -45,7 +47,6 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 _DISGUISED_LETTERS = re.compile(r"[013457@$*](?<=[^\W\d_].)[013457@$*]?(?=[^\W\d_])")
 _PLAIN_LETTERS = str.maketrans("013457@$", "oieastas")
 _CAPITALS = string.ascii_uppercase.encode()
-_REMEMBERED_WORDS = 200_000
 
 
 def plain_words(text: bytes) -> tuple[list[str], int]:
@@ -56,30 +57,31 @@ def plain_words(text: bytes) -> tuple[list[str], int]:
 
 
 def terms_of(word: str) -> list[str]:
-    return [word, *(word[:length] + STEM_MARK for length in STEM_LENGTHS if len(word) > length)]
+    return [word, *(word[:length] + STEM_MARK for length in STEM_LENGTHS if len(word) >= length)]
 
 
 def distinct_terms(text: bytes) -> list[str]:
     return list({term for word in set(plain_words(text)[0]) for term in terms_of(word)})
 
 
-class WordWeights(dict):
-    """The weight of any word: that of its strongest term in ``lexicon``. Recent words are remembered."""
+class WordWeights:
+    """The weight of any word: that of its strongest term in ``lexicon``."""
 
     def __init__(self, lexicon: Mapping[str, float]):
-        self._lexicon = {**lexicon, **dict.fromkeys(INSULTS, 1.0)}
+        self._words = {**lexicon, **dict.fromkeys(INSULTS, 1.0)}
+        stems = {term.removesuffix(STEM_MARK): weight for term, weight in lexicon.items() if term.endswith(STEM_MARK)}
+        self._stems = {length: {stem: stems[stem] for stem in stems if len(stem) == length} for length in STEM_LENGTHS}
 
-    def __missing__(self, word: str) -> float:
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        self[word] = weight = max([self._lexicon.get(term, 0.0) for term in terms_of(word)])
-        return weight
+    def of(self, words: Sequence[str]) -> np.ndarray:
+        lookups = [(self._words, words)]
+        lookups += [(stems, map(itemgetter(slice(length)), words)) for length, stems in self._stems.items()]
+        return np.max([np.fromiter(map(known.get, keys, repeat(0.0)), float) for known, keys in lookups], axis=0)
 
 
 def features(text: bytes, weights: WordWeights) -> list[float]:
     """The values of ``FEATURES`` for a whole text; all zero for an empty one."""
     words, disguises = plain_words(text)
-    weight = np.fromiter(map(weights.__getitem__, words), float, len(words))
+    weight = weights.of(words)
     hits = np.flatnonzero(weight)
     pronouns = np.flatnonzero(np.fromiter(map(SECOND_PERSON.__contains__, words), bool, len(words)))
 

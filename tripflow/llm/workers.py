@@ -16,7 +16,7 @@ from tripflow.llm.corpus import text_or_empty
 
 # A worker holds a batch several times over: as Arrow data, as Python objects and as results.
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-DEFAULT_BATCH_BYTES = 4 * 1024**2
+DEFAULT_BATCH_BYTES = 1024**2
 
 
 def share_package(spark: SparkSession) -> None:
