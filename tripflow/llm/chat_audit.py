@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.chat import masked_text, parse_messages
 from tripflow.operators.joins import broadcast_if_small, join_null_safe
-from tripflow.sources.scratch import staged
 
 
 def _read_back(parts: DataFrame) -> DataFrame:
@@ -26,13 +25,12 @@ def _end_to_end(name: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], "").alias(name)
 
 
-def conversation_checksums(formatted: DataFrame) -> DataFrame:
+def conversation_checksums(parts: DataFrame) -> DataFrame:
     """For each conversation, counts and SHA-256 digests of the messages and the masked text read from its parts.
 
     A digest needs its whole input in one value, so the parts of a longer conversation are joined
-    here, and only here. Conversations of one part are not shuffled.
+    here, and only here. Conversations of one part are not shuffled again.
     """
-    parts = staged(formatted)
     longer = broadcast_if_small(parts.where(F.col("part") != 0).select("conv_id").distinct())
     joined = (
         _read_back(join_null_safe(parts, longer, ["conv_id"], "left_semi"))
