@@ -101,6 +101,15 @@ def test_vehicle_days_take_two_shuffles_and_no_join(spark, awkward_dir, tmp_path
     assert all("slice_start" in keys for keys in re.findall(r"hashpartitioning\((.*)\)", plan))
 
 
+def test_a_large_fleet_whose_ids_share_a_prefix_is_numbered_in_many_tasks(spark):
+    taxi = F.format_string("medallion-%06d", "id").alias("taxi_id")
+    trips = spark.range(40_000).select(F.lit("Blue").alias("company"), taxi)
+    with settings(spark, NOTHING_IS_SMALL | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        labels = silver.number_taxis(trips)
+        assert len(labels.inputFiles()) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert [row.taxi_number for row in sorted(labels.collect())] == list(range(1, 40_001))
+
+
 def test_the_label_join_splits_a_hot_taxi(spark):
     taxi = F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 1000).cast("string")).alias("taxi_id")
     key = F.sha1(F.col("id").cast("string")).alias("key")

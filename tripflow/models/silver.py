@@ -10,9 +10,8 @@ from tripflow.functions.clock import add_seconds, parse_date, to_wall_clock
 from tripflow.functions.logic import first_match
 from tripflow.operators.dedup import keep_first
 from tripflow.operators.joins import broadcast_if_small, join_null_safe
-from tripflow.operators.ordering import running_total
+from tripflow.operators.numbering import ranked_lookup
 from tripflow.sources.schemas import TRIPS, WEATHER_MEASURES
-from tripflow.sources.scratch import checkpointed
 
 TRIP_KEY = "unique_key"
 
@@ -80,17 +79,16 @@ def clean(winners: DataFrame) -> DataFrame:
 
 
 def _numbered(pairs: DataFrame) -> DataFrame:
-    numbered = running_total(pairs, ["company"], ["taxi_id"], F.substring("taxi_id", 1, 3), F.lit(1))
-    digits = F.lpad(F.col("running_total").cast("string"), LABEL_DIGITS, "0")
+    digits = F.lpad(F.col("taxi_number").cast("string"), LABEL_DIGITS, "0")
     label = F.when(F.col("taxi_id").isNull(), UNKNOWN_TAXI).otherwise(F.concat("company", F.lit(" - Taxi "), digits))
-    return numbered.select(*pairs.columns, F.col("running_total").alias("taxi_number"), label.alias("taxi_label"))
+    return ranked_lookup(pairs, "company", ["taxi_id"], "taxi_number").withColumn("taxi_label", label)
 
 
 def number_taxis(trips: DataFrame) -> DataFrame:
     """Number each company's taxis in id order and label them, as in 'Blue Cab - Taxi 0007'.
 
-    Only the distinct pairs are ranked, and in slices of like ids, so neither a busy taxi nor a
-    huge company lands in one task.
+    Only the distinct pairs are ranked, and a large fleet in sampled ranges of ids, so neither a busy
+    taxi nor a huge company lands in one task, however alike its ids are.
     """
     return _numbered(trips.select("company", "taxi_id").distinct())
 
@@ -103,7 +101,7 @@ def label_lookup(trips: DataFrame) -> DataFrame:
 def _roster(entries: DataFrame) -> DataFrame:
     totals = F.sum("trips").alias("trips"), F.max("longest_seconds").alias("longest_seconds")
     pairs = entries.groupBy("company", "taxi_id").agg(*totals).where(F.col("trips") > 0)
-    return _numbered(checkpointed(pairs)).drop("taxi_number")
+    return _numbered(pairs).drop("taxi_number")
 
 
 def _roster_entries(trips: DataFrame, count: Column) -> DataFrame:

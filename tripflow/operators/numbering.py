@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.operators.joins import broadcast_if_small, join_null_safe
+from tripflow.operators.joins import broadcast_if_small, checkpoint_and_measure, join_null_safe
 from tripflow.sources.scratch import staged
 
 
@@ -34,3 +34,11 @@ def ranked(rows: DataFrame, group: str, order_by: Sequence[Column | str], rank:
     """
     counted = numbered(rows.repartitionByRange(group, *order_by), group, *order_by)
     return counted.select(*rows.columns, (F.col("number") + 1).alias(rank))
+
+
+def ranked_lookup(rows: DataFrame, group: str, order_by: Sequence[Column | str], rank: str) -> DataFrame:
+    """As :func:`ranked`, for a computed table. One that is small enough to broadcast is ranked group by group."""
+    stored, is_small = checkpoint_and_measure(rows)
+    if is_small:
+        return stored.withColumn(rank, F.row_number().over(Window.partitionBy(group).orderBy(*order_by)).cast("long"))
+    return ranked(stored, group, order_by, rank)
