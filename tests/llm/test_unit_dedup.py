@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_ROWS, documents, odd_documents, prose
 from tests.support import NOTHING_IS_SMALL, assert_same_rows, read_rows, settings
 from tripflow.llm import queries, recipe
-from tripflow.llm.unit_dedup import remove_repeated_units
+from tripflow.llm.unit_dedup import later_occurrences, remove_repeated_units
 
 
 def remaining(result) -> dict[int, str]:
@@ -33,6 +33,13 @@ def test_units_are_normalised_and_offsets_are_those_of_the_original(spark):
     assert row[1:] == ("😀 own\nlast", [(6, 23)], 2, 17)
 
 
+def test_units_that_share_half_a_digest_are_not_repeats(spark):
+    digests = [(7, 1), (7, 2), (8, 2), (7, 2)]
+    rows = [(*digest, rank, rank, 0) for rank, digest in enumerate(digests)]
+    units = spark.createDataFrame(rows, "upper long, lower long, rank long, document long, start int")
+    assert [row.rank for row in later_occurrences(units).collect()] == [3]
+
+
 def test_paragraphs_and_a_chosen_rank(spark):
     rows = [(1, "a b\nc d\n\nown one", "crawl"), (2, "a b\nother\n\na b c d", "books"), (3, "own one", None)]
     found = remove_repeated_units(documents(spark, rows), "paragraph", rank=F.col("source"))

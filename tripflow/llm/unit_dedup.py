@@ -1,13 +1,17 @@
 """Removing repeated passages by hashing paragraphs, lines or the sentences within lines.
 
-The search shuffles 8-byte digests and offsets; the texts are shuffled, once, only if the spans to
-remove are too many to broadcast. A unit that occurs everywhere is reduced to one row per task before
-its digest is grouped, and is then only a join key, which Spark splits.
+The search shuffles digests and offsets; the texts are shuffled, once, only if the spans to remove
+are too many to broadcast. A unit that occurs everywhere is reduced to one row per task before its
+digest is grouped, and is then only a join key, which Spark splits.
+
+Digests have 128 bits, since among a trillion units tens of thousands of pairs share 64 by chance.
+Counting the upper halves sets aside the many units that occur once; only the rest are ranked.
 """
 
 from __future__ import annotations
 
 import re
+import struct
 import unicodedata
 from functools import partial
 
@@ -28,17 +32,20 @@ UNIT_ENDS = {
 }
 
 _WORD = re.compile(r"\w+")
+_HALVES = struct.Struct(">qq")
+_DIGEST = ["upper", "lower"]
+_UNITS = "array<struct<upper: long, lower: long, start: int, end: int, words: int>>"
 
 
-def hashed_units(text: bytes, unit: str) -> list[tuple[int, int, int, int]]:
-    """The digest, start, end and word count of each unit. One without words belongs to the next.
+def hashed_units(text: bytes, unit: str) -> list[tuple[int, ...]]:
+    """The digest's two halves, start, end and word count of each unit. One without words belongs to the next.
 
     Units are compared by their words alone, in Unicode's compatibility form and without case.
     """
     whole, units, start, scanned = text.decode(errors="replace"), [], 0, 0
     for end in [*(match.end() for match in UNIT_ENDS[unit].finditer(whole)), len(whole)]:
         if words := _WORD.findall(unicodedata.normalize("NFKC", whole[scanned:end]).casefold()):
-            units.append((xxhash.xxh3_64_intdigest(" ".join(words).encode()) - 2**63, start, end, len(words)))
+            units.append((*_HALVES.unpack(xxhash.xxh3_128_digest(" ".join(words).encode())), start, end, len(words)))
             start = end
         scanned = end
     return units
@@ -52,11 +59,13 @@ def _without_spans(text: bytes | None, spans: list[dict[str, int]] | None) -> st
     return "".join(whole[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
 
 
-def _later_occurrences(units: DataFrame) -> DataFrame:
+def later_occurrences(units: DataFrame) -> DataFrame:
+    """The ``units`` whose whole digest also stands at a lower ``rank``, ``document`` and ``start``."""
+    shared = units.groupBy("upper").count().where(F.col("count") > 1).select("upper")
+    suspects = staged(units.join(broadcast_if_small(shared), "upper", "left_semi"))
     standing = F.struct(F.col("rank").isNull().alias("unranked"), "rank", "document", "start")
-    earliest = units.groupBy("digest").agg(F.min(standing).alias("earliest"), F.count("*").alias("occurrences"))
-    repeated = staged(earliest.where(F.col("occurrences") > 1).drop("occurrences"))
-    return units.join(repeated, "digest").where(standing != F.col("earliest")).drop("digest", "earliest")
+    earliest = staged(suspects.groupBy(*_DIGEST).agg(F.min(standing).alias("earliest")))
+    return suspects.join(earliest, _DIGEST).where(standing != F.col("earliest")).drop(*_DIGEST, "earliest")
 
 
 def _spans(repeats: DataFrame, min_words: int) -> DataFrame:
@@ -91,11 +100,9 @@ def remove_repeated_units(
         raise ValueError(f"unit must be one of {', '.join(UNIT_ENDS)}")
     order = F.col("doc_id") if rank is None else rank
     ranked = docs.select("doc_id", "text", order.alias("rank"), F.xxhash64("doc_id", "text").alias("document"))
-    found = per_row(
-        partial(hashed_units, unit=unit), "array<struct<digest: long, start: int, end: int, words: int>>", utf8()
-    )
+    found = per_row(partial(hashed_units, unit=unit), _UNITS, utf8())
     units = staged(ranked.withColumn("units", found).select("rank", "document", F.inline("units")))
-    spans = broadcast_if_small(_spans(_later_occurrences(units), min_words))
+    spans = broadcast_if_small(_spans(later_occurrences(units), min_words))
 
     shortened = per_row(_without_spans, "string", F.when(F.col("spans").isNotNull(), utf8()), "spans")
     removed = F.coalesce("spans", F.array())
