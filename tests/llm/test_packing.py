@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections import Counter, defaultdict
@@ -120,3 +121,17 @@ def test_odd_rows_can_be_read_back_from_their_sequences(spark, tokenizer):
 
 def test_no_documents(spark):
     assert assemble_sequences(pack(recipe.training_pieces(documents(spark, [])), 1024)).collect() == []
+
+
+@pytest.mark.parametrize("run", ["x", "ab", "7", " ", "\n", "😀", "  <|endoftext|>"])
+def test_endless_runs_get_the_ids_of_the_tokenizer(definition, tokenizer, run):
+    text = f"before {run * 30_000}after"
+    assert encoder(definition)(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("options", [[], [{"lstrip": True}], [{"single_word": True}]])
+def test_added_tokens_with_options_and_none_at_all(definition, options):
+    changed = json.loads(definition)
+    changed["added_tokens"] = [changed["added_tokens"][0] | each for each in options]
+    changed, text = json.dumps(changed), "one  <|endoftext|> two<|endoftext|>three"
+    assert encoder(changed)(text).tolist() == Tokenizer.from_str(changed).encode(text, add_special_tokens=False).ids

@@ -6,7 +6,7 @@ import json
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache, cached_property, lru_cache
+from functools import cached_property, lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -31,9 +31,8 @@ _SPACE_RUN = re.compile(f"{_WHITE_SPACE}{_WHITE_SPACE}+")
 _UNPRINTABLE_BYTES = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
 _BYTE_OF_SYMBOL = dict(enumerate(_UNPRINTABLE_BYTES, 256))
 
-# Merging by rank takes quadratic time on an endless word. Any run of twice this length is noticed.
-_LONG_RUN_CHARS = 2000
-_LONG_RUN = re.compile(rf"\S{{{_LONG_RUN_CHARS}}}|\s{{{_LONG_RUN_CHARS}}}")
+# With any of these, an added token is more than its literal text.
+_ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 
 def _as_ranks(settings: dict) -> dict[bytes, int] | None:
@@ -41,6 +40,7 @@ def _as_ranks(settings: dict) -> dict[bytes, int] | None:
     model, splitter = settings["model"], settings.get("pre_tokenizer") or {}
     extras = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
     extras += [settings.get("normalizer"), splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
+    extras += [token[option] for token in settings["added_tokens"] for option in _ADDED_TOKEN_OPTIONS]
     if (model["type"], splitter.get("type")) != ("BPE", "ByteLevel") or any(extras):
         return None
     merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
@@ -54,27 +54,28 @@ def _as_ranks(settings: dict) -> dict[bytes, int] | None:
 def encoder(definition: str) -> Callable[[str], np.ndarray]:
     """What the tokenizer with this JSON ``definition`` makes of a whole text, with no special tokens added.
 
-    For plain byte-level BPE, ``tiktoken`` gives the same ids several times faster. A text with an
-    added token or an endless word in it is left to ``tokenizers`` itself, which is loaded only then.
+    For plain byte-level BPE, ``tiktoken`` gives the same ids several times faster, and without the
+    offsets and strings for which ``tokenizers`` needs over a hundred times the memory of the text.
     """
     settings = json.loads(definition)
-    ranks, added = _as_ranks(settings), [token["content"] for token in settings["added_tokens"]]
-    by_rank = ranks and tiktoken.Encoding("corpus", pat_str=_PRETOKEN, mergeable_ranks=ranks, special_tokens={})
+    if not (ranks := _as_ranks(settings)):
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
 
-    @cache
-    def tokenizer() -> Tokenizer:
-        loaded = Tokenizer.from_str(definition)
-        loaded.no_truncation()
-        loaded.no_padding()
-        return loaded
+    by_rank = tiktoken.Encoding("corpus", pat_str=_PRETOKEN, mergeable_ranks=ranks, special_tokens={})
+    added = {token["content"]: np.array([token["id"]], ID_TYPE) for token in settings["added_tokens"]}
+    longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
 
-    def encode(text: str) -> np.ndarray:
-        has_long_run = any(_LONG_RUN.match(text, place) for place in range(0, len(text), _LONG_RUN_CHARS))
-        if not by_rank or has_long_run or any(token in text for token in added):
-            return np.array(tokenizer().encode(text, add_special_tokens=False).ids, ID_TYPE)
+    def ordinary(text: str) -> np.ndarray:
         cuts = [0, *(run.end() - 1 for run in _SPACE_RUN.finditer(text) if run.end() < len(text)), len(text)]
         return np.concatenate([by_rank.encode_to_numpy(text[a:b], disallowed_special=()) for a, b in pairwise(cuts)])
 
+    def encode(text: str) -> np.ndarray:
+        stretches = re.split(f"({longest_first})", text) if added else [text]
+        return np.concatenate([added[each] if place % 2 else ordinary(each) for place, each in enumerate(stretches)])
+
     return encode
 
 
