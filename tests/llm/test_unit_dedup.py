@@ -1,6 +1,9 @@
 from __future__ import annotations
 
 import random
+import re
+import unicodedata
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +18,41 @@ def remaining(result) -> dict[int, str]:
     return {row.doc_id: row.text for row in result.collect()}
 
 
+def words_of(text: str) -> tuple[str, ...]:
+    return tuple(re.findall(r"\w+", unicodedata.normalize("NFKC", text).casefold()))
+
+
+def units_by_hand(text: str, separator: str) -> list[tuple]:
+    """The words of each unit, how many words precede it, and the places of its characters."""
+    units, start, before = [], 0, 0
+    for end in [*(match.end() for match in re.finditer(separator, text)), len(text)]:
+        if words := words_of(text[start:end]):
+            units.append((words, before, range(start, end)))
+            start, before = end, before + len(words)
+    return units
+
+
+def passages_by_hand(rows: list[tuple[int, str]]) -> dict[int, tuple[str, int]]:
+    """Each text without repeated lines, paragraphs and 30-word runs of sentences, and the words that it lost."""
+    first_whole, first_sentence, expected = {}, {}, {}
+    for doc_id, text in sorted(rows):
+        gone, sentences = set(), []
+        wholes = units_by_hand(text, r"\n+") + units_by_hand(text, r"\n[^\S\n]*\n+")
+        wholes.sort(key=lambda unit: unit[1])
+        for (words, before), places in {unit[:2]: unit[2] for unit in wholes}.items():
+            if first_whole.setdefault(words, (doc_id, before)) != (doc_id, before):
+                gone.update(places)
+        for words, before, places in units_by_hand(text, r"[.!?…]\s+|\n+|[。！？]\s*"):
+            sentences.append((first_sentence.setdefault(words, (doc_id, before)) != (doc_id, before), words, places))
+        for is_repeat, group in groupby(sentences, lambda sentence: sentence[0]):
+            _, words, places = zip(*group)
+            if is_repeat and sum(map(len, words)) >= 30:
+                gone.update(*places)
+        left = "".join(letter for place, letter in enumerate(text) if place not in gone)
+        expected[doc_id] = left, len(words_of(text)) - len(words_of(left))
+    return expected
+
+
 @pytest.mark.parametrize("limits", [{}, NOTHING_IS_SMALL])
 def test_lines_against_brute_force(spark, limits):
     chance = random.Random(1)
@@ -54,6 +92,39 @@ def test_a_passage_pasted_into_a_line_goes_and_short_phrases_stay(spark):
     assert found == {n: text if n == 1 else text.replace(whole_sentences, "") for n, text in rows}
 
 
+@pytest.mark.parametrize("limits", [{}, NOTHING_IS_SMALL])
+def test_repeated_lines_and_paragraphs_go_however_short(spark, limits):
+    # All texts are made up for the test.
+    frequent, short, passage = prose(9, "frequent"), f"{prose(12, 'short')}\nBye", prose(40, "passage")
+    framed = [(n, f"{prose(15, n)}\n{frequent}\n{prose(15, 100 + n)}") for n in range(1, 21)]
+    clean = [(21, short), (22, "Menu"), (23, f"{prose(20, 23)} {frequent}. Menu. {prose(20, 123)}"), (24, passage)]
+    copies = [(25, short), (26, "Menu"), (27, short.replace(" ", "\n", 1)), (28, frequent.replace(" ", ". ", 1))]
+    mixed = [(29, f"Own start. {passage}\n  Menu\nown end"), (30, "twice\nbetween\ntwice"), (31, "up\n--\n\ndown")]
+    rows = framed + clean + copies + mixed
+    with settings(spark, limits):
+        found = remove_repeated_units(documents(spark, rows), **recipe.REPEATED_PASSAGES).collect()
+    assert {row.doc_id: row.text for row in found} == {
+        **{n: text if n == 1 else text.replace(f"{frequent}\n", "") for n, text in framed},
+        **dict(clean),
+        **{n: "" for n, _ in copies},
+        **{29: "Own start. own end", 30: "twice\nbetween\n", 31: "up\n--\n\ndown"},
+    }
+    assert {row.doc_id: (row.text, row.removed_words) for row in found} == passages_by_hand(rows)
+    assert max(len(row.removed_spans) for row in found) == 1
+
+
+def test_the_query_against_brute_force(spark, sample_dir):
+    rows = [(row["doc_id"], row["text"]) for row in read_rows(sample_dir, "documents")]
+    found = queries.repeated_passages(spark, sample_dir).collect()
+    assert {row.doc_id: (row.text, row.removed_words) for row in found} == passages_by_hand(rows)
+
+
+def test_odd_rows_with_the_production_settings(spark):
+    by_sentence = remove_repeated_units(odd_documents(spark), **recipe.REPEATED_PASSAGES).drop("removed_spans")
+    by_line = remove_repeated_units(odd_documents(spark)).drop("removed_spans")
+    assert_same_rows(by_sentence.collect(), by_line.collect())
+
+
 def test_odd_rows(spark):
     later_copies = [(5, "oNE"), ODD_ROWS[6][:2], (None, prose(40, "repeated row")), ODD_ROWS[-1][:2]]
     expected = [(doc_id, "" if (doc_id, text) in later_copies else text) for doc_id, text, _ in ODD_ROWS]

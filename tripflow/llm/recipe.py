@@ -16,6 +16,7 @@ EXACT_COPIES = {"keep_largest": True}
 NEAR_COPIES = {"shingle_words": 3, "max_distance": 3}
 
 # A pasted passage of 50 words or more runs into its surroundings at both ends; its whole sentences are fewer.
+# The floor holds for runs of sentences only: a repeated line or paragraph goes whatever its length.
 REPEATED_PASSAGES = {"unit": "sentence", "min_words": 30}
 
 SOURCE_WEIGHTS = (5, 2, 1)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 import struct
 import unicodedata
+from bisect import bisect_left
 from functools import partial
 
 import xxhash
@@ -34,29 +35,60 @@ UNIT_ENDS = {
 _WORD = re.compile(r"\w+")
 _HALVES = struct.Struct(">qq")
 _DIGEST = ["upper", "lower"]
-_UNITS = "array<struct<upper: long, lower: long, start: int, end: int, words: int>>"
+_UNITS = "array<struct<upper: long, lower: long, start: int, end: int, words: int, encloses: boolean>>"
+
+
+def _words(text: str) -> list[str]:
+    return _WORD.findall(unicodedata.normalize("NFKC", text).casefold())
+
+
+def _ends(text: str, unit: str) -> list[int]:
+    return [*(match.end() for match in UNIT_ENDS[unit].finditer(text)), len(text)]
+
+
+def _hashed(wording: bytes, start: int, end: int, encloses: bool) -> tuple[int, ...]:
+    """The seed keeps the two kinds apart, so that a line is no repeat of a sentence, such as its only one."""
+    digest = xxhash.xxh3_128_digest(wording, seed=int(encloses))
+    return *_HALVES.unpack(digest), start, end, wording.count(b" ") + 1, encloses
+
+
+def _enclosing_units(text: str, sentences: list[bytes], places: list[int]) -> list[tuple[int, ...]]:
+    """The lines and paragraphs of the ``sentences`` that begin at ``places``. A paragraph of one line counts once."""
+    spans = {}
+    for unit in ("line", "paragraph"):
+        first = start = 0
+        for end in _ends(text, unit):
+            if (stop := bisect_left(places, end, first)) > first:
+                spans[first, stop] = start, end
+                first, start = stop, end
+    return [_hashed(b" ".join(sentences[first:stop]), *span, True) for (first, stop), span in spans.items()]
 
 
 def hashed_units(text: bytes, unit: str) -> list[tuple[int, ...]]:
-    """The digest's two halves, start, end and word count of each unit. One without words belongs to the next.
+    """The digest's two halves, start, end and word count of each unit, and whether it encloses sentences.
 
-    Units are compared by their words alone, in Unicode's compatibility form and without case.
+    Sentences are followed by the lines and paragraphs that enclose them. A unit without words belongs to
+    the next. Units are compared by their words alone, in Unicode's compatibility form and without case.
     """
-    whole, units, start, scanned = text.decode(errors="replace"), [], 0, 0
-    for end in [*(match.end() for match in UNIT_ENDS[unit].finditer(whole)), len(whole)]:
-        if words := _WORD.findall(unicodedata.normalize("NFKC", whole[scanned:end]).casefold()):
-            units.append((*_HALVES.unpack(xxhash.xxh3_128_digest(" ".join(words).encode())), start, end, len(words)))
+    whole, units, wordings, places, start, scanned = text.decode(errors="replace"), [], [], [], 0, 0
+    for end in _ends(whole, unit):
+        if wording := " ".join(_words(whole[scanned:end])).encode():
+            units.append(_hashed(wording, start, end, False))
+            wordings.append(wording)
+            places.append(scanned)
             start = end
         scanned = end
-    return units
+    return units + _enclosing_units(whole, wordings, places) if unit == "sentence" else units
 
 
-def _without_spans(text: bytes | None, spans: list[dict[str, int]] | None) -> str | None:
+def _without_spans(text: bytes | None, spans: list[dict[str, int]] | None) -> tuple[str, int] | None:
+    """What is left of the text, and the number of words in the spans."""
     if spans is None:
         return None
     whole = text.decode(errors="replace")
     cuts = [0, *(span[side] for span in spans for side in ("start", "end")), len(whole)]
-    return "".join(whole[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
+    parts = [whole[start:end] for start, end in zip(cuts, cuts[1:])]
+    return "".join(parts[::2]), sum(len(_words(part)) for part in parts[1::2])
 
 
 def later_occurrences(units: DataFrame) -> DataFrame:
@@ -68,18 +100,31 @@ def later_occurrences(units: DataFrame) -> DataFrame:
     return suspects.join(earliest, _DIGEST).where(standing != F.col("earliest")).drop(*_DIGEST, "earliest")
 
 
-def _spans(repeats: DataFrame, min_words: int) -> DataFrame:
-    """Each document's runs of neighbouring ``repeats`` that have at least ``min_words`` words."""
-    in_text = Window.partitionBy("rank", "document").orderBy("start")
+def _passages(repeats: DataFrame, min_words: int) -> DataFrame:
+    """Each document's enclosing ``repeats``, and the runs of neighbouring others with at least ``min_words`` words."""
+    in_text = Window.partitionBy("rank", "document").orderBy("encloses", "start", "end")
     return (
         repeats.distinct()
-        .withColumn("opens", ~F.col("start").eqNullSafe(F.lag("end").over(in_text)))
+        .withColumn("opens", F.col("encloses") | ~F.col("start").eqNullSafe(F.lag("end").over(in_text)))
         .withColumn("run", F.count_if("opens").over(in_text))
-        .groupBy("rank", "document", "run")
+        .groupBy("rank", "document", "encloses", "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
-        .where(F.col("words") >= min_words)
+        .where(F.col("encloses") | (F.col("words") >= min_words))
+        .select("rank", "document", "start", "end")
+    )
+
+
+def _spans(passages: DataFrame) -> DataFrame:
+    """Each document's ``passages`` in order, with those that touch or overlap joined."""
+    in_text = Window.partitionBy("rank", "document").orderBy("start", "end")
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        passages.withColumn("opens", F.col("start") > reached)
+        .withColumn("run", F.count_if("opens").over(in_text))
+        .groupBy("rank", "document", "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .groupBy("rank", "document")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"), F.sum("words").alias("words"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
 
 
@@ -90,8 +135,9 @@ def remove_repeated_units(
 
     Of equal units, the first in the document of lowest ``rank`` stays; by default that is ``doc_id``.
     Null ranks come last, and a hash settles ties. The others go wherever neighbouring ones make up
-    ``min_words`` words, which spares short phrases that recur by chance. A span has a ``start`` and
-    an exclusive ``end``, in code points of the original text.
+    ``min_words`` words, which spares short phrases that recur by chance. With the unit "sentence",
+    a whole line or paragraph that repeats an earlier one goes as well, however short it is. A span
+    has a ``start`` and an exclusive ``end``, in code points of the original text.
 
     A text that loses nothing, null included, is returned as it is, and one that loses everything
     is empty. Rows equal in id, rank and text are one document and get the same result.
@@ -102,18 +148,19 @@ def remove_repeated_units(
     ranked = docs.select("doc_id", "text", order.alias("rank"), F.xxhash64("doc_id", "text").alias("document"))
     found = per_row(partial(hashed_units, unit=unit), _UNITS, utf8())
     units = staged(ranked.withColumn("units", found).select("rank", "document", F.inline("units")))
-    spans = broadcast_if_small(_spans(later_occurrences(units), min_words))
+    spans = broadcast_if_small(_spans(_passages(later_occurrences(units), min_words)))
 
-    shortened = per_row(_without_spans, "string", F.when(F.col("spans").isNotNull(), utf8()), "spans")
+    affected = F.when(F.col("spans").isNotNull(), utf8())
+    shortened = per_row(_without_spans, "struct<text: string, words: long>", affected, "spans")
     removed = F.coalesce("spans", F.array())
     return (
         join_null_safe(ranked, spans, ["rank", "document"], "left")
         .withColumn("shortened", shortened)
         .select(
             "doc_id",
-            F.coalesce("shortened", "text").alias("text"),
+            F.coalesce("shortened.text", "text").alias("text"),
             removed.alias("removed_spans"),
-            F.zeroifnull("words").alias("removed_words"),
+            F.zeroifnull("shortened.words").alias("removed_words"),
             F.aggregate(removed, F.lit(0), lambda total, span: total + span.end - span.start).alias("removed_chars"),
         )
     )
