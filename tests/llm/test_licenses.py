@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+from importlib.resources import files
 
 import pytest
 
@@ -16,6 +17,25 @@ TEMPLATES = common_templates()
 INDEX = licenses.TemplateIndex(TEMPLATES, 0.8, 16)
 MIT = next(template.text for template in TEMPLATES if template[:2] == ("MIT", "text"))
 
+MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+associated documentation files (the "Software"), to deal in the Software without restriction, including without
+limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
+and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software."""
+
+WHOLE_MIT = f"""{MIT_GRANT}
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
+
+def published(name: str) -> str:
+    return (files("tripflow.llm") / "license_texts" / f"{name}.txt").read_text(encoding="utf-8").strip()
+
 
 def scan(text: str) -> list[tuple]:
     return INDEX.scan(text.encode())
@@ -44,6 +64,37 @@ def test_edited_wording_reports_its_coverage_and_a_fragment_is_no_match():
     assert scan(" ".join(words[:40])) == scan("Licensed under CC BY-NC 9.9, the public has general rights.") == []
 
 
+def test_a_whole_license_is_spanned_to_its_end_and_its_grant_alone_is_an_excerpt():
+    assert scan(WHOLE_MIT) == [("MIT", "text", 1.0, 0, len(WHOLE_MIT) - 1)]
+    assert scan(MIT_GRANT) == [("MIT", "excerpt", 1.0, 0, len(MIT_GRANT) - 1)]
+    words = re.findall(r"\w+", WHOLE_MIT)
+    assert [match[:3] for match in scan(" ".join(words[:-20]))] == [("MIT", "text", (len(words) - 20) / len(words))]
+
+
+@pytest.mark.parametrize(
+    "name, header",
+    [
+        ("Apache-2.0", "Licensed under the Apache.*limitations under the License"),
+        ("GPL-2.0", "This program is free software.*USA"),
+        ("GPL-3.0", "This program is free software.*?org/licenses"),
+        ("LGPL-2.1", "This library is free software.*USA"),
+        ("MPL-2.0", "This Source Code Form is subject.*MPL/2.0"),
+    ],
+)
+def test_the_header_that_a_license_recommends_is_spanned_to_its_end(name, header):
+    quoted = re.search(header, published(name), re.DOTALL).group()
+    assert scan(quoted) == [(name, "header", 1.0, 0, len(quoted))]
+
+
+def test_long_licenses_are_found_once_each_even_if_edited():
+    words = re.findall(r"[^\W_]+", published("GPL-3.0"))
+    # The edits are made up for the test.
+    edited = " ".join([*words[:1000], *words[1010:4000], "some", "more", *words[4000:]])
+    found = scan("\n".join([published("Apache-2.0"), published("Apache-2.0"), edited]))
+    expected = [("Apache-2.0", "text", 1.0)] * 2 + [("GPL-3.0", "text", (len(words) - 10) / len(words))]
+    assert [match[:3] for match in found] == expected and found[-1][4] - found[-1][3] == len(edited)
+
+
 def test_every_occurrence_is_reported_even_at_the_end_of_a_long_text():
     found = scan(prose(100_000, 0) + " All rights reserved." * 50 + " Released under the MIT License.")
     assert [match[0] for match in found] == ["All-Rights-Reserved"] * 50 + ["MIT"]

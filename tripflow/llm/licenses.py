@@ -108,8 +108,12 @@ class TemplateIndex:
             for fingerprint, word in zip(hashes.tolist(), _word_at(words, places)):
                 self._postings[fingerprint].append((number, word))
 
-    def _candidates(self, words: Sequence[str]) -> Iterator[tuple[int, int]]:
-        """Templates, each with a diagonal near which the document has enough of its fingerprints."""
+    def _candidates(self, words: Sequence[str]) -> Iterator[tuple[int, int, int]]:
+        """Templates, each with a diagonal and a band in which the document has enough of its fingerprints.
+
+        A long license repeats its own phrases, so one quotation yields many close diagonals. Those too
+        close to belong to different quotations share one band, which covers the bands of them all.
+        """
         hashes, places = winnow(words)
         shared = np.flatnonzero(np.fromiter(map(self._postings.__contains__, hashes.tolist()), bool, len(hashes)))
         if not len(shared):
@@ -121,15 +125,19 @@ class TemplateIndex:
         for number, found in diagonals.items():
             found, distinct, band = np.sort(found), np.unique(found), self._bands[number]
             support = found.searchsorted(distinct + band, "right") - found.searchsorted(distinct - band)
-            yield from ((number, diagonal) for diagonal in distinct[support >= self._needed[number]].tolist())
+            pending, reach = distinct[support >= self._needed[number]], min(2 * band, len(self._words[number]) // 4)
+            while len(pending):
+                close, pending = np.split(pending, [pending.searchsorted(pending[0] + reach, "right")])
+                middle = int(close[0] + close[-1]) // 2
+                yield number, middle, band + int(close[-1]) - middle
 
     def scan(self, text: bytes) -> list[tuple[str, str, float, int, int]]:
         """The license, kind, coverage, start and end of each match, in order of place."""
         lowered = _lower(text.decode(errors="replace"))
         words, confirmed = _WORD.findall(lowered), []
-        for number, diagonal in self._candidates(words):
+        for number, diagonal, band in self._candidates(words):
             template = self._words[number]
-            alignment = align(template, words, diagonal, self._bands[number])
+            alignment = align(template, words, diagonal, band)
             coverage = alignment.matched / len(template)
             if coverage >= (1 if len(template) < _SHORT_TEMPLATE_WORDS else self._min_coverage):
                 confirmed.append((-alignment.score, -coverage, number, alignment))
