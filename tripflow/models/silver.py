@@ -39,8 +39,8 @@ def with_local_start(trips: DataFrame) -> DataFrame:
     return trips.withColumn("trip_start_datetime", local_start())
 
 
-def describe(trips: DataFrame, *extra: Column) -> DataFrame:
-    """Add local time and anomaly flags to raw trips, followed by any ``extra`` columns."""
+def describe(trips: DataFrame) -> DataFrame:
+    """Add local time and anomaly flags to raw trips."""
     start = F.col("trip_start_datetime")
     return with_local_start(trips).select(
         TRIP_KEY,
@@ -65,7 +65,6 @@ def describe(trips: DataFrame, *extra: Column) -> DataFrame:
         rules.is_implausibly_slow().alias("duration_plausibility_flag"),
         rules.duration_reason().alias("duration_plausibility_reason"),
         *PLACE_COLUMNS,
-        *extra,
     )
 
 

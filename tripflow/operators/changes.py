@@ -16,10 +16,22 @@ def signed_difference(before: DataFrame, after: DataFrame) -> DataFrame:
     return signed.groupBy(*before.columns).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
 
 
+def untouched_rows(rows: DataFrame, changes: DataFrame, keys: Sequence[str], first_try: bool = False) -> DataFrame:
+    """The rows whose key a :func:`signed_difference` does not name.
+
+    On a ``first_try`` none of the rows that it adds can be there, so only those that go are looked for.
+    """
+    if first_try:
+        outdated = broadcast_if_small(changes.where(F.col("sign") < 0).select(*keys))
+    else:
+        outdated = broadcast_if_small(changes.select(*keys))
+    return rows.join(outdated, list(keys), "left_anti")
+
+
 def apply_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Apply a :func:`signed_difference` by key, so that doing it twice is the same as doing it once.
 
     Columns that the changes lack are null in the added rows.
     """
-    kept = rows.join(broadcast_if_small(changes.select(*keys)), list(keys), "left_anti")
+    kept = untouched_rows(rows, changes, keys)
     return kept.unionByName(changes.where(F.col("sign") > 0).drop("sign"), allowMissingColumns=True)

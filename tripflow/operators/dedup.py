@@ -36,6 +36,17 @@ def sift(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     return _split(rows, key, broadcast_if_small(_repeated_hashes(rows, key)))
 
 
+def sift_in_place(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame] | None:
+    """As :func:`sift`, if the suspects' hashes can be broadcast, so that no row is shuffled; otherwise nothing.
+
+    An input so large that the hashes are bound to be too many is not even tried.
+    """
+    if _estimated_bytes(rows) > int(rows.sparkSession.conf.get(SIFT_LIMIT_SETTING, str(DEFAULT_SIFT_LIMIT))):
+        return None
+    repeated_hashes, is_small = checkpoint_and_measure(_repeated_hashes(rows, key))
+    return _split(rows, key, F.broadcast(repeated_hashes)) if is_small else None
+
+
 def first_per_key(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """The row of each key that sorts first, ascending with nulls first, in one shuffle.
 
@@ -50,15 +61,13 @@ def keep_first(rows: DataFrame, key: str, order_by: Sequence[str], reused: bool
     """As :func:`first_per_key`, shuffling only the suspects where their hashes can be broadcast.
 
     All other rows then pass without a shuffle, and filters and column pruning reach their scan.
-    An input so large that the hashes are bound to be too many is not even tried. If it comes to
-    shuffling all rows and the result is to be ``reused``, it is stored, so that they are shuffled once.
+    If it comes to shuffling all rows and the result is to be ``reused``, it is stored, so that they
+    are shuffled once.
     """
-    if _estimated_bytes(rows) <= int(rows.sparkSession.conf.get(SIFT_LIMIT_SETTING, str(DEFAULT_SIFT_LIMIT))):
-        repeated_hashes, is_small = checkpoint_and_measure(_repeated_hashes(rows, key))
-        if is_small:
-            single, suspects = _split(rows, key, F.broadcast(repeated_hashes))
-            # Choosing reads every column, so it is done once however often the result is used.
-            return single.union(checkpointed(first_per_key(suspects, key, order_by)))
+    if sifted := sift_in_place(rows, key):
+        single, suspects = sifted
+        # Choosing reads every column, so it is done once however often the result is used.
+        return single.union(checkpointed(first_per_key(suspects, key, order_by)))
     winners = first_per_key(rows, key, order_by)
     return staged(winners) if reused else winners
 

@@ -14,10 +14,20 @@ from tripflow.sources.scratch import checkpointed
 BROADCAST_LIMIT_SETTING = "spark.tripflow.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024**2
 
+BULKY_SETTING = "spark.tripflow.bulkyBytes"
+DEFAULT_BULKY = 16 * 1024**2
+
 # What one row costs in a broadcast hash table, apart from its values.
 _ROW_OVERHEAD_BYTES = 48
 
 
+def is_bulky(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from so much data that one more pass pays off if it makes a shuffle narrower."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+    return size >= int(rows.sparkSession.conf.get(BULKY_SETTING, str(DEFAULT_BULKY)))
+
+
 def _stored_bytes(value: Column, kind: DataType) -> Column:
     """A value's slot in a row, and whatever it holds beyond that."""
     slot = F.lit(8).cast("long")
@@ -52,6 +62,13 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(stored) if is_small else stored
 
 
+def keys_with_hashes(rows: DataFrame, keys: Sequence[str], hashes: DataFrame) -> DataFrame:
+    """The distinct keys of ``rows`` whose XXH64 is a ``key_hash`` of ``hashes``, as the build side of a join."""
+    listed = broadcast_if_small(hashes.select("key_hash"))
+    found = rows.select(*keys).join(listed, F.xxhash64(*keys) == F.col("key_hash"), "left_semi")
+    return broadcast_if_small(found.distinct())
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null equals null, returning each key once."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tripflow import rules
 from tripflow.models import silver
 from tripflow.models.silver import TRIP_KEY, VERSION_ORDER
-from tripflow.operators.changes import apply_changes, signed_difference
-from tripflow.operators.dedup import first_per_key
-from tripflow.operators.joins import broadcast_if_small
+from tripflow.operators.changes import apply_changes, signed_difference, untouched_rows
+from tripflow.operators.codes import moved_as_codes
+from tripflow.operators.dedup import first_per_key, sift_in_place
+from tripflow.operators.joins import is_bulky, keys_with_hashes
 from tripflow.session import all_at_once
 from tripflow.sources import files
 from tripflow.sources.key_index import KeyIndex, index_entries
@@ -24,6 +25,13 @@ from tripflow.sources.stored import StoredTable, dates_of
 # Winners are filed under their local start date, and those without a start under this one.
 UNDATED = datetime.date(1970, 1, 1)
 
+# Groups of columns whose values recur from trip to trip. They make up most of a row.
+_RECURRING = (
+    ("taxi_id",),
+    ("company", "payment_type"),
+    *(tuple(name for name in silver.PLACE_COLUMNS if name.startswith(end)) for end in ("pickup_", "dropoff_")),
+)
+
 
 def _filed(winners: DataFrame) -> DataFrame:
     return winners.withColumn("filing_date", F.coalesce(silver.local_start().cast("date"), F.lit(UNDATED)))
@@ -70,6 +78,11 @@ class TripLedger:
         self._index.create_if_absent(index_entries(_filed(nothing), TRIP_KEY, "filing_date").schema)
         self.trips.create_if_absent(silver.clean(nothing).schema)
 
+    def _cleaned_by_part(self, valid: DataFrame, anew: bool = False) -> DataFrame:
+        """Valid winners as cleaned trips, ready to be written. What cleaning adds is derived after the shuffle."""
+        dated = valid.withColumn("trip_date", silver.local_start().cast("date"))
+        return silver.describe(moved_as_codes(dated, _RECURRING, lambda rows: self.trips.gathered(rows, anew)))
+
     def replace_trips(self, winners: DataFrame) -> None:
         """Start over from deduplicated raw trips. :meth:`rebuild_index` must follow."""
         all_at_once(
@@ -85,25 +98,40 @@ class TripLedger:
     def changes(self, raw_trips: DataFrame) -> DataFrame:
         """The raw winners that ``raw_trips`` displace (``sign`` -1) and those they bring (``sign`` +1).
 
-        Of the stored trips, only the dates that hold one of their keys are read.
+        Of the stored trips, only the dates that hold one of their keys are read. In a large batch,
+        a row whose key is new and comes once wins as it is, without a shuffle.
         """
-        dates, held = self._index.dates_for(raw_trips, TRIP_KEY), raw_trips.limit(0)
-        if dates:
-            keys = broadcast_if_small(raw_trips.select(TRIP_KEY).distinct())
+        known, held = self._index.entries_for(raw_trips, TRIP_KEY), raw_trips.limit(0)
+        if dates := dates_of(known, "date"):
+            keys = keys_with_hashes(raw_trips, [TRIP_KEY], known)
             irregular = self._irregular.scan_dates(dates).select(*TRIPS.names)
             regular = self.trips.scan_dates(dates).withColumn("company", F.nullif("company", F.lit(rules.UNKNOWN)))
             versions = irregular.withColumn("trust", F.lit(0)).union(regular.select(*TRIPS.names, F.lit(1)))
             held = first_per_key(versions.join(keys, TRIP_KEY, "left_semi"), TRIP_KEY, ["trust"])
             held = checkpointed(held.drop("trust"))
-        return signed_difference(held, first_per_key(held.unionByName(raw_trips), TRIP_KEY, VERSION_ORDER))
-
-    def apply(self, winner_changes: DataFrame) -> None:
-        """Carry out stored :meth:`changes`, rewriting only the parts they touch. Twice is the same as once."""
+        entrants = held.unionByName(raw_trips)
+        sifted = sift_in_place(entrants, TRIP_KEY) if is_bulky(raw_trips) else None
+        unopposed, rivals = sifted or (entrants.limit(0), entrants)
+        decided = signed_difference(held, first_per_key(rivals, TRIP_KEY, VERSION_ORDER))
+        return decided.unionByName(unopposed.withColumn("sign", F.lit(1)))
+
+    def _patch_trips(self, changes: DataFrame, first_try: bool) -> None:
+        if not (parts := self.trips.parts_of(dates_of(changes, silver.local_start()))):
+            return
+        stored, added = self.trips.scan(parts), changes.where(F.col("sign") > 0).drop("sign")
+        kept = untouched_rows(stored, changes, [TRIP_KEY], first_try)
+        rows = self._cleaned_by_part(kept.select(*TRIPS.names).unionByName(added))
+        self.trips.replace_parts(rows, parts, by_part_already=True)
+
+    def apply(self, winner_changes: DataFrame, first_try: bool = False) -> None:
+        """Carry out stored :meth:`changes`, rewriting only the parts they touch. Twice is the same as once.
+
+        ``first_try`` says that the ledger is still as it was when they were worked out.
+        """
         arrivals = index_entries(_filed(winner_changes.where(F.col("sign") > 0)), TRIP_KEY, "filing_date")
-        valid = silver.describe(winner_changes.where(rules.is_valid_trip()), F.col("sign"))
         all_at_once(
             self.trips.spark,
             lambda: self._index.append(arrivals),
             lambda: _patch(self._irregular, _irregular(winner_changes)),
-            lambda: _patch(self.trips, valid),
+            lambda: self._patch_trips(winner_changes.where(rules.is_valid_trip()), first_try),
         )

@@ -9,6 +9,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Snappy, Spark's default for Parquet, leaves ids and other digit strings at their full length.
+COMPRESSION = "zstd"
+
 _SPARE = ".spare"
 
 

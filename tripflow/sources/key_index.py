@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.operators.joins import broadcast_if_small
+from tripflow.sources.scratch import checkpointed
 from tripflow.sources.stored import Dates, StoredTable, dates_of
 
 
@@ -26,10 +27,14 @@ class KeyIndex(StoredTable):
     def _part(self, layout: dict) -> Column:
         return F.pmod("key_hash", F.lit(layout["buckets"])).cast("string")
 
-    def dates_for(self, rows: DataFrame, key: str) -> Dates:
-        """The dates that may hold the keys of ``rows``. Only the buckets of those keys are read."""
+    def entries_for(self, rows: DataFrame, key: str) -> DataFrame:
+        """The entries that may belong to the keys of ``rows``. Only the buckets of those keys are read."""
         if not self.parts():
-            return set()
+            return self.scan()
         hashes = broadcast_if_small(rows.select(F.xxhash64(key).alias("key_hash")).distinct())
         buckets = hashes.agg(F.collect_set(self._part(self.record()))).first()[0]
-        return dates_of(self.scan(buckets).join(hashes, "key_hash", "left_semi"), "date")
+        return checkpointed(self.scan(buckets).join(hashes, "key_hash", "left_semi"))
+
+    def dates_for(self, rows: DataFrame, key: str) -> Dates:
+        """The dates that may hold the keys of ``rows``."""
+        return dates_of(self.entries_for(rows, key), "date")

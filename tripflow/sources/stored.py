@@ -90,6 +90,10 @@ class StoredTable:
         """The table's rows. Unless a kind of table keeps a column elsewhere, they are what :meth:`scan` finds."""
         return self.scan(parts)
 
+    def gathered(self, rows: DataFrame, anew: bool = False) -> DataFrame:
+        """``rows`` shuffled so that they are ``by_part_already``: for the table as it is, or as it is made ``anew``."""
+        return self._with_part(rows, self._new_layout() if anew else self._complete_record()).drop(PART)
+
     def replace(self, rows: DataFrame, by_part_already: bool = False, **details: object) -> StoredTable:
         """Replace the whole table. ``details`` go into its record.
 
@@ -117,10 +121,10 @@ class StoredTable:
         """Make ``rows`` the whole content of one named part of a table that is not stored by date."""
         self._replace_parts(rows.withColumn(PART, F.lit(part)), {part})
 
-    def replace_parts(self, rows: DataFrame, parts: set[str]) -> None:
+    def replace_parts(self, rows: DataFrame, parts: set[str], by_part_already: bool = False) -> None:
         """Make ``rows`` the whole content of ``parts``; the files of other parts stay as they are."""
         if parts:
-            self._replace_parts(self._with_part(rows, self._complete_record()), parts)
+            self._replace_parts(self._with_part(rows, self._complete_record(), not by_part_already), parts)
 
     def replace_dates(self, rows: DataFrame, dates: Collection[datetime.date], date_column: str | None = None) -> None:
         """Make ``rows`` all that the table holds for ``dates``, rewriting only the parts with those dates."""

@@ -29,10 +29,10 @@ def _ledger(spark: SparkSession, output_dir: str, name: str) -> TripLedger:
 def _merge(ledger: TripLedger, batch: DataFrame, batch_id: int) -> DataFrame:
     """Merge a batch and return its changes. They are stored first, so that a restart finds the same ones."""
     pending = StoredTable(ledger.trips.spark, files.join(ledger.state_dir, "last_changes"))
-    if pending.record().get("batch_id") != batch_id:
+    if first_try := pending.record().get("batch_id") != batch_id:
         with cached(batch):
             pending.replace(ledger.changes(batch), batch_id=batch_id)
-    ledger.apply(pending.read())
+    ledger.apply(pending.read(), first_try)
     return pending.read()
 
 
