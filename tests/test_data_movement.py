@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches, frame, read_rows, run_sql, settings, trip
+from tests.support import assert_matches, data_files, frame, read_rows, run_sql, settings, trip
 from tripflow.jobs import JOBS
 from tripflow.operators import codes, joins
 from tripflow.plans import ledger
@@ -106,3 +106,14 @@ def test_values_come_back_from_their_codes_unchanged(spark, monkeypatch, collide
     moved = codes.moved_as_codes(rows, [("a", "b", "x")], lambda coded: coded.repartition(3, "n"))
     assert repr(moved.orderBy("n").collect()) == repr(rows.collect())
     assert ["a" in columns for columns in columns_in(moved)] == [collide]
+
+
+def test_stored_trips_are_shuffled_only_to_merge_their_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "_FILES_PER_PART", 2)
+    book, shuffled = new_ledger(spark, tmp_path), first_arguments(monkeypatch, ledger, "moved_as_codes")
+    for key in "abc":
+        last = merge(book, [trip(key, company=None)])
+    assert [sorted(row.unique_key for row in rows) for rows in shuffled] == [["a"], ["b"], ["a", "b", "c"]]
+    assert len(data_files(book.trips.path)) == 1
+    book.apply(last)
+    assert sorted(book.trips.read().select("unique_key", "company").collect()) == [(key, "Unknown") for key in "abc"]

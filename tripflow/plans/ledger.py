@@ -32,6 +32,8 @@ _RECURRING = (
     *(tuple(name for name in silver.PLACE_COLUMNS if name.startswith(end)) for end in ("pickup_", "dropoff_")),
 )
 
+_FILES_PER_PART = 8
+
 
 def _filed(winners: DataFrame) -> DataFrame:
     return winners.withColumn("filing_date", F.coalesce(silver.local_start().cast("date"), F.lit(UNDATED)))
@@ -116,11 +118,15 @@ class TripLedger:
         return decided.unionByName(unopposed.withColumn("sign", F.lit(1)))
 
     def _patch_trips(self, changes: DataFrame, first_try: bool) -> None:
+        """Large parts keep their rows out of the shuffle, until they have so many files that these are merged."""
         if not (parts := self.trips.parts_of(dates_of(changes, silver.local_start()))):
             return
         stored, added = self.trips.scan(parts), changes.where(F.col("sign") > 0).drop("sign")
         kept = untouched_rows(stored, changes, [TRIP_KEY], first_try)
-        rows = self._cleaned_by_part(kept.select(*TRIPS.names).unionByName(added))
+        if is_bulky(stored) and len(stored.inputFiles()) < _FILES_PER_PART * len(parts):
+            rows = kept.unionByName(self._cleaned_by_part(added))
+        else:
+            rows = self._cleaned_by_part(kept.select(*TRIPS.names).unionByName(added))
         self.trips.replace_parts(rows, parts, by_part_already=True)
 
     def apply(self, winner_changes: DataFrame, first_try: bool = False) -> None:
