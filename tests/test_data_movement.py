@@ -117,3 +117,9 @@ def test_stored_trips_are_shuffled_only_to_merge_their_files(spark, tmp_path, mo
     assert len(data_files(book.trips.path)) == 1
     book.apply(last)
     assert sorted(book.trips.read().select("unique_key", "company").collect()) == [(key, "Unknown") for key in "abc"]
+
+
+def test_trips_reach_silver_without_their_long_or_derived_columns(spark, awkward_dir, written):
+    assert_matches(JOBS["silver_trips"](spark, awkward_dir), run_sql("silver_trips", awkward_dir))
+    (columns,) = columns_in(written["silver_trips"])
+    assert not {"taxi_id", "company", "pickup_location", "dropoff_latitude", "trip_end_datetime"} & columns.keys()

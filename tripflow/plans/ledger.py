@@ -87,9 +87,10 @@ class TripLedger:
 
     def replace_trips(self, winners: DataFrame) -> None:
         """Start over from deduplicated raw trips. :meth:`rebuild_index` must follow."""
+        valid = winners.where(rules.is_valid_trip())
         all_at_once(
             self.trips.spark,
-            lambda: self.trips.replace(silver.clean(winners)),
+            lambda: self.trips.replace(self._cleaned_by_part(valid, anew=True), by_part_already=True),
             lambda: self._irregular.replace(_irregular(winners)),
         )
 
