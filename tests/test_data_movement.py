@@ -14,6 +14,7 @@ from tests.support import assert_matches, data_files, frame, read_rows, run_sql,
 from tripflow.jobs import JOBS
 from tripflow.operators import codes, joins
 from tripflow.plans import ledger
+from tripflow.plans.catalog import stored_table
 from tripflow.sources.stored import StoredTable
 from tripflow.streaming import inbox
 
@@ -123,3 +124,10 @@ def test_trips_reach_silver_without_their_long_or_derived_columns(spark, awkward
     assert_matches(JOBS["silver_trips"](spark, awkward_dir), run_sql("silver_trips", awkward_dir))
     (columns,) = columns_in(written["silver_trips"])
     assert not {"taxi_id", "company", "pickup_location", "dropoff_latitude", "trip_end_datetime"} & columns.keys()
+
+
+def test_a_delivery_rewrites_the_trip_fact_without_a_shuffle(spark, awkward_dir, tmp_path, written):
+    JOBS["fact_taxi_trip"](spark, awkward_dir, tmp_path)
+    JOBS["silver_trips_merge"](spark, awkward_dir, tmp_path)
+    assert columns_in(written["fact_taxi_trip"]) == []
+    assert_matches(stored_table(spark, tmp_path, "fact_taxi_trip").read(), run_sql("fact_taxi_trip", awkward_dir, True))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.clock import DAY
 from tripflow.models import gold, reports, silver, vehicles
 from tripflow.operators.joins import broadcast_if_small
-from tripflow.plans.catalog import LabelledTrips, Tables, is_made_from, stored_table
+from tripflow.plans.catalog import MODELS, LabelledTrips, Tables, is_made_from, stored_table
 from tripflow.session import side_by_side
 from tripflow.sources.stored import Dates, StoredTable, dates_of
 
@@ -82,7 +82,8 @@ def refresh_tables(changes: DataFrame, warehouse_dir: str, data_dir: str) -> Non
         scope = Tables(spark, data_dir, warehouse_dir, rebuild=derived)
         scope.use("clean_trips", trips.scan_dates(dates))
         scope.use("label_lookup", labels)
-        stored.replace_dates(scope[name].select(*stored.scan(()).columns), dates, "trip_date")
+        fresh = scope[name].select(*stored.scan(()).columns)
+        stored.replace_dates(fresh, dates, "trip_date", by_part_already=MODELS[name].row_by_row)
         if isinstance(stored, LabelledTrips):
             stored.labels.replace(labels)
         elif is_made_from(name, "label_lookup"):

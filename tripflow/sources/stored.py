@@ -126,10 +126,17 @@ class StoredTable:
         if parts:
             self._replace_parts(self._with_part(rows, self._complete_record(), not by_part_already), parts)
 
-    def replace_dates(self, rows: DataFrame, dates: Collection[datetime.date], date_column: str | None = None) -> None:
+    def replace_dates(
+        self,
+        rows: DataFrame,
+        dates: Collection[datetime.date],
+        date_column: str | None = None,
+        by_part_already: bool = False,
+    ) -> None:
         """Make ``rows`` all that the table holds for ``dates``, rewriting only the parts with those dates."""
         parts = self.parts_of(dates) if self.date_column else {MAIN for _ in dates}
-        self.replace_parts(self.scan(parts).where(~self._is_on(dates, date_column)).unionByName(rows), parts)
+        other_dates = self.scan(parts).where(~self._is_on(dates, date_column))
+        self.replace_parts(other_dates.unionByName(rows), parts, by_part_already)
 
     def _new_layout(self) -> dict:
         # On one machine, a thousand small folders would cost more than finer updates save.
