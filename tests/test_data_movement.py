@@ -6,6 +6,7 @@ import random
 from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -131,3 +132,10 @@ def test_a_delivery_rewrites_the_trip_fact_without_a_shuffle(spark, awkward_dir,
     JOBS["silver_trips_merge"](spark, awkward_dir, tmp_path)
     assert columns_in(written["fact_taxi_trip"]) == []
     assert_matches(stored_table(spark, tmp_path, "fact_taxi_trip").read(), run_sql("fact_taxi_trip", awkward_dir, True))
+
+
+def test_hex_ids_are_stored_in_well_under_their_length(spark, tmp_path):
+    ids = spark.range(20_000, numPartitions=1).select(F.sha1(F.col("id").cast("string")).alias("key"))
+    (file,) = data_files(StoredTable(spark, str(tmp_path / "ids")).replace(ids).path)
+    assert pq.read_metadata(file).num_rows == 20_000
+    assert file.stat().st_size < 20_000 * 25

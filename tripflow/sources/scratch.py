@@ -49,7 +49,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def staged(rows: DataFrame) -> DataFrame:
     """As :func:`checkpointed`, for large results: Parquet is compressed, can be pruned and tells its size."""
     path = files.join(new_run_folder(rows.sparkSession), "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=files.COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -166,6 +166,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, how: str) -> set[str]:
         written = Observation()
         writer = rows.observe(written, F.collect_set(PART).alias("parts")).write.partitionBy(PART)
+        writer = writer.option("compression", files.COMPRESSION)
         if how == "append":
             writer.mode("append").parquet(self.path)
         else:
