@@ -139,3 +139,11 @@ def test_hex_ids_are_stored_in_well_under_their_length(spark, tmp_path):
     (file,) = data_files(StoredTable(spark, str(tmp_path / "ids")).replace(ids).path)
     assert pq.read_metadata(file).num_rows == 20_000
     assert file.stat().st_size < 20_000 * 25
+
+
+def test_a_write_to_one_part_sorts_nothing(spark, tmp_path, written):
+    table = StoredTable(spark, str(tmp_path / "numbers"))
+    for write in (table.replace, lambda rows: table.put("late", rows)):
+        write(spark.range(5))
+        assert columns_in(written["numbers"].sortWithinPartitions("storage_part"), "Sort") == []
+    assert (table.parts(), table.read().count()) == ({"main", "late"}, 10)

@@ -41,6 +41,10 @@ def dates_of(rows: DataFrame, date: Column | str) -> Dates:
     return set(rows.agg(F.collect_set(as_column(date).cast("date"))).first()[0])
 
 
+def _in_one_part(rows: DataFrame, part: str) -> DataFrame:
+    return rows.withColumn(PART, F.lit(part)).withMetadata(PART, {"constant": part})
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table at ``path``, with one part per day or month of ``date_column`` if that is given.
@@ -119,7 +123,7 @@ class StoredTable:
 
     def put(self, part: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of one named part of a table that is not stored by date."""
-        self._replace_parts(rows.withColumn(PART, F.lit(part)), {part})
+        self._replace_parts(_in_one_part(rows, part), {part})
 
     def replace_parts(self, rows: DataFrame, parts: set[str], by_part_already: bool = False) -> None:
         """Make ``rows`` the whole content of ``parts``; the files of other parts stay as they are."""
@@ -150,7 +154,7 @@ class StoredTable:
 
     def _with_part(self, rows: DataFrame, layout: dict, gather: bool = True) -> DataFrame:
         if (part := self._part(layout)) is None:
-            return rows.withColumn(PART, F.lit(MAIN))
+            return _in_one_part(rows, MAIN)
         # Rebalancing gives a small part one file and spreads a large one over many tasks.
         return rows.withColumn(PART, part).hint("rebalance", PART) if gather else rows.withColumn(PART, part)
 
@@ -165,8 +169,11 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, how: str) -> set[str]:
         written = Observation()
-        writer = rows.observe(written, F.collect_set(PART).alias("parts")).write.partitionBy(PART)
-        writer = writer.option("compression", files.COMPRESSION)
+        observed = rows.observe(written, F.collect_set(PART).alias("parts"))
+        if part := rows.schema[PART].metadata.get("constant"):
+            # Spark sorts all rows by their part unless it sees a constant, and an observation hides that.
+            observed = observed.withColumn(PART, F.lit(part))
+        writer = observed.write.partitionBy(PART).option("compression", files.COMPRESSION)
         if how == "append":
             writer.mode("append").parquet(self.path)
         else:
