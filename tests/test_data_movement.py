@@ -15,7 +15,7 @@ from tests.support import assert_matches, data_files, frame, read_rows, run_sql,
 from tripflow.jobs import JOBS
 from tripflow.operators import codes, joins
 from tripflow.plans import ledger
-from tripflow.plans.catalog import stored_table
+from tripflow.plans.catalog import Tables, stored_table
 from tripflow.sources.stored import StoredTable
 from tripflow.streaming import inbox
 
@@ -147,3 +147,9 @@ def test_a_write_to_one_part_sorts_nothing(spark, tmp_path, written):
         write(spark.range(5))
         assert columns_in(written["numbers"].sortWithinPartitions("storage_part"), "Sort") == []
     assert (table.parts(), table.read().count()) == ({"main", "late"}, 10)
+
+
+def test_vehicle_days_are_measured_under_short_ids(spark, awkward_dir):
+    tables = Tables(spark, awkward_dir)
+    assert {each["taxi_id"] for each in columns_in(tables["vehicle_day_measures"], "Window")} == {"bigint"}
+    assert_matches(tables["vehicle_activity_day"], run_sql("vehicle_activity_day", awkward_dir))

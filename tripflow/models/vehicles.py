@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tripflow import rules
 from tripflow.functions.clock import DAY, HOUR, add_seconds, clock_seconds, from_clock_seconds
 from tripflow.functions.logic import sum_or_zero
+from tripflow.operators.codes import with_short_key
 from tripflow.operators.intervals import covered_seconds, depth_steps, once_per_slice
 from tripflow.operators.joins import broadcast_if_small
 
@@ -88,6 +89,10 @@ def measure_days(trips: DataFrame) -> DataFrame:
         F.when(is_trusted, F.col("trip_miles")).alias("miles"),
         F.when(is_trusted, F.col("trip_seconds")).alias("longest"),
     )
+    return with_short_key(intervals, "taxi_id", _day_measures)
+
+
+def _day_measures(intervals: DataFrame) -> DataFrame:
     measures = {"trusted": F.sum, "excluded": F.sum, "miles": F.sum, "longest": F.max}
     active, is_active = covered_seconds(), F.col("depth") > 0
     elapsed = F.max(F.when(is_active, F.col("until"))) - F.min(F.when(is_active, F.col("at")))

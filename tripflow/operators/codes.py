@@ -75,3 +75,17 @@ def moved_as_codes(rows: DataFrame, groups: Sequence[Sequence[str]], move: Step)
     books = [book for book in side_by_side(rows.sparkSession, usable_book, groups) if book]
     moved = move(reduce(lambda coded, book: book.encode(coded), books, rows))
     return reduce(lambda coded, book: book.decode(coded), books, moved).select(*rows.columns)
+
+
+def with_short_key(rows: DataFrame, key: str, work: Step) -> DataFrame:
+    """``work(rows)``, with a code in place of ``key``, for work that only asks whether keys are equal or null.
+
+    If the result has the column ``key``, an ordinary join puts the values back, however many they are.
+    """
+    if not is_bulky(rows) or not (book := _Codebook.of(rows, [key])).is_unambiguous():
+        return work(rows)
+    result = work(rows.withColumn(key, F.when(F.col(key).isNotNull(), _code([key]))))
+    if key not in result.columns:
+        return result
+    entries = book.entries.hint("shuffle_hash") if book.is_small else book.entries
+    return result.withColumnRenamed(key, "_code").join(entries, "_code", "left").select(*result.columns)
