@@ -17,7 +17,7 @@ from tripflow.operators import codes, joins
 from tripflow.plans import ledger
 from tripflow.plans.catalog import Tables, stored_table
 from tripflow.sources.stored import StoredTable
-from tripflow.streaming import inbox
+from tripflow.streaming import inbox, vehicles
 
 
 @pytest.fixture(autouse=True)
@@ -153,3 +153,12 @@ def test_vehicle_days_are_measured_under_short_ids(spark, awkward_dir):
     tables = Tables(spark, awkward_dir)
     assert {each["taxi_id"] for each in columns_in(tables["vehicle_day_measures"], "Window")} == {"bigint"}
     assert_matches(tables["vehicle_activity_day"], run_sql("vehicle_activity_day", awkward_dir))
+
+
+def test_only_days_that_could_raise_an_alert_are_merged_again(spark, awkward_dir, monkeypatch):
+    merged = first_arguments(monkeypatch, vehicles, "depth_steps")
+    alerts = JOBS["stream_capacity_alerts"](spark, awkward_dir, feed=in_two_mixed_batches)
+    assert_matches(alerts, run_sql("stream_capacity_alerts", awkward_dir))
+    days = {(row.taxi_id, row.activity_date) for row in merged[-1]}
+    sums = [sum(row.end - row.start for row in merged[-1] if (row.taxi_id, row.activity_date) == day) for day in days]
+    assert min(sums) > 12 * 3600

@@ -15,11 +15,12 @@ from tripflow import rules
 from tripflow.functions.clock import DAY, add_seconds
 from tripflow.models import silver, vehicles
 from tripflow.operators.changes import apply_changes, signed_difference
+from tripflow.operators.codes import with_short_key
 from tripflow.operators.intervals import covered_seconds, depth_steps, merge_within_slices
 from tripflow.operators.joins import broadcast_if_small
 from tripflow.operators.sessions import merge_blocks
 from tripflow.sources.schemas import LONG, TEXT, schema_of
-from tripflow.sources.scratch import cached, checkpointed, output_folder
+from tripflow.sources.scratch import cached, checkpointed, output_folder, staged
 from tripflow.sources.stored import StoredTable, dates_of
 from tripflow.streaming.inbox import Feed, live_path, stream_inputs
 
@@ -89,9 +90,21 @@ def _alerts(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, live_path(output_dir, "capacity_alerts"), "activity_date")
 
 
-def _days_over_capacity(intervals: DataFrame) -> DataFrame:
+def _covered(intervals: DataFrame) -> DataFrame:
+    return merge_within_slices(intervals, ["taxi_id"], DAY).select("taxi_id", vehicles.activity_date(), "start", "end")
+
+
+def _days_over_capacity(coverage: DataFrame, added: DataFrame) -> DataFrame:
+    """Those vehicle-days of ``added`` on which ``coverage`` passes the limit.
+
+    No day covers more time than its intervals add up to, so only days whose sum passes it are merged.
+    """
+    key = list(vehicles.VEHICLE_DAY_KEY)
+    summed = coverage.groupBy(*key).agg(F.sum(F.col("end") - F.col("start")).alias("seconds"))
+    long_days = summed.where(F.col("seconds") > rules.CAPACITY_SECONDS).select(*key)
+    candidates = broadcast_if_small(long_days.join(added.select(*key).distinct(), key, "left_semi"))
     return (
-        depth_steps(intervals, ["taxi_id"], DAY)
+        depth_steps(coverage.join(candidates, key, "left_semi"), ["taxi_id"], DAY)
         .groupBy("taxi_id", "slice_start")
         .agg(vehicles.activity_date(), covered_seconds().alias("active_seconds"))
         .where(F.col("active_seconds") > rules.CAPACITY_SECONDS)
@@ -124,11 +137,10 @@ def raise_alerts(trips: DataFrame, output_dir: str) -> DataStreamWriter:
     alerts.create_if_absent(ALERTS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_within_slices(batch, ["taxi_id"], DAY)
-        covered = checkpointed(merged.select("taxi_id", vehicles.activity_date(), "start", "end"))
+        with cached(batch):
+            covered = staged(with_short_key(batch, "taxi_id", _covered))
         parts = coverage.append(covered)
-        of_these_days = coverage.read(parts).join(covered, list(vehicles.VEHICLE_DAY_KEY), "left_semi")
-        _record_alerts(alerts, checkpointed(_days_over_capacity(of_these_days)), batch_id)
+        _record_alerts(alerts, checkpointed(_days_over_capacity(coverage.read(parts), covered)), batch_id)
 
     return intervals.select("taxi_id", "start", "end").writeStream.foreachBatch(apply)
 
