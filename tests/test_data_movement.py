@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches, data_files, frame, read_rows, run_sql, settings, trip
 from tripflow.jobs import JOBS
-from tripflow.operators import codes, joins
+from tripflow.operators import changes, codes, joins
 from tripflow.plans import ledger
 from tripflow.plans.catalog import Tables, stored_table
 from tripflow.sources.stored import StoredTable
@@ -162,3 +162,10 @@ def test_only_days_that_could_raise_an_alert_are_merged_again(spark, awkward_dir
     days = {(row.taxi_id, row.activity_date) for row in merged[-1]}
     sums = [sum(row.end - row.start for row in merged[-1] if (row.taxi_id, row.activity_date) == day) for day in days]
     assert min(sums) > 12 * 3600
+
+
+def test_refreshed_vehicle_days_are_exact_without_a_search_for_new_keys(spark, awkward_dir, monkeypatch):
+    searched = first_arguments(monkeypatch, changes, "keys_to_look_up")
+    days = JOBS["vehicle_days_refresh"](spark, awkward_dir)
+    assert_matches(days, run_sql("vehicle_activity_day", awkward_dir, with_late_trips=True).select(days.columns))
+    assert all("filing_date" in row for rows in searched for row in rows)

@@ -74,13 +74,13 @@ class _Warehouse:
 
     def _absorb(self, part: str) -> DataFrame:
         trips, winners, roster = self._ledger.trips, self._worked_out(part, "winners"), self._worked_out(part, "roster")
-        if self._is_worked_out(part):
+        if was_begun := self._is_worked_out(part):
             changes = self.changes(part)
         else:
             winners.replace(self._ledger.changes(self.bronze.scan([part])))
             changes = checkpointed(cleaned_changes(winners.read()))
             roster.replace(silver.roster_after(trips.labels.read(), changes), ledger_id=self._ledger_id)
-        self._ledger.apply(winners.read())
+        self._ledger.apply(winners.read(), first_try=not was_begun)
         trips.labels.replace(roster.read())
         refresh_tables(changes, self._folder, self._data_dir)
         trips.note(absorbed=[*trips.record()["absorbed"], part])
