@@ -164,6 +164,13 @@ def test_only_days_that_could_raise_an_alert_are_merged_again(spark, awkward_dir
     assert min(sums) > 12 * 3600
 
 
+def test_only_keys_that_are_stored_are_broadcast_to_apply_changes(spark, monkeypatch):
+    broadcast = first_arguments(monkeypatch, F, "broadcast")
+    applied = changes.apply_changes(spark.range(10), spark.range(8, 1000).withColumn("sign", F.lit(1)), ["id"])
+    assert sorted(row.id for row in applied.collect()) == list(range(1000))
+    assert max(map(len, broadcast)) == 2
+
+
 def test_refreshed_vehicle_days_are_exact_without_a_search_for_new_keys(spark, awkward_dir, monkeypatch):
     searched = first_arguments(monkeypatch, changes, "keys_to_look_up")
     days = JOBS["vehicle_days_refresh"](spark, awkward_dir)

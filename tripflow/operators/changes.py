@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.joins import broadcast_if_small
+from tripflow.operators.joins import broadcast_if_small, keys_to_look_up
 
 
 def signed_difference(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def untouched_rows(rows: DataFrame, changes: DataFrame, keys: Sequence[str], fir
     if first_try:
         outdated = broadcast_if_small(changes.where(F.col("sign") < 0).select(*keys))
     else:
-        outdated = broadcast_if_small(changes.select(*keys))
+        outdated = keys_to_look_up(changes, keys, rows)
     return rows.join(outdated, list(keys), "left_anti")
 
 

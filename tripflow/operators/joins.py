@@ -69,6 +69,19 @@ def keys_with_hashes(rows: DataFrame, keys: Sequence[str], hashes: DataFrame) ->
     return broadcast_if_small(found.distinct())
 
 
+def keys_to_look_up(rows: DataFrame, keys: Sequence[str], table: DataFrame) -> DataFrame:
+    """The keys of ``rows`` that ``table`` may hold, as the build side of a semi or anti join with it.
+
+    Of many keys, mostly few are there. Those are found by shuffling 8-byte hashes, so that neither
+    the table's rows are shuffled nor all keys broadcast. A hash collision only keeps a key too many.
+    """
+    wanted = rows.select(*keys)
+    if is_bulky(wanted):
+        own, held = (each.select(F.xxhash64(*keys).alias("key_hash")).distinct() for each in (wanted, table))
+        return keys_with_hashes(wanted, keys, own.join(held.hint("merge"), "key_hash", "left_semi"))
+    return broadcast_if_small(wanted)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null equals null, returning each key once."""
     renamed = {key: f"_right_{key}" for key in keys}
