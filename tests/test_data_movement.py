@@ -171,6 +171,13 @@ def test_only_keys_that_are_stored_are_broadcast_to_apply_changes(spark, monkeyp
     assert max(map(len, broadcast)) == 2
 
 
+@pytest.mark.parametrize("name", ["vehicle_rolling_capacity", "fleet_hourly_load", "day_night_sensitivity"])
+def test_utilization_is_worked_out_under_short_ids(spark, awkward_dir, name):
+    result = JOBS[name](spark, awkward_dir)
+    assert {each["taxi_id"] for each in columns_in(result, "Window") if "taxi_id" in each} == {"bigint"}
+    assert_matches(result, run_sql(name, awkward_dir))
+
+
 def test_refreshed_vehicle_days_are_exact_without_a_search_for_new_keys(spark, awkward_dir, monkeypatch):
     searched = first_arguments(monkeypatch, changes, "keys_to_look_up")
     days = JOBS["vehicle_days_refresh"](spark, awkward_dir)

@@ -9,6 +9,7 @@ from tripflow import rules
 from tripflow.functions.clock import DAY, HOUR, from_clock_seconds
 from tripflow.functions.logic import percent_of, sum_or_zero
 from tripflow.models import reports, vehicles
+from tripflow.operators.codes import Step, with_short_key
 from tripflow.operators.intervals import covered_seconds, depth_steps, merge_intervals, merge_within_slices
 from tripflow.operators.ordering import top_ranked
 from tripflow.plans.catalog import Tables
@@ -17,13 +18,18 @@ from tripflow.sources.scratch import staged
 TOP_VEHICLES = 100
 
 
-def _occupied(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vehicles.occupied_intervals(Tables(spark, data_dir)["clean_trips"])
+def _from_occupied(spark: SparkSession, data_dir: str, work: Step) -> DataFrame:
+    """What ``work`` makes of the intervals in which vehicles are occupied. It sees codes for the taxi ids."""
+    return with_short_key(vehicles.occupied_intervals(Tables(spark, data_dir)["clean_trips"]), "taxi_id", work)
+
+
+def _active_periods(occupied: DataFrame) -> DataFrame:
+    return merge_intervals(occupied, ["taxi_id"], DAY)
 
 
 def vehicle_active_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's overlapping and touching trips, merged into continuous periods of activity."""
-    return merge_intervals(_occupied(spark, data_dir), ["taxi_id"], DAY).select(
+    return _from_occupied(spark, data_dir, _active_periods).select(
         "taxi_id",
         from_clock_seconds("start").alias("active_start"),
         from_clock_seconds("end").alias("active_end"),
@@ -39,9 +45,11 @@ def overlap_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     A trip overlaps another exactly if it is not alone after merging those that share time, so no
     pairs of trips are compared.
     """
-    clusters = merge_intervals(
-        _occupied(spark, data_dir), ["taxi_id"], DAY, join_touching=False, measures={"trip_seconds": F.sum}
-    )
+    return _from_occupied(spark, data_dir, _inflation)
+
+
+def _inflation(occupied: DataFrame) -> DataFrame:
+    clusters = merge_intervals(occupied, ["taxi_id"], DAY, join_touching=False, measures={"trip_seconds": F.sum})
     return (
         clusters.groupBy("taxi_id")
         .agg(
@@ -60,7 +68,11 @@ def fleet_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     Once each vehicle's trips are merged, the depth of all vehicles' periods together is the
     number of vehicles at work.
     """
-    periods = merge_within_slices(_occupied(spark, data_dir), ["taxi_id"], HOUR)
+    return _from_occupied(spark, data_dir, _hourly_load)
+
+
+def _hourly_load(occupied: DataFrame) -> DataFrame:
+    periods = merge_within_slices(occupied, ["taxi_id"], HOUR)
     is_first_of_hour = F.col("start") == F.min("start").over(Window.partitionBy("taxi_id", "slice_start"))
     anonymous = periods.select("start", "end", is_first_of_hour.cast("long").alias("vehicles"))
     return (
@@ -78,8 +90,12 @@ def fleet_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_night_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many vehicle-days change between day and night when the daytime moves one hour earlier."""
+    return _from_occupied(spark, data_dir, _flag_shares)
+
+
+def _flag_shares(occupied: DataFrame) -> DataFrame:
     days = (
-        depth_steps(_occupied(spark, data_dir), ["taxi_id"], DAY)
+        depth_steps(occupied, ["taxi_id"], DAY)
         .groupBy("taxi_id", "slice_start")
         .agg(
             vehicles.activity_date(),
@@ -117,7 +133,11 @@ def _busiest_windows(periods: DataFrame) -> DataFrame:
 
 def vehicle_rolling_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles active for over twelve hours within any 24, including night work that calendar days split."""
-    periods = staged(merge_intervals(_occupied(spark, data_dir), ["taxi_id"], DAY).select("taxi_id", "start", "end"))
+    return _from_occupied(spark, data_dir, _rolling_peaks)
+
+
+def _rolling_peaks(occupied: DataFrame) -> DataFrame:
+    periods = staged(_active_periods(occupied).select("taxi_id", "start", "end"))
     midnight = F.col("slice_start")
     noticed = (
         depth_steps(periods, ["taxi_id"], DAY)
