@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches, data_files, frame, read_rows, run_sql, settings, trip
+from tests.support import assert_matches, data_files, final_plan, frame, read_rows, run_sql, settings, trip
 from tripflow.jobs import JOBS
 from tripflow.operators import changes, codes, joins
 from tripflow.plans import ledger
 from tripflow.plans.catalog import Tables, stored_table
+from tripflow.quality import checks
 from tripflow.sources.stored import StoredTable
 from tripflow.streaming import inbox, vehicles
 
@@ -178,6 +179,14 @@ def test_utilization_is_worked_out_under_short_ids(spark, awkward_dir, name):
     assert_matches(result, run_sql(name, awkward_dir))
 
 
+def test_a_uniqueness_check_groups_only_values_whose_hash_repeats(spark):
+    pairs = [("a", None), (None, "a"), ("b", "c"), ("b", "c"), *[(None, None)] * 3]
+    rows = spark.createDataFrame(pairs, "x string, y string")
+    found = checks.repeated_values(rows, checks.Check("pair_unique", "pairs", unique=("x", "y")))
+    assert {(row.x, row.y, row.row_count) for row in found.collect()} == {("b", "c", 2), (None, None, 3)}
+    assert "LeftSemi" in final_plan(found)
+
+
 def test_refreshed_vehicle_days_are_exact_without_a_search_for_new_keys(spark, awkward_dir, monkeypatch):
     searched = first_arguments(monkeypatch, changes, "keys_to_look_up")
     days = JOBS["vehicle_days_refresh"](spark, awkward_dir)

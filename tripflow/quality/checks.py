@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.logic import any_of
+from tripflow.operators.dedup import sift
+from tripflow.operators.joins import is_bulky
 from tripflow.sources import files
 from tripflow.sources.stored import StoredTable
 
@@ -75,8 +77,11 @@ def repeated_values(rows: DataFrame, check: Check) -> DataFrame:
     """The values that break a uniqueness check, with their ``row_count`` and ``violations``.
 
     A repeated value is one violation. But a check that also has a condition counts rows, so there
-    the value weighs as many rows as the condition has not counted already.
+    the value weighs as many rows as the condition has not counted already. Of a large table, only
+    the values whose hash repeats are shuffled and compared.
     """
+    if is_bulky(rows):
+        _, rows = sift(rows.withColumn("_value", F.struct(*check.unique)), "_value")
     weight = F.count_if(F.expr(f"({check.offends}) IS NOT TRUE")) if check.offends else F.lit(1).cast("long")
     return (
         rows.groupBy(*check.unique)
