@@ -187,6 +187,10 @@ def test_a_uniqueness_check_groups_only_values_whose_hash_repeats(spark):
     assert "LeftSemi" in final_plan(found)
 
 
+def test_stored_trips_get_their_labels_without_a_shuffle(spark, awkward_dir):
+    assert columns_in(JOBS["silver_trips"](spark, awkward_dir)) == []
+
+
 def test_refreshed_vehicle_days_are_exact_without_a_search_for_new_keys(spark, awkward_dir, monkeypatch):
     searched = first_arguments(monkeypatch, changes, "keys_to_look_up")
     days = JOBS["vehicle_days_refresh"](spark, awkward_dir)

@@ -109,8 +109,12 @@ class LabelledTrips(StoredTable):
     def labels(self) -> StoredTable:
         return StoredTable(self.spark, files.beside(self.path, "taxi_labels"))
 
+    def label_lookup(self) -> DataFrame:
+        """The stored labels, ready to be joined to a large table."""
+        return broadcast_if_small(self.labels.read().select(*silver.LABEL_COLUMNS))
+
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        return silver.with_labels(self.scan(parts), self.labels.read(), self.label_after)
+        return silver.with_labels(self.scan(parts), self.label_lookup(), self.label_after)
 
 
 def stored_table(spark: SparkSession, warehouse_dir: str, name: str) -> StoredTable:
@@ -222,7 +226,7 @@ class Tables:
         if table := self.stored(name):
             return table.scan() if name in STAND_INS else table.read()
         if name == "label_lookup" and (trips := self.stored("silver_trips")):
-            return broadcast_if_small(trips.labels.read().select(*silver.LABEL_COLUMNS))
+            return trips.label_lookup()
         label_after = name in MODELS and MODELS[name].label_after
         if label_after or is_made_from(name, "label_lookup"):
             self.expect_several_passes()
