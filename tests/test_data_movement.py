@@ -196,3 +196,10 @@ def test_refreshed_vehicle_days_are_exact_without_a_search_for_new_keys(spark, a
     days = JOBS["vehicle_days_refresh"](spark, awkward_dir)
     assert_matches(days, run_sql("vehicle_activity_day", awkward_dir, with_late_trips=True).select(days.columns))
     assert all("filing_date" in row for rows in searched for row in rows)
+
+
+def test_a_merge_is_reported_without_a_shuffle(spark, awkward_dir):
+    merged = JOBS["silver_trips_merge"](spark, awkward_dir)
+    assert columns_in(merged) == []
+    present = merged.where("change_type != 'deleted'").drop("change_type")
+    assert_matches(present, run_sql("silver_trips", awkward_dir, with_late_trips=True).select(present.columns))
