@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches, data_files, final_plan, frame, read_rows, run_sql, settings, trip
 from tripflow.jobs import JOBS
-from tripflow.operators import changes, codes, joins
+from tripflow.operators import changes, codes, intervals, joins
 from tripflow.plans import ledger
 from tripflow.plans.catalog import Tables, stored_table
 from tripflow.quality import checks
@@ -203,3 +203,14 @@ def test_a_merge_is_reported_without_a_shuffle(spark, awkward_dir):
     assert columns_in(merged) == []
     present = merged.where("change_type != 'deleted'").drop("change_type")
     assert_matches(present, run_sql("silver_trips", awkward_dir, with_late_trips=True).select(present.columns))
+
+
+@pytest.mark.parametrize("keys, shuffles", [(2000, 1), (1, 2)])
+def test_intervals_go_to_tasks_of_a_fixed_size_unless_one_slice_is_crowded(spark, monkeypatch, keys, shuffles):
+    monkeypatch.setattr(intervals, "_INTERVALS_PER_TASK", 100)
+    rows = spark.range(2000).select((F.col("id") % keys).alias("key"), F.lit(0).alias("start"), F.lit(5).alias("end"))
+    steps = intervals.depth_steps(rows, ["key"], 10)
+    assert len(columns_in(steps)) == shuffles
+    by_task = steps.withColumn("task", F.spark_partition_id()).groupBy("task")
+    tasks = by_task.agg(F.count("*").alias("steps"), F.sum("depth").alias("depth")).collect()
+    assert max(task.steps for task in tasks) < 300 and sum(task.depth for task in tasks) == 2000

@@ -13,10 +13,13 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tripflow.operators.joins import is_bulky
+
 # Columns of the intervals, each with the function (F.sum, F.max, F.min) that combines its values.
 Measures = Mapping[str, Callable[[Column | str], Column]]
 
 _SLICES_PER_STRETCH = 10_000
+_INTERVALS_PER_TASK = 100_000
 
 
 def _in_slice(keys: Sequence[str]) -> WindowSpec:
@@ -42,6 +45,20 @@ def once_per_slice(intervals: DataFrame, slice_seconds: int) -> DataFrame:
     )
 
 
+def _dealt_by_slice(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal many intervals out to tasks of a fixed size, after which their steps need no shuffle of their own.
+
+    If one key's slice alone would overfill a task they stay, and are reduced to seconds before they meet.
+    """
+    if not keys or not is_bulky(sliced):
+        return sliced
+    total, largest = sliced.groupBy(*keys, "slice_start").count().agg(F.sum("count"), F.max("count")).first()
+    if not total or largest > _INTERVALS_PER_TASK:
+        return sliced
+    tasks = max(total // _INTERVALS_PER_TASK + 1, sliced.sparkSession.sparkContext.defaultParallelism)
+    return sliced.repartition(tasks, *keys, "slice_start")
+
+
 def depth_steps(
     intervals: DataFrame, keys: Sequence[str], slice_seconds: int, measures: Measures | None = None
 ) -> DataFrame:
@@ -61,7 +78,7 @@ def depth_steps(
         F.least(F.greatest("start", "end"), slice_start + slice_seconds)
     )
     steps = (
-        once_per_slice(intervals, slice_seconds)
+        _dealt_by_slice(once_per_slice(intervals, slice_seconds), keys)
         .withColumn("_opening", F.explode(F.lit([True, False])))
         .groupBy(*keys, "slice_start", edge.alias("at"))
         .agg(
