@@ -214,3 +214,10 @@ def test_intervals_go_to_tasks_of_a_fixed_size_unless_one_slice_is_crowded(spark
     by_task = steps.withColumn("task", F.spark_partition_id()).groupBy("task")
     tasks = by_task.agg(F.count("*").alias("steps"), F.sum("depth").alias("depth")).collect()
     assert max(task.steps for task in tasks) < 300 and sum(task.depth for task in tasks) == 2000
+
+
+@pytest.mark.parametrize("name", ["vehicle_active_intervals", "overlap_inflation"])
+def test_periods_are_merged_without_shuffling_their_steps(spark, awkward_dir, name):
+    result = JOBS[name](spark, awkward_dir)
+    assert not any("at" in columns for columns in columns_in(result))
+    assert_matches(result, run_sql(name, awkward_dir))
