@@ -11,7 +11,17 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches, data_files, final_plan, frame, read_rows, run_sql, settings, trip
+from tests.support import (
+    assert_matches,
+    data_files,
+    final_plan,
+    frame,
+    read_rows,
+    run_sql,
+    settings,
+    trip,
+    write_inputs,
+)
 from tripflow.jobs import JOBS
 from tripflow.operators import changes, codes, intervals, joins
 from tripflow.plans import ledger
@@ -41,6 +51,21 @@ def columns_in(rows: DataFrame, step: str = "Exchange") -> list[dict[str, str]]:
     return list(below(rows._jdf.queryExecution().executedPlan()))
 
 
+def rows_shuffled(rows: DataFrame) -> int:
+    """How many rows pass through shuffles when ``rows`` are computed."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 @pytest.fixture
 def written(monkeypatch) -> dict[str, DataFrame]:
     """The rows of the last write to each folder, planned before the write changes it."""
@@ -205,6 +230,44 @@ def test_a_merge_is_reported_without_a_shuffle(spark, awkward_dir):
     assert_matches(present, run_sql("silver_trips", awkward_dir, with_late_trips=True).select(present.columns))
 
 
+@pytest.mark.parametrize("collide", [False, True])
+def test_labels_too_long_to_broadcast_are_joined_by_their_codes(spark, tmp_path, monkeypatch, collide):
+    taxis, companies = [None, *(f"{n:0128}" for n in range(10))], [None, "", "Blue", "Grün - Taxi 1"]
+    trips = [trip(f"{taxi} {company}", taxi_id=taxi, company=company) for taxi in taxis for company in companies]
+    data_dir = write_inputs(tmp_path, raw_taxi_trips=trips)
+    if collide:
+        monkeypatch.setattr(codes, "_code", lambda columns: F.lit(1))
+    with settings(spark, {joins.BROADCAST_LIMIT_SETTING: 100 * len(trips)}):
+        labelled = JOBS["silver_trips"](spark, data_dir)
+    assert bool(columns_in(labelled)) == collide
+    assert_matches(labelled, run_sql("silver_trips", data_dir))
+
+
+def test_changes_too_many_to_broadcast_meet_only_the_dates_that_hold_them(spark, tmp_path):
+    first = [*(trip(f"old {n}", "2023-01-10 08:00") for n in range(100)), trip("stays"), trip("moves"), trip("goes")]
+    new = [trip(f"new {n}") for n in range(10)]
+    late = [*new, trip("moves", "2023-02-01 08:00"), trip("goes", trip_start_timestamp=None)]
+    later = [trip("moves", "2022-12-01 08:00")]
+    expected = {row["unique_key"]: kind for kind, rows in [("unchanged", first), ("inserted", new)] for row in rows}
+    with settings(spark, {joins.BROADCAST_LIMIT_SETTING: 500}):
+        for number, rows in enumerate([late, later, late]):
+            data_dir = write_inputs(tmp_path / str(number), raw_taxi_trips=first, late_taxi_trips=rows)
+            merged = JOBS["silver_trips_merge"](spark, data_dir, tmp_path / "out")
+    assert 0 < rows_shuffled(merged) < 50
+    outcomes = sorted((row.unique_key, row.change_type) for row in merged.collect())
+    assert outcomes == sorted((expected | {"moves": "updated", "goes": "deleted"}).items())
+    present = merged.where("change_type != 'deleted'").drop("change_type")
+    whole = write_inputs(tmp_path / "whole", raw_taxi_trips=first + late + later)
+    assert_matches(present, run_sql("silver_trips", whole).select(present.columns))
+
+
+def test_the_trips_of_a_taxi_are_stored_side_by_side(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, raw_taxi_trips=[trip(str(n), taxi_id=f"taxi {n % 5}") for n in range(20)])
+    JOBS["silver_trips"](spark, data_dir, data_dir)
+    (file,) = data_files(stored_table(spark, data_dir, "silver_trips").path)
+    assert pq.read_table(file)["taxi_id"].to_pylist() == [f"taxi {n // 4}" for n in range(20)]
+
+
 @pytest.mark.parametrize("keys, shuffles", [(2000, 1), (1, 2)])
 def test_intervals_go_to_tasks_of_a_fixed_size_unless_one_slice_is_crowded(spark, monkeypatch, keys, shuffles):
     monkeypatch.setattr(intervals, "_INTERVALS_PER_TASK", 100)

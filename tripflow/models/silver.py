@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tripflow import rules
 from tripflow.functions.clock import add_seconds, parse_date, to_wall_clock
 from tripflow.functions.logic import first_match
+from tripflow.operators.codes import looked_up_in_place
 from tripflow.operators.dedup import keep_first
-from tripflow.operators.joins import broadcast_if_small, join_null_safe
+from tripflow.operators.joins import broadcast_if_small, checkpoint_and_measure, join_null_safe
 from tripflow.operators.numbering import ranked_lookup
 from tripflow.sources.schemas import TRIPS, WEATHER_MEASURES
 
@@ -77,9 +78,12 @@ def clean(winners: DataFrame) -> DataFrame:
     return describe(winners.where(rules.is_valid_trip()))
 
 
+def _label(digits: Column) -> Column:
+    return F.when(F.col("taxi_id").isNull(), UNKNOWN_TAXI).otherwise(F.concat("company", F.lit(" - Taxi "), digits))
+
+
 def _numbered(pairs: DataFrame) -> DataFrame:
-    digits = F.lpad(F.col("taxi_number").cast("string"), LABEL_DIGITS, "0")
-    label = F.when(F.col("taxi_id").isNull(), UNKNOWN_TAXI).otherwise(F.concat("company", F.lit(" - Taxi "), digits))
+    label = _label(F.lpad(F.col("taxi_number").cast("string"), LABEL_DIGITS, "0"))
     return ranked_lookup(pairs, "company", ["taxi_id"], "taxi_number").withColumn("taxi_label", label)
 
 
@@ -118,12 +122,32 @@ def roster_after(roster: DataFrame, changes: DataFrame) -> DataFrame:
     return _roster(roster.drop("taxi_label").unionByName(_roster_entries(changes, F.col("sign"))))
 
 
+def _labelled_columns(trips: DataFrame, after: str) -> list[str]:
+    columns = [name for name in trips.columns if name != "taxi_label"]
+    columns.insert(columns.index(after) + 1, "taxi_label")
+    return columns
+
+
 def with_labels(trips: DataFrame, labels: DataFrame, after: str = "company") -> DataFrame:
     """Set ``taxi_label``, which follows the column ``after``, from a lookup or a roster."""
-    unlabelled = trips.drop("taxi_label")
-    columns = list(unlabelled.columns)
-    columns.insert(columns.index(after) + 1, "taxi_label")
-    return join_null_safe(unlabelled, labels.select(*LABEL_COLUMNS), ["company", "taxi_id"], "left").select(*columns)
+    joined = join_null_safe(trips.drop("taxi_label"), labels.select(*LABEL_COLUMNS), ["company", "taxi_id"], "left")
+    return joined.select(*_labelled_columns(trips, after))
+
+
+def with_own_labels(trips: DataFrame, labels: DataFrame, after: str = "company") -> DataFrame:
+    """As :func:`with_labels`, from stored ``labels`` that list every company and taxi of ``trips``.
+
+    Of a fleet too large to broadcast, only the labels' digits are sent, which take about a quarter
+    of the room. The trips are shuffled only if even those are too many.
+    """
+    lookup, is_small = checkpoint_and_measure(labels.select(*LABEL_COLUMNS))
+    if is_small:
+        return with_labels(trips, F.broadcast(lookup), after)
+    endings = lookup.select("company", "taxi_id", F.right("taxi_label", F.lit(LABEL_DIGITS)).alias("_digits"))
+    if (numbered := looked_up_in_place(trips, endings, ["company", "taxi_id"])) is None:
+        return with_labels(trips, lookup, after)
+    label = F.when(F.col("_digits").isNotNull(), _label(F.col("_digits")))
+    return numbered.withColumn("taxi_label", label).select(*_labelled_columns(trips, after))
 
 
 def type_weather(raw_weather: DataFrame) -> DataFrame:

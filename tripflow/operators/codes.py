@@ -77,6 +77,18 @@ def moved_as_codes(rows: DataFrame, groups: Sequence[Sequence[str]], move: Step)
     return reduce(lambda coded, book: book.decode(coded), books, moved).select(*rows.columns)
 
 
+def looked_up_in_place(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """``rows`` with the other columns of ``lookup``, which must list each combination of their ``keys`` once.
+
+    It is broadcast with a code in place of the keys, so no row is shuffled. If it is too large even
+    then, or two combinations share a code, nothing is returned.
+    """
+    book = _Codebook(keys, *checkpoint_and_measure(lookup.withColumn("_code", _code(keys)).drop(*keys)))
+    if not book.is_small or not book.is_unambiguous():
+        return None
+    return rows.join(F.broadcast(book.entries), _code(keys) == F.col("_code"), "left").drop("_code")
+
+
 def with_short_key(rows: DataFrame, key: str, work: Step) -> DataFrame:
     """``work(rows)``, with a code in place of ``key``, for work that only asks whether keys are equal or null.
 

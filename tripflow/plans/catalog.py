@@ -14,7 +14,7 @@ from tripflow.plans.ledger import TripLedger
 from tripflow.session import all_at_once, side_by_side
 from tripflow.sources import files
 from tripflow.sources.inputs import read_input
-from tripflow.sources.stored import MAIN, StoredTable
+from tripflow.sources.stored import MAIN, PART, StoredTable
 
 
 def _unchanged(rows: DataFrame) -> DataFrame:
@@ -114,7 +114,11 @@ class LabelledTrips(StoredTable):
         return broadcast_if_small(self.labels.read().select(*silver.LABEL_COLUMNS))
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        return silver.with_labels(self.scan(parts), self.label_lookup(), self.label_after)
+        return silver.with_own_labels(self.scan(parts), self.labels.read(), self.label_after)
+
+    def _in_file_order(self, rows: DataFrame) -> DataFrame:
+        # Side by side, a taxi's long id compresses in whatever is made of these rows, however large the fleet.
+        return rows.sortWithinPartitions(PART, "taxi_id")
 
 
 def stored_table(spark: SparkSession, warehouse_dir: str, name: str) -> StoredTable:

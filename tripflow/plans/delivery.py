@@ -17,10 +17,10 @@ from tripflow.functions.logic import first_match
 from tripflow.models import silver
 from tripflow.models.silver import TRIP_KEY
 from tripflow.models.vehicles import VEHICLE_DAY_KEY
-from tripflow.operators.joins import broadcast_if_small
+from tripflow.operators.joins import checkpoint_and_measure
 from tripflow.plans.build import LAYER_STEPS, report_tables, steps_of, tables_of
 from tripflow.plans.catalog import Tables, stored_table, trip_ledger
-from tripflow.plans.ledger import cleaned_changes
+from tripflow.plans.ledger import TripLedger, cleaned_changes
 from tripflow.plans.refresh import refresh_tables
 from tripflow.sources import files
 from tripflow.sources.inputs import read_input
@@ -126,18 +126,30 @@ def _after_delivery(
     return stored_table(spark, warehouse, name).read(), changes
 
 
-def silver_trips_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the late delivery into the stored silver trips, and say what it did to each key."""
-    merged, changes = _after_delivery(spark, data_dir, output_dir, "silver_trips")
+def _with_outcomes(trips: DataFrame, changes: DataFrame, ledger: TripLedger) -> DataFrame:
+    """The ledger's ``trips`` and the keys that ``changes`` deleted, each with its ``change_type``.
+
+    Changes too many to broadcast meet only the trips of the dates that hold their keys.
+    """
     net = F.sum("sign")
     change_type = first_match({"inserted": net > 0, "deleted": net < 0}, otherwise="updated").alias("change_type")
-    outcomes = broadcast_if_small(changes.groupBy(TRIP_KEY).agg(change_type))
+    outcomes, is_small = checkpoint_and_measure(changes.groupBy(TRIP_KEY).agg(change_type))
+    if is_small:
+        marked = trips.join(F.broadcast(outcomes), TRIP_KEY, "left")
+    else:
+        is_near = ledger.trips.is_on(ledger.dates_for(outcomes))
+        near = trips.where(is_near).join(outcomes, TRIP_KEY, "left")
+        marked = near.unionByName(trips.where(~is_near), allowMissingColumns=True)
+    deleted = outcomes.where(F.col("change_type") == "deleted")
+    return marked.fillna({"change_type": "unchanged"}).unionByName(deleted, allowMissingColumns=True)
+
+
+def silver_trips_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the late delivery into the stored silver trips, and say what it did to each key."""
+    warehouse = output_folder(spark, output_dir)
+    merged, changes = _after_delivery(spark, data_dir, warehouse, "silver_trips")
     shown = ("taxi_id", "trip_start_timestamp", "trip_date", "trip_seconds", "trip_total", "company", "taxi_label")
-    return (
-        merged.join(outcomes, TRIP_KEY, "left")
-        .select(TRIP_KEY, F.coalesce("change_type", F.lit("unchanged")).alias("change_type"), *shown)
-        .unionByName(outcomes.where(F.col("change_type") == "deleted"), allowMissingColumns=True)
-    )
+    return _with_outcomes(merged, changes, trip_ledger(spark, warehouse)).select(TRIP_KEY, "change_type", *shown)
 
 
 def company_daily_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

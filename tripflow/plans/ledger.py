@@ -20,7 +20,7 @@ from tripflow.sources import files
 from tripflow.sources.key_index import KeyIndex, index_entries
 from tripflow.sources.schemas import TRIPS
 from tripflow.sources.scratch import checkpointed
-from tripflow.sources.stored import StoredTable, dates_of
+from tripflow.sources.stored import Dates, StoredTable, dates_of
 
 # Winners are filed under their local start date, and those without a start under this one.
 UNDATED = datetime.date(1970, 1, 1)
@@ -98,6 +98,10 @@ class TripLedger:
         valid = index_entries(self.trips.scan(), TRIP_KEY, "trip_date")
         self._index.replace(valid.union(index_entries(self._irregular.scan(), TRIP_KEY, "filing_date")))
 
+    def dates_for(self, keys: DataFrame) -> Dates:
+        """The dates on which the trips with these keys may lie."""
+        return self._index.dates_for(keys, TRIP_KEY)
+
     def changes(self, raw_trips: DataFrame) -> DataFrame:
         """The raw winners that ``raw_trips`` displace (``sign`` -1) and those they bring (``sign`` +1).
 

@@ -87,8 +87,13 @@ class StoredTable:
         reader = self.spark.read.schema(StructType.fromJson(record["schema"])).option("recursiveFileLookup", True)
         return reader.parquet(*(files.join(self.path, folder) for folder in sorted(wanted)))
 
+    def is_on(self, dates: Collection[datetime.date], date_column: str | None = None) -> Column:
+        """Whether a row of the table belongs to one of ``dates``."""
+        listed = ", ".join(f"DATE '{date}'" for date in sorted(dates))
+        return F.expr(f"date({date_column or self.date_column}) IN ({listed})") if dates else F.lit(False)
+
     def scan_dates(self, dates: Collection[datetime.date]) -> DataFrame:
-        return self.scan(self.parts_of(dates)).where(self._is_on(dates))
+        return self.scan(self.parts_of(dates)).where(self.is_on(dates))
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The table's rows. Unless a kind of table keeps a column elsewhere, they are what :meth:`scan` finds."""
@@ -139,7 +144,7 @@ class StoredTable:
     ) -> None:
         """Make ``rows`` all that the table holds for ``dates``, rewriting only the parts with those dates."""
         parts = self.parts_of(dates) if self.date_column else {MAIN for _ in dates}
-        other_dates = self.scan(parts).where(~self._is_on(dates, date_column))
+        other_dates = self.scan(parts).where(~self.is_on(dates, date_column))
         self.replace_parts(other_dates.unionByName(rows), parts, by_part_already)
 
     def _new_layout(self) -> dict:
@@ -158,22 +163,22 @@ class StoredTable:
         # Rebalancing gives a small part one file and spreads a large one over many tasks.
         return rows.withColumn(PART, part).hint("rebalance", PART) if gather else rows.withColumn(PART, part)
 
-    def _is_on(self, dates: Collection[datetime.date], date_column: str | None = None) -> Column:
-        listed = ", ".join(f"DATE '{date}'" for date in sorted(dates))
-        return F.expr(f"date({date_column or self.date_column}) IN ({listed})") if dates else F.lit(False)
-
     def _replace_parts(self, rows: DataFrame, parts: set[str]) -> None:
         held, written = self.parts(), self._write(rows, "dynamic")
         self._empty((held & parts) - written, rows.drop(PART).schema)
         self.note(parts=sorted((held - parts) | written))
 
+    def _in_file_order(self, rows: DataFrame) -> DataFrame:
+        """Spark sorts the rows by their part. A kind of table may have that sort order them further."""
+        return rows
+
     def _write(self, rows: DataFrame, how: str) -> set[str]:
         written = Observation()
         observed = rows.observe(written, F.collect_set(PART).alias("parts"))
         if part := rows.schema[PART].metadata.get("constant"):
             # Spark sorts all rows by their part unless it sees a constant, and an observation hides that.
             observed = observed.withColumn(PART, F.lit(part))
-        writer = observed.write.partitionBy(PART).option("compression", files.COMPRESSION)
+        writer = self._in_file_order(observed).write.partitionBy(PART).option("compression", files.COMPRESSION)
         if how == "append":
             writer.mode("append").parquet(self.path)
         else:
