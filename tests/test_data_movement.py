@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -279,6 +280,17 @@ def test_intervals_go_to_tasks_of_a_fixed_size_unless_one_slice_is_crowded(spark
     assert max(task.steps for task in tasks) < 300 and sum(task.depth for task in tasks) == 2000
 
 
+@pytest.mark.parametrize("crowd", [0, 200])
+def test_pieces_are_joined_up_in_tasks_of_a_fixed_size(spark, monkeypatch, crowd):
+    monkeypatch.setattr(intervals, "_INTERVALS_PER_TASK", 100)
+    key = F.greatest("id", F.lit(0)).alias("key")
+    rows = spark.range(-crowd, 4000).select(key, F.lit(5).alias("start"), F.lit(15).alias("end"))
+    merged = intervals.merge_intervals(rows, ["key"], 10).withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in merged).values()) <= 100
+    found = sorted((row.key, row.start, row.end, row.members, row.max_depth) for row in merged)
+    assert found == [(0, 5, 15, crowd + 1, crowd + 1), *((n, 5, 15, 1, 1) for n in range(1, 4000))]
+
+
 @pytest.mark.parametrize("name", ["vehicle_active_intervals", "overlap_inflation"])
 def test_periods_are_merged_without_shuffling_their_steps(spark, awkward_dir, name):
     result = JOBS[name](spark, awkward_dir)

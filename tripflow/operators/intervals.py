@@ -9,6 +9,7 @@ share a key.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -45,18 +46,30 @@ def once_per_slice(intervals: DataFrame, slice_seconds: int) -> DataFrame:
     )
 
 
-def _dealt_by_slice(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal many intervals out to tasks of a fixed size, after which their steps need no shuffle of their own.
+@dataclass(frozen=True)
+class _Tasks:
+    """How many tasks of a fixed size some intervals fill. For few intervals the ``count`` is 0, and Spark decides.
 
-    If one key's slice alone would overfill a task they stay, and are reduced to seconds before they meet.
+    Spark sizes tasks by compressed bytes, and these narrow rows take over twenty times as much in memory.
+    ``is_crowded`` says that one key's slice alone would overfill a task.
     """
-    if not keys or not is_bulky(sliced):
-        return sliced
-    total, largest = sliced.groupBy(*keys, "slice_start").count().agg(F.sum("count"), F.max("count")).first()
-    if not total or largest > _INTERVALS_PER_TASK:
-        return sliced
-    tasks = max(total // _INTERVALS_PER_TASK + 1, sliced.sparkSession.sparkContext.defaultParallelism)
-    return sliced.repartition(tasks, *keys, "slice_start")
+
+    count: int = 0
+    is_crowded: bool = False
+
+    @classmethod
+    def of(cls, intervals: DataFrame, keys: Sequence[str], slice_seconds: int) -> _Tasks:
+        if not keys or not is_bulky(intervals):
+            return cls()
+        sizes = once_per_slice(intervals, slice_seconds).groupBy(*keys, "slice_start").count()
+        total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+        if not total:
+            return cls()
+        count = max(total // _INTERVALS_PER_TASK + 1, intervals.sparkSession.sparkContext.defaultParallelism)
+        return cls(count, largest > _INTERVALS_PER_TASK)
+
+    def deal(self, rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.repartition(self.count, *keys) if self.count else rows
 
 
 def depth_steps(
@@ -70,6 +83,14 @@ def depth_steps(
     slice before. ``measures`` are combined at the second where their interval begins; an empty
     interval adds its measures and no depth.
     """
+    return _steps(intervals, keys, slice_seconds, measures, _Tasks.of(intervals, keys, slice_seconds))
+
+
+def _steps(
+    intervals: DataFrame, keys: Sequence[str], slice_seconds: int, measures: Measures | None, tasks: _Tasks
+) -> DataFrame:
+    """Intervals are dealt out first, which spares their steps a shuffle. Crowded ones are reduced to seconds first."""
+    sliced = once_per_slice(intervals, slice_seconds)
     slice_start = F.col("slice_start")
     covers = F.when(F.col("end") > F.col("start"), 1).otherwise(0)
     is_first_slice = F.col("start") >= slice_start
@@ -78,7 +99,7 @@ def depth_steps(
         F.least(F.greatest("start", "end"), slice_start + slice_seconds)
     )
     steps = (
-        _dealt_by_slice(once_per_slice(intervals, slice_seconds), keys)
+        (sliced if tasks.is_crowded else tasks.deal(sliced, *keys, "slice_start"))
         .withColumn("_opening", F.explode(F.lit([True, False])))
         .groupBy(*keys, "slice_start", edge.alias("at"))
         .agg(
@@ -88,7 +109,7 @@ def depth_steps(
             *[combine(F.when(begins_here, F.col(name))).alias(name) for name, combine in (measures or {}).items()],
         )
     )
-    return steps.withColumns(
+    return (tasks.deal(steps, *keys, "slice_start") if tasks.is_crowded else steps).withColumns(
         {
             "depth": F.sum("change").over(_in_slice(keys).rowsBetween(Window.unboundedPreceding, 0)),
             "until": F.lead("at").over(_in_slice(keys)),
@@ -115,13 +136,16 @@ def merge_within_slices(
     Returns ``slice_start``, ``start``, ``end``, ``members`` (the intervals that begin in it),
     ``carried``, ``max_depth`` and the measures.
     """
+    return _pieces(depth_steps(intervals, keys, slice_seconds, measures), keys, join_touching, measures)
+
+
+def _pieces(steps: DataFrame, keys: Sequence[str], join_touching: bool, measures: Measures | None) -> DataFrame:
     open_before = F.col("depth") - F.col("change")
     open_across = F.col("depth") - F.col("begun") - F.col("carried")
     is_new = (open_before if join_touching else open_across) == 0
     so_far = _in_slice(keys).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        depth_steps(intervals, keys, slice_seconds, measures)
-        .where(F.col("depth") > 0)
+        steps.where(F.col("depth") > 0)
         .withColumn("start", F.max(F.when(is_new, F.col("at"))).over(so_far))
         .groupBy(*keys, "slice_start", "start")
         .agg(
@@ -147,13 +171,14 @@ def merge_intervals(
     the grain of the parallel work and does not change the result: afterwards the pieces that touch
     a slice boundary, at most two per slice, meet per key to be joined up again.
     """
-    pieces = merge_within_slices(intervals, keys, slice_seconds, join_touching, measures)
+    tasks = _Tasks.of(intervals, keys, slice_seconds)
+    pieces = _pieces(_steps(intervals, keys, slice_seconds, measures, tasks), keys, join_touching, measures)
     slice_start = F.col("slice_start")
     is_inside = (F.col("start") > slice_start) & (F.col("end") < slice_start + slice_seconds)
     neighbours = Window.partitionBy(*keys, "_own_slice").orderBy("start")
     continues = F.col("start").eqNullSafe(F.lag("end").over(neighbours)) if join_touching else F.col("carried") > 0
     return (
-        pieces.withColumn("_own_slice", F.when(is_inside, slice_start))
+        tasks.deal(pieces.withColumn("_own_slice", F.when(is_inside, slice_start)), *keys, "_own_slice")
         .withColumn("_head", F.when(~continues, F.col("start")))
         .withColumn("start", F.max("_head").over(neighbours.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*keys, "_own_slice", "start")
